@@ -1,0 +1,145 @@
+"""The array arithmetic that a forest task applies to the rows that Spark has dealt to it.
+
+Nodes are numbered like a heap: the root is 1, and node n has the children 2n and 2n + 1. So parts
+of a tree that were grown in different tasks fit together without renumbering. A split sends a row
+to the first child if ``low <= value <= high``. For a number ``low`` is minus infinity; for a
+category both ends are one indicator's slot, which tests that indicator without expanding it.
+"""
+
+import numpy as np
+
+LEAF = -1
+
+Nodes = dict[str, np.ndarray]
+
+
+def grow(
+    inputs: np.ndarray,
+    target: np.ndarray,
+    order: np.ndarray,
+    *,
+    numeric_count: int,
+    root: int,
+    levels: int,
+    min_leaf_rows: int,
+) -> Nodes:
+    """Grow up to ``levels`` levels below ``root``, each split cutting the squared error most.
+
+    ``inputs`` has one line per input, the numeric ones first. Each line of ``order`` lists the rows
+    to learn from, sorted by that input. Splitting keeps the lines sorted within every node, so a
+    whole level is searched at once and nothing is sorted again.
+    """
+    numbers, sizes = np.array([root]), np.array([order.shape[1]])
+    side = np.zeros(len(target), dtype=bool)
+    grown = []
+    for level in range(levels + 1):
+        starts, values = np.cumsum(sizes) - sizes, target[order[0]]
+        means = np.add.reduceat(values, starts) / sizes
+        mixed = np.minimum.reduceat(values, starts) < np.maximum.reduceat(values, starts)
+        tried = mixed & (sizes >= 2 * min_leaf_rows) & (level < levels)
+
+        column = np.full(len(sizes), LEAF)
+        low, high, gain = np.zeros((3, len(sizes)))
+        grown.append((numbers, column, low, high, gain, means))
+        if not tried.any():
+            break
+        residual = np.zeros(len(target))
+        residual[order[0]] = values - np.repeat(means, sizes)
+        order = order.compress(np.repeat(tried, sizes), axis=1)
+        column[tried], low[tried], high[tried], gain[tried] = _best_splits(
+            inputs, residual, order, sizes[tried], numeric_count, min_leaf_rows
+        )
+
+        split = np.flatnonzero(column != LEAF)
+        if not split.size:
+            break
+        if split.size < tried.sum():
+            order = order.compress(np.repeat(column[tried] != LEAF, sizes[tried]), axis=1)
+        owner = np.repeat(split, sizes[split])
+        tested = inputs[column[owner], order[0]]
+        side[order[0]] = inside = (low[owner] <= tested) & (tested <= high[owner])
+        first = side.take(order).ravel()
+        order = np.hstack([order.compress(m).reshape(len(order), -1) for m in (first, ~first)])
+        first_sizes = np.bincount(owner[inside], minlength=len(sizes))[split]
+        numbers = np.concatenate([2 * numbers[split], 2 * numbers[split] + 1])
+        sizes = np.concatenate([first_sizes, sizes[split] - first_sizes])
+
+    names = ("node", "column", "low", "high", "gain", "mean")
+    return dict(zip(names, map(np.concatenate, zip(*grown, strict=True)), strict=True))
+
+
+def _best_splits(
+    inputs: np.ndarray,
+    residual: np.ndarray,
+    order: np.ndarray,
+    sizes: np.ndarray,
+    numeric_count: int,
+    min_leaf_rows: int,
+) -> tuple[np.ndarray, ...]:
+    """Column, interval and gain of each node's best split.
+
+    Setting k of a node's n rows apart, with residuals that sum to s, gains s² n / (k (n - k)).
+    """
+    positions, starts = np.arange(order.shape[1]), np.cumsum(sizes) - sizes
+    node_start, node_size = np.repeat(starts, sizes), np.repeat(sizes, sizes)
+
+    def weight(apart: np.ndarray) -> np.ndarray:
+        allowed = np.minimum(apart, node_size - apart) >= min_leaf_rows
+        return allowed * node_size / np.maximum(apart * (node_size - apart), 1)
+
+    prefix_weight = weight(positions - node_start + 1)
+    gains = np.empty(order.shape)
+    run_ends = np.ones(len(positions), dtype=bool)
+    for column, (rows, gain) in enumerate(zip(order, gains, strict=True)):
+        values = inputs[column].take(rows)
+        np.not_equal(values[:-1], values[1:], out=run_ends[:-1])
+        # A node's residuals add up to zero, so the running sum restarts by itself.
+        sums = residual.take(rows).cumsum()
+        if column < numeric_count:
+            np.multiply(sums * sums, prefix_weight, out=gain)
+        else:
+            run_ends[starts - 1] = True
+            run_start = np.maximum.accumulate(positions * np.roll(run_ends, 1))
+            sums -= np.append(0, sums)[run_start]
+            np.multiply(sums * sums, weight(positions - run_start + 1) * (values >= 0), out=gain)
+        gain *= run_ends
+
+    per_input = np.maximum.reduceat(gains, starts, axis=1)
+    column, best = per_input.argmax(axis=0), per_input.max(axis=0)
+    is_best = gains[np.repeat(column, sizes), positions] == np.repeat(best, sizes)
+    cut = np.minimum.reduceat(np.where(is_best, positions, len(positions)), starts)
+    last, following = inputs[column, order[column, [cut, np.minimum(cut + 1, positions[-1])]]]
+    midway = np.clip(last / 2 + following / 2, last, np.nextafter(following, -np.inf))
+    numeric = column < numeric_count
+    low, high = np.where(numeric, -np.inf, last), np.where(numeric, midway, last)
+    return np.where(best > 0, column, LEAF), low, high, best
+
+
+def linked(nodes: Nodes) -> Nodes:
+    """The nodes of several trees in one sequence, each knowing where its children are."""
+    keys = _key(nodes["tree"], nodes["node"])
+    by_key = keys.argsort()
+    table = {name: values[by_key] for name, values in nodes.items()} | {"key": keys[by_key]}
+    return table | {"child": find(table, table["tree"], 2 * table["node"])}
+
+
+def find(table: Nodes, tree: np.ndarray, node: np.ndarray) -> np.ndarray:
+    """The positions of some nodes in a linked table."""
+    return table["key"].searchsorted(_key(tree, node))
+
+
+def descend(table: Nodes, rows: np.ndarray, start: np.ndarray) -> np.ndarray:
+    """The position of the leaf that each row reaches from its start position."""
+    at = start.copy()
+    moving = np.flatnonzero(table["column"][at] != LEAF)
+    while moving.size:
+        here = at[moving]
+        tested = rows[moving, table["column"][here]]
+        outside = (tested < table["low"][here]) | (tested > table["high"][here])
+        at[moving] = here = table["child"][here] + outside
+        moving = moving[table["column"][here] != LEAF]
+    return at
+
+
+def _key(tree: np.ndarray, node: np.ndarray) -> np.ndarray:
+    return tree.astype(np.int64) << 32 | node
