@@ -20,6 +20,16 @@ class Layout:
     manifest: str
     check_report: str
     dashboard: str
+    forest_settings: str
+    rejected_records: str
+    rejected_estimates: str
+    published_plans: str
+    plan_changes: str
+    deliveries: str
+    panel: str
+    refreshed_training_table: str
+    scenario_archive: str
+    streams: str
 
     @classmethod
     def under(cls, root: str) -> Self:

@@ -4,8 +4,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-SESSION_DEFAULTS = {
-    "spark.ui.enabled": "false",
+SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # One district can hold a third of the rows, so its join partitions are always worth splitting.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -20,6 +19,11 @@ SESSION_DEFAULTS = {
 
 
 def build_session(name: str, options: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or join a session; ``options`` take precedence over the defaults above."""
-    settings = {**SESSION_DEFAULTS, **(options or {})}
-    return SparkSession.builder.appName(name).config(map=settings).getOrCreate()
+    """Start or join a session. ``options`` and the cluster's own settings beat the defaults."""
+    settings = {"spark.ui.enabled": "false", **(options or {})}
+    spark = SparkSession.builder.appName(name).config(map=settings).getOrCreate()
+    configured = spark.sparkContext.getConf()
+    for key, value in SQL_DEFAULTS.items():
+        if key not in settings and not configured.contains(key):
+            spark.conf.set(key, value)
+    return spark

@@ -7,6 +7,7 @@ from pyspark.sql.types import StructType
 from rationcast.columns import REQUIRED_SOURCE_COLUMNS, absent_columns, require_columns
 from rationcast.operators.ordering import with_place
 from rationcast.sources import files, schemas
+from rationcast.sources.keyed_table import open_table
 from rationcast.sources.outputs import CSV_OPTIONS, empty_table, locate, read_parquet
 
 
@@ -87,7 +88,7 @@ def read_stage_table(
         return empty_table(spark, schema)
     if _is_csv(path):
         return _read_typed_csv(spark, version.path, schema)
-    return read_parquet(spark, path)
+    return open_table(spark, path).read() if "key" in version.note else read_parquet(spark, path)
 
 
 def read_delivery_lines(spark: SparkSession, path: str) -> DataFrame:

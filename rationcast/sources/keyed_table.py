@@ -36,28 +36,32 @@ class KeyedTable:
             raise MissingOutputError(self.path)
         base, *change_sets = (self._load(version) for version in versions)
         if not change_sets:
-            return base
+            return _present(base)
         numbered = (rows.withColumn("_set", F.lit(n)) for n, rows in enumerate(change_sets))
         changes = reduce(DataFrame.unionByName, numbered)
         newest = changes if len(change_sets) == 1 else keep_latest(changes, self.key, ["_set"])
-        unchanged = base.join(changes, list(self.key), "left_anti")
-        changed = newest.where(~F.col("_deleted")).drop("_set", "_deleted")
-        return changed.unionByName(unchanged)
+        unchanged = _present(base).join(changes, list(self.key), "left_anti")
+        return _present(newest.drop("_set")).unionByName(unchanged)
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make these rows the whole table, and return them as stored."""
-        return self._store(rows, changes_only=False)
+        # Rebalancing gives small folders one file each and splits large ones over many tasks.
+        spread = rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
+        return self._store(spread, self.partition_by, changes_only=False)
 
     def upsert(self, rows: DataFrame, deleted_keys: DataFrame | None = None) -> DataFrame:
-        """Add or replace ``rows`` and remove other keys in one step; return the rows as stored."""
-        if not self.exists():
-            return self.replace(rows)
+        """Add or replace ``rows`` and remove other keys in one step; return the rows as stored.
+
+        Changes aren't spread over partition folders, which would make many tiny files of them.
+        They are sorted instead, so that Parquet's statistics let a reader skip in them.
+        """
         changes = rows.withColumn("_deleted", F.lit(False))
         if deleted_keys is not None:
             removals = deleted_keys.select(*self.key, F.lit(True).alias("_deleted"))
             changes = changes.unionByName(removals, allowMissingColumns=True)
-        stored = self._store(changes, changes_only=True)
-        return stored.where(~F.col("_deleted")).drop("_deleted")
+        if self.partition_by:
+            changes = changes.sortWithinPartitions(*self.partition_by)
+        return _present(self._store(changes, (), changes_only=True))
 
     def replace_part(self, rows: DataFrame, part: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Put ``rows`` in the place of the stored rows that ``part`` selects."""
@@ -70,14 +74,11 @@ class KeyedTable:
         if len(live_versions(self.spark, self.path)) - 1 > tolerated_change_sets:
             self.replace(self.read())
 
-    def _store(self, rows: DataFrame, *, changes_only: bool) -> DataFrame:
+    def _store(self, rows: DataFrame, folders: tuple[str, ...], *, changes_only: bool) -> DataFrame:
         note = {"schema": rows.schema.jsonValue(), "changes_only": changes_only}
         note |= {"key": self.key, "partition_by": self.partition_by}
-        if self.partition_by:
-            # Rebalancing gives small folders one file each and splits large ones over many tasks.
-            rows = rows.hint("rebalance", *self.partition_by)
         with new_version(self.spark, self.path, **note) as version:
-            rows.write.parquet(version.path, partitionBy=list(self.partition_by))
+            rows.write.parquet(version.path, partitionBy=list(folders))
         return self._load(version)
 
     def _load(self, version: Version) -> DataFrame:
@@ -85,6 +86,11 @@ class KeyedTable:
         return self.spark.read.schema(schema).parquet(version.path).to(schema)
 
 
+def _present(rows: DataFrame) -> DataFrame:
+    """The rows of a version without the ones that only mark a deletion."""
+    return rows.where(~F.col("_deleted")).drop("_deleted") if "_deleted" in rows.columns else rows
+
+
 def open_table(spark: SparkSession, path: str) -> KeyedTable:
     """An existing keyed table, with the key and layout that it was written with."""
     versions = live_versions(spark, path)

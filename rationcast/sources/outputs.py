@@ -126,6 +126,8 @@ def publish_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ()
 def read_parquet(spark: SparkSession, path: str) -> DataFrame:
     """Read a Parquet output with the schema that it was published with."""
     version = locate(spark, path)
+    if version.note.get("changes_only"):
+        raise ValueError(f"{path} is a keyed table, whose newest version holds only changes")
     reader = spark.read
     if "schema" in version.note:
         reader = reader.schema(StructType.fromJson(version.note["schema"]))

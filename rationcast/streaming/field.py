@@ -7,7 +7,7 @@ from rationcast.operators.latest import latest_values
 from rationcast.sources.keyed_table import KeyedTable
 from rationcast.sources.outputs import empty_table
 from rationcast.sources.workspace import stage
-from rationcast.streaming.runner import StreamJob
+from rationcast.streaming.runner import StreamJob, each_once
 
 
 def stock_alerts(counts: DataFrame, month_plan: DataFrame, root: str) -> StreamJob:
@@ -39,5 +39,5 @@ def stock_alerts(counts: DataFrame, month_plan: DataFrame, root: str) -> StreamJ
 def report_days(reports: DataFrame, root: str) -> StreamJob:
     """Keep daily figures of field reports per district, counting each report once."""
     table = KeyedTable(reports.sparkSession, f"{root}/days", ("district", "report_day"))
-    facts = field_reports.report_facts(reports).dropDuplicates(["report_id"])
+    facts = each_once(field_reports.report_facts(reports), "report_id")
     return StreamJob(field_reports.daily_figures(facts), table.upsert, root, table)
