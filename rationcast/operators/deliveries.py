@@ -12,6 +12,7 @@ from rationcast.columns import CIRCLE_MONTH, MEASURES, REQUIRED_SOURCE_COLUMNS,
 from rationcast.functions.months import period_start
 from rationcast.operators.latest import keep_latest
 from rationcast.operators.panel import clean_values, normalize_keys, rejection_reason
+from rationcast.operators.shapes import name_array
 
 LINE_KEY = ("file_name", "line_no")
 
@@ -45,16 +46,15 @@ def _layouts(lines: DataFrame) -> DataFrame:
     def positions(wanted: Column) -> Column:
         return F.transform(wanted, lambda name: F.array_position(headings, name).cast("int") - 1)
 
-    known = F.lit(list(_KNOWN_COLUMNS))
+    known = name_array(_KNOWN_COLUMNS)
     unknown = F.array_except(headings, known)
+    missing = F.array_except(name_array(sorted(REQUIRED_SOURCE_COLUMNS)), headings)
     return headers.where(headings.isNotNull()).select(
         "file_name",
         F.size(headings).alias("width"),
         positions(known).alias("positions"),
         F.map_from_arrays(unknown, positions(unknown)).alias("other_positions"),
-        F.array_join(F.array_except(F.lit(sorted(REQUIRED_SOURCE_COLUMNS)), headings), ",").alias(
-            "missing_columns"
-        ),
+        F.array_join(missing, ",").alias("missing_columns"),
     )
 
 

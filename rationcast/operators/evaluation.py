@@ -20,7 +20,7 @@ from rationcast.operators.allocation import with_error_band, with_risk_level
 from rationcast.operators.bulletins import usable_bulletins
 from rationcast.operators.latest import top_rows
 from rationcast.operators.panel import coerce_measures, current_records
-from rationcast.operators.percentiles import as_long
+from rationcast.operators.shapes import as_long, for_each_name
 from rationcast.settings import HOLDOUT_START, RISK_LEVELS, TOLERANCE
 
 
@@ -78,17 +78,15 @@ def baseline_accuracy(panel: DataFrame, holdout_start: date = HOLDOUT_START) ->
     }
     numbered = panel.withColumn("month_number", F.year("date") * 12 + F.month("date"))
     test = numbered.withColumns(rules).where(F.col("date") >= holdout_start)
-    # A row of nulls keeps each rule in the result when there is nothing to test on.
-    blanks = panel.sparkSession.tvf.explode(F.lit(list(rules))).toDF("baseline")
-    return (
-        as_long(test, [TARGET], list(rules), "baseline")
-        .unionByName(blanks, allowMissingColumns=True)
-        .groupBy("baseline")
+    scores = (
+        as_long(test, [TARGET], list(rules))
+        .groupBy("position")
         .agg(
-            F.count(TARGET).alias("test_rows"),
+            F.count("*").alias("test_rows"),
             *accuracy_metrics(F.col(TARGET), F.coalesce("value", F.lit(0.0))),
         )
     )
+    return for_each_name(scores, list(rules), "baseline").fillna(0, "test_rows")
 
 
 def district_outcomes(scored: DataFrame) -> DataFrame:

@@ -16,12 +16,15 @@ from rationcast.columns import (
 )
 from rationcast.functions.months import in_monsoon
 from rationcast.operators.latest import keep_latest
-from rationcast.operators.panel import clean_panel, valid_rows, with_coordinates
+from rationcast.operators.panel import clean_values, valid_rows, with_coordinates
 from rationcast.settings import HistoryMode
 
 # The number of rows, the current one included, on which a row's features can depend.
 HISTORY_DEPTH = max(max(ROLLING_SPANS), max(LAGS) + 1)
 
+# The most raw records of one circle that are sent to a single task.
+CIRCLE_ROW_LIMIT = 20_000
+
 _OUTCOME_PREFIXES = ("affected", "kits")
 
 # The features that differ between the two history modes.
@@ -99,10 +102,25 @@ def with_features(
     return with_history(with_calendar(panel, base_year), mode)
 
 
-def feature_table(records: DataFrame, mode: HistoryMode = HistoryMode.CURRENT_ROW) -> DataFrame:
-    """The panel of some raw records, with every input of the model."""
-    # Revisions never change which months exist, so the base year needs no shuffle of the records.
-    return with_features(clean_panel(records), first_year(valid_rows(records)), mode)
+def feature_table(
+    records: DataFrame,
+    mode: HistoryMode = HistoryMode.CURRENT_ROW,
+    *,
+    circle_row_limit: int = CIRCLE_ROW_LIMIT,
+) -> DataFrame:
+    """The panel of some raw records, with every input of the model.
+
+    A first look at the keys alone finds the base year and the most reported circle. Normally that
+    circle fits into a task, and a single shuffle by circle serves both the choice of versions and
+    the history windows. Otherwise repeats are thinned out first, at the cost of a second shuffle.
+    """
+    rows = valid_rows(records)
+    circles = rows.groupBy("object_id").agg(F.count("*").alias("rows"), F.min("date").alias("first"))
+    most_rows, base_year = circles.agg(F.max("rows"), F.year(F.min("first"))).first()
+    if (most_rows or 0) <= circle_row_limit:
+        rows = rows.repartition("object_id")
+    panel = clean_values(keep_latest(rows, CIRCLE_MONTH, RECORD_VERSION))
+    return with_features(panel, F.lit(base_year).cast("int"), mode)
 
 
 def training_table(

@@ -140,6 +140,11 @@ def latest_per_circle(panel: DataFrame) -> DataFrame:
     return keep_latest(panel, ["object_id"], ["date"])
 
 
+def latest_records(records: DataFrame) -> DataFrame:
+    """Each circle's most recent panel row, without shuffling the rest of the panel."""
+    return clean_values(keep_latest(valid_rows(records), ["object_id"], ["date", *RECORD_VERSION]))
+
+
 def with_staleness(rows: DataFrame, newest: Column) -> DataFrame:
     """Add how many months each row lies behind the month ``newest``."""
     return rows.withColumn("months_behind", months_apart("date", newest))

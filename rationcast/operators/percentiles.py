@@ -1,50 +1,75 @@
 """Exact, linearly interpolated percentiles for groups of any size.
 
-Spark's ``percentile`` holds all distinct values of a group in one task. That suits a circle, but
-not a district with a third of the rows, nor the whole panel. Groups above a size limit are
+Sorting a group in one task suits a circle, but not a district with a third of the rows, nor the
+whole panel, and Spark's ``percentile`` has the same limit. Groups above a checked size are
 therefore searched instead: count the values per cell of a grid, keep the cell that holds the wanted
 rank, and lay a finer grid over that cell until one value is left. Only counts are shuffled. It
-takes two or three scans, and never more than five, since a double has only so many digits.
+usually takes two scans and never more than four, since a double has only so many digits.
 
-Values must be finite or null; nulls are left out.
+Values must be finite or null; nulls are left out. Both ways give the same result to the last bit.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rationcast.sources.workspace import stage_and_measure
+from rationcast.functions.months import month_array
+from rationcast.sources.workspace import stage, stage_and_measure
 
-GROUP_ROW_LIMIT = 200_000
+GROUP_ROW_LIMIT = 100_000
 
-_CELLS_PER_DOUBLING = 32
-_CELLS_PER_ZOOM = 65_536
+Shares = float | Sequence[float]
 
+# Cells per doubling of the value, for each grid in turn. Every cell lies within one of the grid
+# before, and one of the last grid holds fewer than _MOST_CELLS different doubles.
+_GRID_STEPS = (2**6, 2**22, 2**38)
+_MOST_CELLS = 2**16
 
-def as_long(rows: DataFrame, keys: Sequence[str], names: Sequence[str], label: str) -> DataFrame:
-    """One row per input row and column: the keys, the column's name in ``label``, its ``value``."""
-    doubles = rows.selectExpr(*keys, *(f"double({name}) AS {name}" for name in names))
-    return doubles.unpivot(list(keys), list(names), label, "value")
+
+def _interpolated(position: str, lower: str, upper: str) -> str:
+    """SQL for the value at a fractional position, from its neighbours on both sides."""
+    return f"{lower} + ({upper} - {lower}) * ({position} - floor({position}))"
 
 
 def small_group_percentiles(
-    rows: DataFrame, keys: Sequence[str], measures: Sequence[str], shares: float | Sequence[float]
+    rows: DataFrame, keys: Sequence[str], measures: Sequence[str], shares: Shares
 ) -> DataFrame:
-    """Like ``exact_percentiles``, for groups that are known to fit into a task."""
-    wanted = F.lit(shares if isinstance(shares, float) else list(shares))
-    return rows.groupBy(*keys).agg(
-        F.count("*").alias("basis_rows"),
-        *(F.percentile(name, wanted).alias(name) for name in measures),
+    """Like ``exact_percentiles``, for groups that are known to fit into a task.
+
+    For many small groups, one list of rows is several times faster than a ``percentile`` buffer
+    for each measure.
+    """
+
+    def at_share(name: str, share: float) -> str:
+        position = f"{share!r}D * (size({name}) - 1)"
+        lower, upper = (f"get({name}, int({side}({position})))" for side in ("floor", "ceil"))
+        return _interpolated(position, lower, upper)
+
+    def result(name: str) -> str:
+        if isinstance(shares, float):
+            return at_share(name, shares)
+        each = ", ".join(at_share(name, share) for share in shares)
+        return f"IF(size({name}) > 0, array({each}), NULL)"
+
+    groups = rows.groupBy(*keys).agg(F.collect_list(F.struct(*measures)).alias("_rows"))
+    ascending = groups.selectExpr(
+        *keys,
+        "bigint(size(_rows)) AS basis_rows",
+        *(f"sort_array(array_compact(_rows.{name})) AS {name}" for name in measures),
     )
+    results = (f"{result(name)} AS {name}" for name in measures)
+    return ascending.selectExpr(*keys, "basis_rows", *results)
 
 
 def exact_percentiles(
     rows: DataFrame,
     keys: Sequence[str],
     measures: Sequence[str],
-    shares: float | Sequence[float],
+    shares: Shares,
     *,
     group_row_limit: int = GROUP_ROW_LIMIT,
 ) -> DataFrame:
@@ -55,80 +80,114 @@ def exact_percentiles(
     """
     keys = list(keys)
     sizes = rows.groupBy(*keys).agg(F.count("*").alias("basis_rows"))
-    large, seen = stage_and_measure(
-        sizes.where(F.col("basis_rows") > group_row_limit), groups=F.count("*")
-    )
-    if not seen["groups"]:
+    large = sizes.where(F.col("basis_rows") > group_row_limit)
+    if large.isEmpty():
         return small_group_percentiles(rows, keys, measures, shares)
+    groups = _Groups(keys, parts=keys)
     if not keys:
-        searched = _search_percentiles(rows, keys, measures, shares)
-        return searched.select(large.scalar().alias("basis_rows"), *measures)
-    searched = _search_percentiles(rows.join(large, keys, "left_semi"), keys, measures, shares)
+        searched = _search(rows, groups, measures, shares)
+        return searched.select(sizes.scalar().alias("basis_rows"), *measures)
+    large = stage(large)
+    searched = _search(rows.join(large, keys, "left_semi"), groups, measures, shares)
     direct = small_group_percentiles(rows.join(large, keys, "left_anti"), keys, measures, shares)
-    return direct.unionByName(searched.join(large, keys))
+    return direct.unionByName(searched.drop("value_count").join(large, keys))
 
 
-def _search_percentiles(
-    rows: DataFrame, keys: list[str], measures: Sequence[str], shares: float | Sequence[float]
+def percentiles_before(
+    rows: DataFrame, months: Sequence[date], measures: Sequence[str], shares: Shares
 ) -> DataFrame:
-    single = isinstance(shares, float)
-    series = [*keys, "measure"]
-    values = as_long(rows, keys, measures, "measure").where(F.col("value").isNotNull())
-    neighbours = _values_at_ranks(values, series, [shares] if single else list(shares))
-
-    # The same arithmetic as Spark's percentile, so that a result doesn't depend on the route.
-    position, lower, upper = F.col("position"), F.min("low"), F.max("low")
-    between = (F.ceil(position) - position) * lower + (position - F.floor(position)) * upper
-    found = neighbours.groupBy(*series, "share", "position").agg(
-        F.when(lower == upper, lower).otherwise(between).alias("value")
+    """For each of the months (``date``), the percentiles of all rows dated before it.
+
+    These groups overlap almost entirely. So each value is counted once, under the first month that
+    it precedes, and only the counts are repeated for later months. The measures must have no nulls.
+    """
+    first_after = F.coalesce(*(F.when(F.col("date") < month, month) for month in sorted(months)))
+
+    def for_later_months(counts: DataFrame) -> DataFrame:
+        repeated = counts.withColumn("date", F.explode(month_array(months)))
+        return repeated.where(F.col("date") >= F.col("first_after"))
+
+    earlier = rows.where(F.col("date") < max(months)).withColumn("first_after", first_after)
+    groups = _Groups(["date"], parts=["first_after"], assign=for_later_months)
+    return _search(earlier, groups, measures, shares).withColumnRenamed("value_count", "basis_rows")
+
+
+@dataclass(frozen=True)
+class _Groups:
+    """Rows are counted by ``parts``. If groups share parts, ``assign`` adds a part's ``keys``."""
+
+    keys: list[str]
+    parts: list[str]
+    assign: Callable[[DataFrame], DataFrame] | None = None
+
+    def count_cells(self, values: DataFrame, cell: Column) -> DataFrame:
+        """Per group, measure and cell: the least and greatest value, and how many there are."""
+        place = ["measure", "parent", "cell"]
+        cells = (
+            values.withColumn("cell", cell)
+            .groupBy(*self.parts, *place)
+            .agg(F.min("value").alias("low"), F.max("value").alias("high"), F.count("*").alias("n"))
+        )
+        if self.assign is None:
+            return cells
+        merged = F.min("low").alias("low"), F.max("high").alias("high"), F.sum("n").alias("n")
+        return self.assign(cells).groupBy(*self.keys, *place).agg(*merged)
+
+
+def _search(rows: DataFrame, groups: _Groups, measures: Sequence[str], shares: Shares) -> DataFrame:
+    single, keys = isinstance(shares, float), groups.keys
+    numbered = F.posexplode(F.array(*measures).cast("array<double>")).alias("measure", "value")
+    values = rows.select(*groups.parts, numbered).where(F.col("value").isNotNull())
+    neighbours = _neighbours(values, groups, [shares] if single else list(shares))
+    found = neighbours.groupBy(*keys, "measure", "count", "share").agg(
+        F.expr(_interpolated("share * (count - 1)", "min(low)", "max(low)")).alias("value")
     )
     result = F.max("value") if single else F.sort_array(F.collect_list("value"))
-    per_measure = found.groupBy(*series).agg(result.alias("result"))
+    per_measure = found.groupBy(*keys, "measure", "count").agg(result.alias("result"))
     per_group = per_measure.groupBy(*keys).agg(
-        F.map_from_entries(F.collect_list(F.struct("measure", "result"))).alias("results")
+        F.max("count").alias("value_count"),
+        F.map_from_entries(F.collect_list(F.struct("measure", "result"))).alias("results"),
     )
-    return per_group.selectExpr(*keys, *(f"results['{name}'] AS {name}" for name in measures))
+    results = (f"results[{number}] AS {name}" for number, name in enumerate(measures))
+    return per_group.selectExpr(*keys, "value_count", *results)
+
 
+def _grid(steps: int) -> Column:
+    """A value's cell on a logarithmic grid, which needs no range and which no outlier stretches."""
+    value = F.col("value")
+    # The offset makes the logarithm of even the tiniest double positive.
+    scaled = F.signum(value) * (F.log2(F.abs(value)) + 1100) * steps
+    return F.when(value == 0, 0).otherwise(F.floor(scaled))
 
-def _values_at_ranks(values: DataFrame, series: list[str], shares: list[float]) -> DataFrame:
-    """For every series and share, the values (``low``) on both sides of its ``position``."""
-    value, low, high = F.col("value"), F.col("low"), F.col("high")
 
-    # The first grid is logarithmic, so it needs no knowledge of the range and outliers can't
-    # stretch it. The offset keeps the cells of tiny positive and negative values apart.
-    magnitude = F.floor((F.log2(F.abs(value)) + 1100) * _CELLS_PER_DOUBLING)
-    cells = _count_cells(values, series, F.signum(value) * magnitude, F.lit(0))
+def _neighbours(values: DataFrame, groups: _Groups, shares: list[float]) -> DataFrame:
+    """For every group, measure and share, the values (``low``) just below and above its position."""
+    series = [*groups.keys, "measure"]
+    search = [*series, "count", "share", "rank"]
     position = F.col("share") * (F.col("count") - 1)
-    ranks = F.array_distinct(F.array(F.floor("position"), F.ceil("position")))
+    grids = iter(map(_grid, _GRID_STEPS))
+    grid = next(grids)
     cells = (
-        cells.withColumn("count", F.sum("size").over(Window.partitionBy(series)))
+        groups.count_cells(values.withColumn("parent", F.lit(0)), grid)
+        .withColumns({"count": F.sum("n").over(Window.partitionBy(series)), "below": F.lit(0)})
         .withColumn("share", F.explode(F.lit(shares)))
-        .withColumn("position", position)
-        .withColumn("rank", F.explode(ranks))
+        .withColumn("rank", F.explode(F.sequence(F.floor(position), F.ceil(position))))
     )
 
-    search = [*series, "share", "position", "rank"]
-    holds_rank = (F.col("rank") - F.col("below")).between(0, F.col("size") - 1)
-    finer = F.when(F.col("size") <= _CELLS_PER_ZOOM, value).otherwise(
-        F.floor((value - low) / (high - low) * _CELLS_PER_ZOOM)
-    )
+    before = F.sum("n").over(Window.partitionBy(search).orderBy("low")) - F.col("n")
+    holds_rank = (F.col("rank") - F.col("below")).between(0, F.col("n") - 1)
+    is_open = F.col("low") < F.col("high")
+    lookup = [*(key for key in groups.keys if key in groups.parts), "measure", "parent"]
     settled = []
     while True:
         kept, seen = stage_and_measure(
-            cells.where(holds_rank).select(*search, "low", "high", "size", "below"),
-            unsettled=F.count_if(low < high),
+            cells.withColumn("below", F.col("below") + before).where(holds_rank),
+            largest_open=F.max(F.when(is_open, F.col("n"))),
         )
-        settled.append(kept.where(low == high))
-        if not seen["unsettled"]:
+        settled.append(kept.where(~is_open).select(*search, "low"))
+        if seen["largest_open"] is None:
             return reduce(DataFrame.unionByName, settled)
-        inside = values.join(kept.where(low < high), series).where(value.between(low, high))
-        cells = _count_cells(inside, [*search, "below"], finer, F.col("below"))
-
-
-def _count_cells(values: DataFrame, group: list[str], cell: Column, skipped: Column) -> DataFrame:
-    """Per group and cell: its least and greatest value, its size, and how many values lie below."""
-    cells = values.groupBy(*group, cell.alias("cell")).agg(
-        F.min("value").alias("low"), F.max("value").alias("high"), F.count("*").alias("size")
-    )
-    up_to_here = F.sum("size").over(Window.partitionBy(group).orderBy("low"))
-    return cells.withColumn("below", skipped + up_to_here - F.col("size"))
+        parents = kept.where(is_open).select(*search, "below", F.col("cell").alias("parent"))
+        inside = values.withColumn("parent", grid).join(parents, lookup, "left_semi")
+        grid = F.col("value") if seen["largest_open"] <= _MOST_CELLS else next(grids, F.col("value"))
+        cells = groups.count_cells(inside, grid).join(parents, [*series, "parent"])

@@ -2,13 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rationcast.columns import NUMERIC_INPUTS, SCENARIO_MEASURES, TARGET
 from rationcast.functions.numbers import total
 from rationcast.operators.features import OUTCOME_MEANS, with_history
-from rationcast.operators.percentiles import as_long, exact_percentiles
+from rationcast.operators.percentiles import exact_percentiles
+from rationcast.operators.shapes import as_long, for_each_name, name_at_position
 from rationcast.settings import STRESS_SHARE, TOLERANCE, HistoryMode
 
 HEADLINE_MEASURES = ("mean_rain", "inundation_pct", "population_affected_total", TARGET)
@@ -41,21 +42,15 @@ def panel_profile(panel: DataFrame, column_count: int) -> DataFrame:
     )
 
 
-def _for_each(statistics: DataFrame, label: str, names: Sequence[str]) -> DataFrame:
-    """Give every name a row, of nulls if there were no values to describe."""
-    listed = statistics.sparkSession.tvf.explode(F.lit(list(names))).toDF(label)
-    return listed.join(statistics, label, "left")
-
-
-def _quartile_columns() -> list:
+def _quartile_columns() -> list[Column]:
     return [F.col("quartiles")[n].alias(name) for n, name in enumerate(_QUARTILES)]
 
 
 def describe(panel: DataFrame, measures: Sequence[str] = HEADLINE_MEASURES) -> DataFrame:
     """Per measure: count, mean, sample deviation, extremes and exact quartiles."""
     moments = (
-        as_long(panel, [], measures, "measure")
-        .groupBy("measure")
+        as_long(panel, [], measures)
+        .groupBy("position")
         .agg(
             F.count("value").alias("value_count"),
             F.avg("value").alias("mean_value"),
@@ -65,9 +60,9 @@ def describe(panel: DataFrame, measures: Sequence[str] = HEADLINE_MEASURES) -> D
         )
     )
     quartiles = exact_percentiles(panel, [], measures, list(_QUARTILES.values()))
-    per_measure = quartiles.unpivot([], list(measures), "measure", "quartiles")
-    return per_measure.join(moments, "measure", "left").select(
-        "measure",
+    per_measure = quartiles.select(F.posexplode(F.array(*measures)).alias("position", "quartiles"))
+    return per_measure.join(moments, "position", "left").select(
+        name_at_position(measures).alias("measure"),
         F.coalesce("value_count", F.lit(0)).alias("value_count"),
         "mean_value",
         "std_value",
@@ -85,27 +80,26 @@ def target_correlations(train: DataFrame) -> DataFrame:
     """
     as_is = {f"{name}_as_is": F.col(name) for name in OUTCOME_MEANS}
     both = with_history(train.withColumns(as_is), HistoryMode.PAST_ONLY)
-    values = as_long(both, [TARGET], [*NUMERIC_INPUTS, *as_is], "series")
+    values = as_long(both, [TARGET], [*NUMERIC_INPUTS, *as_is])
     varies = (F.min("value") < F.max("value")) & (F.min(TARGET) < F.max(TARGET))
     spread = F.stddev_pop("value") * F.stddev_pop(TARGET)
     pearson = F.when(varies, F.try_divide(F.covar_pop("value", TARGET), spread))
-    by_series = values.groupBy("series").agg(pearson.alias("r"))
-
-    is_copy = F.col("series").isin(list(as_is))
-    feature = F.regexp_replace("series", "_as_is$", "")
-    paired = by_series.groupBy(feature.alias("feature")).agg(
-        F.max_by("r", is_copy).alias("correlation"),
-        F.min_by("r", is_copy).alias("past_only_correlation"),
+    by_column = values.groupBy("position").agg(
+        pearson.alias("r"), (F.col("position") >= len(NUMERIC_INPUTS)).alias("is_as_is")
+    )
+    named = for_each_name(by_column, [*NUMERIC_INPUTS, *OUTCOME_MEANS], "feature")
+    return named.groupBy("feature").agg(
+        F.max_by("r", "is_as_is").alias("correlation"),
+        F.min_by("r", "is_as_is").alias("past_only_correlation"),
     )
-    return _for_each(paired, "feature", NUMERIC_INPUTS)
 
 
 def input_drift(train: DataFrame, forecast: DataFrame) -> DataFrame:
     """Per numeric input, how many forecast rows lie outside the range seen in training."""
     value = F.col("value")
     ranges = (
-        as_long(train, [], NUMERIC_INPUTS, "feature")
-        .groupBy("feature")
+        as_long(train, [], NUMERIC_INPUTS)
+        .groupBy("position")
         .agg(
             F.min(value).alias("train_min"),
             F.max(value).alias("train_max"),
@@ -113,15 +107,14 @@ def input_drift(train: DataFrame, forecast: DataFrame) -> DataFrame:
         )
     )
     # One row per input.
-    paired = as_long(forecast, [], NUMERIC_INPUTS, "feature").join(
-        F.broadcast(ranges), "feature", "left"
-    )
+    paired = as_long(forecast, [], NUMERIC_INPUTS).join(F.broadcast(ranges), "position", "left")
     drift = paired.groupBy(*ranges.columns).agg(
         F.avg(value).alias("forecast_mean"),
         F.count_if(F.col("train_min") - value > TOLERANCE).alias("circles_below"),
         F.count_if(value - F.col("train_max") > TOLERANCE).alias("circles_above"),
     )
-    return _for_each(drift, "feature", NUMERIC_INPUTS).fillna(0, ["circles_below", "circles_above"])
+    named = for_each_name(drift, NUMERIC_INPUTS, "feature")
+    return named.fillna(0, ["circles_below", "circles_above"])
 
 
 def sketch_stress_calendar(panel: DataFrame) -> DataFrame:
@@ -141,9 +134,10 @@ def sketch_input_quartiles(sided: DataFrame) -> DataFrame:
     """Approximate quartiles and exact extremes of each numeric input, per ``side`` of a split."""
     quartiles = F.percentile_approx("value", list(_QUARTILES.values()), _SKETCH_ACCURACY)
     return (
-        as_long(sided, ["side"], NUMERIC_INPUTS, "feature")
-        .groupBy("side", "feature")
+        as_long(sided, ["side"], NUMERIC_INPUTS)
+        .groupBy("side", "position")
         .agg(
+            name_at_position(NUMERIC_INPUTS).alias("feature"),
             F.count("value").alias("value_count"),
             F.min("value").alias("min_value"),
             quartiles.alias("quartiles"),

@@ -25,6 +25,7 @@ from rationcast.operators.panel import (
     position_or_default,
     valid_rows,
 )
+from rationcast.operators.shapes import as_long, for_each_name
 
 MINIMUM_TRAINING_ROWS = 10_000
 
@@ -47,13 +48,10 @@ def rejection_list(rejected: DataFrame) -> DataFrame:
 
 def coercion_audit(records: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
     """Per measure, how many of the panel's zeros are real and how many stand for a bad value."""
-    kept = current_records(records).select(*measures)
-    was_null = ", ".join(f"{name} IS NULL" for name in measures)
-    read = coerce_measures(
-        kept.selectExpr("*", f"array({was_null}) AS was_null"), measures, default=None
-    )
-    values = read.select("was_null", F.posexplode(F.array(*measures)).alias("n", "value"))
-    value, is_null = F.col("value"), F.get("was_null", "n")
+    was_null = F.expr(f"array({', '.join(f'{name} IS NULL' for name in measures)})")
+    kept = current_records(records).withColumn("was_null", was_null)
+    values = as_long(coerce_measures(kept, measures, default=None), ["was_null"], measures)
+    value, is_null = F.col("value"), F.get("was_null", "position")
     kinds = {
         "null_values": is_null,
         "unreadable_values": value.isNull() & ~is_null,
@@ -61,12 +59,11 @@ def coercion_audit(records: DataFrame, measures: Sequence[str] = MEASURES) -> Da
         "zero_values": value == 0,
         "positive_values": value > 0,
     }
-    counts = values.groupBy("n").agg(
+    counts = values.groupBy("position").agg(
         *(F.count_if(test).alias(name) for name, test in kinds.items()),
         F.avg(value.isNull().cast("int")).alias("zero_filled_share"),
     )
-    names = records.sparkSession.tvf.posexplode(F.lit(list(measures))).toDF("n", "measure")
-    return names.join(counts, "n", "left").drop("n").fillna(0, list(kinds))
+    return for_each_name(counts, measures, "measure").fillna(0, list(kinds))
 
 
 def repeated_circle_months(records: DataFrame) -> DataFrame:

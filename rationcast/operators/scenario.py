@@ -24,7 +24,11 @@ from rationcast.operators.features import (
     with_calendar,
 )
 from rationcast.operators.panel import clean_panel, last_month, latest_per_circle, valid_rows
-from rationcast.operators.percentiles import exact_percentiles, small_group_percentiles
+from rationcast.operators.percentiles import (
+    exact_percentiles,
+    percentiles_before,
+    small_group_percentiles,
+)
 from rationcast.operators.validity import as_of_months
 from rationcast.settings import SCENARIO_LABEL, STRESS_SHARE, HistoryMode
 from rationcast.sources.workspace import stage, stage_and_measure
@@ -38,17 +42,15 @@ def coming_months(panel: DataFrame, count: int = 1) -> list[date]:
     return [shift_month(latest, step) for step in range(1, count + 1)] if latest else []
 
 
-def history_for(panel: DataFrame, months: Sequence[date], *, same_month: bool) -> DataFrame:
-    """The rows before each of the months, with that month as their ``date``.
-
-    With ``same_month`` only rows of the same calendar month count.
-    """
-    rows = panel.withColumnRenamed("date", "_recorded")
-    applies = F.col("_recorded") < F.col("date")
-    if same_month:
-        rows = rows.where(F.month("_recorded").isin([month.month for month in months]))
-        applies &= F.month("_recorded") == F.month("date")
-    return rows.withColumn("date", F.explode(month_array(months))).where(applies).drop("_recorded")
+def same_month_history(panel: DataFrame, months: Sequence[date]) -> DataFrame:
+    """For each of the months, the rows of that calendar month in earlier years, dated as it is."""
+    recorded = F.col("_recorded")
+    return (
+        panel.where(F.month("date").isin([month.month for month in months]))
+        .withColumnRenamed("date", "_recorded")
+        .withColumn("date", F.explode(month_array(months)))
+        .where((recorded < F.col("date")) & (F.month(recorded) == F.month("date")))
+    )
 
 
 def with_stress_values(
@@ -79,19 +81,18 @@ def with_stress_values(
         open_months = sorted(map(date.fromisoformat, seen["months"]))
         return joined.where(~is_open), joined.where(is_open).drop("_stress"), open_months
 
-    history = history_for(panel, months, same_month=True)
+    history = same_month_history(panel, months)
     by_circle = small_group_percentiles(history, CIRCLE_MONTH, measures, share)
     done, pending, months = attach(targets, packed(by_circle, CIRCLE_MONTH, "circle"))
     if months:
         wanted = pending.select(*DISTRICT_MONTH).distinct()
-        history = history_for(panel, months, same_month=True)
+        history = same_month_history(panel, months)
         history = history.join(wanted, wanted.columns, "left_semi")
         by_district = exact_percentiles(history, DISTRICT_MONTH, measures, share)
         found, pending, months = attach(pending, packed(by_district, DISTRICT_MONTH, "district"))
         done = done.unionByName(found)
     if months:
-        history = history_for(panel, months, same_month=False)
-        overall = packed(exact_percentiles(history, ["date"], measures, share), ["date"], "global")
+        overall = packed(percentiles_before(panel, months, measures, share), ["date"], "global")
         # One row per target month.
         done = done.unionByName(pending.join(F.broadcast(overall), "date"))
     return done.select("*", "_stress.*").drop("_stress")
@@ -185,7 +186,7 @@ def overall_stress(panel: DataFrame) -> DataFrame:
 def stress_demand(panel: DataFrame) -> DataFrame:
     """A prediction without a model: each circle's P90 demand in the coming calendar month."""
     months = coming_months(panel)
-    history = history_for(panel, months, same_month=True)
+    history = same_month_history(panel, months)
     demand = small_group_percentiles(history, ["object_id"], [TARGET], STRESS_SHARE)
     circles = latest_per_circle(panel).select("object_id", "district")
     # Interpolation leaves noise in the last digits, which must not decide how a half is rounded.

@@ -91,7 +91,7 @@ def playbook_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def priority_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest month's at-risk districts, ranked on demand, weather and road access."""
-    circles = panel.latest_per_circle(start.panel_rows(spark, data_dir))
+    circles = panel.latest_records(start.records(spark, data_dir))
     return playbook.rank_by_signals(start.newest_plan(spark, data_dir), circles)
 
 

@@ -102,11 +102,11 @@ def district_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_circle_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The record from which each circle's forecast starts, and how stale it is."""
-    newest = panel.last_month(panel.valid_rows(start.records(spark, data_dir)))
-    latest = panel.latest_per_circle(start.panel_rows(spark, data_dir)).select(
+    records = start.records(spark, data_dir)
+    latest = panel.latest_records(records).select(
         "object_id", "record_id", "date", "district", *ATTRIBUTES, "population_density", TARGET
     )
-    return panel.with_staleness(latest, newest)
+    return panel.with_staleness(latest, panel.last_month(panel.valid_rows(records)))
 
 
 def panel_profile(spark: SparkSession, data_dir: str) -> DataFrame:
