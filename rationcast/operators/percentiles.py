@@ -90,7 +90,7 @@ def exact_percentiles(
     large = stage(large)
     searched = _search(rows.join(large, keys, "left_semi"), groups, measures, shares)
     direct = small_group_percentiles(rows.join(large, keys, "left_anti"), keys, measures, shares)
-    return direct.unionByName(searched.drop("value_count").join(large, keys))
+    return direct.unionByName(searched.drop("value_count").join(large, keys, "right"))
 
 
 def percentiles_before(
