@@ -145,12 +145,11 @@ def _grow(
         levels = min(max_depth + 1 - root.bit_length(), most_levels or max_depth)
 
         numbers = range(bag, trees, bags)
-        drawn_rows = len(group) * (_SHARE_OF_SHARED_BAG if len(numbers) > 1 else 1)
+        size = math.ceil(len(group) * (_SHARE_OF_SHARED_BAG if len(numbers) > 1 else 1))
         grown = []
         for number in numbers:
-            drawn = np.random.default_rng([seed, number]).permutation(len(group)) < drawn_rows
-            own_order = order.compress(drawn.take(order).ravel()).reshape(len(order), -1)
-            nodes = tree.grow(inputs, target, own_order, root=root, levels=levels, **limits)
+            drawn = np.random.default_rng([seed, number]).permutation(len(group))[:size]
+            nodes = tree.grow(inputs, target, order, drawn, root=root, levels=levels, **limits)
             grown.append(pa.table({"tree": np.full(len(nodes["node"]), number), **nodes}))
         return pa.concat_tables(grown)
 

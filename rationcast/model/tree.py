@@ -17,50 +17,48 @@ def grow(
     inputs: np.ndarray,
     target: np.ndarray,
     order: np.ndarray,
+    rows: np.ndarray,
     *,
     numeric_count: int,
     root: int,
     levels: int,
     min_leaf_rows: int,
 ) -> Nodes:
-    """Grow up to ``levels`` levels below ``root``, each split cutting the squared error most.
+    """Grow up to ``levels`` levels below ``root`` on ``rows``, cutting the squared error most.
 
-    ``inputs`` has one line per input, the numeric ones first. Each line of ``order`` lists the rows
-    to learn from, sorted by that input. Splitting keeps the lines sorted within every node, so a
-    whole level is searched at once and nothing is sorted again.
+    ``inputs`` has one line per input, the numeric ones first, and ``order`` is its ``argsort``.
+    Splitting keeps those lines sorted within every node, so a whole level is searched at once and
+    nothing is sorted again.
     """
-    numbers, sizes = np.array([root]), np.array([order.shape[1]])
-    side = np.zeros(len(target), dtype=bool)
+    numbers, sizes, order = np.array([root]), np.array([len(rows)]), order.copy()
     grown = []
     for level in range(levels + 1):
-        starts, values = np.cumsum(sizes) - sizes, target[order[0]]
+        starts, values = np.cumsum(sizes) - sizes, target[rows]
+        owner = np.repeat(np.arange(len(sizes)), sizes)
         means = np.add.reduceat(values, starts) / sizes
         mixed = np.minimum.reduceat(values, starts) < np.maximum.reduceat(values, starts)
         tried = mixed & (sizes >= 2 * min_leaf_rows) & (level < levels)
 
         column = np.full(len(sizes), LEAF)
         low, high, gain = np.zeros((3, len(sizes)))
+        if tried.any():
+            residual, side = np.zeros(len(target)), np.full(len(target), -1, dtype=np.int8)
+            residual[rows] = values - means[owner]
+            side[rows] = np.where(tried, numbers % 2, -1)[owner]
+            order = _regroup(order, side)
+            column[tried], low[tried], high[tried], gain[tried] = _best_splits(
+                inputs, residual, order, sizes[tried], numeric_count, min_leaf_rows
+            )
         grown.append((numbers, column, low, high, gain, means))
-        if not tried.any():
-            break
-        residual = np.zeros(len(target))
-        residual[order[0]] = values - np.repeat(means, sizes)
-        order = order.compress(np.repeat(tried, sizes), axis=1)
-        column[tried], low[tried], high[tried], gain[tried] = _best_splits(
-            inputs, residual, order, sizes[tried], numeric_count, min_leaf_rows
-        )
-
-        split = np.flatnonzero(column != LEAF)
-        if not split.size:
+
+        split = column != LEAF
+        if not split.any():
             break
-        if split.size < tried.sum():
-            order = order.compress(np.repeat(column[tried] != LEAF, sizes[tried]), axis=1)
-        owner = np.repeat(split, sizes[split])
-        tested = inputs[column[owner], order[0]]
-        side[order[0]] = inside = (low[owner] <= tested) & (tested <= high[owner])
-        first = side.take(order).ravel()
-        order = np.hstack([order.compress(m).reshape(len(order), -1) for m in (first, ~first)])
-        first_sizes = np.bincount(owner[inside], minlength=len(sizes))[split]
+        rows, owner = rows[split[owner]], owner[split[owner]]
+        tested = inputs[column[owner], rows]
+        first = (low[owner] <= tested) & (tested <= high[owner])
+        first_sizes = np.bincount(owner[first], minlength=len(sizes))[split]
+        rows = np.concatenate([rows[first], rows[~first]])
         numbers = np.concatenate([2 * numbers[split], 2 * numbers[split] + 1])
         sizes = np.concatenate([first_sizes, sizes[split] - first_sizes])
 
@@ -68,6 +66,15 @@ def grow(
     return dict(zip(names, map(np.concatenate, zip(*grown, strict=True)), strict=True))
 
 
+def _regroup(order: np.ndarray, side: np.ndarray) -> np.ndarray:
+    """In every line, put the rows of side 0 before those of side 1 and drop the rest."""
+    for line in order:
+        marks = side.take(line)
+        kept = np.concatenate([line.compress(marks == 0), line.compress(marks == 1)])
+        line[: len(kept)] = kept
+    return order[:, : np.count_nonzero(side >= 0)]
+
+
 def _best_splits(
     inputs: np.ndarray,
     residual: np.ndarray,

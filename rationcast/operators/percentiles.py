@@ -44,25 +44,28 @@ def small_group_percentiles(
     for each measure.
     """
 
-    def at_share(name: str, share: float) -> str:
-        position = f"{share!r}D * (size({name}) - 1)"
-        lower, upper = (f"get({name}, int({side}({position})))" for side in ("floor", "ceil"))
+    def at_share(share: float) -> str:
+        position = f"{share!r}D * (size(xs) - 1)"
+        lower, upper = (f"get(xs, int({side}({position})))" for side in ("floor", "ceil"))
         return _interpolated(position, lower, upper)
 
-    def result(name: str) -> str:
-        if isinstance(shares, float):
-            return at_share(name, shares)
-        each = ", ".join(at_share(name, share) for share in shares)
-        return f"IF(size({name}) > 0, array({each}), NULL)"
-
-    groups = rows.groupBy(*keys).agg(F.collect_list(F.struct(*measures)).alias("_rows"))
-    ascending = groups.selectExpr(
-        *keys,
-        "bigint(size(_rows)) AS basis_rows",
-        *(f"sort_array(array_compact(_rows.{name})) AS {name}" for name in measures),
+    if isinstance(shares, float):
+        result = at_share(shares)
+    else:
+        result = f"IF(size(xs) > 0, array({', '.join(map(at_share, shares))}), NULL)"
+    columns = ", ".join(f"rows.{name}" for name in measures)
+    ascending = f"transform(array({columns}), xs -> sort_array(array_compact(xs)))"
+    groups = rows.groupBy(*keys).agg(F.collect_list(F.struct(*measures)).alias("rows"))
+    found = groups.selectExpr(
+        *keys, "bigint(size(rows)) AS basis_rows", f"transform({ascending}, xs -> {result}) AS results"
     )
-    results = (f"{result(name)} AS {name}" for name in measures)
-    return ascending.selectExpr(*keys, "basis_rows", *results)
+    return _one_column_each(found, measures)
+
+
+def _one_column_each(found: DataFrame, measures: Sequence[str]) -> DataFrame:
+    """Spread ``results``, which is indexed by the measures' positions, over columns."""
+    columns = (f"results[{position}] AS {name}" for position, name in enumerate(measures))
+    return found.selectExpr("* EXCEPT (results)", *columns)
 
 
 def exact_percentiles(
@@ -94,7 +97,12 @@ def exact_percentiles(
 
 
 def percentiles_before(
-    rows: DataFrame, months: Sequence[date], measures: Sequence[str], shares: Shares
+    rows: DataFrame,
+    months: Sequence[date],
+    measures: Sequence[str],
+    shares: Shares,
+    *,
+    group_row_limit: int = GROUP_ROW_LIMIT,
 ) -> DataFrame:
     """For each of the months (``date``), the percentiles of all rows dated before it.
 
@@ -103,11 +111,13 @@ def percentiles_before(
     """
     first_after = F.coalesce(*(F.when(F.col("date") < month, month) for month in sorted(months)))
 
-    def for_later_months(counts: DataFrame) -> DataFrame:
-        repeated = counts.withColumn("date", F.explode(month_array(months)))
+    def for_later_months(parts: DataFrame) -> DataFrame:
+        repeated = parts.withColumn("date", F.explode(month_array(months)))
         return repeated.where(F.col("date") >= F.col("first_after"))
 
     earlier = rows.where(F.col("date") < max(months)).withColumn("first_after", first_after)
+    if rows.count() * len(months) <= group_row_limit:
+        return small_group_percentiles(for_later_months(earlier), ["date"], measures, shares)
     groups = _Groups(["date"], parts=["first_after"], assign=for_later_months)
     return _search(earlier, groups, measures, shares).withColumnRenamed("value_count", "basis_rows")
 
@@ -148,8 +158,7 @@ def _search(rows: DataFrame, groups: _Groups, measures: Sequence[str], shares: S
         F.max("count").alias("value_count"),
         F.map_from_entries(F.collect_list(F.struct("measure", "result"))).alias("results"),
     )
-    results = (f"results[{number}] AS {name}" for number, name in enumerate(measures))
-    return per_group.selectExpr(*keys, "value_count", *results)
+    return _one_column_each(per_group, measures)
 
 
 def _grid(steps: int) -> Column:

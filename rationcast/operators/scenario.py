@@ -25,6 +25,7 @@ from rationcast.operators.features import (
 )
 from rationcast.operators.panel import clean_panel, last_month, latest_per_circle, valid_rows
 from rationcast.operators.percentiles import (
+    GROUP_ROW_LIMIT,
     exact_percentiles,
     percentiles_before,
     small_group_percentiles,
@@ -68,34 +69,35 @@ def with_stress_values(
     more, so each is computed only for the districts and months that are still open.
     """
 
-    def packed(percentiles: DataFrame, keys: Sequence[str], level: str) -> DataFrame:
+    def attach(rows: DataFrame, values: DataFrame, keys: Sequence[str], level: str) -> DataFrame:
         stress = F.struct(F.lit(level).alias("fallback_level"), "basis_rows", *measures)
-        return percentiles.select(*keys, stress.alias("_stress"))
-
-    def attach(rows: DataFrame, level: DataFrame) -> tuple[DataFrame, DataFrame, list[date]]:
-        is_open = F.col("_stress").isNull()
-        joined, seen = stage_and_measure(
-            rows.join(level, level.columns[:-1], "left"),
-            months=F.collect_set(F.when(is_open, F.col("date")).cast("string")),
-        )
-        open_months = sorted(map(date.fromisoformat, seen["months"]))
-        return joined.where(~is_open), joined.where(is_open).drop("_stress"), open_months
+        return rows.join(values.select(*keys, stress.alias("_stress")), list(keys), "left")
 
     history = same_month_history(panel, months)
     by_circle = small_group_percentiles(history, CIRCLE_MONTH, measures, share)
-    done, pending, months = attach(targets, packed(by_circle, CIRCLE_MONTH, "circle"))
-    if months:
-        wanted = pending.select(*DISTRICT_MONTH).distinct()
-        history = same_month_history(panel, months)
-        history = history.join(wanted, wanted.columns, "left_semi")
-        by_district = exact_percentiles(history, DISTRICT_MONTH, measures, share)
-        found, pending, months = attach(pending, packed(by_district, DISTRICT_MONTH, "district"))
-        done = done.unionByName(found)
-    if months:
-        overall = packed(percentiles_before(panel, months, measures, share), ["date"], "global")
+    pool_sizes = history.groupBy(*DISTRICT_MONTH).agg(F.count("*").alias("_pool"))
+    has_own, has_pool = F.col("_stress").isNotNull(), F.col("_pool").isNotNull()
+    rows = attach(targets, by_circle, CIRCLE_MONTH, "circle")
+    rows, needed = stage_and_measure(
+        rows.join(pool_sizes, list(DISTRICT_MONTH), "left"),
+        largest_pool=F.max(F.when(~has_own, F.col("_pool"))),
+        global_months=F.collect_set(F.when(~has_own & ~has_pool, F.col("date").cast("string"))),
+    )
+
+    done = rows.where(has_own)
+    if needed["largest_pool"]:
+        pending = rows.where(~has_own & has_pool).drop("_stress")
+        pooled = history.join(pending.select(*DISTRICT_MONTH), list(DISTRICT_MONTH), "left_semi")
+        all_small = needed["largest_pool"] <= GROUP_ROW_LIMIT
+        percentiles = small_group_percentiles if all_small else exact_percentiles
+        by_district = percentiles(pooled, DISTRICT_MONTH, measures, share)
+        done = done.unionByName(attach(pending, by_district, DISTRICT_MONTH, "district"))
+    if open_months := sorted(map(date.fromisoformat, needed["global_months"])):
+        pending = rows.where(~has_own & ~has_pool).drop("_stress")
         # One row per target month.
-        done = done.unionByName(pending.join(F.broadcast(overall), "date"))
-    return done.select("*", "_stress.*").drop("_stress")
+        overall = F.broadcast(percentiles_before(panel, open_months, measures, share))
+        done = done.unionByName(attach(pending, overall, ["date"], "global"))
+    return done.select("*", "_stress.*").drop("_stress", "_pool")
 
 
 def scenario_label(day: str) -> Column:

@@ -40,7 +40,7 @@ def test_every_split_is_a_best_one_and_every_leaf_is_final(examples, min_leaf, l
     data = np.array(examples, dtype=float)
     rows, target = data[:, :-1], data[:, -1]
     limits = {"numeric_count": NUMERIC, "levels": levels, "min_leaf_rows": min_leaf}
-    nodes = tree.grow(rows.T, target, rows.T.argsort(axis=1), root=1, **limits)
+    nodes = tree.grow(rows.T, target, rows.T.argsort(axis=1), np.arange(len(rows)), root=1, **limits)
 
     members, leaf_of = {1: np.arange(len(rows))}, np.zeros(len(rows))
     for number, column, low, high, gain, mean in sorted(zip(*nodes.values(), strict=True)):

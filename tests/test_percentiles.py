@@ -60,11 +60,13 @@ def test_an_empty_table_has_null_percentiles(spark):
     assert listed(exact_percentiles(frame(spark, "x double", []), [], ["x"], 0.9)) == [(0, None)]
 
 
-def test_each_month_sees_only_the_rows_before_it(spark):
+@pytest.mark.parametrize("limit", [0, 10_000])
+def test_each_month_sees_only_the_rows_before_it(spark, limit):
     random = np.random.default_rng(5)
     values = [(date(2025, n % 6 + 1, 1), float(random.normal(n % 6))) for n in range(600)]
     months = [date(2025, number, 1) for number in (1, 2, 5, 9)]
-    result = percentiles_before(frame(spark, "date date, x double", values), months, ["x"], 0.9)
+    rows = frame(spark, "date date, x double", values)
+    result = percentiles_before(rows, months, ["x"], 0.9, group_row_limit=limit)
     earlier = {month: [x for day, x in values if day < month] for month in months[1:]}
     assert listed(result) == [
         (month, len(xs), pytest.approx(np.quantile(xs, 0.9))) for month, xs in earlier.items()
