@@ -9,10 +9,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from rationcast.columns import MissingColumnsError
-from rationcast.model import encoding
 from rationcast.model.demand import DemandModel
 from rationcast.model.forest import DEFAULT_FOREST, ForestSettings
-from rationcast.operators import allocation, features, panel
+from rationcast.model.studies import study_table
+from rationcast.operators import allocation, panel
 from rationcast.plans import (
     backfill,
     cycle,
@@ -30,7 +30,6 @@ from rationcast.session import build_session
 from rationcast.settings import HOLDOUT_START, HistoryMode
 from rationcast.sources import inputs, outputs, schemas
 from rationcast.sources.keyed_table import open_table
-from rationcast.sources.workspace import stage
 from rationcast.streaming import field, records, weather
 from rationcast.streaming.runner import StreamJob, watch_folder
 
@@ -82,8 +81,7 @@ def _train(run: _Run) -> DataFrame:
 
 def _tune(run: _Run) -> DataFrame:
     """Choose the forest's depth and leaf size, for a later --tuned."""
-    table = features.feature_table(run.read("flood_records"), HistoryMode.PAST_ONLY)
-    return train.tune(stage(encoding.model_columns(table)), run.layout.forest_settings)
+    return train.tune(study_table(run.read("flood_records")), run.layout.forest_settings)
 
 
 def _headline(plan: DataFrame) -> DataFrame:
@@ -237,7 +235,7 @@ def _parser() -> argparse.ArgumentParser:
     estimated = ("partner_estimates", "district_centroids")
     scoring = ("forecast_input", "model", "district_plan", "circle_predictions")
     arriving = ("flood_records", "partner_estimates", "weather_bulletins", "stock_counts")
-    history = {"type": HistoryMode, "choices": list(HistoryMode), "default": HistoryMode.CURRENT_ROW}
+    history = {"type": HistoryMode, "choices": list(HistoryMode), "default": "current_row"}
     tuned = {"action": "store_true", "help": "use the settings that tune chose"}
     month = {"type": date.fromisoformat, "metavar": "YYYY-MM-01"}
 

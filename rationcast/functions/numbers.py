@@ -37,7 +37,7 @@ def finite_number(name: str, *, is_text: bool = False, default: float | None = N
 
 def at_least_zero(value: Column) -> Column:
     """The value with negatives raised to 0. Unlike ``greatest`` it doesn't hide a null."""
-    return F.when(value < 0, 0).otherwise(value)
+    return F.when(value <= 0, 0).otherwise(value)
 
 
 def whole_kits(value: Column) -> Column:

@@ -17,6 +17,7 @@ from rationcast.columns import (
     require_columns,
 )
 from rationcast.functions.text import is_filled
+from rationcast.operators.joins import skew_join
 from rationcast.operators.ordering import with_place
 from rationcast.operators.shapes import name_array
 
@@ -55,7 +56,7 @@ def with_slots(
     """Add ``<column>_slot`` for each categorical column; null for a value unseen in training."""
     for name in categorical:
         known = categories.where(F.col("source_column") == name).select("category", "slot")
-        rows = rows.join(known.toDF(name, f"{name}_slot"), name, "left")
+        rows = skew_join(rows, known.toDF(name, f"{name}_slot"), [name], "left")
     return rows
 
 

@@ -4,11 +4,11 @@ MLlib's forest keeps a bin for every input of every row and node. With one indic
 is circles x rows, and it stops being usable at a few thousand circles. Here a row carries only the
 slots of its set indicators, so its width is fixed while every indicator can still be split on.
 
-Spark deals the rows into *bags*, and each tree learns from one bag. Every row is in at least one
-bag, and once there are more than a handful no bag has them all. Bags that outgrow a task are cut
-up along the top levels of their tree, as in Gieseke and Igel, "Training Big Random Forests with
-Little Resources" (2018). All draws are hashes of the row's key, so the forest doesn't depend on
-partitioning or on retried tasks.
+Spark deals the rows into *bags*, and each tree learns from one bag. Together the bags hold every
+row, but none is dealt all. Bags that outgrow a task are cut up along the top levels of their
+tree, as in Gieseke and Igel, "Training Big Random Forests with Little Resources" (2018). All draws
+follow from the seed and the rows' keys, so the forest doesn't depend on partitioning or on retried
+tasks.
 """
 
 import math
@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rationcast.model import tree
+from rationcast.operators.joins import skew_join
 from rationcast.sources.workspace import stage, stage_and_measure
 
 # Tasks get the module with their code, so executors don't need this package installed.
@@ -33,11 +34,13 @@ NODE_SCHEMA = "tree long, node long, column long, low double, high double, gain
 # Scoring broadcasts the nodes. Settings that could exceed this many are refused.
 MAX_NODES = 2**25
 
-_LEAST_BAGS = 8
+_BAGS_PER_STEP = 8
 _CROWN_LEVELS = 4
 
-# Trees that share a bag each leave out a different part of it.
-_SHARE_OF_SHARED_BAG = 0.7
+# A bag holds at most the first share of the rows, and trees with a common bag each draw the second
+# share of it. On a small table a tree thus sees 64 percent of the rows, as in a bootstrap sample.
+_LARGEST_BAG_SHARE = 0.75
+_SHARE_OF_SHARED_BAG = 0.85
 
 
 @dataclass(frozen=True)
@@ -111,12 +114,11 @@ def fit_forest(
     examples: DataFrame, row_count: int, numeric_count: int, settings: ForestSettings
 ) -> Forest:
     """Train on ``row_count`` rows of ``example_id`` (a hash), ``inputs`` and ``target``."""
-    bags = min(settings.trees, _LEAST_BAGS * math.ceil(row_count / settings.bag_rows / _LEAST_BAGS))
-    bags = max(bags, 1)
-    copies = max(1, min(bags // 2, round(bags * settings.bag_rows / max(row_count, 1))))
+    bags, copies = _bagging(max(row_count, 1), settings)
     first_bag = F.pmod(F.xxhash64("example_id", F.lit(settings.seed)), bags)
     dealt = examples.withColumn("bag", F.explode(F.sequence(first_bag, first_bag + copies - 1)))
-    dealt = dealt.withColumns({"bag": (F.col("bag") % bags).cast("int"), "node": F.lit(1)})
+    root = F.lit(1).cast("long")
+    dealt = dealt.withColumns({"bag": (F.col("bag") % bags).cast("int"), "node": root})
 
     if bags < settings.trees or row_count * copies / bags <= settings.task_rows:
         nodes = _grow(dealt.repartitionById(bags, "bag"), bags, numeric_count, settings)
@@ -125,6 +127,14 @@ def fit_forest(
     return Forest(stage(nodes), numeric_count)
 
 
+def _bagging(row_count: int, settings: ForestSettings) -> tuple[int, int]:
+    """How many bags there are, and into how many of them each row goes."""
+    full_bags = row_count / settings.bag_rows
+    bags = min(settings.trees, _BAGS_PER_STEP * math.ceil(full_bags / _BAGS_PER_STEP))
+    copies = min(round(bags / full_bags), int(bags * _LARGEST_BAG_SHARE))
+    return bags, max(copies, 1)
+
+
 def _grow(
     rows: DataFrame,
     bags: int,
@@ -170,15 +180,16 @@ def _grow_in_parts(
     while True:
         sizes = rows.groupBy(part).agg(F.count("*").alias("size"), F.avg("target").alias("exact"))
         large, seen = stage_and_measure(sizes.where(size > settings.task_rows), nodes=F.count("*"))
-        yield _grow(rows.join(large, part, "left_anti"), settings.trees, numeric_count, settings)
+        fitting = skew_join(rows, large, part, "left_anti")
+        yield _grow(fitting, settings.trees, numeric_count, settings)
         if not seen["nodes"]:
             return
 
         is_drawn = F.pmod(F.xxhash64("example_id", "node"), size) < settings.task_rows
-        drawn = rows.join(large, part).where(is_drawn)
+        drawn = skew_join(rows, large, part).where(is_drawn)
         crowns = stage(_grow(drawn, settings.trees, numeric_count, settings, _CROWN_LEVELS))
         splits = crowns.where(F.col("column") != tree.LEAF)
-        split_nodes = splits.select(F.col("tree").alias("bag"), "node")
+        split_nodes = splits.select(F.col("tree").cast("int").alias("bag"), "node")
         yield _with_full_gain(splits, large, settings.task_rows)
         yield large.join(split_nodes, part, "left_anti").selectExpr(
             "bag AS tree",
@@ -187,7 +198,7 @@ def _grow_in_parts(
             *(f"0D AS {name}" for name in ("low", "high", "gain")),
             "exact AS mean",
         )
-        rows = stage(_move_to_tips(rows.join(split_nodes, part, "left_semi"), crowns))
+        rows = stage(_move_to_tips(skew_join(rows, split_nodes, part, "left_semi"), crowns))
 
 
 def _with_full_gain(splits: DataFrame, large: DataFrame, drawn_rows: int) -> DataFrame:
@@ -195,7 +206,8 @@ def _with_full_gain(splits: DataFrame, large: DataFrame, drawn_rows: int) -> Dat
     ancestors = F.array(*(F.shiftright("node", steps) for steps in range(_CROWN_LEVELS)))
     roots = large.select(F.col("bag").alias("tree"), F.col("node").alias("root"), "size")
     rooted = splits.withColumn("root", F.explode(ancestors)).join(roots, ["tree", "root"])
-    return rooted.withColumn("gain", F.col("gain") * F.col("size") / drawn_rows).drop("root", "size")
+    full_gain = F.col("gain") * F.col("size") / drawn_rows
+    return rooted.withColumn("gain", full_gain).drop("root", "size")
 
 
 def _move_to_tips(rows: DataFrame, crowns: DataFrame) -> DataFrame:

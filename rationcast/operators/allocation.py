@@ -154,7 +154,9 @@ def plan_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     differs = (before.predicted_kits != after.predicted_kits) | (
         before.risk_level != after.risk_level
     )
-    change = F.when(before.isNull(), "added").when(after.isNull(), "removed").when(differs, "changed")
+    change = (
+        F.when(before.isNull(), "added").when(after.isNull(), "removed").when(differs, "changed")
+    )
     return paired.where(change.isNotNull()).select(
         *DISTRICT_MONTH,
         change.alias("change_type"),

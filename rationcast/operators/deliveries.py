@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from rationcast.columns import CIRCLE_MONTH, MEASURES, REQUIRED_SOURCE_COLUMNS, SOURCE_KEYS
 from rationcast.functions.months import period_start
+from rationcast.operators.joins import skew_join
 from rationcast.operators.latest import keep_latest
 from rationcast.operators.panel import clean_values, normalize_keys, rejection_reason
 from rationcast.operators.shapes import name_array
@@ -66,7 +67,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     """
     all_missing = ",".join(sorted(REQUIRED_SOURCE_COLUMNS))
     fields = F.col("fields")
-    laid_out = lines.join(_layouts(lines), "file_name", "left").withColumns(
+    laid_out = skew_join(lines, _layouts(lines), ["file_name"], "left").withColumns(
         {
             "fields": split_fields(F.col("line_text")),
             "missing_columns": F.coalesce("missing_columns", F.lit(all_missing)),

@@ -115,8 +115,8 @@ def feature_table(
     the history windows. Otherwise repeats are thinned out first, at the cost of a second shuffle.
     """
     rows = valid_rows(records)
-    circles = rows.groupBy("object_id").agg(F.count("*").alias("rows"), F.min("date").alias("first"))
-    most_rows, base_year = circles.agg(F.max("rows"), F.year(F.min("first"))).first()
+    circles = rows.groupBy("object_id").agg(F.count("*").alias("rows"), F.min("date").alias("date"))
+    most_rows, base_year = circles.agg(F.max("rows"), F.year(F.min("date"))).first()
     if (most_rows or 0) <= circle_row_limit:
         rows = rows.repartition("object_id")
     panel = clean_values(keep_latest(rows, CIRCLE_MONTH, RECORD_VERSION))

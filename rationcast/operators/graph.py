@@ -8,6 +8,7 @@ hub's neighbours are never gathered in one place.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rationcast.operators.joins import skew_join
 from rationcast.sources.workspace import stage, stage_and_measure
 
 # Hops that go into one Spark query, between two writes of the state.
@@ -45,7 +46,7 @@ def nearest_origin(links: DataFrame, origins: DataFrame) -> DataFrame:
     while True:
         for _ in range(_HOPS_PER_PASS):
             routes = (
-                routes.join(moves, F.col("node") == F.col("a"))
+                skew_join(moves, routes.withColumnRenamed("node", "a"), ["a"])
                 .where(F.col("is_new") | ~travels)
                 .groupBy(F.col("b").alias("node"))
                 .agg(F.min(offer).alias("best"))
@@ -71,7 +72,7 @@ def connected_groups(links: DataFrame, nodes: DataFrame) -> DataFrame:
         # Large star: a node's larger neighbours are handed to its smallest neighbour.
         parents = edges.groupBy(a.alias("b")).agg(F.min(b).alias("least"))
         lifted, seen = stage_and_measure(
-            edges.join(parents, "b", "left")
+            skew_join(edges, parents, ["b"], "left")
             .groupBy(a, F.coalesce(least, b).alias("b"))
             .agg(F.bool_or(least.isNotNull()).alias("moved")),
             moved=F.count_if("moved"),
@@ -79,7 +80,7 @@ def connected_groups(links: DataFrame, nodes: DataFrame) -> DataFrame:
         # Small star: a node's smaller neighbours are tied to the smallest of them.
         smallest = lifted.groupBy("a").agg(F.min(b).alias("least"))
         edges, tied = stage_and_measure(
-            lifted.join(smallest, "a")
+            skew_join(lifted, smallest, ["a"])
             .groupBy(F.when(b == least, a).otherwise(b).alias("a"), least.alias("b"))
             .agg(F.bool_or(b != least).alias("moved")),
             moved=F.count_if("moved"),

@@ -10,6 +10,7 @@ from rationcast.concurrency import run_together
 from rationcast.functions.numbers import at_least_zero
 from rationcast.functions.text import district_name, is_filled
 from rationcast.operators.graph import connected_groups, nearest_origin
+from rationcast.operators.joins import skew_join
 from rationcast.operators.matching import match_in_order, take_up_to
 from rationcast.operators.playbook import serving_order
 from rationcast.settings import HIGH
@@ -45,7 +46,8 @@ def nearest_sources(plan: DataFrame, roads: DataFrame) -> DataFrame:
     """For each short district, the closest one with spare stock; nulls if none can be reached."""
     sources = plan.where(F.col("surplus_kits") > 0).select("district", "surplus_kits")
     routes = _routes_from(roads, sources, "source_district", "route_km")
-    offers = routes.join(sources.toDF("source_district", "source_surplus_kits"), "source_district")
+    spare = sources.toDF("source_district", "source_surplus_kits")
+    offers = skew_join(routes, spare, ["source_district"])
     short = plan.where(F.col("shortage_kits") > 0).select("district", "shortage_kits")
     return short.join(offers, "district", "left")
 
@@ -61,7 +63,7 @@ def supply_groups(plan: DataFrame, roads: DataFrame) -> DataFrame:
         surplus.alias("group_surplus_kits"),
         at_least_zero(shortage - surplus).alias("outside_kits"),
     )
-    return members.select("district", "root").join(balances, "root").drop("root")
+    return skew_join(members.select("district", "root"), balances, ["root"]).drop("root")
 
 
 def transfer_plan(plan: DataFrame, warehouses: DataFrame, roads: DataFrame) -> DataFrame:
@@ -93,7 +95,7 @@ def _spare_stock(plan: DataFrame, warehouses: DataFrame) -> DataFrame:
     """Spread each district's surplus over its warehouses, emptying the fullest first."""
     surplus = plan.where(F.col("surplus_kits") > 0).select("district", "surplus_kits")
     shares = take_up_to(
-        warehouses.join(surplus, "district"),
+        skew_join(warehouses, surplus, ["district"]),
         group="district",
         order=[F.desc("current_stock_kits"), "warehouse_id"],
         amount="current_stock_kits",
@@ -108,7 +110,7 @@ def _direct_offers(spare: DataFrame, needy: DataFrame, roads: DataFrame) -> Data
     routes = _routes_from(roads, needy, "to_district", "route_km")
     wanted = needy.select(F.col("district").alias("to_district"), "shortage_kits")
     offers = take_up_to(
-        spare.join(routes, "district").join(wanted, "to_district"),
+        skew_join(spare, skew_join(routes, wanted, ["to_district"]), ["district"]),
         group="to_district",
         order=["route_km", F.desc("spare_kits"), "warehouse_id"],
         amount="spare_kits",
@@ -119,21 +121,22 @@ def _direct_offers(spare: DataFrame, needy: DataFrame, roads: DataFrame) -> Data
 
 def _depots(roads: DataFrame) -> DataFrame:
     """The district with the most open roads in each connected group."""
-    degrees = roads.select(F.explode(F.array("a", "b")).alias("district")).groupBy("district").count()
+    ends = roads.select(F.explode(F.array("a", "b")).alias("district"))
+    degrees = ends.groupBy("district").count()
     busiest = F.min_by("district", F.struct(-F.col("count"), "district"))
     return _with_group(degrees, roads).groupBy("root").agg(busiest.alias("district"))
 
 
 def _pooled_shipments(offers: DataFrame, needy: DataFrame, to_depot: DataFrame) -> DataFrame:
     """Match the kits that nobody took with the shortages that remain, group by group."""
-    left_over = offers.join(to_depot, "district").select(
+    left_over = skew_join(offers, to_depot, ["district"]).select(
         "via_district",
         "warehouse_id",
         F.col("district").alias("from_district"),
         F.col("depot_km").alias("inbound_km"),
         (F.col("spare_kits") - F.col("kits")).alias("kits"),
     )
-    received = offers.groupBy(F.col("to_district").alias("district")).agg(F.sum("kits").alias("got"))
+    received = offers.groupBy("to_district").sum("kits").toDF("district", "got")
     still_short = (
         needy.join(received, "district", "left")
         .join(to_depot, "district")

@@ -41,6 +41,8 @@ def with_place(
     sliced = _in_slices(rows, order, within)
     shift = _in_earlier_slices(F.count("*")) - F.min("_serial") + 1
     shifts = sliced.groupBy(_SLICE_KEY).agg(shift.alias("_shift"))
+    # Without groups there is one shift per slice. With them, Spark first has to see their size.
+    shifts = stage(shifts) if within else F.broadcast(shifts)
     place = F.col("_serial") + F.col("_shift")
     return sliced.join(shifts, _SLICE_KEY).withColumn(name, place).drop(*shifts.columns, "_serial")
 

@@ -10,6 +10,7 @@ from rationcast.columns import CIRCLE_MONTH, RECORD_VERSION, SOURCE_KEYS, TARGET
 from rationcast.functions.months import is_period, months_apart, period_start
 from rationcast.functions.numbers import at_least_zero, finite_number, kits_for
 from rationcast.functions.text import district_name, is_filled
+from rationcast.operators.joins import skew_join
 from rationcast.operators.latest import keep_latest
 from rationcast.settings import DEFAULT_LATITUDE, DEFAULT_LONGITUDE
 
@@ -80,7 +81,7 @@ def coerce_measures(
 
 
 def with_density(rows: DataFrame) -> DataFrame:
-    """Add people per km², which is 0 where the area is unsurveyed."""
+    """Add people per km², which is 0 where the area is unknown."""
     area = F.col("rc_area")
     density = F.when(area > 0, F.col("sum_population") / area).otherwise(0.0)
     return rows.withColumn("population_density", density)
@@ -111,12 +112,9 @@ def position_or_default() -> list[Column]:
 
 
 def with_coordinates(rows: DataFrame, centroids: DataFrame) -> DataFrame:
-    """Add the district's map position, or the default point if it isn't listed.
-
-    Districts grow with the data, so whether the centroids are broadcast is left to Spark's check
-    of their size.
-    """
-    located = rows.join(centroids.select("district", "latitude", "longitude"), "district", "left")
+    """Add the district's map position, or the default point if it isn't listed."""
+    positions = centroids.select("district", "latitude", "longitude")
+    located = skew_join(rows, positions, ["district"], "left")
     return located.select(rows["*"], *position_or_default())
 
 
@@ -148,3 +146,14 @@ def latest_records(records: DataFrame) -> DataFrame:
 def with_staleness(rows: DataFrame, newest: Column) -> DataFrame:
     """Add how many months each row lies behind the month ``newest``."""
     return rows.withColumn("months_behind", months_apart("date", newest))
+
+
+def with_change_log(panel: DataFrame, log: DataFrame, verdict: str) -> DataFrame:
+    """Add to an updated panel the ``verdict`` on each row and its ``previous_kits``.
+
+    A row that the log doesn't list is 'kept', with the kits that it still has.
+    """
+    entries = log.select(*CIRCLE_MONTH, verdict, "previous_kits")
+    previous = F.when(F.col(verdict).isNull(), F.col(TARGET)).otherwise(F.col("previous_kits"))
+    joined = panel.join(entries, list(CIRCLE_MONTH), "left")
+    return joined.withColumn("previous_kits", previous).fillna({verdict: "kept"})

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rationcast.functions.months import month_array
+from rationcast.operators.joins import skew_join
 from rationcast.sources.workspace import stage, stage_and_measure
 
 GROUP_ROW_LIMIT = 100_000
@@ -57,7 +58,9 @@ def small_group_percentiles(
     ascending = f"transform(array({columns}), xs -> sort_array(array_compact(xs)))"
     groups = rows.groupBy(*keys).agg(F.collect_list(F.struct(*measures)).alias("rows"))
     found = groups.selectExpr(
-        *keys, "bigint(size(rows)) AS basis_rows", f"transform({ascending}, xs -> {result}) AS results"
+        *keys,
+        "bigint(size(rows)) AS basis_rows",
+        f"transform({ascending}, xs -> {result}) AS results",
     )
     return _one_column_each(found, measures)
 
@@ -91,8 +94,9 @@ def exact_percentiles(
         searched = _search(rows, groups, measures, shares)
         return searched.select(sizes.scalar().alias("basis_rows"), *measures)
     large = stage(large)
-    searched = _search(rows.join(large, keys, "left_semi"), groups, measures, shares)
-    direct = small_group_percentiles(rows.join(large, keys, "left_anti"), keys, measures, shares)
+    in_large, in_small = (skew_join(rows, large, keys, how) for how in ("left_semi", "left_anti"))
+    searched = _search(in_large, groups, measures, shares)
+    direct = small_group_percentiles(in_small, keys, measures, shares)
     return direct.unionByName(searched.drop("value_count").join(large, keys, "right"))
 
 
@@ -170,7 +174,7 @@ def _grid(steps: int) -> Column:
 
 
 def _neighbours(values: DataFrame, groups: _Groups, shares: list[float]) -> DataFrame:
-    """For every group, measure and share, the values (``low``) just below and above its position."""
+    """Per group, measure and share, the values (``low``) just below and above its position."""
     series = [*groups.keys, "measure"]
     search = [*series, "count", "share", "rank"]
     position = F.col("share") * (F.col("count") - 1)
@@ -197,6 +201,7 @@ def _neighbours(values: DataFrame, groups: _Groups, shares: list[float]) -> Data
         if seen["largest_open"] is None:
             return reduce(DataFrame.unionByName, settled)
         parents = kept.where(is_open).select(*search, "below", F.col("cell").alias("parent"))
-        inside = values.withColumn("parent", grid).join(parents, lookup, "left_semi")
-        grid = F.col("value") if seen["largest_open"] <= _MOST_CELLS else next(grids, F.col("value"))
+        inside = skew_join(values.withColumn("parent", grid), parents, lookup, "left_semi")
+        by_value = F.col("value")
+        grid = by_value if seen["largest_open"] <= _MOST_CELLS else next(grids, by_value)
         cells = groups.count_cells(inside, grid).join(parents, [*series, "parent"])

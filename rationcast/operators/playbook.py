@@ -27,9 +27,9 @@ def priority_list(plan: DataFrame) -> DataFrame:
 
 def road_density(circles: DataFrame) -> DataFrame:
     """Road length per area of each district, over its circles for which both are known."""
-    surveyed = circles.where((F.col("road_length") > 0) & (F.col("rc_area") > 0))
+    measured = circles.where((F.col("road_length") > 0) & (F.col("rc_area") > 0))
     density = F.sum("road_length") / F.sum("rc_area")
-    return surveyed.groupBy("district").agg(density.alias("road_density"))
+    return measured.groupBy("district").agg(density.alias("road_density"))
 
 
 def rank_by_signals(month_plan: DataFrame, circles: DataFrame) -> DataFrame:

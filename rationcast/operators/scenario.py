@@ -23,6 +23,7 @@ from rationcast.operators.features import (
     recent_history,
     with_calendar,
 )
+from rationcast.operators.joins import skew_join
 from rationcast.operators.panel import clean_panel, last_month, latest_per_circle, valid_rows
 from rationcast.operators.percentiles import (
     GROUP_ROW_LIMIT,
@@ -71,7 +72,7 @@ def with_stress_values(
 
     def attach(rows: DataFrame, values: DataFrame, keys: Sequence[str], level: str) -> DataFrame:
         stress = F.struct(F.lit(level).alias("fallback_level"), "basis_rows", *measures)
-        return rows.join(values.select(*keys, stress.alias("_stress")), list(keys), "left")
+        return skew_join(rows, values.select(*keys, stress.alias("_stress")), keys, "left")
 
     history = same_month_history(panel, months)
     by_circle = small_group_percentiles(history, CIRCLE_MONTH, measures, share)
@@ -79,7 +80,7 @@ def with_stress_values(
     has_own, has_pool = F.col("_stress").isNotNull(), F.col("_pool").isNotNull()
     rows = attach(targets, by_circle, CIRCLE_MONTH, "circle")
     rows, needed = stage_and_measure(
-        rows.join(pool_sizes, list(DISTRICT_MONTH), "left"),
+        skew_join(rows, pool_sizes, DISTRICT_MONTH, "left"),
         largest_pool=F.max(F.when(~has_own, F.col("_pool"))),
         global_months=F.collect_set(F.when(~has_own & ~has_pool, F.col("date").cast("string"))),
     )
@@ -87,7 +88,8 @@ def with_stress_values(
     done = rows.where(has_own)
     if needed["largest_pool"]:
         pending = rows.where(~has_own & has_pool).drop("_stress")
-        pooled = history.join(pending.select(*DISTRICT_MONTH), list(DISTRICT_MONTH), "left_semi")
+        wanted = pending.select(*DISTRICT_MONTH).distinct()
+        pooled = skew_join(history, wanted, DISTRICT_MONTH, "left_semi")
         all_small = needed["largest_pool"] <= GROUP_ROW_LIMIT
         percentiles = small_group_percentiles if all_small else exact_percentiles
         by_district = percentiles(pooled, DISTRICT_MONTH, measures, share)

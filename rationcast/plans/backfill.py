@@ -45,6 +45,8 @@ def backfill_scenarios(
     """
     spark = panel.sparkSession
     months = [month for month in months_of(panel) if month >= first_month]
+    if not months:
+        return empty_table(spark, _ARCHIVE)
     unfinished = [
         month
         for month in months
@@ -53,7 +55,7 @@ def backfill_scenarios(
     for batch in batched(unfinished, months_per_pass):
         _publish_months(past_scenarios(panel, batch), batch, archive)
     folders = [current_version(spark, month_path(archive, month)).path for month in months]
-    return spark.read.schema(_ARCHIVE).parquet(*folders) if folders else empty_table(spark, _ARCHIVE)
+    return spark.read.schema(_ARCHIVE).parquet(*folders)
 
 
 def _publish_months(scenarios: DataFrame, months: Collection[date], archive: str) -> None:

@@ -1,6 +1,7 @@
 """Loading delivered CSV files, and merging them into the stored panel."""
 
 from dataclasses import dataclass
+from functools import partial
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +11,8 @@ from rationcast.columns import CIRCLE_MONTH, TARGET
 from rationcast.concurrency import run_together
 from rationcast.operators import deliveries
 from rationcast.operators.deliveries import LINE_KEY
-from rationcast.operators.panel import clean_panel, months_of
+from rationcast.operators.joins import skew_join
+from rationcast.operators.panel import clean_panel, months_of, with_change_log
 from rationcast.sources.keyed_table import KeyedTable
 from rationcast.sources.outputs import publish_json
 from rationcast.sources.workspace import stage, stage_and_measure
@@ -44,18 +46,18 @@ def ingest(lines: DataFrame, store: DeliveryStore, *, force: bool = False) -> Da
     """
     resuming = store.loaded_files.exists()
     if resuming and not force:
-        lines = lines.join(store.loaded_files.read(), "file_name", "left_anti")
+        lines = skew_join(lines, store.loaded_files.read(), ["file_name"], "left_anti")
     parsed, seen = stage_and_measure(deliveries.parse_lines(lines), lines=F.count("*"))
-    accepted = deliveries.accepted_rows(parsed)
+    accepted, rejected = deliveries.accepted_rows(parsed), deliveries.rejected_lines(parsed)
 
     def of_these_files(rows: DataFrame) -> DataFrame:
-        return rows.join(parsed.select("file_name").distinct(), "file_name", "left_semi")
+        return skew_join(rows, parsed.select("file_name").distinct(), ["file_name"], "left_semi")
 
     if seen["lines"] or not resuming:
         accepted, _ = run_together(
             lines.sparkSession,
-            lambda: store.accepted.replace_part(deliveries.accepted_rows(parsed), of_these_files),
-            lambda: store.quarantine.replace_part(deliveries.rejected_lines(parsed), of_these_files),
+            partial(store.accepted.replace_part, accepted, of_these_files),
+            partial(store.quarantine.replace_part, rejected, of_these_files),
         )
         store.loaded_files.upsert(deliveries.file_manifest(parsed))
     publish_json(store.loaded_files.read(), store.manifest_path)
@@ -96,10 +98,4 @@ def merge_deliveries(delivered: DataFrame, panel: KeyedTable) -> DataFrame:
 
     outcome = F.when(F.col("previous_kits").isNull(), "inserted").otherwise("replaced")
     log = winners.select(*key, "previous_kits", outcome.alias("outcome"))
-    is_kept = F.col("outcome").isNull()
-    return (
-        panel.read()
-        .join(log, key, "left")
-        .withColumn("previous_kits", F.when(is_kept, F.col(TARGET)).otherwise(F.col("previous_kits")))
-        .fillna({"outcome": "kept"})
-    )
+    return with_change_log(panel.read(), log, "outcome")

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rationcast.columns import DISTRICT_MONTH, FORECAST_CONTEXT
+from rationcast.concurrency import run_together
 from rationcast.operators import allocation, estimates
 from rationcast.operators.panel import with_coordinates
 from rationcast.plans.layout import Layout
@@ -34,10 +35,14 @@ def publish_plan(
     policy: AllocationPolicy = DEFAULT_POLICY,
 ) -> DataFrame:
     """Publish the circle rows and the district plan of every estimated month; return the plan."""
-    circles = circle_estimates(issues, centroids).drop("clamped_kits")
-    stored = publish_csv(circles, layout.circle_predictions)
-    plan = allocation.district_plan(stored, policy=policy)
-    return publish_csv(allocation.neediest_first(plan), layout.district_plan)
+    circles = stage(circle_estimates(issues, centroids).drop("clamped_kits"))
+    plan = allocation.district_plan(circles, policy=policy)
+    run_together(
+        issues.sparkSession,
+        lambda: publish_csv(circles, layout.circle_predictions),
+        lambda: publish_csv(allocation.neediest_first(plan), layout.district_plan),
+    )
+    return plan
 
 
 def plan_table(spark: SparkSession, path: str) -> KeyedTable:

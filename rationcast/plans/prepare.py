@@ -18,6 +18,13 @@ def prepare_training(
     return publish_parquet(features.training_table(records, centroids, mode), layout.training_table)
 
 
+def prepare_forecast(
+    training: DataFrame, layout: Layout, mode: HistoryMode = HistoryMode.CURRENT_ROW
+) -> DataFrame:
+    """Publish next month's forecast input for a stored training table, and return it as stored."""
+    return publish_parquet(scenario.forecast_input(training, mode), layout.forecast_input)
+
+
 def prepare(
     records: DataFrame,
     centroids: DataFrame,
@@ -25,8 +32,7 @@ def prepare(
     mode: HistoryMode = HistoryMode.CURRENT_ROW,
 ) -> DataFrame:
     """Publish the training table and next month's forecast input; return the latter."""
-    training = prepare_training(records, centroids, layout, mode)
-    return publish_parquet(scenario.forecast_input(training, mode), layout.forecast_input)
+    return prepare_forecast(prepare_training(records, centroids, layout, mode), layout, mode)
 
 
 def quarantine_records(records: DataFrame, path: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from rationcast.columns import CIRCLE_MONTH, RECORD_VERSION, TARGET
 from rationcast.operators.features import feature_table, with_features
 from rationcast.operators.latest import keep_latest
-from rationcast.operators.panel import clean_panel, with_coordinates
+from rationcast.operators.panel import clean_panel, with_change_log, with_coordinates
 from rationcast.sources.keyed_table import KeyedTable
 from rationcast.sources.workspace import stage, stage_and_measure
 
@@ -55,11 +55,4 @@ def refresh_training_table(records: DataFrame, centroids: DataFrame, path: str)
         .withColumn("status", status)
     )
     table.upsert(changed.select(*stored.columns))
-
-    previous_kits = F.when(F.col("status").isNull(), F.col(TARGET)).otherwise(F.col("previous_kits"))
-    return (
-        table.read()
-        .join(changed.select(*key, "status", "previous_kits"), key, "left")
-        .withColumn("previous_kits", previous_kits)
-        .fillna({"status": "kept"})
-    )
+    return with_change_log(table.read(), changed, "status")

@@ -69,7 +69,8 @@ BAND_COVERAGE = f"""
     WITH measured AS (SELECT mae_kits FROM ({ESTIMATE_ACCURACY}))
     SELECT date, count(*) AS districts, count(*) FILTER (actual < low) AS below,
         count(*) FILTER (actual BETWEEN low AND high) AS inside,
-        count(*) FILTER (actual > high) AS above, count(*) FILTER (actual > 0) AS positive_districts,
+        count(*) FILTER (actual > high) AS above,
+        count(*) FILTER (actual > 0) AS positive_districts,
         count(*) FILTER (actual > 0 AND actual BETWEEN low AND high) AS positive_inside,
         sum(greatest(actual - high, 0))::BIGINT AS uncovered_kits
     FROM (
@@ -94,7 +95,8 @@ TOP_NEED_HIT_RATE = f"""
     SELECT date, count(*) FILTER (is_flagged) AS flagged, count(*) FILTER (is_needy) AS neediest,
         count(*) FILTER (is_flagged AND is_needy) AS hits,
         sum(actual * is_flagged::INT)::BIGINT AS captured_kits,
-        sum(actual * is_needy::INT)::BIGINT AS best_possible_kits, sum(actual)::BIGINT AS actual_kits
+        sum(actual * is_needy::INT)::BIGINT AS best_possible_kits,
+        sum(actual)::BIGINT AS actual_kits
     FROM (
         SELECT date, actual,
             predicted > 0 AND rank() OVER (PARTITION BY date ORDER BY -predicted, district) <= 10

@@ -35,7 +35,8 @@ def positional_split(spark: SparkSession, data_dir: str) -> DataFrame:
 def impute_median(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measures with gaps filled by the training months' medians instead of zeros."""
     names = (*SCENARIO_MEASURES, *ATTRIBUTES)
-    rows = stage(panel.current_records(start.records(spark, data_dir)).select(*CIRCLE_MONTH, *names))
+    current = panel.current_records(start.records(spark, data_dir))
+    rows = stage(current.select(*CIRCLE_MONTH, *names))
     medians = imputation.fit_medians(splits.training_rows(rows), names)
     publish_document(spark, medians, scratch_path(spark, "medians"))
     counted = rows.withColumn("filled_values", imputation.missing_numbers(names))

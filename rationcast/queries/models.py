@@ -5,49 +5,46 @@ Training is deterministic, so all of these queries speak of the same model altho
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rationcast.model import encoding, season, studies
+from rationcast.model import season, studies
 from rationcast.model.demand import DemandModel
 from rationcast.operators import reports
 from rationcast.operators.splits import holdout_split
-from rationcast.plans import cycle, predict, prepare, train
+from rationcast.plans import cycle, predict, train
 from rationcast.queries import starting_points as start
 from rationcast.settings import HistoryMode
 from rationcast.sources import schemas
 from rationcast.sources.inputs import read_table, table_path
-from rationcast.sources.outputs import read_csv, read_parquet
+from rationcast.sources.outputs import read_csv, read_json, read_parquet
 from rationcast.sources.workspace import scratch_path, stage
 
 
 def train_demand_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the forest on the earlier months and report its accuracy on the later ones."""
-    layout = start.scratch_layout(spark)
-    sources = start.records(spark, data_dir), start.centroids(spark, data_dir)
-    prepare.prepare_training(*sources, layout)
-    return train.train(spark, layout)
+    return read_json(spark, start.trained_project(spark, data_dir).metrics, schemas.MODEL_METRICS)
 
 
 def holdout_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model's prediction and error for every held-out circle and month."""
-    layout = start.trained_project(spark, data_dir, with_forecast=False)
+    layout = start.trained_project(spark, data_dir)
     return read_csv(spark, layout.holdout_predictions, schemas.HOLDOUT_PREDICTIONS)
 
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each encoded input contributes to the forest."""
-    layout = start.trained_project(spark, data_dir, with_forecast=False)
+    layout = start.trained_project(spark, data_dir)
     return read_csv(spark, layout.feature_importance, schemas.FEATURE_IMPORTANCE)
 
 
 def top_model_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fifteen most important inputs, under readable names."""
-    layout = start.trained_project(spark, data_dir, with_forecast=False)
+    layout = start.trained_project(spark, data_dir)
     stored = read_csv(spark, layout.feature_importance, schemas.FEATURE_IMPORTANCE, optional=True)
     return reports.top_inputs(stored)
 
 
 def score_forecast_circles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Next month's demand per circle under the stress scenario, from the saved model."""
-    layout = start.trained_project(spark, data_dir, with_forecast=True)
+    layout = start.project_ready_to_score(spark, data_dir)
     model = DemandModel.load(spark, layout.model)
     scenario = predict.stored_forecast_input(spark, layout)
     return predict.publish_circle_predictions(model, scenario, layout)
@@ -55,7 +52,16 @@ def score_forecast_circles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def predict_allocation_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Next month's district plan under the stress scenario, from the saved model."""
-    return predict.predict(spark, start.trained_project(spark, data_dir, with_forecast=True))
+    return predict.predict(spark, start.project_ready_to_score(spark, data_dir))
+
+
+def past_only_forecast_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same plan from a model that never saw a month's own outcome among its inputs.
+
+    The default model takes a future month's missing outcome for a quiet month. This one doesn't.
+    """
+    layout = start.project_ready_to_score(spark, data_dir, HistoryMode.PAST_ONLY)
+    return predict.predict(spark, layout)
 
 
 def live_forecast_plan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,7 +69,7 @@ def live_forecast_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     plan = predict.predict_live(
         read_table(spark, data_dir, "weather_bulletins"),
         read_table(spark, data_dir, "stock_counts"),
-        start.trained_project(spark, data_dir, with_forecast=True),
+        start.project_ready_to_score(spark, data_dir),
     )
     return plan.select(
         "date",
@@ -88,21 +94,18 @@ def run_forecast_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recursive_season_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Demand per circle for the next four months, each building on the one before."""
-    layout = start.trained_project(spark, data_dir, with_forecast=False)
+    layout = start.trained_project(spark, data_dir)
     training = read_parquet(spark, layout.training_table)
     return season.season_forecast(training, DemandModel.load(spark, layout.model))
 
 
-def _study_table(
-    spark: SparkSession, data_dir: str, mode: HistoryMode = HistoryMode.PAST_ONLY
-) -> DataFrame:
-    return stage(encoding.model_columns(start.feature_rows(spark, data_dir, mode)))
+def _study_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    return studies.study_table(start.records(spark, data_dir))
 
 
 def compare_history_modes(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much holdout accuracy owes to features that contain the month's own outcome."""
-    tables = {mode: _study_table(spark, data_dir, mode) for mode in HistoryMode}
-    return studies.compare_history_modes(tables)
+    return studies.compare_history_modes(start.records(spark, data_dir))
 
 
 def rolling_origin_backtest(spark: SparkSession, data_dir: str) -> DataFrame:

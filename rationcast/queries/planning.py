@@ -1,5 +1,8 @@
 """The district plan from partners' estimates, and the reports that planners make of it."""
 
+from collections.abc import Collection
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from rationcast.columns import DISTRICT_MONTH, TARGET
@@ -101,11 +104,17 @@ def field_report_contradictions(spark: SparkSession, data_dir: str) -> DataFrame
     return playbook.contradicted_districts(start.estimate_plan(spark, data_dir), reported)
 
 
-def filter_plan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The newest month's at-risk districts among those that have a centroid."""
-    plan = start.newest_plan(spark, data_dir)
-    listed = start.centroids(spark, data_dir)
-    return reports.select_plan(plan, listed, AT_RISK, panel.last_month(plan)).select(
+def filter_plan(
+    spark: SparkSession,
+    data_dir: str,
+    districts: Collection[str] | None = None,
+    risk_levels: Collection[str] = AT_RISK,
+    month: date | None = None,
+) -> DataFrame:
+    """A part of the plan; by default the newest month's at-risk districts that have a centroid."""
+    plan = start.estimate_plan(spark, data_dir) if month else start.newest_plan(spark, data_dir)
+    chosen = start.centroids(spark, data_dir) if districts is None else districts
+    return reports.select_plan(plan, chosen, risk_levels, month or panel.last_month(plan)).select(
         *DISTRICT_MONTH,
         "revenue_circles",
         "population",

@@ -70,7 +70,8 @@ def stage_table_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
 def rejected_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records that can't enter the panel and why, so that their senders can correct them."""
     folder = scratch_path(spark, "quarantine")
-    return quality.rejection_list(prepare.quarantine_records(start.records(spark, data_dir), folder))
+    quarantined = prepare.quarantine_records(start.records(spark, data_dir), folder)
+    return quality.rejection_list(quarantined)
 
 
 def coercion_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -128,6 +128,7 @@ DISTRICT_HISTORY = f"""
     FROM ({PANEL}) GROUP BY ALL"""
 
 TOP_HISTORICAL_DEMAND = f"""
-    SELECT row_number() OVER (ORDER BY kits DESC, district) AS place, district, kits AS kits_required
+    SELECT row_number() OVER (ORDER BY kits DESC, district) AS place, district,
+        kits AS kits_required
     FROM (SELECT district, sum(kits_required)::BIGINT AS kits FROM ({PANEL}) GROUP BY district)
     QUALIFY place <= 15"""

@@ -13,7 +13,6 @@ from rationcast.queries.starting_points_sql import (
     POSITION,
     each,
     filled,
-    finite,
     history,
 )
 

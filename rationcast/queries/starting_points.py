@@ -1,11 +1,11 @@
 """Intermediate results that several queries start from."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from rationcast.concurrency import run_together
 from rationcast.operators import allocation, estimates, evaluation, features, panel, stock
 from rationcast.plans.layout import Layout
-from rationcast.plans.prepare import prepare, prepare_training
+from rationcast.plans.prepare import prepare_forecast, prepare_training
 from rationcast.plans.train import train
 from rationcast.settings import HistoryMode
 from rationcast.sources.inputs import read_table
@@ -49,15 +49,26 @@ def scratch_layout(spark: SparkSession) -> Layout:
     return Layout.under(scratch_path(spark, "project"))
 
 
-def trained_project(spark: SparkSession, data_dir: str, *, with_forecast: bool) -> Layout:
-    """A project folder with a saved model and its reports, and if asked a forecast input."""
+def trained_project(spark: SparkSession, data_dir: str) -> Layout:
+    """A project folder with a training table, a saved model and the model's reports."""
     layout = scratch_layout(spark)
-    first_stage = prepare if with_forecast else prepare_training
-    first_stage(records(spark, data_dir), centroids(spark, data_dir), layout)
+    prepare_training(records(spark, data_dir), centroids(spark, data_dir), layout)
     train(spark, layout)
     return layout
 
 
+def project_ready_to_score(
+    spark: SparkSession, data_dir: str, mode: HistoryMode = HistoryMode.CURRENT_ROW
+) -> Layout:
+    """A trained project that also has next month's forecast input."""
+    layout = scratch_layout(spark)
+    training = prepare_training(records(spark, data_dir), centroids(spark, data_dir), layout, mode)
+    run_together(
+        spark, lambda: train(spark, layout), lambda: prepare_forecast(training, layout, mode)
+    )
+    return layout
+
+
 def estimate_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The district plan of every estimated month, without coordinates."""
     return allocation.district_plan(estimates.final_estimates(issues(spark, data_dir)))
@@ -76,7 +87,8 @@ def warehouses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stocked_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest month's plan with counted stock, shortages and surpluses."""
-    return stock.with_counted_stock(newest_plan(spark, data_dir), warehouses(spark, data_dir)).select(
+    plan = stock.with_counted_stock(newest_plan(spark, data_dir), warehouses(spark, data_dir))
+    return plan.select(
         "district",
         "date",
         "predicted_kits",

@@ -91,8 +91,8 @@ DERIVED = """
     greatest(population_affected_total, 0) AS affected_population,
     ceil(greatest(population_affected_total, 0) / 5)::BIGINT AS kits_required"""
 
-NEWEST_VERSION = """
-    row_number() OVER (PARTITION BY object_id, date ORDER BY received_at DESC, record_id DESC) = 1"""
+NEWEST_VERSION = """row_number() OVER (
+    PARTITION BY object_id, date ORDER BY received_at DESC, record_id DESC) = 1"""
 
 VALID_RECORDS = f"""
     SELECT * REPLACE ({official("district")} AS district), {MONTH} AS date
@@ -140,7 +140,8 @@ def plan_of(predictions: str) -> str:
             predicted_kits + 250 AS upper_bound_kits, {graded("predicted_kits")} AS risk_level,
             {ASSUMED_STOCK} AS current_stock_kits,
             greatest(predicted_kits - current_stock_kits, 0) AS shortage_kits,
-            CASE WHEN shortage_kits > 0 THEN 'Pre-position additional kits before the forecast month'
+            CASE WHEN shortage_kits > 0
+                THEN 'Pre-position additional kits before the forecast month'
                 ELSE 'Monitor; current stock sufficient' END AS recommended_action
         FROM (
             SELECT date, timeperiod, district, min(forecast_scenario) AS forecast_scenario,
@@ -161,8 +162,8 @@ USABLE_COUNTS = f"""
 
 WAREHOUSES = f"""
     SELECT * FROM ({USABLE_COUNTS})
-    QUALIFY row_number() OVER (PARTITION BY warehouse_id ORDER BY counted_at DESC, count_id DESC) = 1
-    """
+    QUALIFY row_number() OVER (
+        PARTITION BY warehouse_id ORDER BY counted_at DESC, count_id DESC) = 1"""
 
 STOCKED_PLAN = f"""
     SELECT district, date, predicted_kits, risk_level, coalesce(counted, 0) AS warehouses,

@@ -22,7 +22,8 @@ from rationcast.queries import starting_points as start
 def normalize_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every spelling of a district in the valid records, with the name that it is filed under."""
     typed = start.records(spark, data_dir).withColumn("as_typed", F.col("district"))
-    return panel.valid_rows(typed).groupBy("as_typed", "district").agg(F.count("*").alias("records"))
+    spellings = panel.valid_rows(typed).groupBy("as_typed", "district")
+    return spellings.agg(F.count("*").alias("records"))
 
 
 def parse_period(spark: SparkSession, data_dir: str) -> DataFrame:

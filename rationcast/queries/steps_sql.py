@@ -31,7 +31,8 @@ NORMALIZE_KEYS = f"""
     FROM flood_records WHERE {HAS_KEYS} GROUP BY 1, 2"""
 
 PARSE_PERIOD = f"""
-    SELECT timeperiod, {MONTH} AS date, count(*) AS records FROM flood_records GROUP BY timeperiod"""
+    SELECT timeperiod, {MONTH} AS date, count(*) AS records
+    FROM flood_records GROUP BY timeperiod"""
 
 COERCE_NUMERIC = f"""
     SELECT record_id, {each(f"coalesce({finite('@')}, 0) AS @", SCENARIO_MEASURES + ATTRIBUTES)},

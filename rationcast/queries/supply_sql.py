@@ -34,8 +34,8 @@ SHARE_SURPLUS_BY_PRIORITY = f"""
     WITH plan AS MATERIALIZED ({STOCKED_PLAN}),
     queue AS (
         SELECT *, row_number() OVER in_turn AS place, greatest(
-            (SELECT sum(surplus_kits) FROM plan) + shortage_kits - sum(shortage_kits) OVER in_turn, 0
-        )::BIGINT AS pool
+            (SELECT sum(surplus_kits) FROM plan) + shortage_kits - sum(shortage_kits) OVER in_turn,
+            0)::BIGINT AS pool
         FROM plan WHERE risk_level <> 'Low' AND shortage_kits > 0
         WINDOW in_turn AS (ORDER BY shortage_kits DESC, predicted_kits DESC, district))
     SELECT district, place, risk_level, shortage_kits, least(shortage_kits, pool) AS granted_kits,

@@ -6,8 +6,6 @@ from pyspark.sql import SparkSession
 
 SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
-    # One district can hold a third of the rows, so its join partitions are always worth splitting.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The JVM never compiles longer methods, and fused code for the 80-column tables exceeds this.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Streams never drop late rows, so their state has to be able to outgrow the heap.

@@ -45,7 +45,11 @@ def read_input(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 
 
 def read_headered_csv(spark: SparkSession, path: str) -> DataFrame:
-    """CSV files that share one header, as text columns named in lower case with underscores."""
+    """CSV files that share one header, as text columns named in lower case with underscores.
+
+    Fields may hold line breaks, so Spark can't split a file and a large export should come in many.
+    ``read_delivery_lines`` takes files of any size.
+    """
     reader = spark.read.options(**CSV_OPTIONS)
     rows = reader.csv(_existing(spark, path), multiLine=True, enforceSchema=False)
     return rows.toDF(*(heading.lower().replace(" ", "_") for heading in rows.columns))
@@ -53,8 +57,8 @@ def read_headered_csv(spark: SparkSession, path: str) -> DataFrame:
 
 def _read_typed_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     rows = read_headered_csv(spark, path)
-    present = [field for field in schema if field.name in rows.columns]
-    return rows.withColumns({field.name: rows[field.name].cast(field.dataType) for field in present})
+    types = {field.name: field.dataType for field in schema if field.name in rows.columns}
+    return rows.withColumns({name: rows[name].cast(kind) for name, kind in types.items()})
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:

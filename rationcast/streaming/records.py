@@ -63,7 +63,8 @@ def district_history(records: DataFrame, root: str) -> StreamJob:
         totals.replace_part(fresh, lambda stored: stored.where(in_reach))
 
     cleaned = panel.clean_values(panel.valid_rows(records))
-    current = latest_values(cleaned, CIRCLE_MONTH, RECORD_VERSION, ["district", "mean_rain", TARGET])
+    figures = ["district", "mean_rain", TARGET]
+    current = latest_values(cleaned, CIRCLE_MONTH, RECORD_VERSION, figures)
     return StreamJob(current, apply, root, totals, [circles])
 
 

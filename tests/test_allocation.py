@@ -49,7 +49,8 @@ def test_risk_is_relative_to_the_positive_totals(spark, kits, levels):
 def test_the_policy_sets_stock_band_and_wording(spark):
     policy = AllocationPolicy(default_error_kits=5, default_stock_kits=10, shortage_action="Send")
     plan = plan_for(spark, [20], policy=policy)
-    assert listed(plan, "upper_bound_kits", "shortage_kits", "recommended_action") == [(25, 10, "Send")]
+    shown = ["upper_bound_kits", "shortage_kits", "recommended_action"]
+    assert listed(plan, *shown) == [(25, 10, "Send")]
 
 
 def test_a_selection_keeps_levels_and_an_empty_choice_gives_nothing(spark):
@@ -64,7 +65,8 @@ def test_a_selection_keeps_levels_and_an_empty_choice_gives_nothing(spark):
 def test_the_pool_serves_one_district_in_part(spark):
     plan = frame(
         spark,
-        "district string, risk_level string, predicted_kits long, shortage_kits long, surplus_kits long",
+        "district string, risk_level string, predicted_kits long, "
+        "shortage_kits long, surplus_kits long",
         [
             ("A", "High", 90, 60, 0),
             ("B", "Medium", 80, 50, 0),

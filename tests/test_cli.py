@@ -21,7 +21,8 @@ def test_stages_hand_over_through_the_paths_they_are_given(run, awkward_dir, tmp
     run("prepare", "--data", awkward_dir, *project, "--history", "past_only")
     run("export", tmp_path / "project/training_table", tmp_path / "training.csv")
     model = ("--model", tmp_path / "model")
-    assert "mae_kits" in run("train", *project, "--training-table", tmp_path / "training.csv", *model)
+    table = ("--training-table", tmp_path / "training.csv")
+    assert "mae_kits" in run("train", *project, *table, *model)
     assert "NO JUNE" in run("predict", *project, *model)
     assert "plan_bad_predictions" in run("validate", "--data", awkward_dir, *project)
     assert "2026-06-01" in run("dashboard", *project)
@@ -30,7 +31,8 @@ def test_stages_hand_over_through_the_paths_they_are_given(run, awkward_dir, tmp
 def test_a_query_can_be_published_as_csv(run, awkward_dir, tmp_path):
     run("query", "next_period", "--data", awkward_dir, "--csv", tmp_path)
     (written,) = tmp_path.glob("v*/*.csv")
-    assert [row["timeperiod"] for row in csv.DictReader(written.read_text().splitlines())] == ["2026_06"]
+    (row,) = csv.DictReader(written.read_text().splitlines())
+    assert row["timeperiod"] == "2026_06"
 
 
 def test_a_missing_model_ends_with_a_plain_message(run, tmp_path):

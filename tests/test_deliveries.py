@@ -17,7 +17,7 @@ from tests.builders import frame, input_table, listed, month, record
 from tests.comparison import run_sql
 
 OTHER_MEASURES = REQUIRED_MEASURES[:-1]
-HEADER = ",".join(["object_id", "district", "timeperiod", "Population_affected Total", *OTHER_MEASURES])
+HEADER = ",".join(["object_id,district,timeperiod,Population_affected Total", *OTHER_MEASURES])
 
 
 def line(circle="a", district="north", period="2026_06", people="10"):

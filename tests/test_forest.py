@@ -40,7 +40,8 @@ def test_every_split_is_a_best_one_and_every_leaf_is_final(examples, min_leaf, l
     data = np.array(examples, dtype=float)
     rows, target = data[:, :-1], data[:, -1]
     limits = {"numeric_count": NUMERIC, "levels": levels, "min_leaf_rows": min_leaf}
-    nodes = tree.grow(rows.T, target, rows.T.argsort(axis=1), np.arange(len(rows)), root=1, **limits)
+    order = rows.T.argsort(axis=1)
+    nodes = tree.grow(rows.T, target, order, np.arange(len(rows)), root=1, **limits)
 
     members, leaf_of = {1: np.arange(len(rows))}, np.zeros(len(rows))
     for number, column, low, high, gain, mean in sorted(zip(*nodes.values(), strict=True)):
@@ -79,7 +80,8 @@ CUT_UP = ForestSettings(trees=2, max_depth=10, bag_rows=100, task_rows=100)
 @pytest.mark.parametrize("shape", [SMALL, CUT_UP], ids=["whole bags", "bags cut into parts"])
 def test_the_forest_predicts_unseen_rows_and_credits_the_right_inputs(spark, shape):
     forest = fit_forest(examples(spark, 3000, seed=1), 3000, NUMERIC, shape)
-    actual, predicted = np.array(examples(spark, 500, 2).select("target", forest.predict()).collect()).T
+    unseen = examples(spark, 500, seed=2)
+    actual, predicted = np.array(unseen.select("target", forest.predict()).collect()).T
     assert 1 - ((actual - predicted) ** 2).mean() / actual.var() > 0.97
     importance = dict(forest.importances().collect())
     assert sum(importance.values()) == pytest.approx(1)

@@ -69,8 +69,9 @@ def test_each_short_district_is_given_its_nearest_source(spark, region):
     for name, row in plan.items():
         if row["shortage_kits"] > 0:
             length, source = min((km[source, name], source) for source in sources)
-            found = (source, length, plan[source]["surplus_kits"])
-            expected.append((name, row["shortage_kits"], *(found if length < math.inf else [None] * 3)))
+            spare = plan[source]["surplus_kits"]
+            found = (source, length, spare) if length < math.inf else (None, None, None)
+            expected.append((name, row["shortage_kits"], *found))
     assert listed(supply.nearest_surplus_source(spark, data_dir)) == sorted(expected)
 
 
@@ -91,7 +92,7 @@ def test_shipments_are_possible_and_move_all_that_can_be_moved(spark, region):
 
     assert taken
     assert all(kits <= warehouses[number]["current_stock_kits"] for number, kits in taken.items())
-    need = {name: row["shortage_kits"] * (row["risk_level"] == "High") for name, row in plan.items()}
+    need = {d: row["shortage_kits"] * (row["risk_level"] == "High") for d, row in plan.items()}
     for name, row in plan.items():
         assert sent[name] <= row["surplus_kits"]
         assert received[name] <= need[name]

@@ -46,7 +46,8 @@ def test_a_refresh_equals_a_rebuild_and_writes_only_what_changed(
 
 
 def test_applying_the_same_records_again_writes_nothing(spark, tmp_path):
-    sources = input_table(spark, "flood_records", KNOWN), input_table(spark, "district_centroids", [])
+    known = input_table(spark, "flood_records", KNOWN)
+    sources = known, input_table(spark, "district_centroids", [])
     refresh_training_table(*sources, str(tmp_path))
     refresh_training_table(*sources, str(tmp_path))
     assert newest_rows(spark, str(tmp_path)).isEmpty()
@@ -84,8 +85,8 @@ def test_faults_in_stored_outputs_are_reported_not_raised(spark, tmp_path):
         dashboard.validate(records, layout)
 
     rows = [("a", "NORTH", JUNE, 1), ("a", "NORTH", JUNE, 2), ("b", None, JUNE, 3)]
-    training = frame(spark, "object_id string, district string, date date, kits_required long", rows)
-    outputs.publish_parquet(training, layout.training_table)
+    columns = "object_id string, district string, date date, kits_required long"
+    outputs.publish_parquet(frame(spark, columns, rows), layout.training_table)
     plan = frame(spark, "district string, predicted_kits long", [("A", -1), ("B", None), ("C", 0)])
     outputs.publish_csv(plan, layout.district_plan)
     assert listed(dashboard.validate(records, layout, minimum_rows=2)) == [

@@ -35,7 +35,8 @@ def test_places_restart_in_each_group_even_if_it_spans_slices(rows):
 
 def test_a_null_group_is_a_group(spark):
     rows = frame(spark, "team string, id int", [(None, 5), ("a", 1), (None, 2)])
-    assert listed(with_place(rows, ["id"], within=["team"]), "id", "place") == [(1, 1), (2, 1), (5, 2)]
+    numbered = with_place(rows, ["id"], within=["team"])
+    assert listed(numbered, "id", "place") == [(1, 1), (2, 1), (5, 2)]
 
 
 def test_running_totals_include_the_row(rows):
@@ -50,7 +51,8 @@ def test_running_totals_include_the_row(rows):
 
 
 def test_taking_stops_at_the_limit(spark):
-    rows = frame(spark, "team string, id int, kits int, wanted int", [("a", n, 4, 6) for n in range(3)])
+    offers = [("a", number, 4, 6) for number in range(3)]
+    rows = frame(spark, "team string, id int, kits int, wanted int", offers)
     taken = take_up_to(rows, group="team", order=["id"], amount="kits", limit="wanted")
     assert listed(taken, "id", "taken") == [(0, 4), (1, 2), (2, 0)]
 

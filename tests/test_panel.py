@@ -20,8 +20,9 @@ def test_only_finite_decimals_are_read_as_numbers(spark):
     expected = {" 7 ": 7, "+7": 7, "7.5": 7.5, "1.20e+03": 1200, ".5": 0.5, "5.": 5, "-4": -4}
     expected |= dict.fromkeys(["1,000", "NaN", "inf", "1e999", "1d", "12f", "0x1F", "", None], 0)
     rows = [record(n, f"c{n:02d}", "2025_01", people=text) for n, text in enumerate(expected)]
-    cleaned = listed(panel.clean_panel(records(spark, *rows)), "record_id", "population_affected_total")
-    assert [value for _, value in cleaned] == list(expected.values())
+    cleaned = panel.clean_panel(records(spark, *rows))
+    read = listed(cleaned, "record_id", "population_affected_total")
+    assert read == list(enumerate(expected.values()))
 
 
 def test_rejection_gives_the_first_reason_that_applies(spark):
@@ -54,7 +55,7 @@ def test_latest_version_wins_and_the_id_breaks_ties(spark):
     assert listed(panel.clean_panel(rows), "record_id") == [(2,)]
 
 
-def test_density_is_zero_for_unsurveyed_areas(spark):
+def test_density_is_zero_for_unknown_areas(spark):
     rows = [
         record(n, f"c{n}", "2025_01", sum_population=100.0, rc_area=area)
         for n, area in enumerate([4.0, 0.0, -1.0, None])

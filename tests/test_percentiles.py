@@ -53,7 +53,8 @@ def test_the_search_ends_even_if_every_grid_is_needed(rows, monkeypatch):
 @pytest.mark.parametrize("limit", [0, 100])
 def test_whole_table_median_of_integers_interpolates(spark, limit):
     rows = frame(spark, "x long, y double", [(1, None), (2, None), (3, None), (10, 7.0)])
-    assert listed(exact_percentiles(rows, [], ["x", "y"], 0.5, group_row_limit=limit)) == [(4, 2.5, 7)]
+    medians = exact_percentiles(rows, [], ["x", "y"], 0.5, group_row_limit=limit)
+    assert listed(medians) == [(4, 2.5, 7)]
 
 
 def test_an_empty_table_has_null_percentiles(spark):

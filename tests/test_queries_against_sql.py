@@ -26,7 +26,8 @@ def answers(request, spark) -> Iterator[dict[tuple[str, str], Future]]:
     def answer(name: str, data_dir: str):
         return QUERIES[name](spark, data_dir).toArrow()
 
-    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    items = request.session.items
+    selected = [item.callspec.params for item in items if item.module is request.module]
     pool = ThreadPoolExecutor(4)
     yield {
         (case["name"], case["folder"]): pool.submit(

@@ -4,6 +4,7 @@ import re
 
 from pyspark.sql import functions as F
 
+from rationcast.operators.joins import skew_join
 from rationcast.queries import planning, records, starting_points
 
 
@@ -51,3 +52,15 @@ def test_rankings_never_gather_a_table_or_pair_all_rows(spark, sample_dir, capsy
     for query in (planning.forecast_table, planning.priority_list, planning.top_predicted_need):
         plan = plan_of(query(spark, sample_dir), capsys)
         assert not re.search("SinglePartition|CartesianProduct|NestedLoopJoin", plan)
+
+
+def test_a_hot_key_is_split_even_between_aggregations(spark, capsys):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
+    rows = session.range(50_000, numPartitions=8).selectExpr("IF(id % 20 > 0, 0, id) AS key", "id")
+    joined = skew_join(rows, rows.groupBy("key").count(), ["key"], "left")
+    totals = joined.groupBy("key").agg(F.max("count"), F.max("id"))
+    assert min(totals.collect()) == (0, 47_501, 49_999)
+    assert "skew=true" in plan_of(totals, capsys)

@@ -20,7 +20,8 @@ def failing(rows):
 
 def test_csv_returns_any_text_and_number_unchanged(spark, tmp_path):
     # Made-up text with everything that CSV writers tend to damage.
-    texts = ["a,b", '"', '""', 'x"y', "\\", '\\"', " x ", "a\nb", "a\r\nb\r", "#", "null", "é" * 50_000]
+    texts = ["a,b", '"', '""', 'x"y', "\\", '\\"', " x ", "a\nb", "a\r\nb\r"]
+    texts += ["#", "null", "é" * 50_000]
     numbers = [0.1 + 0.2, 1e-300, -1.5e300, 5e-324] * 3
     rows = [(text, number, date(2025, 1, 1)) for text, number in zip(texts, numbers, strict=True)]
     table = frame(spark, "text string, x double, day date", [*rows, ("", None, None)])
@@ -71,7 +72,8 @@ def test_a_source_export_is_read_by_its_headings(spark, tmp_path):
     path = tmp_path / "export.csv"
     path.write_text("\r\n".join(map(",".join, lines)))
     panel = clean_panel(inputs.read_records(spark, str(path)))
-    assert listed(panel, "object_id", "kits_required", "`boats_(no.)`", "roads") == [("007", 3, 0, 0)]
+    shown = ["object_id", "kits_required", "`boats_(no.)`", "roads"]
+    assert listed(panel, *shown) == [("007", 3, 0, 0)]
 
     path.write_text(",".join(header))
     with pytest.raises(MissingColumnsError, match="max_rain, mean_rain"):

@@ -4,19 +4,16 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from rationcast.model import encoding, studies
+from rationcast.model import studies
 from rationcast.operators.splits import holdout_split
 from rationcast.plans import train
 from rationcast.queries import models, starting_points
-from rationcast.settings import HistoryMode
-from rationcast.sources.workspace import stage
 from tests.builders import listed
 
 
 @pytest.fixture(scope="module")
 def table(spark, sample_dir):
-    rows = starting_points.feature_rows(spark, sample_dir, HistoryMode.PAST_ONLY)
-    return stage(encoding.model_columns(rows))
+    return studies.study_table(starting_points.records(spark, sample_dir))
 
 
 def with_other_holdout_outcomes(table):
@@ -84,6 +81,7 @@ def test_calibrated_bands_hold_most_outcomes_and_never_see_them(table):
     inside = rows.actual_kits.between(lower, upper)
     assert (lower >= 0).all() and rows.predicted_kits.between(lower, upper).all()
     assert inside.mean() >= 0.8 and inside[rows.actual_kits > 0].mean() >= 0.5
+    assert inside[rows.predicted_kits > 100].mean() >= 0.75
     assert (upper - lower).mean() < 3 * rows.actual_kits.mean()
     blind = studies.calibrated_bands(holdout_split(with_other_holdout_outcomes(table)))
     assert listed(blind.drop("actual_kits")) == listed(bands.drop("actual_kits"))
