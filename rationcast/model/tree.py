@@ -137,14 +137,15 @@ def find(table: Nodes, tree: np.ndarray, node: np.ndarray) -> np.ndarray:
 
 def descend(table: Nodes, rows: np.ndarray, start: np.ndarray) -> np.ndarray:
     """The position of the leaf that each row reaches from its start position."""
-    at = start.copy()
-    moving = np.flatnonzero(table["column"][at] != LEAF)
+    at, values, width = start.copy(), rows.ravel(), rows.shape[1]
+    moving, here = np.arange(len(rows)), start
     while moving.size:
-        here = at[moving]
-        tested = rows[moving, table["column"][here]]
-        outside = (tested < table["low"][here]) | (tested > table["high"][here])
-        at[moving] = here = table["child"][here] + outside
-        moving = moving[table["column"][here] != LEAF]
+        column = table["column"].take(here)
+        unfinished = np.flatnonzero(column != LEAF)
+        moving, here, column = (part.take(unfinished) for part in (moving, here, column))
+        tested = values.take(moving * width + column)
+        outside = (tested < table["low"].take(here)) | (tested > table["high"].take(here))
+        at[moving] = here = table["child"].take(here) + outside
     return at
 
 

@@ -95,13 +95,6 @@ def continue_history(
     return featured.where("_future").drop("_future")
 
 
-def with_features(
-    panel: DataFrame, base_year: Column, mode: HistoryMode = HistoryMode.CURRENT_ROW
-) -> DataFrame:
-    """Add all calendar and history features to the complete series of some circles."""
-    return with_history(with_calendar(panel, base_year), mode)
-
-
 def feature_table(
     records: DataFrame,
     mode: HistoryMode = HistoryMode.CURRENT_ROW,
@@ -120,7 +113,7 @@ def feature_table(
     if (most_rows or 0) <= circle_row_limit:
         rows = rows.repartition("object_id")
     panel = clean_values(keep_latest(rows, CIRCLE_MONTH, RECORD_VERSION))
-    return with_features(panel, F.lit(base_year).cast("int"), mode)
+    return with_history(with_calendar(panel, F.lit(base_year).cast("int")), mode)
 
 
 def training_table(

@@ -9,7 +9,8 @@ usually takes two scans and never more than four, since a double has only so man
 Values must be finite or null; nulls are left out. Both ways give the same result to the last bit.
 """
 
-from collections.abc import Callable, Sequence
+import math
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import reduce
@@ -19,7 +20,8 @@ from pyspark.sql import functions as F
 
 from rationcast.functions.months import month_array
 from rationcast.operators.joins import skew_join
-from rationcast.sources.workspace import stage, stage_and_measure
+from rationcast.operators.shapes import as_long, name_array
+from rationcast.sources.workspace import stage
 
 GROUP_ROW_LIMIT = 100_000
 
@@ -28,7 +30,7 @@ Shares = float | Sequence[float]
 # Cells per doubling of the value, for each grid in turn. Every cell lies within one of the grid
 # before, and one of the last grid holds fewer than _MOST_CELLS different doubles.
 _GRID_STEPS = (2**6, 2**22, 2**38)
-_MOST_CELLS = 2**16
+_MOST_CELLS = 2**20
 
 
 def _interpolated(position: str, lower: str, upper: str) -> str:
@@ -150,9 +152,7 @@ class _Groups:
 
 def _search(rows: DataFrame, groups: _Groups, measures: Sequence[str], shares: Shares) -> DataFrame:
     single, keys = isinstance(shares, float), groups.keys
-    numbered = F.posexplode(F.array(*measures).cast("array<double>")).alias("measure", "value")
-    values = rows.select(*groups.parts, numbered).where(F.col("value").isNotNull())
-    neighbours = _neighbours(values, groups, [shares] if single else list(shares))
+    neighbours = _neighbours(rows, groups, measures, [shares] if single else list(shares))
     found = neighbours.groupBy(*keys, "measure", "count", "share").agg(
         F.expr(_interpolated("share * (count - 1)", "min(low)", "max(low)")).alias("value")
     )
@@ -173,13 +173,17 @@ def _grid(steps: int) -> Column:
     return F.when(value == 0, 0).otherwise(F.floor(scaled))
 
 
-def _neighbours(values: DataFrame, groups: _Groups, shares: list[float]) -> DataFrame:
+def _neighbours(
+    rows: DataFrame, groups: _Groups, measures: Sequence[str], shares: list[float]
+) -> DataFrame:
     """Per group, measure and share, the values (``low``) just below and above its position."""
     series = [*groups.keys, "measure"]
     search = [*series, "count", "share", "rank"]
     position = F.col("share") * (F.col("count") - 1)
     grids = iter(map(_grid, _GRID_STEPS))
     grid = next(grids)
+    everything = dict.fromkeys(range(len(measures)), (-math.inf, math.inf))
+    values = _values(rows, groups, measures, everything)
     cells = (
         groups.count_cells(values.withColumn("parent", F.lit(0)), grid)
         .withColumns({"count": F.sum("n").over(Window.partitionBy(series)), "below": F.lit(0)})
@@ -193,15 +197,35 @@ def _neighbours(values: DataFrame, groups: _Groups, shares: list[float]) -> Data
     lookup = [*(key for key in groups.keys if key in groups.parts), "measure", "parent"]
     settled = []
     while True:
-        kept, seen = stage_and_measure(
-            cells.withColumn("below", F.col("below") + before).where(holds_rank),
-            largest_open=F.max(F.when(is_open, F.col("n"))),
-        )
+        kept = stage(cells.withColumn("below", F.col("below") + before).where(holds_rank))
         settled.append(kept.where(~is_open).select(*search, "low"))
-        if seen["largest_open"] is None:
+        spans = (
+            kept.where(is_open)
+            .groupBy("measure")
+            .agg(F.min("low").alias("low"), F.max("high").alias("high"), F.max("n").alias("n"))
+            .collect()
+        )
+        if not spans:
             return reduce(DataFrame.unionByName, settled)
+
+        # Columns that are settled aren't read again, and most other values fail this cheap test.
+        candidates = _values(rows, groups, measures, {span.measure: span[1:3] for span in spans})
         parents = kept.where(is_open).select(*search, "below", F.col("cell").alias("parent"))
-        inside = skew_join(values.withColumn("parent", grid), parents, lookup, "left_semi")
+        inside = skew_join(candidates.withColumn("parent", grid), parents, lookup, "left_semi")
         by_value = F.col("value")
-        grid = by_value if seen["largest_open"] <= _MOST_CELLS else next(grids, by_value)
+        grid = by_value if max(span.n for span in spans) <= _MOST_CELLS else next(grids, by_value)
         cells = groups.count_cells(inside, grid).join(parents, [*series, "parent"])
+
+
+def _values(
+    rows: DataFrame, groups: _Groups, measures: Sequence[str], spans: Mapping[int, Sequence[float]]
+) -> DataFrame:
+    """One row per value that lies in the span given for its ``measure``, which is a position."""
+    numbers, (lows, highs) = list(spans), zip(*spans.values(), strict=True)
+
+    def by_position(items: Sequence[float], kind: str) -> Column:
+        return name_array([repr(item) for item in items]).cast(f"array<{kind}>")[F.col("position")]
+
+    values = as_long(rows, groups.parts, [measures[number] for number in numbers])
+    in_span = F.col("value").between(by_position(lows, "double"), by_position(highs, "double"))
+    return values.where(in_span).withColumn("measure", by_position(numbers, "int"))

@@ -4,7 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rationcast.columns import CIRCLE_MONTH, RECORD_VERSION, TARGET
-from rationcast.operators.features import feature_table, with_features
+from rationcast.operators.features import (
+    continue_history,
+    feature_table,
+    recent_history,
+    with_calendar,
+)
 from rationcast.operators.latest import keep_latest
 from rationcast.operators.panel import clean_panel, with_change_log, with_coordinates
 from rationcast.sources.keyed_table import KeyedTable
@@ -14,9 +19,9 @@ from rationcast.sources.workspace import stage, stage_and_measure
 def refresh_training_table(records: DataFrame, centroids: DataFrame, path: str) -> DataFrame:
     """Apply new, late and revised records to the table at the path, creating it if need be.
 
-    The table is the training table plus the version of each row's record. Features are computed
-    again only for the circles that the records touch, and only rows that differ are written, in one
-    commit. Returns the whole table with each row's ``status`` and ``previous_kits``.
+    The table is the training table plus the version of each row's record. A circle's features are
+    computed again only from its earliest incoming month on, and only rows that differ are written,
+    in one commit. Returns the whole table with each row's ``status`` and ``previous_kits``.
     """
     table = KeyedTable(records.sparkSession, path, CIRCLE_MONTH)
     if not table.exists():
@@ -28,18 +33,31 @@ def refresh_training_table(records: DataFrame, centroids: DataFrame, path: str)
     incoming, seen = stage_and_measure(clean_panel(records), first_year=F.year(F.min("date")))
     stored_first_year = stored.agg(F.min("year")).first()[0]
     base_year = min(filter(None, [stored_first_year, seen["first_year"]]), default=0)
-    touched = stored
-    # A record from before the table's first year moves the time index of every circle.
     if base_year == stored_first_year:
-        touched = stored.join(incoming.select("object_id"), "object_id", "left_semi")
+        affected, earlier = _from_first_change(stored, incoming)
+    else:
+        # A record from before the table's first year moves the time index of every row.
+        affected, earlier = stored, stored.limit(0)
 
-    # Both sides have one row per circle and month, so a circle fits into a task, and one shuffle
-    # serves the choice of versions as well as the history windows.
-    versions = touched.select(*incoming.columns).union(incoming).repartition("object_id")
-    rebuilt = with_features(keep_latest(versions, key, RECORD_VERSION), F.lit(base_year))
+    current = keep_latest(affected.select(*incoming.columns).union(incoming), key, RECORD_VERSION)
+    rebuilt = continue_history(with_calendar(current, F.lit(base_year)), recent_history(earlier))
+    changed = stage(_differences(with_coordinates(rebuilt, centroids), affected))
+    table.upsert(changed.select(*stored.columns))
+    return with_change_log(table.read(), changed, "status")
+
+
+def _from_first_change(stored: DataFrame, incoming: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The touched circles' stored rows from their earliest incoming month on, and those before."""
+    starts = stage(incoming.groupBy("object_id").agg(F.min("date").alias("first_change")))
+    touched, is_earlier = stored.join(starts, "object_id"), F.col("date") < F.col("first_change")
+    return stage(touched.where(~is_earlier).select(*stored.columns)), touched.where(is_earlier)
+
+
+def _differences(rebuilt: DataFrame, stored: DataFrame) -> DataFrame:
+    """The rebuilt rows that aren't stored as they are, with ``status`` and ``previous_kits``."""
     content = F.xxhash64(*stored.columns)
-    before = touched.select(
-        *key,
+    before = stored.select(
+        *CIRCLE_MONTH,
         content.alias("previous_content"),
         F.col("record_id").alias("previous_record"),
         F.col(TARGET).alias("previous_kits"),
@@ -49,10 +67,5 @@ def refresh_training_table(records: DataFrame, centroids: DataFrame, path: str)
         .when(F.col("previous_record") != F.col("record_id"), "revised")
         .otherwise("kept")
     )
-    changed = stage(
-        with_coordinates(rebuilt.join(before, key, "left"), centroids)
-        .where(~content.eqNullSafe(F.col("previous_content")))
-        .withColumn("status", status)
-    )
-    table.upsert(changed.select(*stored.columns))
-    return with_change_log(table.read(), changed, "status")
+    compared = rebuilt.join(before, list(CIRCLE_MONTH), "left").withColumn("status", status)
+    return compared.where(~content.eqNullSafe(F.col("previous_content")))

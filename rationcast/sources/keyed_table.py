@@ -34,14 +34,16 @@ class KeyedTable:
         versions = live_versions(self.spark, self.path)
         if not versions:
             raise MissingOutputError(self.path)
-        base, *change_sets = (self._load(version) for version in versions)
-        if not change_sets:
-            return _present(base)
-        numbered = (rows.withColumn("_set", F.lit(n)) for n, rows in enumerate(change_sets))
-        changes = reduce(DataFrame.unionByName, numbered)
-        newest = changes if len(change_sets) == 1 else keep_latest(changes, self.key, ["_set"])
-        unchanged = _present(base).join(changes, list(self.key), "left_anti")
-        return _present(newest.drop("_set")).unionByName(unchanged)
+        base = None if versions[0].note.get("changes_only") else self._load(versions.pop(0))
+        if not versions:
+            return base
+        sets = [self._load(one).withColumn("_set", F.lit(one.number)) for one in versions]
+        changes = reduce(DataFrame.unionByName, sets)
+        newest = changes if len(sets) == 1 else keep_latest(changes, self.key, ["_set"])
+        changed = _present(newest.drop("_set"))
+        if base is None:
+            return changed
+        return changed.unionByName(base.join(changes, list(self.key), "left_anti"))
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make these rows the whole table, and return them as stored."""
@@ -50,30 +52,33 @@ class KeyedTable:
         return self._store(spread, self.partition_by, changes_only=False)
 
     def upsert(self, rows: DataFrame, deleted_keys: DataFrame | None = None) -> DataFrame:
-        """Add or replace ``rows`` and remove other keys in one step; return the rows as stored.
-
-        Changes aren't spread over partition folders, which would make many tiny files of them.
-        They are sorted instead, so that Parquet's statistics let a reader skip in them.
-        """
+        """Add or replace ``rows`` and remove other keys in one step; return the rows as stored."""
         changes = rows.withColumn("_deleted", F.lit(False))
         if deleted_keys is not None:
             removals = deleted_keys.select(*self.key, F.lit(True).alias("_deleted"))
             changes = changes.unionByName(removals, allowMissingColumns=True)
-        if self.partition_by:
-            changes = changes.sortWithinPartitions(*self.partition_by)
-        return _present(self._store(changes, (), changes_only=True))
+        return self._store_changes(changes)
 
     def replace_part(self, rows: DataFrame, part: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Put ``rows`` in the place of the stored rows that ``part`` selects."""
         if not self.exists():
             return self.replace(rows)
-        return self.upsert(rows, part(self.read()).join(rows, list(self.key), "left_anti"))
+        old_keys = part(self.read()).select(*self.key)
+        both = rows.withColumn("_stays", F.lit(True)).join(old_keys, list(self.key), "full")
+        return self._store_changes(both.select(*rows.columns, F.isnull("_stays").alias("_deleted")))
 
     def compact(self, tolerated_change_sets: int = 0) -> None:
         """Fold the change sets into one full version, if there are more than tolerated."""
         if len(live_versions(self.spark, self.path)) - 1 > tolerated_change_sets:
             self.replace(self.read())
 
+    def _store_changes(self, changes: DataFrame) -> DataFrame:
+        # Partition folders would cut the changes into many tiny files. They are sorted instead, so
+        # that Parquet's statistics let a reader skip in them.
+        if self.partition_by:
+            changes = changes.sortWithinPartitions(*self.partition_by)
+        return _present(self._store(changes, (), changes_only=True))
+
     def _store(self, rows: DataFrame, folders: tuple[str, ...], *, changes_only: bool) -> DataFrame:
         note = {"schema": rows.schema.jsonValue(), "changes_only": changes_only}
         note |= {"key": self.key, "partition_by": self.partition_by}
@@ -86,9 +91,9 @@ class KeyedTable:
         return self.spark.read.schema(schema).parquet(version.path).to(schema)
 
 
-def _present(rows: DataFrame) -> DataFrame:
-    """The rows of a version without the ones that only mark a deletion."""
-    return rows.where(~F.col("_deleted")).drop("_deleted") if "_deleted" in rows.columns else rows
+def _present(changes: DataFrame) -> DataFrame:
+    """The changes without the ones that only mark a deletion."""
+    return changes.where(~F.col("_deleted")).drop("_deleted")
 
 
 def open_table(spark: SparkSession, path: str) -> KeyedTable:
