@@ -22,6 +22,7 @@ from rationcast.plans import (
     predict,
     prepare,
     refresh,
+    shipments,
     train,
 )
 from rationcast.plans.layout import Layout
@@ -130,6 +131,12 @@ def _dashboard(run: _Run) -> DataFrame:
     return dashboard.refresh_dashboard(run.spark, run.layout)
 
 
+def _ship(run: _Run) -> DataFrame:
+    """Plan transfers of spare kits for the stored plan's latest month."""
+    sources = run.read("stock_counts"), run.read("transport_links")
+    return shipments.plan_shipments(*sources, run.layout)
+
+
 def _ingest(run: _Run) -> DataFrame:
     """Load newly delivered CSV files."""
     store = ingest.DeliveryStore.under(run.spark, run.layout.deliveries)
@@ -254,6 +261,7 @@ def _parser() -> argparse.ArgumentParser:
     job("republish", _republish, *estimated)
     job("validate", _validate, "flood_records", "training_table", "district_plan")
     job("dashboard", _dashboard, "district_plan", "training_table", "metrics", "feature_importance")
+    job("ship", _ship, "stock_counts", "transport_links", "district_plan")
     loading = job("ingest", _ingest, "delivery_lines")
     loading.add_argument("--force", action="store_true", help="load known files again")
     job("merge", _merge, "flood_records")

@@ -32,7 +32,7 @@ cloudpickle.register_pickle_by_value(tree)
 NODE_SCHEMA = "tree long, node long, column long, low double, high double, gain double, mean double"
 
 # Scoring broadcasts the nodes. Settings that could exceed this many are refused.
-MAX_NODES = 2**25
+MAX_NODES = 24_000_000
 
 _BAGS_PER_STEP = 8
 _CROWN_LEVELS = 4
@@ -61,6 +61,8 @@ class ForestSettings:
     def __post_init__(self) -> None:
         if min(self.trees, self.max_depth, self.min_leaf_rows, self.bag_rows, self.task_rows) < 1:
             raise ValueError(f"Sizes must be positive: {self}")
+        if self.bag_rows > self.task_rows:
+            raise ValueError(f"A bag of the intended size must fit into a task: {self}")
         if self.trees * 2 ** (self.max_depth + 1) > MAX_NODES:
             raise ValueError(f"{self} could give more than {MAX_NODES} nodes")
 
@@ -211,6 +213,7 @@ def _with_full_gain(splits: DataFrame, large: DataFrame, drawn_rows: int) -> Dat
 
 
 def _move_to_tips(rows: DataFrame, crowns: DataFrame) -> DataFrame:
+    """Set each row's ``node`` to the tip that it reaches in the crown below its present node."""
     shared = _broadcast_nodes(crowns)
 
     @F.arrow_udf("long")
@@ -218,13 +221,14 @@ def _move_to_tips(rows: DataFrame, crowns: DataFrame) -> DataFrame:
         table = shared.value
         start = tree.find(table, bag.to_numpy(), node.to_numpy())
         inputs = arrays.flatten().to_numpy().reshape(len(arrays), -1)
-        return pa.array(table["node"][tree.descend(table, inputs, start)])
+        return pa.array(table["node"][tree.descend(table, inputs, start)], pa.int64())
 
     return rows.withColumn("node", crown_tip("bag", "node", "inputs"))
 
 
 def _broadcast_nodes(nodes: DataFrame) -> Broadcast:
     """Send nodes to the executors. Their number is bounded by ``MAX_NODES``, not by the data."""
-    table = nodes.drop("gain").toArrow()
+    numbers = {name: F.col(name).cast("int") for name in ("tree", "node", "column")}
+    table = nodes.drop("gain").withColumns(numbers).toArrow()
     arrays = {name: table[name].to_numpy() for name in table.column_names}
     return nodes.sparkSession.sparkContext.broadcast(tree.linked(arrays))

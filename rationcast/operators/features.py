@@ -4,6 +4,8 @@ History windows run over one circle's panel rows. There is at most one of those
 window grows with the data, however often a circle is reported.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -81,18 +83,36 @@ def recent_history(panel: DataFrame) -> DataFrame:
     return keep_latest(series, ["object_id"], ["date"], HISTORY_DEPTH - 1)
 
 
+def with_earlier_rows(rows: DataFrame) -> DataFrame:
+    """Add ``earlier_rows``, the number of the circle's rows that come before each.
+
+    With it a rolling mean can be corrected for a changed current value without the history.
+    """
+    position = F.row_number().over(Window.partitionBy("object_id").orderBy("date"))
+    return rows.withColumn("earlier_rows", position - 1)
+
+
 def continue_history(
     future: DataFrame, recent: DataFrame, mode: HistoryMode = HistoryMode.CURRENT_ROW
 ) -> DataFrame:
-    """Give future rows the history features that they have when they follow ``recent``.
+    """Give future rows the history features that they have when they follow ``recent``."""
+    series = future.withColumn("_future", F.lit(True)).unionByName(recent, allowMissingColumns=True)
+    return with_history(with_earlier_rows(series), mode).where("_future").drop("_future")
+
+
+def with_other_current_values(rows: DataFrame, values: Mapping[str, Column]) -> DataFrame:
+    """Replace columns of featured rows, and correct the rolling means that contain them.
 
-    ``earlier_rows`` counts the rows that come before each. With it a rolling mean can be corrected
-    for a changed current value without reading the history again.
+    The rows need ``earlier_rows``. An outcome may be replaced only where the features are
+    current-row ones, since past-only means don't contain it.
     """
-    series = future.withColumn("_future", F.lit(True)).unionByName(recent, allowMissingColumns=True)
-    position = F.row_number().over(Window.partitionBy("object_id").orderBy("date"))
-    featured = with_history(series.withColumn("earlier_rows", position - 1), mode)
-    return featured.where("_future").drop("_future")
+    changes = dict(values)
+    for prefix, name in HISTORY_SERIES.items():
+        for span in ROLLING_SPANS if name in values else ():
+            mean = f"{prefix}_rolling_{span}"
+            rows_in_mean = F.least(F.col("earlier_rows") + 1, F.lit(span))
+            changes[mean] = F.col(mean) + (values[name] - F.col(name)) / rows_in_mean
+    return rows.withColumns(changes)
 
 
 def feature_table(

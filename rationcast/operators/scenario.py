@@ -3,10 +3,11 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rationcast.columns import (
+    ATTRIBUTES,
     CALENDAR_FEATURES,
     CIRCLE_MONTH,
     DAMAGE_MEASURES,
@@ -22,6 +23,8 @@ from rationcast.operators.features import (
     first_year,
     recent_history,
     with_calendar,
+    with_earlier_rows,
+    with_other_current_values,
 )
 from rationcast.operators.joins import skew_join
 from rationcast.operators.panel import clean_panel, last_month, latest_per_circle, valid_rows
@@ -157,6 +160,24 @@ def past_scenarios(panel: DataFrame, months: Sequence[date]) -> DataFrame:
     )
 
 
+def as_forecast(table: DataFrame, scenarios: DataFrame, mode: HistoryMode) -> DataFrame:
+    """Recorded rows with the inputs that they would have had as next month's forecast.
+
+    That is the weather of ``scenarios``, the attributes of the row before, and no outcome. What was
+    really needed is kept as ``actual_kits``. ``table`` has the features of ``mode``.
+    """
+    in_time = Window.partitionBy("object_id").orderBy("date")
+    slow = ("district", *ATTRIBUTES, "population_density")
+    carried = {name: F.lag(name).over(in_time) for name in slow}
+    rows = with_earlier_rows(table).withColumns({**carried, "actual_kits": F.col(TARGET)})
+    stress = scenarios.select(*CIRCLE_MONTH, F.struct(*SCENARIO_MEASURES).alias("_stress"))
+    unknown = {name: F.col(f"_stress.{name}") for name in SCENARIO_MEASURES}
+    if mode == HistoryMode.CURRENT_ROW:
+        unknown |= {"affected_population": F.lit(0.0), TARGET: F.lit(0).cast("long")}
+    assumed = with_other_current_values(rows.join(stress, list(CIRCLE_MONTH)), unknown)
+    return without_outcomes(assumed.drop("_stress"))
+
+
 def circle_stress_calendar(panel: DataFrame) -> DataFrame:
     """Each circle's stress values for all calendar months. A group has one row per year."""
     rows = panel.withColumn("month", F.month("date"))

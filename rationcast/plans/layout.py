@@ -20,6 +20,8 @@ class Layout:
     manifest: str
     check_report: str
     dashboard: str
+    transfers: str
+    supply_groups: str
     forest_settings: str
     rejected_records: str
     rejected_estimates: str

@@ -108,6 +108,11 @@ def compare_history_modes(spark: SparkSession, data_dir: str) -> DataFrame:
     return studies.compare_history_modes(start.records(spark, data_dir))
 
 
+def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each holdout month's demand a forecast from its scenario would have covered."""
+    return studies.forecast_backtest(start.records(spark, data_dir))
+
+
 def rolling_origin_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The error in each year of a forest trained on the years before it."""
     return studies.rolling_origin_backtest(_study_table(spark, data_dir))

@@ -8,7 +8,13 @@ from rationcast.columns import REQUIRED_SOURCE_COLUMNS, absent_columns, require_
 from rationcast.operators.ordering import with_place
 from rationcast.sources import files, schemas
 from rationcast.sources.keyed_table import open_table
-from rationcast.sources.outputs import CSV_OPTIONS, empty_table, locate, read_parquet
+from rationcast.sources.outputs import (
+    CSV_OPTIONS,
+    current_version,
+    empty_table,
+    locate,
+    read_parquet,
+)
 
 
 class MissingInputError(FileNotFoundError):
@@ -62,11 +68,13 @@ def _read_typed_csv(spark: SparkSession, path: str, schema: StructType) -> DataF
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
-    """Raw monthly records, from the Parquet table or from a CSV export of the source.
+    """Monthly records, from their Parquet table, a stored panel, or a CSV export.
 
     An export may have any further columns, which are kept. If it carries no versions and repeats
     a circle-month, the row in the newest file counts, and within a file a hash of the row decides.
     """
+    if current_version(spark, path):
+        return open_table(spark, path).read().select(*schemas.FLOOD_RECORDS.names)
     if not _is_csv(path):
         return read_input(spark, path, schemas.FLOOD_RECORDS)
     rows = _read_typed_csv(spark, path, schemas.RECORD_VERSION)

@@ -26,6 +26,7 @@ def test_stages_hand_over_through_the_paths_they_are_given(run, awkward_dir, tmp
     assert "NO JUNE" in run("predict", *project, *model)
     assert "plan_bad_predictions" in run("validate", "--data", awkward_dir, *project)
     assert "2026-06-01" in run("dashboard", *project)
+    assert "via_district" in run("ship", "--data", awkward_dir, *project)
 
 
 def test_a_query_can_be_published_as_csv(run, awkward_dir, tmp_path):

@@ -8,11 +8,12 @@ from itertools import groupby
 import pytest
 
 from rationcast.columns import REQUIRED_MEASURES, REQUIRED_SOURCE_COLUMNS
+from rationcast.operators.features import feature_table
 from rationcast.plans import ingest
 from rationcast.queries import deliveries
 from rationcast.queries.starting_points_sql import PANEL
 from rationcast.sources import outputs
-from rationcast.sources.inputs import read_delivery_lines
+from rationcast.sources.inputs import read_delivery_lines, read_records
 from tests.builders import frame, input_table, listed, month, record
 from tests.comparison import run_sql
 
@@ -176,3 +177,7 @@ def test_merging_writes_only_delivered_months_and_never_goes_back(spark, tmp_pat
     ingest.merge_deliveries(delivered, table)
     ingest.merge_deliveries(delivered.where("file_name = 'day1'"), table)
     assert listed(table.read()) == after_first
+
+    # The merged panel can stand in for the records when the next cycle is prepared.
+    features = feature_table(read_records(spark, table.path))
+    assert listed(features, "month", "kits_required", "kits_lag_2")[-1] == (6, 3, 1)

@@ -5,8 +5,11 @@ from datetime import date, datetime
 import pytest
 from pyspark.sql import functions as F
 
+from rationcast.columns import NUMERIC_INPUTS
 from rationcast.operators import bulletins, features, scenario
 from rationcast.plans import backfill
+from rationcast.queries import starting_points
+from rationcast.settings import HistoryMode
 from rationcast.sources import outputs, schemas
 from rationcast.sources.workspace import stage
 from tests.builders import input_table, listed, month, record
@@ -76,6 +79,17 @@ def test_zero_overrides_but_a_hole_in_a_newer_bulletin_does_not(spark, forecast)
     assert listed(untouched) == listed(forecast.where("object_id <> 'c'"))
 
 
+@pytest.mark.parametrize("mode", HistoryMode)
+def test_a_recorded_month_can_be_seen_as_the_forecast_that_it_once_was(spark, awkward_dir, mode):
+    records, last = starting_points.records(spark, awkward_dir), month("2026_05")
+    table = stage(features.feature_table(records, mode))
+    replayed = scenario.as_forecast(table, scenario.past_scenarios(table, [last]), mode)
+    back_then = scenario.stress_scenario(table.where(F.col("date") < last), mode=mode)
+    recorded_later = back_then.join(table, ["object_id", "date"], "left_semi")
+    shown = ["object_id", "district", *NUMERIC_INPUTS]
+    assert_same_rows(replayed.select(*shown), recorded_later.select(*shown))
+
+
 def test_a_stopped_backfill_continues_and_a_rerun_replaces_one_month(
     spark, training, tmp_path, monkeypatch
 ):

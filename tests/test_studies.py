@@ -28,6 +28,15 @@ def test_current_row_features_flatter_the_model(spark, sample_dir):
     assert flattered[-3:] == honest[-3:]
 
 
+def test_past_only_forecasts_cover_more_of_the_real_demand(spark, sample_dir, table):
+    months = models.forecast_backtest(spark, sample_dir).toPandas()
+    totals = months.drop(columns="date").groupby("history_mode").sum()
+    assert len(months) == 2 * table.where("year >= 2025").select("date").distinct().count()
+    assert totals.actual_kits.nunique() == totals.circles.nunique() == 1
+    assert (months.covered_kits <= months[["actual_kits", "predicted_kits"]].min(axis=1)).all()
+    assert totals.covered_kits["past_only"] > totals.covered_kits["current_row"]
+
+
 def test_each_backtest_year_beats_the_mean_of_the_years_before(table):
     rows = table.select("year", "kits_required").toPandas()
     results = sorted(studies.rolling_origin_backtest(table).collect())
