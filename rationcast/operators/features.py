@@ -21,7 +21,7 @@ from rationcast.operators.latest import keep_latest
 from rationcast.operators.panel import clean_values, valid_rows, with_coordinates
 from rationcast.settings import HistoryMode
 
-# The number of rows, the current one included, on which a row's features can depend.
+# The longest run of rows that a feature covers. Past-only means start it one row earlier.
 HISTORY_DEPTH = max(max(ROLLING_SPANS), max(LAGS) + 1)
 
 # The most raw records of one circle that are sent to a single task.
@@ -80,7 +80,7 @@ def with_history(rows: DataFrame, mode: HistoryMode = HistoryMode.CURRENT_ROW) -
 def recent_history(panel: DataFrame) -> DataFrame:
     """The part of each circle's series that the features of later months can depend on."""
     series = panel.select(*CIRCLE_MONTH, *_series_in(panel).values())
-    return keep_latest(series, ["object_id"], ["date"], HISTORY_DEPTH - 1)
+    return keep_latest(series, ["object_id"], ["date"], HISTORY_DEPTH)
 
 
 def with_earlier_rows(rows: DataFrame) -> DataFrame:
