@@ -19,7 +19,7 @@ from rationcast.columns import (
 from rationcast.functions.text import is_filled
 from rationcast.operators.joins import skew_join
 from rationcast.operators.ordering import with_place
-from rationcast.operators.shapes import name_array
+from rationcast.operators.shapes import text_array
 
 _NO_SLOT = -1
 
@@ -33,7 +33,7 @@ def count_categories(rows: DataFrame, name: str) -> DataFrame:
 
 def fit_categories(train: DataFrame) -> DataFrame:
     """Give every category of the training rows its ``feature`` name and its ``slot``."""
-    column_order = F.array_position(name_array(CATEGORICAL_INPUTS), F.col("source_column"))
+    column_order = F.array_position(text_array(CATEGORICAL_INPUTS), F.col("source_column"))
     return with_place(count_categories(train, "train_rows"), [column_order, "category"]).select(
         "source_column",
         "category",
@@ -45,7 +45,7 @@ def fit_categories(train: DataFrame) -> DataFrame:
 
 def slot_names(categories: DataFrame, numeric: Sequence[str] = NUMERIC_INPUTS) -> DataFrame:
     """The ``feature`` name of every ``slot`` of the matrix."""
-    names = name_array([f"num__{name}" for name in numeric])
+    names = text_array([f"num__{name}" for name in numeric])
     numbers = categories.sparkSession.tvf.posexplode(names).toDF("slot", "feature")
     return categories.select("slot", "feature").unionByName(numbers)
 

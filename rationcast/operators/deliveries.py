@@ -13,7 +13,7 @@ from rationcast.functions.months import period_start
 from rationcast.operators.joins import skew_join
 from rationcast.operators.latest import keep_latest
 from rationcast.operators.panel import clean_values, normalize_keys, rejection_reason
-from rationcast.operators.shapes import name_array
+from rationcast.operators.shapes import text_array
 
 LINE_KEY = ("file_name", "line_no")
 
@@ -47,9 +47,9 @@ def _layouts(lines: DataFrame) -> DataFrame:
     def positions(wanted: Column) -> Column:
         return F.transform(wanted, lambda name: F.array_position(headings, name).cast("int") - 1)
 
-    known = name_array(_KNOWN_COLUMNS)
+    known = text_array(_KNOWN_COLUMNS)
     unknown = F.array_except(headings, known)
-    missing = F.array_except(name_array(sorted(REQUIRED_SOURCE_COLUMNS)), headings)
+    missing = F.array_except(text_array(sorted(REQUIRED_SOURCE_COLUMNS)), headings)
     return headers.where(headings.isNotNull()).select(
         "file_name",
         F.size(headings).alias("width"),

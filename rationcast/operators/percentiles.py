@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from rationcast.functions.months import month_array
 from rationcast.operators.joins import skew_join
-from rationcast.operators.shapes import as_long, name_array
+from rationcast.operators.shapes import as_long, text_array
 from rationcast.sources.workspace import stage
 
 GROUP_ROW_LIMIT = 100_000
@@ -151,6 +151,7 @@ class _Groups:
 
 
 def _search(rows: DataFrame, groups: _Groups, measures: Sequence[str], shares: Shares) -> DataFrame:
+    """The percentiles of groups of any size, and the ``value_count`` of their fullest measure."""
     single, keys = isinstance(shares, float), groups.keys
     neighbours = _neighbours(rows, groups, measures, [shares] if single else list(shares))
     found = neighbours.groupBy(*keys, "measure", "count", "share").agg(
@@ -224,7 +225,7 @@ def _values(
     numbers, (lows, highs) = list(spans), zip(*spans.values(), strict=True)
 
     def by_position(items: Sequence[float], kind: str) -> Column:
-        return name_array([repr(item) for item in items]).cast(f"array<{kind}>")[F.col("position")]
+        return text_array([repr(item) for item in items]).cast(f"array<{kind}>")[F.col("position")]
 
     values = as_long(rows, groups.parts, [measures[number] for number in numbers])
     in_span = F.col("value").between(by_position(lows, "double"), by_position(highs, "double"))

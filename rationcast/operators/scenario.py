@@ -64,6 +64,8 @@ def with_stress_values(
     months: Sequence[date],
     measures: Sequence[str] = SCENARIO_MEASURES,
     share: float = STRESS_SHARE,
+    *,
+    group_row_limit: int = GROUP_ROW_LIMIT,
 ) -> DataFrame:
     """Give each target row (a circle, its district and one of ``months``) its stress values.
 
@@ -78,6 +80,7 @@ def with_stress_values(
         return skew_join(rows, values.select(*keys, stress.alias("_stress")), keys, "left")
 
     history = same_month_history(panel, months)
+    # A circle has one row per year in a calendar month.
     by_circle = small_group_percentiles(history, CIRCLE_MONTH, measures, share)
     pool_sizes = history.groupBy(*DISTRICT_MONTH).agg(F.count("*").alias("_pool"))
     has_own, has_pool = F.col("_stress").isNotNull(), F.col("_pool").isNotNull()
@@ -93,15 +96,20 @@ def with_stress_values(
         pending = rows.where(~has_own & has_pool).drop("_stress")
         wanted = pending.select(*DISTRICT_MONTH).distinct()
         pooled = skew_join(history, wanted, DISTRICT_MONTH, "left_semi")
-        all_small = needed["largest_pool"] <= GROUP_ROW_LIMIT
-        percentiles = small_group_percentiles if all_small else exact_percentiles
-        by_district = percentiles(pooled, DISTRICT_MONTH, measures, share)
+        if needed["largest_pool"] <= group_row_limit:
+            by_district = small_group_percentiles(pooled, DISTRICT_MONTH, measures, share)
+        else:
+            by_district = exact_percentiles(
+                pooled, DISTRICT_MONTH, measures, share, group_row_limit=group_row_limit
+            )
         done = done.unionByName(attach(pending, by_district, DISTRICT_MONTH, "district"))
     if open_months := sorted(map(date.fromisoformat, needed["global_months"])):
         pending = rows.where(~has_own & ~has_pool).drop("_stress")
+        overall = percentiles_before(
+            panel, open_months, measures, share, group_row_limit=group_row_limit
+        )
         # One row per target month.
-        overall = F.broadcast(percentiles_before(panel, open_months, measures, share))
-        done = done.unionByName(attach(pending, overall, ["date"], "global"))
+        done = done.unionByName(attach(pending, F.broadcast(overall), ["date"], "global"))
     return done.select("*", "_stress.*").drop("_stress", "_pool")
 
 

@@ -15,17 +15,17 @@ def as_long(rows: DataFrame, keep: Sequence[str], names: Sequence[str]) -> DataF
     return rows.select(*keep, F.posexplode(values).alias("position", "value"))
 
 
-def name_array(names: Sequence[str]) -> Column:
-    """Names without commas as a literal array, in one call to the JVM instead of one per name."""
-    return F.split(F.lit(",".join(names)), ",")
+def text_array(texts: Sequence[str]) -> Column:
+    """Texts without commas as a literal array, in one call to the JVM instead of one for each."""
+    return F.split(F.lit(",".join(texts)), ",")
 
 
 def name_at_position(names: Sequence[str]) -> Column:
     """The name that belongs to a row's ``position``."""
-    return F.get(name_array(names), "position")
+    return F.get(text_array(names), "position")
 
 
 def for_each_name(statistics: DataFrame, names: Sequence[str], label: str) -> DataFrame:
     """Replace ``position`` by the name. A name that had no values gets a row of nulls."""
-    listed = statistics.sparkSession.tvf.posexplode(name_array(names)).toDF("position", label)
+    listed = statistics.sparkSession.tvf.posexplode(text_array(names)).toDF("position", label)
     return listed.join(statistics, "position", "left").drop("position")

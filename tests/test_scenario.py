@@ -6,7 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from rationcast.columns import NUMERIC_INPUTS
+from rationcast.functions.months import month_array
 from rationcast.operators import bulletins, features, scenario
+from rationcast.operators.panel import latest_per_circle
 from rationcast.plans import backfill
 from rationcast.queries import starting_points
 from rationcast.settings import HistoryMode
@@ -52,6 +54,20 @@ def test_each_circle_falls_back_as_far_as_it_must(training):
     ]
 
 
+def test_districts_too_large_for_a_task_get_the_same_values(spark, awkward_dir):
+    panel = starting_points.staged_panel(spark, awkward_dir, "mean_rain", "water")
+    months = [month("2025_06"), month("2026_06")]
+    circles = latest_per_circle(panel).select("object_id", "district")
+    targets = circles.withColumn("date", F.explode(month_array(months)))
+
+    def stressed(**limit):
+        return scenario.with_stress_values(targets, panel, months, ["mean_rain", "water"], **limit)
+
+    direct = stressed()
+    assert set(listed(direct, "fallback_level")) == {("circle",), ("district",), ("global",)}
+    assert listed(stressed(group_row_limit=5)) == listed(direct)
+
+
 def test_forecast_rows_carry_attributes_and_have_no_outcome(forecast):
     assert forecast.schema == schemas.FORECAST_INPUT
     assert listed(forecast, "object_id", "road_length") == [("a", 3), ("b", 5), ("c", 6), ("d", 7)]
