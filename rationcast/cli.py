@@ -31,6 +31,7 @@ from rationcast.session import build_session
 from rationcast.settings import HOLDOUT_START, HistoryMode
 from rationcast.sources import inputs, outputs, schemas
 from rationcast.sources.keyed_table import open_table
+from rationcast.sources.workspace import shared_folder
 from rationcast.streaming import field, records, weather
 from rationcast.streaming.runner import StreamJob, watch_folder
 
@@ -70,9 +71,8 @@ class _Run:
 
 def _prepare(run: _Run) -> None:
     """Build the training table and next month's forecast input; set bad records aside."""
-    raw = run.read("flood_records")
-    prepare.quarantine_records(raw, run.layout.rejected_records)
-    prepare.prepare(raw, run.read("district_centroids"), run.layout, run.args.history)
+    sources = run.read("flood_records"), run.read("district_centroids")
+    prepare.prepare(*sources, run.layout, run.args.history)
 
 
 def _train(run: _Run) -> DataFrame:
@@ -197,6 +197,7 @@ _STREAMS: dict[str, Callable[[_Run, str], StreamJob]] = {
 def _stream(run: _Run) -> None:
     """Run a streaming job on folders into which Parquet files arrive."""
     job = _STREAMS[run.args.name](run, f"{run.layout.streams}/{run.args.name}")
+    job = replace(job, batches_between_compactions=run.args.compact_after)
     job.start(run.args.interval).awaitTermination()
 
 
@@ -274,6 +275,12 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("name", choices=list(_STREAMS))
     stream.add_argument("--interval", help="such as '5 minutes'; without it, catch up and stop")
     stream.add_argument("--files-per-batch", type=int)
+    stream.add_argument(
+        "--compact-after",
+        type=int,
+        default=StreamJob.batches_between_compactions,
+        help="batches after which the job's tables are rewritten",
+    )
 
     query = command("query", _query)
     query.add_argument("name", choices=sorted(all_queries()), metavar="name", help="%(choices)s")
@@ -289,8 +296,11 @@ def _parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Run one command, and show the start of its result if it has one."""
     args = _parser().parse_args(argv)
+    spark = spark or build_session("rationcast")
+    # A cluster without a shared folder should fail now, not after the first long stage.
+    shared_folder(spark)
     try:
-        result = args.action(_Run(spark or build_session("rationcast"), args))
+        result = args.action(_Run(spark, args))
     except (FileNotFoundError, MissingColumnsError) as problem:
         sys.exit(f"rationcast: {problem}")
     if result is not None:

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from rationcast.concurrency import run_together
 from rationcast.operators import features, panel, scenario
 from rationcast.plans.layout import Layout
 from rationcast.settings import HistoryMode
@@ -25,16 +26,20 @@ def prepare_forecast(
     return publish_parquet(scenario.forecast_input(training, mode), layout.forecast_input)
 
 
+def quarantine_records(records: DataFrame, path: str) -> DataFrame:
+    """Publish the records that can't enter the panel, whole, in one folder per reason."""
+    return publish_parquet(panel.rejected_rows(records), path, partition_by=["reason"])
+
+
 def prepare(
     records: DataFrame,
     centroids: DataFrame,
     layout: Layout,
     mode: HistoryMode = HistoryMode.CURRENT_ROW,
-) -> DataFrame:
-    """Publish the training table and next month's forecast input; return the latter."""
-    return prepare_forecast(prepare_training(records, centroids, layout, mode), layout, mode)
-
-
-def quarantine_records(records: DataFrame, path: str) -> DataFrame:
-    """Publish the records that can't enter the panel, whole, in one folder per reason."""
-    return publish_parquet(panel.rejected_rows(records), path, partition_by=["reason"])
+) -> None:
+    """Publish the training table, next month's forecast input, and the records left out of them."""
+    run_together(
+        records.sparkSession,
+        lambda: prepare_forecast(prepare_training(records, centroids, layout, mode), layout, mode),
+        lambda: quarantine_records(records, layout.rejected_records),
+    )

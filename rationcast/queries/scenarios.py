@@ -7,7 +7,7 @@ from rationcast.columns import BULLETIN_MEASURES, SCENARIO_MEASURES, history_fea
 from rationcast.operators import bulletins, evaluation, profiling, scenario
 from rationcast.operators.panel import months_of
 from rationcast.plans.backfill import backfill_scenarios
-from rationcast.plans.prepare import prepare
+from rationcast.plans.prepare import prepare_forecast, prepare_training
 from rationcast.queries import starting_points as start
 from rationcast.settings import HOLDOUT_START, SEASON_LENGTH
 from rationcast.sources.inputs import read_table
@@ -21,7 +21,8 @@ def _weather_panel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _forecast_input(spark: SparkSession, data_dir: str) -> DataFrame:
     sources = start.records(spark, data_dir), start.centroids(spark, data_dir)
-    return prepare(*sources, start.scratch_layout(spark))
+    layout = start.scratch_layout(spark)
+    return prepare_forecast(prepare_training(*sources, layout), layout)
 
 
 def prepare_forecast_input(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ SQL_DEFAULTS = {
 
 
 def build_session(name: str, options: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or join a session. ``options`` and the cluster's own settings beat the defaults."""
+    """A session without the web UI. ``options`` and the cluster's settings beat the defaults."""
     settings = {"spark.ui.enabled": "false", **(options or {})}
     spark = SparkSession.builder.appName(name).config(map=settings).getOrCreate()
     configured = spark.sparkContext.getConf()

@@ -21,8 +21,8 @@ def failing(rows):
 def test_csv_returns_any_text_and_number_unchanged(spark, tmp_path):
     # Made-up text with everything that CSV writers tend to damage.
     texts = ["a,b", '"', '""', 'x"y', "\\", '\\"', " x ", "a\nb", "a\r\nb\r"]
-    texts += ["#", "null", "é" * 50_000]
-    numbers = [0.1 + 0.2, 1e-300, -1.5e300, 5e-324] * 3
+    texts += ["#", "null", "é" * 50_000, '"\0', "\t", '\\\\"', ","]
+    numbers = [0.1 + 0.2, 1e-300, -1.5e300, 5e-324] * 4
     rows = [(text, number, date(2025, 1, 1)) for text, number in zip(texts, numbers, strict=True)]
     table = frame(spark, "text string, x double, day date", [*rows, ("", None, None)])
     assert listed(outputs.publish_csv(table, str(tmp_path))) == [*sorted(rows), (None, None, None)]
