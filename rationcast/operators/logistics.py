@@ -3,10 +3,11 @@
 The operators take one month's plan with counted stock, and the links of ``open_roads``.
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rationcast.concurrency import run_together
 from rationcast.functions.numbers import at_least_zero
 from rationcast.functions.text import district_name, is_filled
 from rationcast.operators.graph import connected_groups, nearest_origin
@@ -14,7 +15,11 @@ from rationcast.operators.joins import skew_join
 from rationcast.operators.matching import match_in_order, take_up_to
 from rationcast.operators.playbook import serving_order
 from rationcast.settings import HIGH
-from rationcast.sources.workspace import stage
+from rationcast.sources.workspace import stage, stage_and_measure
+
+DIRECT_PASSES = 8
+
+_SHIPMENT = ("warehouse_id", "from_district", "to_district", "via_district", "route_km", "kits")
 
 
 def open_roads(links: DataFrame) -> DataFrame:
@@ -66,29 +71,38 @@ def supply_groups(plan: DataFrame, roads: DataFrame) -> DataFrame:
     return skew_join(members.select("district", "root"), balances, ["root"]).drop("root")
 
 
-def transfer_plan(plan: DataFrame, warehouses: DataFrame, roads: DataFrame) -> DataFrame:
+def transfer_plan(
+    plan: DataFrame, warehouses: DataFrame, roads: DataFrame, direct_passes: int = DIRECT_PASSES
+) -> DataFrame:
     """Shipments of spare kits from warehouses to the short High-risk districts.
 
-    First each short district draws on the warehouses to which it is the closest one, nearest
-    first; these kits go directly. What is left is pooled within each group of connected districts
-    and handed out in serving order. Those kits pass through the group's best-connected district,
-    ``via_district``, which spares a search for routes between all pairs.
+    In each pass every warehouse offers its spare kits to the closest district that is still short,
+    and that takes what it needs, nearest first. A few passes usually settle everything. Around a
+    hub it could take one per district, so whatever is left after ``direct_passes`` is pooled within
+    each group of connected districts and handed out in serving order. Those kits go by way of the
+    group's best-connected district, ``via_district``, which spares a search between all pairs.
 
     No district gives away kits that it needs itself, and every group moves as many as it can: the
-    lesser of its surplus and its High-risk shortage. The total distance is low but not minimal.
+    lesser of its surplus and its High-risk shortage. The total distance isn't minimised.
     """
     needy = plan.where((F.col("risk_level") == HIGH) & (F.col("shortage_kits") > 0))
     needy = needy.select("district", "predicted_kits", "shortage_kits")
-    offers, to_depot = run_together(
-        plan.sparkSession,
-        lambda: stage(_direct_offers(_spare_stock(plan, warehouses), needy, roads)),
-        lambda: _routes_from(roads, _depots(roads), "via_district", "depot_km"),
-    )
-    direct = offers.where(F.col("kits") > 0).withColumnRenamed("district", "from_district")
-    pooled = _pooled_shipments(offers, needy, to_depot)
-    return pooled.unionByName(direct, allowMissingColumns=True).select(
-        "warehouse_id", "from_district", "to_district", "via_district", "route_km", "kits"
-    )
+    spare = _spare_stock(plan, warehouses)
+    kits, left_over = F.col("kits"), F.col("spare_kits") - F.col("kits")
+    shipments = []
+    for _ in range(direct_passes):
+        offers, seen = stage_and_measure(_direct_offers(spare, needy, roads), left=F.sum(left_over))
+        direct = {"from_district": F.col("district"), "via_district": F.lit(None).cast("string")}
+        shipments.append(offers.where(kits > 0).withColumns(direct))
+        if not seen["left"]:
+            break
+        spare = offers.where(left_over > 0).select(
+            "warehouse_id", "district", left_over.alias("spare_kits")
+        )
+        needy = stage(_still_short(needy, offers))
+    else:
+        shipments.append(_pooled_shipments(spare, needy, roads))
+    return reduce(DataFrame.union, (rows.select(*_SHIPMENT) for rows in shipments))
 
 
 def _spare_stock(plan: DataFrame, warehouses: DataFrame) -> DataFrame:
@@ -119,6 +133,14 @@ def _direct_offers(spare: DataFrame, needy: DataFrame, roads: DataFrame) -> Data
     return offers.withColumnRenamed("taken", "kits").drop("shortage_kits")
 
 
+def _still_short(needy: DataFrame, offers: DataFrame) -> DataFrame:
+    """The needy districts that the offers didn't satisfy, with the shortage that remains."""
+    received = offers.groupBy("to_district").sum("kits").toDF("district", "received")
+    remaining = F.col("shortage_kits") - F.coalesce("received", F.lit(0))
+    updated = needy.join(received, "district", "left").withColumn("shortage_kits", remaining)
+    return updated.where(F.col("shortage_kits") > 0).drop("received")
+
+
 def _depots(roads: DataFrame) -> DataFrame:
     """The district with the most open roads in each connected group."""
     ends = roads.select(F.explode(F.array("a", "b")).alias("district"))
@@ -127,25 +149,21 @@ def _depots(roads: DataFrame) -> DataFrame:
     return _with_group(degrees, roads).groupBy("root").agg(busiest.alias("district"))
 
 
-def _pooled_shipments(offers: DataFrame, needy: DataFrame, to_depot: DataFrame) -> DataFrame:
-    """Match the kits that nobody took with the shortages that remain, group by group."""
-    left_over = skew_join(offers, to_depot, ["district"]).select(
+def _pooled_shipments(spare: DataFrame, needy: DataFrame, roads: DataFrame) -> DataFrame:
+    """Match spare kits with shortages group by group, and route them through the group's depot."""
+    to_depot = _routes_from(roads, _depots(roads), "via_district", "depot_km")
+    supply = skew_join(spare, to_depot, ["district"]).select(
         "via_district",
         "warehouse_id",
         F.col("district").alias("from_district"),
         F.col("depot_km").alias("inbound_km"),
-        (F.col("spare_kits") - F.col("kits")).alias("kits"),
-    )
-    received = offers.groupBy("to_district").sum("kits").toDF("district", "got")
-    still_short = (
-        needy.join(received, "district", "left")
-        .join(to_depot, "district")
-        .withColumn("kits", F.col("shortage_kits") - F.coalesce("got", F.lit(0)))
+        F.col("spare_kits").alias("kits"),
     )
+    demand = needy.join(to_depot, "district").withColumn("kits", F.col("shortage_kits"))
     matches = match_in_order(
-        left_over,
+        supply,
         ["inbound_km", "warehouse_id"],
-        still_short,
+        demand,
         serving_order(),
         group="via_district",
         amount="kits",

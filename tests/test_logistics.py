@@ -8,6 +8,7 @@ from random import Random
 import pytest
 
 from rationcast.operators.graph import connected_groups, nearest_origin
+from rationcast.operators.logistics import transfer_plan
 from rationcast.queries import starting_points_sql, supply, supply_sql
 from tests.builders import frame, listed
 from tests.comparison import run_sql
@@ -75,12 +76,11 @@ def test_each_short_district_is_given_its_nearest_source(spark, region):
     assert listed(supply.nearest_surplus_source(spark, data_dir)) == sorted(expected)
 
 
-def test_shipments_are_possible_and_move_all_that_can_be_moved(spark, region):
-    data_dir, plan, km = region
-    counted = run_sql(starting_points_sql.WAREHOUSES, data_dir).to_pylist()
+def assert_possible_and_complete(shipments, plan, counted, km):
+    """Nobody gives or gets too much, routes exist, and every group moves all that it can."""
     warehouses = {row["warehouse_id"]: row for row in counted}
     taken, sent, received = Counter(), Counter(), Counter()
-    for shipment in supply.stock_transfer_plan(spark, data_dir).collect():
+    for shipment in shipments.collect():
         start, end = shipment.from_district, shipment.to_district
         via = shipment.via_district or start
         assert shipment.kits > 0
@@ -99,3 +99,31 @@ def test_shipments_are_possible_and_move_all_that_can_be_moved(spark, region):
         group = [other for other in plan if km[name, other] < math.inf]
         possible = min(sum(plan[d]["surplus_kits"] for d in group), sum(need[d] for d in group))
         assert sum(received[other] for other in group) == possible
+
+
+def test_shipments_are_possible_and_move_all_that_can_be_moved(spark, region):
+    data_dir, plan, km = region
+    counted = run_sql(starting_points_sql.WAREHOUSES, data_dir).to_pylist()
+    assert_possible_and_complete(supply.stock_transfer_plan(spark, data_dir), plan, counted, km)
+
+
+def test_what_direct_passes_leave_around_a_hub_is_pooled(spark):
+    spokes = [("HUB", f"D{number}", 10 + number) for number in range(12)]
+    districts = [
+        (name, "High", 100, 7 * km % 30 + 1, 0) if km % 2 else (name, "Low", 0, 0, km)
+        for _, name, km in spokes
+    ]
+    plan = frame(
+        spark,
+        "district string, risk_level string, predicted_kits long, shortage_kits long, "
+        "surplus_kits long",
+        [*districts, ("ISLAND", "High", 9, 9, 0)],
+    )
+    stores = [(2 * km + n, name, km - 3) for _, name, km in spokes for n in (0, 1)]
+    warehouses = frame(spark, "warehouse_id long, district string, current_stock_kits long", stores)
+
+    shipments = transfer_plan(plan, warehouses, frame(spark, LINKS, spokes), direct_passes=2)
+    assert set(listed(shipments, "via_district")) == {(None,), ("HUB",)}
+    by_name = {row.district: row for row in plan.collect()}
+    km = all_distances(spokes, by_name)
+    assert_possible_and_complete(shipments, by_name, warehouses.collect(), km)
