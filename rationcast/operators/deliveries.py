@@ -39,7 +39,7 @@ def split_fields(line: Column) -> Column:
 
 
 def _layouts(lines: DataFrame) -> DataFrame:
-    """Per file with a readable header: where its columns are, and which required ones it lacks."""
+    """Per header: where its columns are and which required ones it lacks; nulls if unreadable."""
     names = F.translate(F.lower("line_text"), " ", "_")
     headers = lines.where(F.col("line_no") == 1).withColumn("headings", split_fields(names))
     headings = F.col("headings")
@@ -50,7 +50,7 @@ def _layouts(lines: DataFrame) -> DataFrame:
     known = text_array(_KNOWN_COLUMNS)
     unknown = F.array_except(headings, known)
     missing = F.array_except(text_array(sorted(REQUIRED_SOURCE_COLUMNS)), headings)
-    return headers.where(headings.isNotNull()).select(
+    return headers.select(
         "file_name",
         F.size(headings).alias("width"),
         positions(known).alias("positions"),

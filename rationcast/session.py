@@ -16,12 +16,20 @@ SQL_DEFAULTS = {
 }
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run in this machine's one JVM."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def build_session(name: str, options: Mapping[str, str] | None = None) -> SparkSession:
     """A session without the web UI. ``options`` and the cluster's settings beat the defaults."""
     settings = {"spark.ui.enabled": "false", **(options or {})}
     spark = SparkSession.builder.appName(name).config(map=settings).getOrCreate()
-    configured = spark.sparkContext.getConf()
-    for key, value in SQL_DEFAULTS.items():
+    defaults, configured = dict(SQL_DEFAULTS), spark.sparkContext.getConf()
+    if is_local(spark):
+        # Streams keep one state store per partition, and Spark's 200 are too many for one machine.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    for key, value in defaults.items():
         if key not in settings and not configured.contains(key):
             spark.conf.set(key, value)
     return spark

@@ -5,7 +5,10 @@ import re
 from pyspark.sql import functions as F
 
 from rationcast.operators.joins import skew_join
+from rationcast.operators.panel import in_months_of
+from rationcast.plans.ingest import panel_table
 from rationcast.queries import planning, records, starting_points
+from tests.builders import frame, month
 
 
 def plan_of(rows, capsys) -> str:
@@ -64,3 +67,13 @@ def test_a_hot_key_is_split_even_between_aggregations(spark, capsys):
     totals = joined.groupBy("key").agg(F.max("count"), F.max("id"))
     assert min(totals.collect()) == (0, 47_501, 49_999)
     assert "skew=true" in plan_of(totals, capsys)
+
+
+def test_a_month_of_the_stored_panel_is_read_from_its_folder_alone(spark, tmp_path, capsys):
+    table = panel_table(spark, str(tmp_path))
+    rows = frame(spark, "date date, object_id string", [(month("2026_05"), "a")])
+    table.replace(rows)
+    table.upsert(rows)
+    plan = plan_of(table.read().where(in_months_of(rows)), capsys)
+    assert re.search(r"PartitionFilters: .*2026-05-01", plan)
+    assert "EqualTo(date,2026-05-01)" in plan
