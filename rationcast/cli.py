@@ -171,6 +171,10 @@ def _backfill(run: _Run) -> None:
 def _rescoring(run: _Run, root: str) -> StreamJob:
     scenario = predict.stored_forecast_input(run.spark, run.layout)
     model = DemandModel.load(run.spark, run.layout.model)
+    # A new model or forecast input starts over, and so sees all bulletins again.
+    paths = run.layout.model, run.layout.forecast_input
+    model_version, input_version = (outputs.locate(run.spark, path).number for path in paths)
+    root = f"{root}/model-{model_version}-input-{input_version}"
     return weather.rescore_circles(run.watch("weather_bulletins"), scenario, model, root)
 
 
@@ -271,7 +275,7 @@ def _parser() -> argparse.ArgumentParser:
     archive.add_argument("--first-month", default=HOLDOUT_START, **month)
     archive.add_argument("--redo", nargs="+", default=[], **month)
 
-    stream = job("stream", _stream, *arriving, "field_reports", "streams")
+    stream = job("stream", _stream, *arriving, "field_reports", "model", "streams")
     stream.add_argument("name", choices=list(_STREAMS))
     stream.add_argument("--interval", help="such as '5 minutes'; without it, catch up and stop")
     stream.add_argument("--files-per-batch", type=int)

@@ -87,6 +87,8 @@ class KeyedTable:
         return self._load(version)
 
     def _load(self, version: Version) -> DataFrame:
+        if "schema" not in version.note:
+            raise ValueError(f"{self.path} is not a Parquet table")
         schema = StructType.fromJson(version.note["schema"]).toNullable()
         return self.spark.read.schema(schema).parquet(version.path).to(schema)
 

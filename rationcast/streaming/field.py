@@ -13,8 +13,8 @@ from rationcast.streaming.runner import StreamJob, each_once
 def stock_alerts(counts: DataFrame, month_plan: DataFrame, root: str) -> StreamJob:
     """Keep the list of open shortage alerts for one month's plan as warehouse counts come in.
 
-    The list starts from the default stock, and is published anew after every batch: an alert whose
-    shortage has ended is then gone, and a warehouse that moved has taken its stock along.
+    The list is published at the start, since the plan may be a new one, and after every batch: an
+    alert whose shortage has ended is then gone, and a warehouse that moved took its stock along.
     """
     spark = counts.sparkSession
     warehouses = KeyedTable(spark, f"{root}/warehouses", ("warehouse_id",))
@@ -26,8 +26,8 @@ def stock_alerts(counts: DataFrame, month_plan: DataFrame, root: str) -> StreamJ
         stock.COUNT_VERSION,
         ["district", "current_stock_kits"],
     )
-    if not alerts.exists():
-        alerts.replace(stock.shortage_alerts(plan, empty_table(spark, current.schema)))
+    counted = warehouses.read() if warehouses.exists() else empty_table(spark, current.schema)
+    alerts.replace(stock.shortage_alerts(plan, counted))
 
     def apply(changed: DataFrame) -> None:
         warehouses.upsert(changed)

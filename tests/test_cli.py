@@ -1,6 +1,7 @@
 """The command line, run in the tests' session."""
 
 import csv
+import shutil
 
 import pytest
 
@@ -28,6 +29,11 @@ def test_stages_hand_over_through_the_paths_they_are_given(run, awkward_dir, tmp
     assert "2026-06-01" in run("dashboard", *project)
     assert "via_district" in run("ship", "--data", awkward_dir, *project)
 
+    (tmp_path / "inbox").mkdir()
+    shutil.copy(f"{awkward_dir}/weather_bulletins.parquet", tmp_path / "inbox")
+    run("stream", "rescoring", "--weather-bulletins", tmp_path / "inbox", *project, *model)
+    assert (tmp_path / "project/streams/rescoring/model-1-input-1/predictions/v000002").is_dir()
+
 
 def test_a_query_can_be_published_as_csv(run, awkward_dir, tmp_path):
     run("query", "next_period", "--data", awkward_dir, "--csv", tmp_path)
