@@ -20,6 +20,8 @@ from rationcast.sources.workspace import stage
 _EXAMPLE = "text string, spans array<struct<start: long, end: long>>"
 _SPANS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
 
+_INSERTIONS_PER_DOCUMENT = 6
+
 _LETTERS_AND_DIGITS = string.ascii_letters + string.digits
 _ALPHABETS = [
     _LETTERS_AND_DIGITS,
@@ -63,15 +65,15 @@ _HARMLESS_FORMS = [
 def weak_examples(documents: DataFrame, *, max_documents: int = 2000, seed: int = 42) -> DataFrame:
     """A stored ``text`` and its ``spans`` for each of up to ``max_documents`` sampled documents.
 
-    A smaller corpus is gone through several times with other credentials, so that the tagger sees
-    as many of them whatever the corpus.
+    A smaller corpus gets more credentials per document, so that the tagger sees about as many of
+    them whatever the corpus.
     """
     draw = F.xxhash64(F.lit(seed), "doc_id", "text")
     sample = stage(bounded_sample(documents, draw, max_documents).select("text").distinct())
-    rounds = max_documents // max(sample.count(), 1)
+    insertions = _INSERTIONS_PER_DOCUMENT * max_documents // max(sample.count(), 1)
 
     def annotate(texts: pa.Array) -> pa.Array:
-        examples = [_planted(text, 6 * rounds, seed) for text in texts.to_pylist()]
+        examples = [_planted(text, insertions, seed) for text in texts.to_pylist()]
         return pa.array(examples, pa.struct({"text": pa.string(), "spans": _SPANS}))
 
     spread = sample.repartition(documents.sparkSession.sparkContext.defaultParallelism)
@@ -88,7 +90,7 @@ def _planted(text: str, insertions: int, seed: int) -> dict:
         for match in (match for kind in RULES for match in rule_matches(original, kind)):
             spans.append((length + match.start("value"), length + match.end("value")))
         before, secret, after = _insertion(chance)
-        before = original + chance.choice(["", "", "\n"] if stop < len(text) else [" ", "\n"]) + before
+        before = original + chance.choice("  \n") + before
         if secret:
             spans.append((length + len(before), length + len(before) + len(secret)))
         pieces.append(before + secret + after + chance.choice([" ", " ", "\n", ". ", ", "]))
@@ -109,7 +111,10 @@ def _insertion(chance: random.Random) -> tuple[str, str, str]:
         form, secret = chance.choice(2 * _PASSWORD_FORMS + _ASSIGNMENTS), _password(chance)
     else:
         harmless = chance.choice(_HARMLESS_FORMS).format(**fields)
-        if sort < 0.65:
+        if sort > 0.85:
+            # Product codes and user names look like passwords, and only the context tells.
+            harmless = _password(chance)
+        elif sort < 0.6:
             setting = chance.choice(_ASSIGNMENTS).format(name=chance.choice(_PLAIN_NAMES))
             harmless = setting.replace("\t", chance.choice([harmless, word, str(fields["number"])]))
         return harmless, "", ""
