@@ -171,7 +171,8 @@ def _in_context(texts: pa.Array, wanted: BloomFilter, n: int) -> pa.RecordBatch:
     chosen = wanted.select(grams)
     firsts, bounds = firsts[chosen], offsets_of(words.counts)
     text = words.text_of[firsts]
-    before, after = np.maximum(firsts - 1, bounds[text]), np.minimum(firsts + n, bounds[text + 1] - 1)
+    before = np.maximum(firsts - 1, bounds[text])
+    after = np.minimum(firsts + n, bounds[text + 1] - 1)
     context = combine(words.hashes[before], words.hashes[after]).view(np.int64)
     return pa.record_batch({"gram": grams[chosen].view(np.int64), "context": context})
 

@@ -14,10 +14,13 @@ BLOCK_TAGS = TEXT_BLOCK_TAGS | frozenset(
     "article aside body center details dialog div fieldset footer form header main menu nav "
     "section td".split()
 )
-_VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+_VOID_TAGS = frozenset(
+    "area base br col embed hr img input link meta param source track wbr".split()
+)
 _FRAME_TAGS = frozenset(["html", "head", "body"])
 _FURNITURE_TAGS = frozenset(
-    "aside audio button canvas dialog footer label menu nav object select svg template video".split()
+    "aside audio button canvas dialog footer label menu nav object select svg template "
+    "video".split()
 )
 
 # Elements whose end tag may be left out: the next of their kind ends them, within these parents.

@@ -11,8 +11,8 @@ from rationcast.llm.arrays import offsets_of, owners, ranges
 from rationcast.llm.block_search import Ranking, best_first
 from rationcast.llm.words import hash_slices, split_words
 
-# A word's beginnings are terms too, which lets unseen forms of a word match in any language.
-STEM_BYTES = (4, 6)
+# A longer word's first bytes are a term too, which lets its unseen forms match in any language.
+STEM_BYTES = 4
 
 _SIEVE_BITS = 20
 
@@ -28,11 +28,10 @@ class Vectors(NamedTuple):
 def term_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of all words and their stems, and how many of them belong to each text."""
     words = split_words(texts)
-    stems = [hash_slices(words.data, words.starts, words.lengths.clip(0, n)) for n in STEM_BYTES]
-    is_term = words.lengths[:, None] > np.array([0, *STEM_BYTES])
-    places = np.flatnonzero(is_term)
-    counts = np.diff(np.searchsorted(places, offsets_of(words.counts) * is_term.shape[1]))
-    return np.column_stack([words.hashes, *stems]).ravel()[places].view(np.int64), counts
+    stems = hash_slices(words.data, words.starts, np.minimum(words.lengths, STEM_BYTES))
+    places = np.flatnonzero(words.lengths[:, None] > [0, STEM_BYTES])
+    counts = np.diff(np.searchsorted(places, 2 * offsets_of(words.counts)))
+    return np.column_stack([words.hashes, stems]).ravel()[places].view(np.int64), counts
 
 
 @dataclass(frozen=True)
@@ -83,10 +82,10 @@ class BlockMaxIndex:
         np.maximum.at(self.maxima, (examples.terms, block), examples.values)
 
     def nearest(self, queries: Vectors, k: int) -> Ranking:
-        """Each query's ``k`` most similar examples by number. A cosine of 0 marks an empty place."""
+        """Each query's ``k`` nearest examples by number. A cosine of 0 marks an empty place."""
         firsts, owner = offsets_of(queries.lengths), owners(queries.lengths)
         bounds = np.zeros((len(queries.lengths), self.block_count))
-        # Bounds add up the terms in the same order as scores do, so rounding can't undercut a score.
+        # Bounds add up their terms in the same order as scores, so rounding can't undercut one.
         for block, maxima in enumerate(self.maxima.T):
             products = queries.values * maxima[queries.terms]
             bounds[:, block] = np.bincount(owner, products, len(bounds))

@@ -96,7 +96,8 @@ def measure(nodes: list[Node]) -> list[Measures]:
     link_share = found[0].link_chars / max(found[0].chars, 1)
     for one in counted:
         node, parent = one.node, found[one.node.parent]
-        one.density = composite_density(one.chars, one.tags, one.link_chars, one.link_tags, link_share)
+        counts = one.chars, one.tags, one.link_chars, one.link_tags
+        one.density = composite_density(*counts, link_share)
         if node.tag in BLOCK_TAGS and node.tag not in TEXT_BLOCK_TAGS:
             # Text that lies directly in a container counts as one more child.
             one.density_sum += composite_density(node.own_chars, 0, 0, 0, link_share)

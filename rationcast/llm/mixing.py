@@ -105,7 +105,7 @@ def _poisson_tables(rates: DataFrame) -> DataFrame:
     counts = F.sequence(F.greatest(F.floor(rate - reach), F.lit(0)), F.ceil(rate + reach))
     whole = Window.partitionBy("source")
     so_far = whole.orderBy(count)
-    table = F.struct(F.min(count).alias("least"), F.sort_array(F.collect_list("step")).alias("steps"))
+    steps = F.sort_array(F.collect_list("step")).alias("steps")
     return (
         rates.where(rate > 0)
         .select("source", rate, F.explode(counts).alias("count"))
@@ -113,5 +113,5 @@ def _poisson_tables(rates: DataFrame) -> DataFrame:
         .withColumn("mass", F.exp(F.col("log_mass") - F.max("log_mass").over(whole)))
         .withColumn("step", F.sum("mass").over(so_far) / F.sum("mass").over(whole))
         .groupBy("source")
-        .agg(table)
+        .agg(F.struct(F.min(count).alias("least"), steps).alias("table"))
     )

@@ -29,13 +29,14 @@ QUALITY_SAMPLE = SampleLimits(max_examples=10_000, max_bytes=32 << 20)
 # The kinds of bytes that a passage is described by: each ASCII sign is one, and so is all the rest.
 _KINDS = ["aeiouy", string.ascii_lowercase, string.ascii_uppercase, string.digits, " ", "\n"]
 _KINDS += [*string.punctuation, "".join(map(chr, range(128))), "".join(map(chr, range(256)))]
-_KIND_OF = bytes(next(n for n, kind in enumerate(_KINDS) if chr(byte) in kind) for byte in range(256))
+_KIND_OF = bytes([chr(byte) in kind for kind in _KINDS].index(True) for byte in range(256))
 _WORD_LENGTHS = 16
 _REPEAT_MEASURES, _SIZE_MEASURES = 3, 2
 FEATURES = len(_KINDS) + _WORD_LENGTHS + _REPEAT_MEASURES + _SIZE_MEASURES
 
 _ENCODING_SIZE, _ATTENTION_SIZE = 32, 16
 _BAGS_PER_STEP = 128
+_VERDICT = "score double, attention array<double>"
 
 
 class Activations(NamedTuple):
@@ -62,8 +63,8 @@ class QualityModel:
         features, sizes = passage_features(texts)
         result = forward(self.weights, (features - self.mean) / self.scale, sizes)
         # Rounding hides the last bits, in which a matrix product depends on the size of its batch.
-        attention = to_lists(result.attention.round(6), sizes)
-        return pa.StructArray.from_arrays([result.scores.round(9), attention], ["score", "attention"])
+        fields = [result.scores.round(9), to_lists(result.attention.round(6), sizes)]
+        return pa.StructArray.from_arrays(fields, ["score", "attention"])
 
 
 def fit_quality(
@@ -83,15 +84,15 @@ def fit_quality(
 
     random = np.random.default_rng(seed)
     sample = labelled_sample(documents, labels, label, limits)
-    bags = sample.select("draw", "label", map_texts(flat_features, "array<float>").alias("passages"))
-    bags = bags.toArrow().sort_by("draw")
+    passages = map_texts(flat_features, "array<float>").alias("passages")
+    bags = sample.select("draw", "label", passages).toArrow().sort_by("draw")
     if not len(bags):
         return QualityModel(initial_weights(random), np.zeros(FEATURES), np.ones(FEATURES))
 
     values, lengths = from_lists(bags["passages"])
-    features, sizes, targets = values.reshape(-1, FEATURES), lengths // FEATURES, bags["label"]
+    features, sizes = values.reshape(-1, FEATURES), lengths // FEATURES
     mean, scale = features.mean(axis=0, dtype=float), features.std(axis=0).astype(float) + 0.05
-    firsts, targets = offsets_of(sizes), targets.to_numpy()
+    firsts, targets = offsets_of(sizes), bags["label"].to_numpy()
 
     def on_a_batch(weights: Weights) -> Weights:
         batch = random.integers(len(sizes), size=_BAGS_PER_STEP)
@@ -108,7 +109,7 @@ def score_quality(documents: DataFrame, model: QualityModel) -> DataFrame:
     Only the text decides. A text without words, null or empty ones included, is one passage.
     """
     shared = share(documents.sparkSession, model)
-    verdict = map_texts(lambda texts: shared.value.judge(texts), "score double, attention array<double>")
+    verdict = map_texts(lambda texts: shared.value.judge(texts), _VERDICT)
     judged = documents.withColumn("score", verdict)
     return judged.withColumns({name: F.col("score")[name] for name in ("score", "attention")})
 
@@ -170,7 +171,7 @@ def initial_weights(random: np.random.Generator) -> Weights:
         "attention": (_ATTENTION_SIZE,),
     }
     zeros = {"encoder_bias": _ENCODING_SIZE, "output": _ENCODING_SIZE, "output_bias": 1}
-    weights = {name: random.normal(0, 0.5 / shape[0] ** 0.5, shape) for name, shape in shapes.items()}
+    weights = {name: random.normal(0, 0.5 / size[0] ** 0.5, size) for name, size in shapes.items()}
     return weights | {name: np.zeros(size) for name, size in zeros.items()}
 
 
@@ -187,7 +188,9 @@ def forward(weights: Weights, inputs: np.ndarray, sizes: np.ndarray) -> Activati
     return Activations(encodings, content, gate, attention, pooled, scores)
 
 
-def gradients(weights: Weights, inputs: np.ndarray, sizes: np.ndarray, targets: np.ndarray) -> Weights:
+def gradients(
+    weights: Weights, inputs: np.ndarray, sizes: np.ndarray, targets: np.ndarray
+) -> Weights:
     """The gradients of the bags' mean cross-entropy."""
     encodings, content, gate, attention, pooled, scores = forward(weights, inputs, sizes)
     bag, d_logits = owners(sizes), (scores - targets) / len(sizes)

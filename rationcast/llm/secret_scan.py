@@ -56,7 +56,8 @@ def find_secrets(documents: DataFrame, tagger: ChainModel) -> DataFrame:
     """
     shared = share(documents.sparkSession, tagger)
     returns = "array<struct<kind: string, start: long, end: long>>"
-    return documents.withColumn("secrets", map_texts(lambda texts: scan(texts, shared.value), returns))
+    spans = map_texts(lambda texts: scan(texts, shared.value), returns)
+    return documents.withColumn("secrets", spans)
 
 
 def scan(texts: pa.Array, tagger: ChainModel) -> pa.ListArray:
@@ -65,7 +66,8 @@ def scan(texts: pa.Array, tagger: ChainModel) -> pa.ListArray:
     for kind, (pattern, _) in RULES.items():
         # Arrow rules out most texts far faster than Python could search them.
         for row in pc.indices_nonzero(pc.match_substring_regex(texts, pattern)).to_pylist():
-            found[row] += [(kind, *match.span()) for match in rule_matches(texts[row].as_py(), kind)]
+            matches = rule_matches(texts[row].as_py(), kind)
+            found[row] += [(kind, *match.span()) for match in matches]
     for row, start, end in _tagged_spans(texts, tagger):
         found[row].append((TAGGED, start, end))
     return pa.array([list(_without_echoes(spans)) for spans in found], _SPANS)
@@ -98,8 +100,9 @@ def _training_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
         starts, ends = (tokens.code_points(at, 0) for at in (tokens.starts, tokens.ends))
         tags = np.full(len(starts), OUTSIDE, np.int8)
         for span in example["spans"] or ():
-            inside = tags[ends.searchsorted(span["start"], "right") : starts.searchsorted(span["end"])]
-            inside[:], inside[:1] = INSIDE, BEGIN
+            first = ends.searchsorted(span["start"], "right")
+            stop = starts.searchsorted(span["end"])
+            tags[first:stop] = np.where(np.arange(first, stop) == first, BEGIN, INSIDE)
 
         # The last window is filled up with the text's closing separator.
         places = np.arange(0, len(tags), _WINDOW_TOKENS)[:, None] + np.arange(_WINDOW_TOKENS)

@@ -129,7 +129,8 @@ def _small_cells(fingerprints: DataFrame, families: int, cell_rows: int) -> Iter
         placed = _in_cells(_pivot_table(rows, free_masks, families), families)
         sizes = placed.groupBy("cell").count().where("count > 1")
         shared, seen = stage_and_measure(
-            skew_join(placed, sizes, ["cell"]), masks=F.collect_set(F.when(is_crowded, F.col("free")))
+            skew_join(placed, sizes, ["cell"]),
+            masks=F.collect_set(F.when(is_crowded, F.col("free"))),
         )
         yield shared.where(~is_crowded).select("cell", "fingerprint", "distances")
         rows, free_masks = shared.where(is_crowded), seen["masks"]

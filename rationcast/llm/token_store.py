@@ -161,11 +161,12 @@ def _documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lengths = segment["lengths"].values
         bounds = offsets_of(lengths.to_numpy())
         parts = (4 * bounds).astype(np.int32), unpack(packed).astype("<u4", copy=False)
+        buffers = [None, *map(pa.py_buffer, parts)]
         columns = {
             "doc_id": segment["doc_ids"].values,
             "start": segment["run_start"].as_py() + segment["offset"].as_py() + bounds[:-1],
             "n_tokens": lengths,
-            "ids": pa.Array.from_buffers(pa.binary(), len(lengths), [None, *map(pa.py_buffer, parts)]),
+            "ids": pa.Array.from_buffers(pa.binary(), len(lengths), buffers),
         }
         yield pa.record_batch(columns)
 

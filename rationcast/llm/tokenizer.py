@@ -160,7 +160,7 @@ class Encoder:
 
 
 def _is_plain_byte_level(settings: dict) -> bool:
-    """Whether a tokenizer splits unchanged text by the usual byte-level pattern and keeps it all."""
+    """Whether a tokenizer splits unchanged text by the usual byte-level pattern, losing none."""
     splitter, model = settings.get("pre_tokenizer") or {}, settings["model"]
     extras = [settings.get("normalizer"), splitter.get("add_prefix_space")]
     extras += [model.get("continuing_subword_prefix"), model.get("end_of_word_suffix")]

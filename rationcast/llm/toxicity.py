@@ -154,7 +154,7 @@ def _telling_terms(sample: DataFrame, total: int, toxic: int, most: int, rate: f
 def _inverse_frequencies(corpus: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
     """Smoothed IDF from every document's ``terms``. One more term, which all have, counts them."""
     size = len(vocabulary.hashes)
-    terms = corpus.select(F.explode(F.array_append("terms", F.lit(size).cast("long"))).alias("term"))
+    terms = corpus.selectExpr(f"explode(array_append(terms, {size}L)) AS term")
     counted, frequencies = terms.groupBy("term").count().toArrow(), np.zeros(size + 1)
     frequencies[counted["term"].to_numpy()] = counted["count"].to_numpy()
     return 1 + np.log((1 + frequencies[size]) / (1 + frequencies[:size]))
@@ -172,7 +172,9 @@ def _votes(cosines: np.ndarray, numbers: np.ndarray, labels: np.ndarray) -> np.n
     return (weights * says_toxic).sum(axis=1) / (weights.sum(axis=1) + _PRESUMPTION)
 
 
-def _votes_of_others(index: BlockMaxIndex, examples: pa.Table, idf: np.ndarray, k: int) -> np.ndarray:
+def _votes_of_others(
+    index: BlockMaxIndex, examples: pa.Table, idf: np.ndarray, k: int
+) -> np.ndarray:
     """The vote that each indexed example gets when it is left out itself."""
     votes, labels, step = np.zeros(len(examples)), examples["label"].to_numpy(), 512
     for first in range(0, len(examples), step):
