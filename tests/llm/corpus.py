@@ -13,10 +13,11 @@ def prose(seed: int, words: int) -> str:
     """Sentences of invented words, in which a few words are common and most are rare."""
     chance = random.Random(seed)
     chosen = chance.choices(WORDS, [1 / (rank + 3) for rank in range(len(WORDS))], k=words)
-    return "".join(word + chance.choice([" "] * 12 + [", ", ". ", ".\n"]) for word in chosen).strip()
+    gaps = [" "] * 12 + [", ", ". ", ".\n"]
+    return "".join(word + chance.choice(gaps) for word in chosen).strip()
 
 
-# Null, empty, blank and very long texts, a repeated row, a repeated id, a copy, and rows with no id.
+# Null, empty, blank and very long texts, a repeated row, a repeated id, a copy, and missing ids.
 ODD_DOCUMENTS = [
     (1, None),
     (2, ""),
