@@ -40,7 +40,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def write_token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Store every copy's ids in the order of the mix; return its place and checksum as read back."""
+    """Store every copy's ids in the order of the mix; return its place and checksum."""
     return queries.store_and_check_tokens(docs, order_by=None)
 
 
