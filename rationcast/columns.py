@@ -93,6 +93,9 @@ MEASURES = (*SCENARIO_MEASURES, *ATTRIBUTES, *DAMAGE_MEASURES, *EXTRA_MEASURES)
 REQUIRED_MEASURES = (*SCENARIO_MEASURES, *ATTRIBUTES, "population_affected_total")
 REQUIRED_SOURCE_COLUMNS = (*SOURCE_KEYS, *REQUIRED_MEASURES)
 
+# The declared columns that an input table may lack. No figure of a plan depends on them.
+OPTIONAL_COLUMNS = {*MEASURES, "dtname", "remarks"} - set(REQUIRED_MEASURES)
+
 CALENDAR_FEATURES = ("year", "month", "time_index", "is_monsoon")
 
 # The series that get history features, by the prefix of those features.

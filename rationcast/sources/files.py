@@ -56,8 +56,15 @@ def create_temporary_folder(spark: SparkSession, path: str) -> None:
     system.deleteOnExit(location)
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that this run has made, with all that is in it."""
+    system, location = _locate(spark, path)
+    system.delete(location, True)
+    system.cancelDeleteOnExit(location)
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
-    """Move a folder to an unused path on the same file system."""
+    """Move a file or folder to an unused path on the same file system."""
     system, origin = _locate(spark, source)
     _, destination = _locate(spark, target)
     system.mkdirs(destination.getParent())

@@ -2,9 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BooleanType, NumericType, StringType, StructType
 
-from rationcast.columns import REQUIRED_SOURCE_COLUMNS, absent_columns, require_columns
+from rationcast.columns import (
+    OPTIONAL_COLUMNS,
+    REQUIRED_SOURCE_COLUMNS,
+    absent_columns,
+    require_columns,
+)
 from rationcast.operators.ordering import with_place
 from rationcast.sources import files, schemas
 from rationcast.sources.keyed_table import open_table
@@ -12,6 +17,7 @@ from rationcast.sources.outputs import (
     CSV_OPTIONS,
     current_version,
     empty_table,
+    has_line_breaks,
     locate,
     read_parquet,
 )
@@ -38,13 +44,28 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One input table of a data folder."""
-    return read_input(spark, table_path(data_dir, name), schemas.INPUT_TABLES[name])
+    path, schema = table_path(data_dir, name), schemas.INPUT_TABLES[name]
+    is_records = schema == schemas.FLOOD_RECORDS
+    return read_records(spark, path) if is_records else read_input(spark, path, schema)
+
+
+def checked_schema(spark: SparkSession, path: str, declared: StructType) -> StructType:
+    """A declared schema, followed by any further columns of the Parquet table at the path.
+
+    Spark reads a column that the files lack as nulls, and cleaning would turn those into zeros. So
+    this fails, naming all that are missing and not optional.
+    """
+    stored = spark.read.parquet(_existing(spark, path))
+    require_columns(stored, [name for name in declared.names if name not in OPTIONAL_COLUMNS], path)
+    known = set(declared.names)
+    return StructType([*declared, *(one for one in stored.schema if one.name.lower() not in known)])
 
 
 def read_input(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """An input with a declared schema: Parquet, or headered CSV if the path ends in ``.csv``."""
     if not _is_csv(path):
-        return spark.read.schema(schema).parquet(_existing(spark, path))
+        checked_schema(spark, path, schema)
+        return spark.read.schema(schema).parquet(path)
     rows = _read_typed_csv(spark, path, schema)
     require_columns(rows, schema.names, path)
     return rows.select(*schema.names)
@@ -53,11 +74,11 @@ def read_input(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 def read_headered_csv(spark: SparkSession, path: str) -> DataFrame:
     """CSV files that share one header, as text columns named in lower case with underscores.
 
-    Fields may hold line breaks, so Spark can't split a file and a large export should come in many.
-    ``read_delivery_lines`` takes files of any size.
+    A large file is read by many tasks, unless some field holds a line break.
     """
-    reader = spark.read.options(**CSV_OPTIONS)
-    rows = reader.csv(_existing(spark, path), multiLine=True, enforceSchema=False)
+    version = locate(spark, _existing(spark, path))
+    reader = spark.read.options(**CSV_OPTIONS, multiLine=has_line_breaks(spark, version))
+    rows = reader.csv(version.path, enforceSchema=False)
     return rows.toDF(*(heading.lower().replace(" ", "_") for heading in rows.columns))
 
 
@@ -70,17 +91,22 @@ def _read_typed_csv(spark: SparkSession, path: str, schema: StructType) -> DataF
 def read_records(spark: SparkSession, path: str) -> DataFrame:
     """Monthly records, from their Parquet table, a stored panel, or a CSV export.
 
-    An export may have any further columns, which are kept. If it carries no versions and repeats
-    a circle-month, the row in the newest file counts, and within a file a hash of the row decides.
+    A table or export may have further columns of numbers or text, which are kept. If an export
+    carries no versions and repeats a circle-month, the last such line of the newest file counts.
     """
-    if current_version(spark, path):
-        return open_table(spark, path).read().select(*schemas.FLOOD_RECORDS.names)
     if not _is_csv(path):
-        return read_input(spark, path, schemas.FLOOD_RECORDS)
+        if current_version(spark, path):
+            return open_table(spark, path).read().select(*schemas.FLOOD_RECORDS.names)
+        fields = checked_schema(spark, path, schemas.FLOOD_RECORDS)
+        known, plain = set(schemas.FLOOD_RECORDS.names), (NumericType, StringType, BooleanType)
+        kept = [one for one in fields if one.name in known or isinstance(one.dataType, plain)]
+        return spark.read.schema(StructType(kept)).parquet(path)
     rows = _read_typed_csv(spark, path, schemas.RECORD_VERSION)
     require_columns(rows, REQUIRED_SOURCE_COLUMNS, path)
+    # A block of a file has fewer lines than bytes, so this rises from line to line of the file.
+    position = F.col("_metadata.file_block_start") + F.monotonically_increasing_id() % 2**33
     stand_ins = {
-        "record_id": F.xxhash64(F.to_json(F.struct("*"))),
+        "record_id": position * 2**20 + F.pmod(F.xxhash64(F.to_json(F.struct("*"))), 2**20),
         "received_at": F.col("_metadata.file_modification_time").cast(schemas.TIMESTAMP),
     }
     absent = absent_columns(rows, schemas.FLOOD_RECORDS.names)
@@ -99,7 +125,10 @@ def read_stage_table(
     if version is None:
         return empty_table(spark, schema)
     if _is_csv(path):
-        return _read_typed_csv(spark, version.path, schema)
+        rows = _read_typed_csv(spark, path, schema)
+        for name, metadata in version.note.get("metadata", {}).items():
+            rows = rows.withMetadata(name, metadata)
+        return rows
     return open_table(spark, path).read() if "key" in version.note else read_parquet(spark, path)
 
 

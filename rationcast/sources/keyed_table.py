@@ -7,13 +7,22 @@ much as its changes and is all or nothing, so a stopped job can simply be run ag
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rationcast.operators.latest import keep_latest
-from rationcast.sources.outputs import MissingOutputError, Version, live_versions, new_version
+from rationcast.operators.panel import months_of
+from rationcast.sources import files
+from rationcast.sources.outputs import (
+    MissingOutputError,
+    Version,
+    live_versions,
+    new_version,
+    version_folder,
+)
 
 
 @dataclass(frozen=True)
@@ -47,9 +56,7 @@ class KeyedTable:
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make these rows the whole table, and return them as stored."""
-        # Rebalancing gives small folders one file each and splits large ones over many tasks.
-        spread = rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
-        return self._store(spread, self.partition_by, changes_only=False)
+        return self._store_whole(rows)
 
     def upsert(self, rows: DataFrame, deleted_keys: DataFrame | None = None) -> DataFrame:
         """Add or replace ``rows`` and remove other keys in one step; return the rows as stored."""
@@ -68,21 +75,44 @@ class KeyedTable:
         return self._store_changes(both.select(*rows.columns, F.isnull("_stays").alias("_deleted")))
 
     def compact(self, tolerated_change_sets: int = 0) -> None:
-        """Fold the change sets into one full version, if there are more than tolerated."""
-        if len(live_versions(self.spark, self.path)) - 1 > tolerated_change_sets:
+        """Fold the change sets into one full version, if there are more than tolerated.
+
+        Of a table with a folder per month only the changed months are written. The new version
+        borrows the other folders from the versions that hold them.
+        """
+        base, *sets = live_versions(self.spark, self.path) or [None]
+        if len(sets) <= tolerated_change_sets:
+            return
+        if self.partition_by != ("date",) or base.note["changes_only"]:
             self.replace(self.read())
+            return
+        changed = months_of(reduce(DataFrame.union, (self._load(s).select("date") for s in sets)))
+        held = {str(base.number): files.child_names(self.spark, base.path, "date=*")}
+        stale = {f"date={month}" for month in changed}
+        borrows = {
+            number: sorted(kept)
+            for number, folders in (base.note.get("borrows", {}) | held).items()
+            if (kept := set(folders) - stale)
+        }
+        self._store_whole(self.read().where(F.col("date").isin(changed)), borrows=borrows)
+
+    def _store_whole(self, rows: DataFrame, **note: Any) -> DataFrame:
+        # Rebalancing gives small folders one file each and splits large ones over many tasks.
+        if self.partition_by:
+            spread = rows.hint("rebalance", *self.partition_by)
+            rows = spread.sortWithinPartitions(*self.partition_by, *self.key)
+        return self._store(rows, self.partition_by, changes_only=False, **note)
 
     def _store_changes(self, changes: DataFrame) -> DataFrame:
         # Partition folders would cut the changes into many tiny files. They are sorted instead, so
         # that Parquet's statistics let a reader skip in them.
         if self.partition_by:
-            changes = changes.sortWithinPartitions(*self.partition_by)
+            changes = changes.sortWithinPartitions(*self.partition_by, *self.key)
         return _present(self._store(changes, (), changes_only=True))
 
-    def _store(self, rows: DataFrame, folders: tuple[str, ...], *, changes_only: bool) -> DataFrame:
-        note = {"schema": rows.schema.jsonValue(), "changes_only": changes_only}
+    def _store(self, rows: DataFrame, folders: tuple[str, ...], **note: Any) -> DataFrame:
         note |= {"key": self.key, "partition_by": self.partition_by}
-        with new_version(self.spark, self.path, **note) as version:
+        with new_version(self.spark, self.path, schema=rows.schema.jsonValue(), **note) as version:
             rows.write.parquet(version.path, partitionBy=list(folders))
         return self._load(version)
 
@@ -90,7 +120,12 @@ class KeyedTable:
         if "schema" not in version.note:
             raise ValueError(f"{self.path} is not a Parquet table")
         schema = StructType.fromJson(version.note["schema"]).toNullable()
-        return self.spark.read.schema(schema).parquet(version.path).to(schema)
+        parts = [self.spark.read.schema(schema).parquet(version.path)]
+        for number, names in version.note.get("borrows", {}).items():
+            lender = version_folder(self.path, int(number))
+            reader = self.spark.read.schema(schema).option("basePath", lender)
+            parts.append(reader.parquet(*(f"{lender}/{name}" for name in names)))
+        return reduce(DataFrame.unionByName, parts).to(schema)
 
 
 def _present(changes: DataFrame) -> DataFrame:

@@ -1,29 +1,40 @@
-"""Publishing results so that no reader ever sees a half-written one.
+"""Publishing results so that they replace earlier ones and a failed write never shows.
 
-An output is a folder of numbered versions. Each is written by Spark's ordinary writers and counts
-from the moment its marker file exists::
+An output is a folder that any tool can read. A new result is first written to a numbered folder
+that readers ignore, and counts from the moment its marker file exists. Its files then change places
+with those of the result before it::
 
-    district_plan/v000001/part-*.csv, _COMMITTED     superseded
-    district_plan/v000002/part-*.csv, _COMMITTED     current
-    district_plan/v000003/part-*.csv                 a stopped write; ignored
+    district_plan/part-*.csv                                  the current result
+    district_plan/_versions/v000001/part-*.csv, _COMMITTED    superseded
+    district_plan/_versions/v000002/_COMMITTED                names the files of the current result
+    district_plan/_versions/v000003/part-*.csv                a stopped write; ignored
 
-Publishing replaces an output by superseding it. Unlike Spark's overwrite mode it deletes nothing,
-so the last good result survives a failed run and stays readable during the next.
+So, unlike with Spark's overwrite mode, the last good result survives a failed run. A run removes
+only the superseded versions that it wrote itself; those of earlier runs are left to a retention
+policy. Models and keyed tables, which only this library reads, stay in their version folders.
 """
 
 import json
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from itertools import islice
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from rationcast.functions.numbers import quoted
 from rationcast.sources import files
 
 _MARKER = "_COMMITTED"
+_VERSIONS = "_versions"
 _DOCUMENT = "document.json"
+_NOT_HIDDEN = "[!_.]*"
+
+# The version folders that this run has made.
+_made_here: set[str] = set()
 
 # RFC 4180 quoting with nothing trimmed, so that any text comes back as it was written.
 CSV_OPTIONS = {
@@ -53,24 +64,46 @@ class Version:
 
 
 def _version_numbers(spark: SparkSession, path: str) -> list[int]:
-    names = files.child_names(spark, path, "v[0-9]*")
+    names = files.child_names(spark, f"{path}/{_VERSIONS}", "v[0-9]*")
     return sorted((int(name[1:]) for name in names if name[1:].isdigit()), reverse=True)
 
 
-def _version_path(path: str, number: int) -> str:
-    return f"{path.rstrip('/')}/v{number:06d}"
+def version_folder(path: str, number: int) -> str:
+    """Where a version of the output at the path is written."""
+    return f"{path.rstrip('/')}/{_VERSIONS}/v{number:06d}"
+
+
+def _committed(spark: SparkSession, path: str) -> Iterator[Version]:
+    """The finished versions, newest first."""
+    for number in _version_numbers(spark, path):
+        folder = version_folder(path, number)
+        if files.exists(spark, marker := f"{folder}/{_MARKER}"):
+            yield Version(number, folder, json.loads(files.read_text(spark, marker)))
+
+
+def _bring_to_top(spark: SparkSession, path: str) -> None:
+    """Swap the newest version's files for those of the one before, or finish a stopped swap."""
+    newest, *before = islice(_committed(spark, path), 2)
+    wanted, waiting = set(newest.note["entries"]), set(files.child_names(spark, newest.path))
+    others = set(files.child_names(spark, path)) - (wanted - waiting)
+    for version in before:
+        for name in others.intersection(version.note.get("entries", ())):
+            files.move(spark, f"{path}/{name}", f"{version.path}/{name}")
+    for name in wanted & waiting:
+        files.move(spark, f"{newest.path}/{name}", f"{path}/{name}")
 
 
 def live_versions(spark: SparkSession, path: str) -> list[Version]:
     """The newest full version and the change sets after it, oldest first."""
     live = []
-    for number in _version_numbers(spark, path):
-        folder = _version_path(path, number)
-        if files.exists(spark, f"{folder}/{_MARKER}"):
-            note = json.loads(files.read_text(spark, f"{folder}/{_MARKER}"))
-            live.append(Version(number, folder, note))
-            if not note.get("changes_only"):
-                break
+    for version in _committed(spark, path):
+        if "entries" in version.note:
+            if not live:
+                _bring_to_top(spark, path)
+            version = replace(version, path=path)
+        live.append(version)
+        if not version.note.get("changes_only"):
+            break
     return live[::-1]
 
 
@@ -82,10 +115,17 @@ def current_version(spark: SparkSession, path: str) -> Version | None:
 
 def superseded_folders(spark: SparkSession, path: str) -> list[str]:
     """The folders that new readers no longer use, for a retention policy to act on."""
-    live = live_versions(spark, path)
-    oldest_needed = live[0].number if live else 0
-    numbers = sorted(_version_numbers(spark, path))
-    return [_version_path(path, number) for number in numbers if number < oldest_needed]
+    oldest, *_ = live_versions(spark, path) or [Version(0, path, {})]
+    borrowed = set(map(int, oldest.note.get("borrows", ())))
+    numbers = sorted(set(_version_numbers(spark, path)) - borrowed)
+    return [version_folder(path, number) for number in numbers if number < oldest.number]
+
+
+def free_superseded(spark: SparkSession, path: str) -> None:
+    """Remove those superseded versions that this very run has written."""
+    for folder in _made_here.intersection(superseded_folders(spark, path)):
+        files.remove_folder(spark, folder)
+        _made_here.remove(folder)
 
 
 @contextmanager
@@ -95,11 +135,26 @@ def new_version(spark: SparkSession, path: str, **note: Any) -> Iterator[Version
     An output takes one writer at a time.
     """
     number = max(_version_numbers(spark, path), default=0) + 1
-    version = Version(number, _version_path(path, number), note)
+    version = Version(number, version_folder(path, number), note)
+    _made_here.add(version.path)
     yield version
     files.create_text(spark, f"{version.path}/{_MARKER}", json.dumps(note))
 
 
+@contextmanager
+def _replacing(spark: SparkSession, path: str, **note: Any) -> Iterator[Version]:
+    """A ``new_version`` whose files end up directly under the path, in place of the last one's."""
+    last = current_version(spark, path)
+    foreign = set(files.child_names(spark, path, _NOT_HIDDEN))
+    if foreign := foreign.difference(last.note.get("entries", ()) if last else ()):
+        raise FileExistsError(f"{path} holds files that weren't published there: {min(foreign)}")
+    with new_version(spark, path, **note) as version:
+        yield version
+        version.note["entries"] = files.child_names(spark, version.path, _NOT_HIDDEN)
+    _bring_to_top(spark, path)
+    free_superseded(spark, path)
+
+
 def locate(spark: SparkSession, path: str, *, optional: bool = False) -> Version | None:
     """What to read for a path: its current version, or plain files that another tool put there."""
     if _version_numbers(spark, path):
@@ -119,7 +174,7 @@ def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
 def publish_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace the output with these rows as Parquet, and return them as stored."""
     spark = rows.sparkSession
-    with new_version(spark, path, schema=rows.schema.jsonValue()) as version:
+    with _replacing(spark, path, schema=rows.schema.jsonValue()) as version:
         rows.write.parquet(version.path, partitionBy=list(partition_by))
     return read_parquet(spark, path)
 
@@ -129,17 +184,22 @@ def read_parquet(spark: SparkSession, path: str) -> DataFrame:
     version = locate(spark, path)
     if version.note.get("changes_only"):
         raise ValueError(f"{path} is a keyed table, whose newest version holds only changes")
-    reader = spark.read
-    if "schema" in version.note:
-        reader = reader.schema(StructType.fromJson(version.note["schema"]))
-    return reader.parquet(version.path)
+    if "schema" not in version.note:
+        return spark.read.parquet(version.path)
+    schema = StructType.fromJson(version.note["schema"])
+    # Spark would put partition columns last.
+    return spark.read.schema(schema).parquet(version.path).selectExpr(*map(quoted, schema.names))
 
 
 def publish_csv(rows: DataFrame, path: str) -> DataFrame:
     """Replace the output with these rows as headered CSV, and return them as stored."""
-    spark = rows.sparkSession
-    with new_version(spark, path, header=rows.columns, line_end="\n") as version:
-        rows.write.options(**CSV_OPTIONS).csv(version.path, lineSep="\n")
+    spark, seen = rows.sparkSession, Observation()
+    texts = F.concat_ws("", *(quoted(name) for name, kind in rows.dtypes if kind == "string"))
+    breaks = F.bool_or(texts.contains("\n") | texts.contains("\r")).alias("line_breaks")
+    with _replacing(spark, path, header=rows.columns, line_end="\n") as version:
+        rows.observe(seen, breaks).write.options(**CSV_OPTIONS).csv(version.path, lineSep="\n")
+        version.note["line_breaks"] = bool(seen.get["line_breaks"])
+        version.note["metadata"] = {one.name: one.metadata for one in rows.schema if one.metadata}
     return read_csv(spark, path, rows.schema)
 
 
@@ -157,15 +217,27 @@ def read_csv(
     if (header := version.note.get("header", schema.names)) != schema.names:
         raise ValueError(f"The header of {path} is {header}, but {schema.names} was expected")
     reader = spark.read.schema(schema).options(**CSV_OPTIONS, mode="FAILFAST")
-    return reader.csv(
-        version.path, multiLine=True, enforceSchema=False, lineSep=version.note.get("line_end")
-    )
+    breaks, line_end = has_line_breaks(spark, version), version.note.get("line_end")
+    return reader.csv(version.path, multiLine=breaks, enforceSchema=False, lineSep=line_end)
+
+
+def has_line_breaks(spark: SparkSession, version: Version) -> bool:
+    """Whether a field of these CSV files may span lines, which keeps Spark from splitting a file.
+
+    A published output has that on record. Other files are searched, in parallel, for a line with a
+    quote that doesn't belong to a field quoted within that line.
+    """
+    if "line_breaks" in version.note:
+        return version.note["line_breaks"]
+    lines = spark.read.text(version.path).where(F.col("value").contains('"'))
+    unquoted = F.regexp_replace("value", r'(?<![^,])"(?:[^"]++|"")*+"(?![^,])', "")
+    return not lines.where(unquoted.contains('"')).isEmpty()
 
 
 def publish_json(rows: DataFrame, path: str) -> DataFrame:
     """Replace the output with these rows as JSON lines, and return them as stored."""
     spark = rows.sparkSession
-    with new_version(spark, path, one_per_line=True) as version:
+    with _replacing(spark, path, one_per_line=True) as version:
         rows.write.json(version.path, ignoreNullFields=False)
     return read_json(spark, path, rows.schema)
 
@@ -186,7 +258,7 @@ def read_json(
 
 def publish_document(spark: SparkSession, document: dict[str, Any], path: str) -> None:
     """Replace the output with one small JSON document, such as settings or a manifest."""
-    with new_version(spark, path) as version:
+    with _replacing(spark, path) as version:
         files.create_text(spark, f"{version.path}/{_DOCUMENT}", json.dumps(document, indent=2))
 
 

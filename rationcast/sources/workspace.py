@@ -8,6 +8,7 @@ their real size, and broadcasts them in a join only if that is under its thresho
 import tempfile
 from typing import Any
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -16,6 +17,9 @@ from rationcast.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# The folder that ``stage`` made for each table that it returned.
+_staged_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may go without the setting."""
@@ -40,7 +44,16 @@ def stage(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     path = scratch_path(spark, "stage")
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    stored = spark.read.schema(rows.schema).parquet(path)
+    _staged_folders[stored] = path.rpartition("/")[0]
+    return stored
+
+
+def release(*tables: DataFrame) -> None:
+    """Free the space of results of ``stage`` that nothing reads any more; others are left alone."""
+    for table in tables:
+        if folder := _staged_folders.pop(table, None):
+            files.remove_folder(table.sparkSession, folder)
 
 
 def stage_and_measure(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:

@@ -1,6 +1,6 @@
 """Short ways to make up input rows for a test."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from datetime import date, datetime
 from pathlib import Path
 from typing import Any
@@ -60,6 +60,12 @@ def write_tables(folder: Path, **tables: Rows) -> str:
     return str(folder)
 
 
+def rewrite_table(data_dir: str, name: str, change: Callable[[pa.Table], pa.Table]) -> None:
+    """Give a table of a data folder other columns."""
+    path = f"{data_dir}/{name}.parquet"
+    pq.write_table(change(pq.read_table(path)), path)
+
+
 def listed(rows: DataFrame, *columns: str) -> list[tuple]:
     """Some columns, or all, as sorted tuples."""
     chosen = rows.select(*columns) if columns else rows

@@ -1,6 +1,7 @@
 """Published outputs, keyed tables, scratch space and the CSV readers."""
 
 from datetime import date
+from itertools import count
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from rationcast.columns import REQUIRED_MEASURES, MissingColumnsError
 from rationcast.operators.panel import clean_panel
-from rationcast.sources import inputs, outputs, schemas, workspace
+from rationcast.sources import files, inputs, outputs, schemas, workspace
 from rationcast.sources.keyed_table import KeyedTable, open_table
 from tests.builders import frame, listed
 
@@ -26,17 +27,57 @@ def test_csv_returns_any_text_and_number_unchanged(spark, tmp_path):
     rows = [(text, number, date(2025, 1, 1)) for text, number in zip(texts, numbers, strict=True)]
     table = frame(spark, "text string, x double, day date", [*rows, ("", None, None)])
     assert listed(outputs.publish_csv(table, str(tmp_path))) == [*sorted(rows), (None, None, None)]
+    one_line_each = table.dropna().where(~F.col("text").contains("\n"))
+    assert listed(outputs.publish_csv(one_line_each, str(tmp_path))) == listed(one_line_each)
 
 
-def test_publishing_supersedes_and_a_failed_write_stays_unseen(spark, tmp_path):
+def test_publishing_replaces_for_any_reader_and_a_failed_write_stays_unseen(spark, tmp_path):
+    def seen_by_other_tools():
+        return listed(spark.read.csv(path, header=True, recursiveFileLookup=True))
+
     path = str(tmp_path / "plan")
     first, second = (frame(spark, "kits int", [(kits,)]) for kits in (1, 2))
     outputs.publish_csv(first, path)
     with pytest.raises(Exception, match="executor lost"):
         outputs.publish_csv(failing(second), path)
+    assert seen_by_other_tools() == [("1",)]
     assert listed(outputs.read_csv(spark, path, first.schema)) == [(1,)]
     assert listed(outputs.publish_csv(second, path)) == [(2,)]
-    assert outputs.superseded_folders(spark, path)[0] == f"{path}/v000001"
+    assert seen_by_other_tools() == listed(spark.read.csv(path, header=True)) == [("2",)]
+    assert len(list(tmp_path.rglob("part-*.csv"))) == 1
+
+
+def test_a_run_removes_nothing_that_it_did_not_write(spark, tmp_path, monkeypatch):
+    path, rows = str(tmp_path / "plan"), frame(spark, "kits int", [(1,)])
+    outputs.publish_csv(rows, path)
+    monkeypatch.setattr(outputs, "_made_here", set())
+    outputs.publish_csv(rows, path)
+    (retired,) = outputs.superseded_folders(spark, path)
+    assert spark.read.csv(retired).count() == spark.read.csv(path).count() == 2
+
+    with pytest.raises(FileExistsError, match="plan"):
+        outputs.publish_csv(rows, str(tmp_path))
+
+
+@pytest.mark.parametrize("moves_before_crash", [0, 1, 3])
+def test_a_swap_that_stopped_is_finished_by_the_next_reader(
+    spark, tmp_path, monkeypatch, moves_before_crash
+):
+    def publish(kits):
+        rows = frame(spark, "reason string, kits int", [("a", kits), ("b", kits)])
+        outputs.publish_parquet(rows, str(tmp_path), partition_by=["reason"])
+
+    def move_until_crash(*arguments):
+        if next(moves_made) == moves_before_crash:
+            raise InterruptedError
+        move(*arguments)
+
+    publish(1)
+    move, moves_made = files.move, count()
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(files, "move", move_until_crash)
+        publish(2)
+    assert listed(outputs.read_parquet(spark, str(tmp_path))) == [("a", 2), ("b", 2)]
 
 
 def test_a_header_that_differs_from_the_schema_is_an_error(spark, tmp_path):
@@ -80,6 +121,24 @@ def test_a_source_export_is_read_by_its_headings(spark, tmp_path):
         inputs.read_records(spark, str(path))
 
 
+@pytest.mark.parametrize(("remark", "is_split"), [('a, ""b""', True), ("two\nlines", False)])
+def test_a_large_export_is_split_if_it_can_be_and_its_later_line_wins(
+    spark, tmp_path, remark, is_split
+):
+    header = ["object_id", "district", "timeperiod", "dtname", *REQUIRED_MEASURES]
+    figures = len(REQUIRED_MEASURES)
+    lines = [[f"c{n % 40}", "x", "2025_01", f'"{remark}"', *[str(n)] * figures] for n in range(400)]
+    path = tmp_path / "export.csv"
+    path.write_text("\n".join(map(",".join, [header, *lines])))
+
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "7k")
+    rows = inputs.read_records(session, str(path))
+    assert (rows.select(F.spark_partition_id()).distinct().count() > 5) == is_split
+    expected = [(n, remark.replace('""', '"')) for n in range(360, 400)]
+    assert listed(clean_panel(rows), "mean_rain", "dtname") == expected
+
+
 @pytest.mark.parametrize("partition_by", [(), ("date",)])
 def test_keyed_table_applies_changes_in_order(spark, tmp_path, partition_by):
     may, june = date(2026, 5, 1), date(2026, 6, 1)
@@ -106,9 +165,31 @@ def test_keyed_table_applies_changes_in_order(spark, tmp_path, partition_by):
     assert listed(table.read()) == [(may, "a", 1), (june, "b", 30)]
 
 
-def test_scratch_tables_lie_in_the_configured_folder(spark):
-    (stored,) = workspace.stage(spark.range(1, numPartitions=1)).inputFiles()
+def test_compaction_leaves_untouched_months_where_they_are(spark, tmp_path):
+    def rows(kits, *months):
+        return frame(spark, "date date, kits int", [(date(2026, n, 1), kits) for n in months])
+
+    def change_and_compact(kits, *months):
+        table.upsert(rows(kits, *months))
+        table.compact()
+        outputs.free_superseded(spark, table.path)
+        return sorted(f"{one.parent.name} {one.name}" for one in tmp_path.rglob("date=*"))
+
+    table = KeyedTable(spark, str(tmp_path), ("date",), ("date",))
+    table.replace(rows(1, 5, 6))
+    assert change_and_compact(2, 6)[2:] == ["v000003 date=2026-06-01"]
+    assert change_and_compact(3, 5) == ["v000003 date=2026-06-01", "v000005 date=2026-05-01"]
+    assert listed(table.read()) == [(date(2026, 5, 1), 3), (date(2026, 6, 1), 2)]
+
+
+def test_scratch_tables_lie_in_the_configured_folder_until_they_are_released(spark):
+    table = workspace.stage(spark.range(1, numPartitions=1))
+    (stored,) = table.inputFiles()
     assert stored.startswith(Path(spark.conf.get("spark.checkpoint.dir")).as_uri())
+    workspace.release(table.select("id"))
+    assert files.exists(spark, stored)
+    workspace.release(table)
+    assert not files.exists(spark, stored)
 
 
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
