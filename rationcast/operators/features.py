@@ -34,6 +34,13 @@ OUTCOME_MEANS = tuple(
     f"{prefix}_rolling_{span}" for prefix in _OUTCOME_PREFIXES for span in ROLLING_SPANS
 )
 
+# Column metadata travels with a table, also through Parquet and published CSV.
+_MODE_MARK = "history_mode"
+
+
+class HistoryModeError(ValueError):
+    """Features of one history mode were given to a model or table of the other."""
+
 
 def first_year(rows: DataFrame) -> Column:
     """The earliest year of a table, as a scalar subquery."""
@@ -61,7 +68,7 @@ def with_history(rows: DataFrame, mode: HistoryMode = HistoryMode.CURRENT_ROW) -
     """Add lags and rolling means of whichever history series the rows have.
 
     They count rows, not months, so they reach over gaps. A short history uses the rows that
-    exist, and a feature without any is 0.
+    exist, and a feature without any is 0. The features that depend on the mode are marked with it.
     """
     in_time = Window.partitionBy("object_id").orderBy("date")
     features = {}
@@ -74,7 +81,22 @@ def with_history(rows: DataFrame, mode: HistoryMode = HistoryMode.CURRENT_ROW) -
             frame = in_time.rowsBetween(end - span + 1, end)
             features[f"{prefix}_rolling_{span}"] = F.avg(value).over(frame)
     zero = F.lit(0.0)
-    return rows.withColumns({name: F.coalesce(value, zero) for name, value in features.items()})
+    rows = rows.withColumns({name: F.coalesce(value, zero) for name, value in features.items()})
+    for name in features.keys() & OUTCOME_MEANS:
+        rows = rows.withMetadata(name, {_MODE_MARK: mode.value})
+    return rows
+
+
+def history_mode_of(rows: DataFrame) -> HistoryMode | None:
+    """The mode in which the rows' features were made, unless another tool made them."""
+    marks = (column.metadata.get(_MODE_MARK) for column in rows.schema)
+    return next((HistoryMode(mark) for mark in marks if mark), None)
+
+
+def require_history_mode(rows: DataFrame, mode: HistoryMode | None, what: str) -> None:
+    """Fail if the rows are known to have the features of another mode."""
+    if mode and (found := history_mode_of(rows)) and found != mode:
+        raise HistoryModeError(f"{what} has {found} history features, but {mode} ones are needed")
 
 
 def recent_history(panel: DataFrame) -> DataFrame:

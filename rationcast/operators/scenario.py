@@ -154,7 +154,11 @@ def stress_scenario(
 
 
 def forecast_input(training: DataFrame, mode: HistoryMode = HistoryMode.CURRENT_ROW) -> DataFrame:
-    """Next month's model input, in the columns of the stored training table."""
+    """Next month's model input: the training table's columns, a label, and ``earlier_rows``.
+
+    The last counts the circle's earlier rows, up to the six that a rolling mean can reach. With it
+    live weather can replace the scenario's without a look at the history.
+    """
     scenario = stress_scenario(training, mode=mode)
     return scenario.select(*map(quoted, training.columns), "forecast_scenario", "earlier_rows")
 

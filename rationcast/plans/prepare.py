@@ -15,8 +15,12 @@ def prepare_training(
     layout: Layout,
     mode: HistoryMode = HistoryMode.CURRENT_ROW,
 ) -> DataFrame:
-    """Publish the training table, and return it as stored."""
-    return publish_parquet(features.training_table(records, centroids, mode), layout.training_table)
+    """Publish the training table, and return it as stored.
+
+    It has a folder per month, so that a scenario or one side of a split reads only its own months.
+    """
+    table = features.training_table(records, centroids, mode).hint("rebalance", "date")
+    return publish_parquet(table, layout.training_table, partition_by=["date"])
 
 
 def prepare_forecast(

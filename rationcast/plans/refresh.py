@@ -8,28 +8,34 @@ from rationcast.operators.features import (
     continue_history,
     feature_table,
     recent_history,
+    require_history_mode,
     with_calendar,
 )
 from rationcast.operators.latest import keep_latest
 from rationcast.operators.panel import clean_panel, with_change_log, with_coordinates
+from rationcast.settings import HistoryMode
 from rationcast.sources.keyed_table import KeyedTable
 from rationcast.sources.workspace import stage, stage_and_measure
 
 
-def refresh_training_table(records: DataFrame, centroids: DataFrame, path: str) -> DataFrame:
+def refresh_training_table(
+    records: DataFrame, centroids: DataFrame, path: str, mode: HistoryMode = HistoryMode.CURRENT_ROW
+) -> DataFrame:
     """Apply new, late and revised records to the table at the path, creating it if need be.
 
     The table is the training table plus the version of each row's record. A circle's features are
     computed again only from its earliest incoming month on, and only rows that differ are written,
-    in one commit. Returns the whole table with each row's ``status`` and ``previous_kits``.
+    in one commit. Returns the whole table with each row's ``status`` and ``previous_kits``. A
+    table keeps the history mode that it was created with.
     """
     table = KeyedTable(records.sparkSession, path, CIRCLE_MONTH)
     if not table.exists():
-        created = table.replace(with_coordinates(feature_table(records), centroids))
+        created = table.replace(with_coordinates(feature_table(records, mode), centroids))
         unknown = F.lit(None).cast("long")
         return created.withColumns({"status": F.lit("new"), "previous_kits": unknown})
 
     key, stored = list(table.key), table.read()
+    require_history_mode(stored, mode, path)
     incoming, seen = stage_and_measure(clean_panel(records), first_year=F.year(F.min("date")))
     stored_first_year = stored.agg(F.min("year")).first()[0]
     base_year = min(filter(None, [stored_first_year, seen["first_year"]]), default=0)
@@ -40,7 +46,8 @@ def refresh_training_table(records: DataFrame, centroids: DataFrame, path: str)
         affected, earlier = stored, stored.limit(0)
 
     current = keep_latest(affected.select(*incoming.columns).union(incoming), key, RECORD_VERSION)
-    rebuilt = continue_history(with_calendar(current, F.lit(base_year)), recent_history(earlier))
+    dated = with_calendar(current, F.lit(base_year))
+    rebuilt = continue_history(dated, recent_history(earlier), mode)
     changed = stage(_differences(with_coordinates(rebuilt, centroids), affected))
     table.upsert(changed.select(*stored.columns))
     return with_change_log(table.read(), changed, "status")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rationcast.columns import ATTRIBUTES, CIRCLE_MONTH, HISTORY_FEATURES, TARGET
-from rationcast.operators import features, panel, profiling, quality, reports
+from rationcast.operators import panel, profiling, quality, reports
 from rationcast.plans import prepare, refresh
 from rationcast.queries import starting_points as start
 from rationcast.settings import HistoryMode
@@ -26,7 +26,7 @@ def prepare_training_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def history_features_past_only(spark: SparkSession, data_dir: str) -> DataFrame:
     """History features that never contain the month's own outcome."""
-    rows = features.with_history(start.panel_rows(spark, data_dir), HistoryMode.PAST_ONLY)
+    rows = start.feature_rows(spark, data_dir, HistoryMode.PAST_ONLY)
     return rows.select(*CIRCLE_MONTH, "district", TARGET, *HISTORY_FEATURES)
 
 

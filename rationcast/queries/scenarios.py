@@ -19,17 +19,13 @@ def _weather_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     return start.staged_panel(spark, data_dir, *SCENARIO_MEASURES)
 
 
-def _forecast_input(spark: SparkSession, data_dir: str) -> DataFrame:
+def prepare_forecast_input(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Next month's model input for every circle, under P90 weather and with no outcomes yet."""
     sources = start.records(spark, data_dir), start.centroids(spark, data_dir)
     layout = start.scratch_layout(spark)
     return prepare_forecast(prepare_training(*sources, layout), layout)
 
 
-def prepare_forecast_input(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Next month's model input for every circle, under P90 weather and with no outcomes yet."""
-    return _forecast_input(spark, data_dir).drop("earlier_rows")
-
-
 def seasonal_p90_by_circle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each circle's stress values for all twelve calendar months."""
     return scenario.circle_stress_calendar(start.panel_rows(spark, data_dir))
@@ -67,7 +63,7 @@ def scenario_fallback_levels(spark: SparkSession, data_dir: str) -> DataFrame:
 def override_scenario(spark: SparkSession, data_dir: str) -> DataFrame:
     """Next month's weather per circle, with the newest bulletins in place of stress values."""
     weather = read_table(spark, data_dir, "weather_bulletins")
-    live = bulletins.with_live_weather(_forecast_input(spark, data_dir), weather)
+    live = bulletins.with_live_weather(prepare_forecast_input(spark, data_dir), weather)
     return publish_parquet(live, scratch_path(spark, "live_forecast_input")).select(
         "object_id",
         "district",

@@ -72,7 +72,8 @@ PREPARE_FORECAST_INPUT = f"""
         FROM latest JOIN scenarios USING (object_id))
     SELECT series.* EXCLUDE (record_id), {CALENDAR}, {history()}, {POSITION},
         'Historical P90 same-month stress scenario for ' || strftime(date, '%B %Y')
-            AS forecast_scenario
+            AS forecast_scenario,
+        least(count(*) OVER (PARTITION BY object_id) - 1, 6)::INT AS earlier_rows
     FROM (FROM panel UNION ALL FROM future) series LEFT JOIN district_centroids USING (district)
     QUALIFY date = max(date) OVER ()"""
 

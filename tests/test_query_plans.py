@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 
 from rationcast.operators.joins import skew_join
 from rationcast.operators.panel import in_months_of
+from rationcast.operators.scenario import same_month_history
+from rationcast.operators.splits import holdout_split
 from rationcast.plans.ingest import panel_table
 from rationcast.queries import planning, records, starting_points
 from tests.builders import frame, month
@@ -77,3 +79,16 @@ def test_a_month_of_the_stored_panel_is_read_from_its_folder_alone(spark, tmp_pa
     plan = plan_of(table.read().where(in_months_of(rows)), capsys)
     assert re.search(r"PartitionFilters: .*2026-05-01", plan)
     assert "EqualTo(date,2026-05-01)" in plan
+
+
+def test_scenarios_and_splits_read_only_their_months_of_the_training_table(
+    spark, sample_dir, capsys
+):
+    def partition_filters(rows):
+        return re.search("PartitionFilters: (.*)", plan_of(rows, capsys))[1]
+
+    training = records.prepare_training_table(spark, sample_dir)
+    split, junes = holdout_split(training), same_month_history(training, [month("2026_06")])
+    assert "< 2025-01-01" in partition_filters(split.train)
+    assert ">= 2025-01-01" in partition_filters(split.test)
+    assert re.search(r"month\(date#\d+\) = 6", partition_filters(junes))

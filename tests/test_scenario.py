@@ -69,7 +69,8 @@ def test_districts_too_large_for_a_task_get_the_same_values(spark, awkward_dir):
 
 
 def test_forecast_rows_carry_attributes_and_have_no_outcome(forecast):
-    assert forecast.schema == schemas.FORECAST_INPUT
+    assert forecast.schema.simpleString() == schemas.FORECAST_INPUT.simpleString()
+    assert features.history_mode_of(forecast) == "current_row"
     assert listed(forecast, "object_id", "road_length") == [("a", 3), ("b", 5), ("c", 6), ("d", 7)]
     shared = ["date", "timeperiod", "time_index", "population_affected_total", "kits_lag_1"]
     assert set(listed(forecast, *shared)) == {(date(2024, 6, 1), "2024_06", 42, 0, 10)}
