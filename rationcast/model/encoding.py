@@ -75,7 +75,7 @@ def with_inputs(
 def examples(encoded: DataFrame, target: Column) -> DataFrame:
     """Rows with ``inputs`` in the form that the forest trains on."""
     key = F.xxhash64(*CIRCLE_MONTH).alias("example_id")
-    return encoded.select(key, "inputs", target.cast("double").alias("target"))
+    return encoded.select(key, "inputs", target.cast("long").alias("target"))
 
 
 def model_columns(rows: DataFrame) -> DataFrame:

@@ -1,20 +1,24 @@
-"""A regression random forest, trained by dealing rows to tasks and stored as a table of nodes.
+"""A regression random forest, grown level by level from split statistics that Spark aggregates.
 
 MLlib's forest keeps a bin for every input of every row and node. With one indicator per circle that
 is circles x rows, and it stops being usable at a few thousand circles. Here a row carries only the
 slots of its set indicators, so its width is fixed while every indicator can still be split on.
 
-Spark deals the rows into *bags*, and each tree learns from one bag. Together the bags hold every
-row, but none is dealt all. Bags that outgrow a task are cut up along the top levels of their
-tree, as in Gieseke and Igel, "Training Big Random Forests with Little Resources" (2018). All draws
-follow from the seed and the rows' keys, so the forest doesn't depend on partitioning or on retried
-tasks.
+Every tree learns from a bootstrap of the whole table: a hash gives each row a Poisson(1) weight in
+each tree. For each level, tasks add up their rows by tree, node, input and bin. Spark sums these
+statistics over all tasks and picks each node's best split, so after the rows are laid out once only
+statistics are shuffled. Targets are whole numbers, which makes the sums exact: the forest is the
+same however the rows are partitioned and whichever tasks are retried.
+
+Nodes are numbered like a heap: the root is 1, and node n has the children 2n and 2n + 1. A row
+goes to the first child if its bin is at most the split's ``cut``, or if its slot equals it.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property, reduce
+from itertools import accumulate, batched
 
 import numpy as np
 import pyarrow as pa
@@ -22,49 +26,78 @@ from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rationcast.model import tree
-from rationcast.operators.joins import skew_join
-from rationcast.sources.workspace import stage, stage_and_measure
+from rationcast.model import node_statistics
+from rationcast.model.node_statistics import Level, Members, descend, statistics
+from rationcast.sources.workspace import release, stage, stage_and_measure
 
 # Tasks get the module with their code, so executors don't need this package installed.
-cloudpickle.register_pickle_by_value(tree)
-
-NODE_SCHEMA = "tree long, node long, column long, low double, high double, gain double, mean double"
-
-# Scoring broadcasts the nodes. Settings that could exceed this many are refused.
-MAX_NODES = 24_000_000
-
-_BAGS_PER_STEP = 8
-_CROWN_LEVELS = 4
-
-# A bag holds at most the first share of the rows, and trees with a common bag each draw the second
-# share of it. On a small table a tree thus sees 64 percent of the rows, as in a bootstrap sample.
-_LARGEST_BAG_SHARE = 0.75
-_SHARE_OF_SHARED_BAG = 0.85
+cloudpickle.register_pickle_by_value(node_statistics)
+
+SPLIT_SCHEMA = "tree int, node long, input int, cut int, gain double, means array<double>"
+
+# At most this many splits, of about 30 bytes each, are broadcast at a time. A forest that could
+# have more is grown, and one that has more is scored, some trees after another.
+SHARED_SPLITS = 1 << 23
+
+# The most rows that a task adds up at once.
+TASK_ROWS = 1 << node_statistics.ROW_BITS
+
+# Numbers fall into logarithmic bins that are under 1 percent wide, counted from the least training
+# value. Unlike quantiles these resolve a long tail, which is where the demand is.
+_BINS_PER_E_FOLD = 128
+_BIN_OF_ONE = 100_000
+
+_POISSON_STEPS = list(accumulate(math.exp(-1) / math.factorial(count) for count in range(12)))
+
+# What is added up over a node's drawn rows.
+_SUMS = {"size": "count(*)", "weight": "sum(weight)", "total": "sum(double(weight) * target)"}
+_STATISTICS = (
+    "tree int, node long, node_size double, node_weight double, node_total double, "
+    "input int, bin int, size double, weight double, total double"
+)
+
+# A cut after a number's bin sets all bins up to it apart, and a slot sets only itself apart.
+_BEST_SPLITS = """
+WITH spread AS (
+    SELECT *, if(input < :numeric_count, -1, bin) AS slot FROM {statistics}
+    DISTRIBUTE BY tree, node, input, slot
+), bins AS (
+    SELECT tree, node, input, slot, bin, node_size, node_weight, node_total,
+           sum(size) AS size, sum(weight) AS weight, sum(total) AS total
+    FROM spread WHERE slot <> 0 GROUP BY ALL
+), cuts AS (
+    SELECT tree, node, input, node_size, node_weight, node_total,
+           int((bin + lead(bin, 1, bin) OVER rising) DIV 2) AS cut, sum(size) OVER so_far AS size,
+           sum(weight) OVER so_far AS weight, sum(total) OVER so_far AS total
+    FROM bins
+    WINDOW rising AS (PARTITION BY tree, node, input, slot ORDER BY bin),
+           so_far AS (PARTITION BY tree, node, input, slot ORDER BY bin ROWS UNBOUNDED PRECEDING)
+), gains AS (
+    SELECT *, total * node_weight - node_total * weight AS excess,
+           excess * excess / greatest(weight * (node_weight - weight) * node_weight, 1) AS gain
+    FROM cuts WHERE least(size, node_size - size) >= :min_leaf_rows
+), ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY tree, node ORDER BY gain DESC, input, cut) AS rank
+    FROM gains WHERE gain > 0
+)
+SELECT tree, node, input, cut, gain, array(size, node_size - size) AS sizes,
+       array(weight, node_weight - weight) AS weights, array(total, node_total - total) AS totals
+FROM ranked WHERE rank = 1
+"""
 
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """The forest's shape, and how its training is cut into tasks.
-
-    ``bag_rows`` is the bag size to aim for; bags get larger only when there is one per tree
-    already. ``task_rows`` is the most that a task holds in memory, at about 2 kB a row.
-    """
+    """The forest's shape. A leaf's rows are distinct ones, however often each was drawn."""
 
     trees: int = 160
     max_depth: int = 16
     min_leaf_rows: int = 2
     seed: int = 42
-    bag_rows: int = 20_000
-    task_rows: int = 250_000
 
     def __post_init__(self) -> None:
-        if min(self.trees, self.max_depth, self.min_leaf_rows, self.bag_rows, self.task_rows) < 1:
-            raise ValueError(f"Sizes must be positive: {self}")
-        if self.bag_rows > self.task_rows:
-            raise ValueError(f"A bag of the intended size must fit into a task: {self}")
-        if self.trees * 2 ** (self.max_depth + 1) > MAX_NODES:
-            raise ValueError(f"{self} could give more than {MAX_NODES} nodes")
+        if min(self.trees, self.max_depth, self.min_leaf_rows) < 1 or self.max_depth > 50:
+            raise ValueError(f"Sizes must be positive, and the depth at most 50: {self}")
 
 
 DEFAULT_FOREST = ForestSettings()
@@ -72,163 +105,246 @@ DEFAULT_FOREST = ForestSettings()
 
 @dataclass(frozen=True)
 class Forest:
-    """Fitted trees over an ``inputs`` array of ``numeric_count`` numbers followed by slots."""
-
-    nodes: DataFrame
-    numeric_count: int
-
-    @cached_property
-    def _shared_nodes(self) -> Broadcast:
-        return _broadcast_nodes(self.nodes)
-
-    def predict(self, inputs: str = "inputs") -> Column:
-        """The mean of the trees' predictions; 0 for a forest that had no rows to learn from."""
-        shared = self._shared_nodes
+    """Fitted trees over an ``inputs`` array: one number per entry of ``origins``, then slots.
 
-        @F.arrow_udf("double")
-        def forest_mean(arrays: pa.Array) -> pa.Array:
-            table = shared.value
-            rows = arrays.flatten().to_numpy().reshape(len(arrays), -1)
-            roots = np.flatnonzero(table["node"] == 1)
-            total = np.zeros(len(rows))
-            for root in roots:
-                total += table["mean"][tree.descend(table, rows, np.full(len(rows), root))]
-            return pa.array(total / max(len(roots), 1))
+    ``splits`` has the ``means`` of each split's children. Node 0 stands above a tree's root, which
+    is its second child.
+    """
 
-        return forest_mean(inputs)
+    splits: DataFrame
+    origins: Sequence[float]
+
+    def predict(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add the mean of the trees' predictions; 0 for a forest that had no rows to learn from."""
+        rows, bins = rows.withColumn(name, F.lit(0.0)), _bins(self.origins)
+        for trees in self._portions[1:]:
+            shared = _share_trees(self.splits, trees)
+            rows = stage(rows.withColumn(name, F.col(name) + self._summed(shared, bins)))
+            shared.unpersist()
+        if not self._portions:
+            return rows
+        total = F.col(name) + self._summed(self._first_portion, bins)
+        return rows.withColumn(name, total / sum(map(len, self._portions)))
 
     def importances(self) -> DataFrame:
         """Per ``slot`` split on: its share of a tree's error reduction, averaged over the trees."""
-        column = F.col("column")
-        slot = F.when(column < self.numeric_count, column).otherwise(F.col("low").cast("long"))
-        splits = self.nodes.where(column != tree.LEAF)
+        slot = F.expr(f"if(input < {len(self.origins)}, input, cut - 1)")
+        splits = self.splits.where(F.col("node") > 0)
         per_tree = splits.groupBy("tree").agg(F.sum("gain").alias("tree_gain"))
         shares = (
             splits.join(per_tree, "tree")
-            .groupBy(slot.alias("slot"))
+            .groupBy(slot.cast("long").alias("slot"))
             .agg(F.sum(F.col("gain") / F.col("tree_gain")).alias("shares"))
         )
         trees = per_tree.select(F.count("*")).scalar()
         return shares.select("slot", (F.col("shares") / trees).alias("importance"))
 
+    @cached_property
+    def _portions(self) -> list[tuple[int, ...]]:
+        """The trees, in groups that their counted splits show to be small enough to broadcast."""
+        sizes = dict(self.splits.groupBy("tree").count().collect())
+        return _in_portions(sorted(sizes), max(sizes.values(), default=1))
 
-def fit_forest(
-    examples: DataFrame, row_count: int, numeric_count: int, settings: ForestSettings
-) -> Forest:
-    """Train on ``row_count`` rows of ``example_id`` (a hash), ``inputs`` and ``target``."""
-    bags, copies = _bagging(max(row_count, 1), settings)
-    first_bag = F.pmod(F.xxhash64("example_id", F.lit(settings.seed)), bags)
-    dealt = examples.withColumn("bag", F.explode(F.sequence(first_bag, first_bag + copies - 1)))
-    root = F.lit(1).cast("long")
-    dealt = dealt.withColumns({"bag": (F.col("bag") % bags).cast("int"), "node": root})
-
-    if bags < settings.trees or row_count * copies / bags <= settings.task_rows:
-        nodes = _grow(dealt.repartitionById(bags, "bag"), bags, numeric_count, settings)
-    else:
-        nodes = reduce(DataFrame.unionByName, _grow_in_parts(dealt, numeric_count, settings))
-    return Forest(stage(nodes), numeric_count)
-
-
-def _bagging(row_count: int, settings: ForestSettings) -> tuple[int, int]:
-    """How many bags there are, and into how many of them each row goes."""
-    full_bags = row_count / settings.bag_rows
-    bags = min(settings.trees, _BAGS_PER_STEP * math.ceil(full_bags / _BAGS_PER_STEP))
-    copies = min(round(bags / full_bags), int(bags * _LARGEST_BAG_SHARE))
-    return bags, max(copies, 1)
-
-
-def _grow(
-    rows: DataFrame,
-    bags: int,
-    numeric_count: int,
-    settings: ForestSettings,
-    most_levels: int | None = None,
-) -> DataFrame:
-    """Grow, below each ``node`` of each ``bag``, that part of all trees of the bag."""
-    trees, max_depth, seed = settings.trees, settings.max_depth, settings.seed
-    limits = {"numeric_count": numeric_count, "min_leaf_rows": settings.min_leaf_rows}
-
-    def grow_trees(group: pa.Table) -> pa.Table:
-        bag, root = group["bag"][0].as_py(), group["node"][0].as_py()
-        group = group.sort_by("example_id")
-        flat = group["inputs"].combine_chunks().flatten().to_numpy()
-        inputs = np.ascontiguousarray(flat.reshape(len(group), -1).T)
-        target, order = group["target"].to_numpy(), inputs.argsort(axis=1, kind="stable")
-        levels = min(max_depth + 1 - root.bit_length(), most_levels or max_depth)
-
-        numbers = range(bag, trees, bags)
-        size = math.ceil(len(group) * (_SHARE_OF_SHARED_BAG if len(numbers) > 1 else 1))
-        grown = []
-        for number in numbers:
-            drawn = np.random.default_rng([seed, number]).permutation(len(group))[:size]
-            nodes = tree.grow(inputs, target, order, drawn, root=root, levels=levels, **limits)
-            grown.append(pa.table({"tree": np.full(len(nodes["node"]), number), **nodes}))
-        return pa.concat_tables(grown)
-
-    needed = rows.select("bag", "node", "example_id", "inputs", "target")
-    return needed.groupBy("bag", "node").applyInArrow(grow_trees, NODE_SCHEMA)
-
-
-def _grow_in_parts(
-    rows: DataFrame, numeric_count: int, settings: ForestSettings
-) -> Iterator[DataFrame]:
-    """Grow one tree per bag where the bags are too large for a task.
-
-    A node with too many rows gets a *crown*, a few levels whose splits are chosen on a task's worth
-    of its rows. All its rows then move down to the crown's tips, and the tips are treated the same
-    way. Every leaf is thus fitted on all the rows that reach it.
-    """
-    part, size = ["bag", "node"], F.col("size")
-    while True:
-        sizes = rows.groupBy(part).agg(F.count("*").alias("size"), F.avg("target").alias("exact"))
-        large, seen = stage_and_measure(sizes.where(size > settings.task_rows), nodes=F.count("*"))
-        fitting = skew_join(rows, large, part, "left_anti")
-        yield _grow(fitting, settings.trees, numeric_count, settings)
-        if not seen["nodes"]:
-            return
-
-        is_drawn = F.pmod(F.xxhash64("example_id", "node"), size) < settings.task_rows
-        drawn = skew_join(rows, large, part).where(is_drawn)
-        crowns = stage(_grow(drawn, settings.trees, numeric_count, settings, _CROWN_LEVELS))
-        splits = crowns.where(F.col("column") != tree.LEAF)
-        split_nodes = splits.select(F.col("tree").cast("int").alias("bag"), "node")
-        yield _with_full_gain(splits, large, settings.task_rows)
-        yield large.join(split_nodes, part, "left_anti").selectExpr(
-            "bag AS tree",
-            "node",
-            f"{tree.LEAF} AS column",
-            *(f"0D AS {name}" for name in ("low", "high", "gain")),
-            "exact AS mean",
-        )
-        rows = stage(_move_to_tips(skew_join(rows, split_nodes, part, "left_semi"), crowns))
+    @cached_property
+    def _first_portion(self) -> Broadcast:
+        return _share_trees(self.splits, self._portions[0])
 
+    def _summed(self, shared: Broadcast, bins: Column) -> Column:
+        numeric_count = len(self.origins)
 
-def _with_full_gain(splits: DataFrame, large: DataFrame, drawn_rows: int) -> DataFrame:
-    """Scale the gains of crown splits up from the drawn rows to all rows of the crown's root."""
-    ancestors = F.array(*(F.shiftright("node", steps) for steps in range(_CROWN_LEVELS)))
-    roots = large.select(F.col("bag").alias("tree"), F.col("node").alias("root"), "size")
-    rooted = splits.withColumn("root", F.explode(ancestors)).join(roots, ["tree", "root"])
-    full_gain = F.col("gain") * F.col("size") / drawn_rows
-    return rooted.withColumn("gain", full_gain).drop("root", "size")
+        @F.arrow_udf("double")
+        def leaf_sum(arrays: pa.Array) -> pa.Array:
+            (levels, means), everyone = shared.value, np.arange(len(arrays))
+            by_input = arrays.flatten().to_numpy().reshape(len(arrays), -1).T
+            total, leaves = np.zeros((2, len(arrays)))
+            for root in range(1, len(means[0]), 2):
+                path = descend(levels, by_input, numeric_count, everyone, root)
+                for (rows, places), of_place in zip(path, means):
+                    leaves[rows] = of_place[places]
+                total += leaves
+            return pa.array(total)
 
+        return leaf_sum(bins)
 
-def _move_to_tips(rows: DataFrame, crowns: DataFrame) -> DataFrame:
-    """Set each row's ``node`` to the tip that it reaches in the crown below its present node."""
-    shared = _broadcast_nodes(crowns)
 
-    @F.arrow_udf("long")
-    def crown_tip(bag: pa.Array, node: pa.Array, arrays: pa.Array) -> pa.Array:
-        table = shared.value
-        start = tree.find(table, bag.to_numpy(), node.to_numpy())
-        inputs = arrays.flatten().to_numpy().reshape(len(arrays), -1)
-        return pa.array(table["node"][tree.descend(table, inputs, start)], pa.int64())
+def bootstrap_weight(tree: Column, seed: int) -> Column:
+    """How often the row with this ``example_id`` is drawn for a tree: Poisson with mean 1."""
+    uniform = F.shiftrightunsigned(F.xxhash64("example_id", tree, F.lit(seed)), 11) / 2.0**53
+    weight = F.when(uniform < _POISSON_STEPS[0], 0)
+    for count, step in enumerate(_POISSON_STEPS[1:], 1):
+        weight = weight.when(uniform < step, count)
+    return weight.otherwise(len(_POISSON_STEPS)).cast("tinyint")
 
-    return rows.withColumn("node", crown_tip("bag", "node", "inputs"))
 
+def fit_forest(
+    examples: DataFrame, numeric_count: int, settings: ForestSettings, *, task_rows: int = TASK_ROWS
+) -> Forest:
+    """Train on rows of ``example_id``, ``inputs`` and a whole-number ``target``.
 
-def _broadcast_nodes(nodes: DataFrame) -> Broadcast:
-    """Send nodes to the executors. Their number is bounded by ``MAX_NODES``, not by the data."""
-    numbers = {name: F.col(name).cast("int") for name in ("tree", "node", "column")}
-    table = nodes.drop("gain").withColumns(numbers).toArrow()
-    arrays = {name: table[name].to_numpy() for name in table.column_names}
-    return nodes.sparkSession.sparkContext.broadcast(tree.linked(arrays))
+    A slot of -1 stands for no indicator. ``task_rows`` only says how the work is cut up.
+    """
+    least = F.array(*(F.expr(f"min(inputs[{number}])") for number in range(numeric_count)))
+    last_slot = F.expr(f"max(array_max(slice(inputs, {numeric_count + 1}, size(inputs))))")
+    needed = examples.select("example_id", "inputs", F.col("target").cast("long"))
+    stored, seen = stage_and_measure(needed, count=F.count("*"), least=least, last_slot=last_slot)
+    if (seen["last_slot"] or 0) + 1 >= 1 << node_statistics.BIN_BITS:
+        raise ValueError(f"A forest takes fewer than 2^{node_statistics.BIN_BITS} indicators")
+    origins = [value or 0.0 for value in seen["least"]]
+    binned = stored.select("example_id", "target", _bins(origins).alias("bins"))
+
+    # Sampled ranges are uneven, so shards get some room. Rows with like targets tend to share
+    # their deep nodes, and keeping them together leaves fewer statistics to shuffle.
+    shards = math.ceil(1.25 * max(seen["count"], 1) / min(task_rows, TASK_ROWS))
+    sharded = binned.repartitionByRange(shards, "target", "example_id")
+    most_splits = min(2**settings.max_depth, seen["count"] // settings.min_leaf_rows + 1)
+    levels = [
+        level
+        for trees in _in_portions(range(settings.trees), most_splits)
+        for level in _grow(_lay_out(sharded, shards, trees, settings.seed), numeric_count, settings)
+    ]
+    means = F.zip_with("totals", "weights", F.try_divide).alias("means")
+    splits = reduce(DataFrame.union, levels).select("tree", "node", "input", "cut", "gain", means)
+    forest = Forest(stage(splits), origins)
+    release(stored, *levels)
+    return forest
+
+
+def _in_portions(trees: Sequence[int], splits_per_tree: int) -> list[tuple[int, ...]]:
+    if splits_per_tree > SHARED_SPLITS:
+        raise ValueError(f"One tree of {splits_per_tree} splits is too large; lower the depth")
+    return list(batched(trees, SHARED_SPLITS // splits_per_tree))
+
+
+def _bins(origins: Sequence[float]) -> Column:
+    """The ``inputs`` as bins: 0 for a number up to its origin and for no slot, else positive."""
+    least = F.lit(list(origins))
+
+    def to_bin(value: Column, number: Column) -> Column:
+        scale = F.floor(_BINS_PER_E_FOLD * F.least(F.log(value - least[number]), F.lit(750)))
+        of_number = F.when(value > least[number], _BIN_OF_ONE + scale).otherwise(0)
+        return F.when(number < len(origins), of_number).otherwise(value + 1).cast("int")
+
+    return F.transform("inputs", to_bin)
+
+
+def _lay_out(sharded: DataFrame, shards: int, trees: Sequence[int], seed: int) -> DataFrame:
+    """Store the rows with their ``draws``: the weights in consecutive trees from ``first_tree``.
+
+    Where there are fewer shards than cores, several tasks share out the trees of each shard.
+    """
+    cores = sharded.sparkSession.sparkContext.defaultParallelism
+    step = math.ceil(len(trees) / math.ceil(cores / shards))
+    firsts, first = list(trees[::step]), F.col("first_tree")
+    numbers = F.sequence(first, F.least(first + step - 1, F.lit(trees[-1])))
+    task = F.spark_partition_id() * len(firsts) + F.col("group")
+    return stage(
+        sharded.select("*", F.posexplode(F.lit(firsts)).alias("group", "first_tree"))
+        .withColumn("task", task)
+        .repartitionById(shards * len(firsts), "task")
+        .withColumn("draws", F.transform(numbers, lambda tree: bootstrap_weight(tree, seed)))
+        .select("first_tree", "draws", "target", "bins")
+    )
+
+
+def _grow(rows: DataFrame, numeric_count: int, settings: ForestSettings) -> Iterator[DataFrame]:
+    """The stored splits of one level after another, beginning with node 0 of every tree."""
+    spark = rows.sparkSession
+    limits = {"numeric_count": numeric_count, "min_leaf_rows": settings.min_leaf_rows}
+    drawn = rows.selectExpr("first_tree", "target", "posexplode(draws) AS (number, weight)")
+    roots = drawn.where("weight > 0").groupBy(F.expr("first_tree + number AS tree"))
+    above_root = ["0L AS node", "-1 AS input", "0 AS cut", "0D AS gain"]
+    above_root += [f"array(0D, {total}) AS {name}s" for name, total in _SUMS.items()]
+    splits = stage(roots.agg(*map(F.expr, above_root)))
+    yield splits
+
+    found, routes = _fetch(splits), []
+    root_places = {tree: 2 * place + 1 for place, tree in enumerate(found["tree"].tolist())}
+    while len(found["tree"]) and len(routes) < settings.max_depth:
+        parents = spark.sparkContext.broadcast(found)
+        sums = _task_statistics(rows, root_places, routes[:], parents, **limits)
+        splits = stage(spark.sql(_BEST_SPLITS, limits, statistics=sums))
+        parents.unpersist()
+        yield splits
+        above, found = found, _fetch(splits)
+        routes.append(spark.sparkContext.broadcast(_level(above, found)))
+    for route in routes:
+        route.unpersist()
+    release(rows)
+
+
+def _task_statistics(
+    rows: DataFrame,
+    root_places: dict[int, int],
+    routes: list[Broadcast],
+    parents: Broadcast,
+    numeric_count: int,
+    min_leaf_rows: int,
+) -> DataFrame:
+    """Each task's sums by input and bin, for the children of the splits in ``parents``."""
+
+    def of_tree(bins: np.ndarray, targets: np.ndarray, draws: np.ndarray, tree: int) -> Iterator:
+        above, levels = parents.value, [route.value for route in routes]
+        path = descend(levels, bins, numeric_count, np.flatnonzero(draws), root_places[tree])
+        *_, (reached, places) = path
+        places, nodes, sizes = np.unique(places, return_inverse=True, return_counts=True)
+        weights = draws[reached].astype(float)
+        members = Members(reached, nodes, weights, weights * targets[reached]).only(nodes.argsort())
+        is_whole = sizes == above["sizes"][places]
+        for sums in statistics(members, is_whole, bins, numeric_count, min_leaf_rows):
+            place = places[sums.pop("node")]
+            parent, side = np.divmod(place, 2)
+            keys = {"tree": above["tree"][parent], "node": 2 * above["node"][parent] + side}
+            of_node = {f"node_{name}": above[f"{name}s"][place] for name in _SUMS}
+            yield pa.record_batch(keys | of_node | sums)
+
+    def of_rows(held: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = pa.concat_batches(held)
+        for first_tree in table["first_tree"].unique().to_pylist():
+            group = table.filter(table["first_tree"].to_numpy() == first_tree)
+            bins, draws = (
+                group[name].flatten().to_numpy().reshape(len(group), -1).T.copy()
+                for name in ("bins", "draws")
+            )
+            for tree, of_one in enumerate(draws, first_tree):
+                if tree in root_places:
+                    yield from of_tree(bins, group["target"].to_numpy(), of_one, tree)
+
+    def of_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[pa.RecordBatch] = []
+        for piece in (one for batch in batches for one in pa.table(batch).to_batches(TASK_ROWS)):
+            if sum(map(len, held)) + len(piece) > TASK_ROWS:
+                yield from of_rows(held)
+                held = []
+            held.append(piece)
+        if held:
+            yield from of_rows(held)
+
+    return rows.mapInArrow(of_partition, _STATISTICS)
+
+
+def _fetch(splits: DataFrame) -> dict[str, np.ndarray]:
+    """Splits of a portion of the trees as arrays by tree and node; a pair takes two entries."""
+    table = splits.drop("gain").toArrow().sort_by([("tree", "ascending"), ("node", "ascending")])
+    columns = {name: table[name].combine_chunks() for name in table.column_names}
+    flat = {n: c.flatten() if pa.types.is_list(c.type) else c for n, c in columns.items()}
+    return {name: values.to_numpy(zero_copy_only=False) for name, values in flat.items()}
+
+
+def _level(above: dict[str, np.ndarray], splits: dict[str, np.ndarray]) -> Level:
+    """Link the fetched splits of one depth to their parents."""
+    _, ranks = np.unique(np.append(above["node"], splits["node"] // 2), return_inverse=True)
+    keys = np.append(above["tree"], splits["tree"]).astype(np.int64) << 32 | ranks
+    parents = np.searchsorted(*np.split(keys, [len(above["node"])]))
+    split_at = np.full(2 * len(above["node"]), -1, np.int32)
+    split_at[2 * parents + splits["node"] % 2] = np.arange(len(parents))
+    return split_at, splits["input"].astype(np.int16), splits["cut"]
+
+
+def _share_trees(splits: DataFrame, trees: Sequence[int]) -> Broadcast:
+    """Broadcast a portion of the trees: their levels, and the mean of every place by depth."""
+    found = _fetch(splits.where(F.col("tree").between(trees[0], trees[-1])))
+    found["means"], depths = found["means"].reshape(-1, 2), np.frexp(found["node"])[1]
+    layers = [{n: v[depths == depth] for n, v in found.items()} for depth in np.unique(depths)]
+    levels = list(map(_level, layers, layers[1:]))
+    means = [layer["means"].ravel() for layer in layers]
+    return splits.sparkSession.sparkContext.broadcast((levels, means))

@@ -1,67 +1,22 @@
-"""Trees against an exhaustive search, and the forest's behaviour on Spark."""
+"""The forest against an exhaustive search, whichever way its rows are cut into tasks."""
 
 from dataclasses import replace
 
 import numpy as np
 import pytest
-from hypothesis import given, settings
-from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from rationcast.model import tree
-from rationcast.model.forest import ForestSettings, fit_forest
+from rationcast.model import forest as forests
+from rationcast.model.forest import Forest, ForestSettings, bootstrap_weight, fit_forest
 from tests.builders import frame, listed
 
 NUMERIC = 2
+SMALL = ForestSettings(trees=6, max_depth=5)
 
 
-def squared_error(values):
-    return ((values - values.mean()) ** 2).sum()
-
-
-def best_gain(rows, target, min_leaf):
-    """The most that any threshold on a number, or any single indicator, takes off the error."""
-    tests = [rows[:, c] <= value for c in range(NUMERIC) for value in rows[:, c]]
-    tests += [rows[:, NUMERIC] == slot for slot in rows[:, NUMERIC] if slot >= 0]
-    gains = [
-        squared_error(target) - squared_error(target[inside]) - squared_error(target[~inside])
-        for inside in tests
-        if min(inside.sum(), (~inside).sum()) >= min_leaf
-    ]
-    return max(gains, default=0)
-
-
-@settings(max_examples=300, deadline=None, database=None, derandomize=True)
-@given(
-    st.lists(st.tuples(*[st.integers(-1, 4)] * 3, st.integers(0, 50)), min_size=1, max_size=40),
-    st.integers(1, 3),
-    st.integers(0, 5),
-)
-def test_every_split_is_a_best_one_and_every_leaf_is_final(examples, min_leaf, levels):
-    data = np.array(examples, dtype=float)
-    rows, target = data[:, :-1], data[:, -1]
-    limits = {"numeric_count": NUMERIC, "levels": levels, "min_leaf_rows": min_leaf}
-    order = rows.T.argsort(axis=1)
-    nodes = tree.grow(rows.T, target, order, np.arange(len(rows)), root=1, **limits)
-
-    members, leaf_of = {1: np.arange(len(rows))}, np.zeros(len(rows))
-    for number, column, low, high, gain, mean in sorted(zip(*nodes.values(), strict=True)):
-        here = members.pop(number)
-        best = best_gain(rows[here], target[here], min_leaf)
-        assert mean == pytest.approx(target[here].mean())
-        if column == tree.LEAF:
-            assert number >= 2**levels or best < 1e-9
-            leaf_of[here] = number
-            continue
-        inside = (low <= rows[here, column]) & (rows[here, column] <= high)
-        members[2 * number], members[2 * number + 1] = sides = here[inside], here[~inside]
-        achieved = squared_error(target[here]) - sum(squared_error(target[side]) for side in sides)
-        assert number < 2**levels and min(map(len, sides)) >= min_leaf
-        assert gain == pytest.approx(best, abs=1e-9) and achieved == pytest.approx(best, abs=1e-9)
-    assert not members
-
-    table = tree.linked(nodes | {"tree": np.zeros(len(nodes["node"]), dtype=int)})
-    reached = tree.descend(table, rows, np.zeros(len(rows), dtype=int))
-    assert table["node"][reached].tolist() == leaf_of.tolist()
+def as_examples(spark, inputs, target):
+    rows = zip(range(len(target)), inputs.astype(float).tolist(), target.tolist(), strict=True)
+    return frame(spark, "example_id long, inputs array<double>, target long", rows)
 
 
 def examples(spark, count, seed):
@@ -69,19 +24,59 @@ def examples(spark, count, seed):
     random = np.random.default_rng(seed)
     inputs = np.column_stack([random.random((count, NUMERIC)), random.integers(2, 12, count)])
     target = 100 * np.maximum(inputs[:, 0] - 0.4, 0) + 50 * (inputs[:, 2] == 7)
-    rows = zip(range(count), inputs.tolist(), target.tolist(), strict=True)
-    return frame(spark, "example_id long, inputs array<double>, target double", rows)
-
-
-SMALL = ForestSettings(trees=16, max_depth=10)
-CUT_UP = ForestSettings(trees=2, max_depth=10, bag_rows=100, task_rows=100)
-
-
-@pytest.mark.parametrize("shape", [SMALL, CUT_UP], ids=["whole bags", "bags cut into parts"])
-def test_the_forest_predicts_unseen_rows_and_credits_the_right_inputs(spark, shape):
-    forest = fit_forest(examples(spark, 3000, seed=1), 3000, NUMERIC, shape)
-    unseen = examples(spark, 500, seed=2)
-    actual, predicted = np.array(unseen.select("target", forest.predict()).collect()).T
+    return as_examples(spark, inputs, target.astype(int))
+
+
+def gain(target, weights, first):
+    def error(part):
+        return weights[part] @ (target[part] - np.average(target[part], weights=weights[part])) ** 2
+
+    return error(first | ~first) - error(first) - error(~first)
+
+
+def exhaustive_tree(inputs, target, weights, node, settings):
+    """The splits from a node down, trying every threshold and every indicator."""
+    tests = [(c, inputs[:, c] <= cut) for c in range(NUMERIC) for cut in np.unique(inputs[:, c])]
+    tests += [(NUMERIC, inputs[:, -1] == slot) for slot in np.unique(inputs[:, -1]) if slot >= 0]
+    allowed = [t for t in tests if min(t[1].sum(), (~t[1]).sum()) >= settings.min_leaf_rows]
+    gains = [round(gain(target, weights, first), 7) for _, first in allowed]
+    if node >= 2**settings.max_depth or max(gains, default=0) <= 0:
+        return
+    column, first = allowed[np.argmax(gains)]
+    means = [np.average(target[side], weights=weights[side]) for side in (first, ~first)]
+    yield node, column, max(gains), *means
+    for child, side in enumerate((first, ~first), 2 * node):
+        yield from exhaustive_tree(inputs[side], target[side], weights[side], child, settings)
+
+
+@pytest.mark.parametrize("task_rows", [1000, 30], ids=["one shard", "many shards"])
+def test_every_tree_is_the_best_one_for_its_bootstrap(spark, task_rows):
+    random = np.random.default_rng(0)
+    inputs = np.column_stack([random.integers(-3, 6, (150, NUMERIC)), random.integers(-1, 5, 150)])
+    target = random.integers(0, 900, 150) * (inputs[:, 0] > 0)
+    rows, shape = as_examples(spark, inputs, target), replace(SMALL, min_leaf_rows=3)
+
+    expected = []
+    draws = rows.sort("example_id").select([bootstrap_weight(F.lit(n), 42) for n in range(6)])
+    for tree, weights in enumerate(np.array(draws.collect()).T):
+        drawn = (values[weights > 0] for values in (inputs, target, weights))
+        expected += [(tree, *split) for split in exhaustive_tree(*drawn, 1, shape)]
+    splits = fit_forest(rows, NUMERIC, shape, task_rows=task_rows).splits.where("node > 0")
+    found = listed(splits.selectExpr("tree", "node", "input", "gain", "means[0]", "means[1]"))
+    np.testing.assert_allclose(found, sorted(expected), rtol=1e-6)
+
+
+@pytest.mark.parametrize("count", [5_000, 2_000_000])
+def test_a_tree_sees_the_same_share_of_a_table_of_any_size(spark, count):
+    weight = bootstrap_weight(F.lit(159), 42)
+    drawn = spark.range(count).toDF("example_id").agg(F.count_if(weight > 0), F.sum(weight)).first()
+    assert np.divide(drawn, count) == pytest.approx([1 - 1 / np.e, 1], abs=3 / count**0.5)
+
+
+def test_the_forest_predicts_unseen_rows_and_credits_the_right_inputs(spark):
+    forest = fit_forest(examples(spark, 3000, seed=1), NUMERIC, replace(SMALL, max_depth=7))
+    scored = forest.predict(examples(spark, 500, seed=2), "kits")
+    actual, predicted = np.array(listed(scored, "target", "kits")).T
     assert 1 - ((actual - predicted) ** 2).mean() / actual.var() > 0.97
     importance = dict(forest.importances().collect())
     assert sum(importance.values()) == pytest.approx(1)
@@ -89,35 +84,21 @@ def test_the_forest_predicts_unseen_rows_and_credits_the_right_inputs(spark, sha
     assert importance[7] == pytest.approx(0.37, abs=0.1)
 
 
-@pytest.mark.parametrize("depth", [3, 10])
-def test_a_tree_grown_in_parts_fits_its_leaves_on_all_rows(spark, depth):
-    rows = examples(spark, 2000, seed=1)
-    forest = fit_forest(rows, 2000, NUMERIC, replace(CUT_UP, trees=1, max_depth=depth))
-    nodes = listed(forest.nodes, "node", "column")
-    children = [2 * node + side for node, column in nodes if column != tree.LEAF for side in (0, 1)]
-    assert [node for node, _ in nodes] == [1, *children]
-    assert children[-1] < 2 ** (depth + 1)
-    leaves = rows.groupBy(forest.predict().alias("leaf")).avg("target").collect()
-    assert [leaf for leaf, _ in leaves] == pytest.approx([mean for _, mean in leaves])
-
-
-def test_the_forest_depends_on_the_seed_but_not_on_partitioning(spark):
+def test_the_forest_depends_on_the_seed_but_not_on_how_the_work_is_cut_up(spark, monkeypatch):
     rows = examples(spark, 400, seed=1)
+    whole = fit_forest(rows.coalesce(1), NUMERIC, SMALL)
+    predicted = listed(whole.predict(rows, "kits"), "example_id", "kits")
+    assert listed(fit_forest(rows, NUMERIC, replace(SMALL, seed=1)).splits) != listed(whole.splits)
 
-    def nodes(source, shape):
-        return listed(fit_forest(source, 400, NUMERIC, shape).nodes)
-
-    first = nodes(rows.coalesce(1), SMALL)
-    assert nodes(rows.repartition(7), SMALL) == first
-    assert nodes(rows, replace(SMALL, seed=1)) != first
+    monkeypatch.setattr(forests, "SHARED_SPLITS", 100)
+    in_parts = fit_forest(rows.repartition(7), NUMERIC, SMALL, task_rows=200)
+    assert listed(in_parts.splits) == listed(whole.splits)
+    in_turns = Forest(whole.splits, whole.origins).predict(rows, "kits")
+    np.testing.assert_allclose(listed(in_turns, "example_id", "kits"), predicted)
 
 
-def test_a_forest_without_rows_predicts_zero(spark):
-    forest = fit_forest(examples(spark, 0, seed=1), 0, NUMERIC, SMALL)
-    assert listed(examples(spark, 2, seed=1).select(forest.predict())) == [(0,), (0,)]
+@pytest.mark.parametrize(("count", "kits"), [(0, 0), (30, 4)], ids=["no rows", "constant target"])
+def test_a_forest_with_nothing_to_learn_predicts_a_constant(spark, count, kits):
+    forest = fit_forest(examples(spark, count, 1).withColumn("target", F.lit(4)), NUMERIC, SMALL)
+    assert listed(forest.predict(examples(spark, 2, seed=1), "kits"), "kits") == [(kits,)] * 2
     assert forest.importances().isEmpty()
-
-
-def test_a_forest_too_large_to_broadcast_is_refused():
-    with pytest.raises(ValueError, match="nodes"):
-        ForestSettings(max_depth=25)
