@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rationcast.operators.joins import skew_join
-from rationcast.sources.workspace import stage, stage_and_measure
+from rationcast.sources.workspace import release, stage, stage_and_measure
 
 # Hops that go into one Spark query, between two writes of the state.
 _HOPS_PER_PASS = 4
@@ -20,41 +20,47 @@ def _both_ways(links: DataFrame) -> DataFrame:
     return links.select(F.inline(ends), *links.drop("a", "b").columns)
 
 
-def nearest_origin(links: DataFrame, origins: DataFrame) -> DataFrame:
+def move_table(links: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The stored moves from ``a`` to ``b`` that searches from any of these ``node``s can make.
+
+    Only a route that ``is_new`` travels along links. Every route also stays where it is, so that a
+    hop reads the state just once.
+    """
+    roads = _both_ways(links).where(F.col("a") != F.col("b")).withColumn("is_new", F.lit(True))
+    places = roads.select("a").union(nodes.select("node")).distinct()
+    stays = places.selectExpr("a", "a AS b", "0 AS km", "explode(array(true, false)) AS is_new")
+    return stage(roads.unionByName(stays))
+
+
+def nearest_origin(
+    moves: DataFrame, origins: DataFrame, known: DataFrame | None = None
+) -> DataFrame:
     """For every ``node`` that can be reached: the closest ``origin`` and the ``route_km`` to it.
 
     ``origins`` has the column ``node``. Of equally close origins the smallest wins. All origins
     spread at once and each node keeps one route, so the state is no larger than the graph.
+    ``known`` may be the result for a larger set of origins: routes to those that remain are still
+    the best, and only the other nodes are searched for.
     """
-    # A node keeps its route by offering it to itself, so that a hop reads the state only once.
-    roads = _both_ways(links)
-    nodes = roads.select(F.col("a").alias("node")).union(origins.select("node")).distinct()
-    stays = nodes.select(F.col("node").alias("a"), F.col("node").alias("b"), F.lit(0).alias("km"))
-    moves = stage(roads.where(F.col("a") != F.col("b")).unionByName(stays))
-
-    routes = origins.select(
-        "node",
-        F.lit(0).cast("long").alias("route_km"),
-        F.col("node").alias("origin"),
-        F.lit(True).alias("is_new"),
-    )
-    travels = F.col("a") != F.col("b")
+    routes = origins.selectExpr("node", "node AS origin", "0L AS route_km")
+    if known is not None:
+        routes = skew_join(known, routes.select("origin"), ["origin"], "left_semi")
+    routes, previous = routes.withColumn("is_new", F.lit(True)), []
     # False sorts first, so a route counts as new only if it beats the one that the node had.
-    offer = F.struct(
-        (F.col("route_km") + F.col("km")).alias("route_km"), "origin", travels.alias("is_new")
-    )
+    offer = F.expr("struct(route_km + km AS route_km, origin, a <> b AS is_new)")
     while True:
         for _ in range(_HOPS_PER_PASS):
             routes = (
-                skew_join(moves, routes.withColumnRenamed("node", "a"), ["a"])
-                .where(F.col("is_new") | ~travels)
+                skew_join(moves, routes.withColumnRenamed("node", "a"), ["a", "is_new"])
                 .groupBy(F.col("b").alias("node"))
                 .agg(F.min(offer).alias("best"))
                 .select("node", "best.*")
             )
         routes, seen = stage_and_measure(routes, improved=F.count_if("is_new"))
+        release(*previous)
         if not seen["improved"]:
-            return routes.select("node", "origin", "route_km")
+            return routes
+        previous = [routes]
 
 
 def connected_groups(links: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -77,6 +83,7 @@ def connected_groups(links: DataFrame, nodes: DataFrame) -> DataFrame:
             .agg(F.bool_or(least.isNotNull()).alias("moved")),
             moved=F.count_if("moved"),
         )
+        release(edges)
         # Small star: a node's smaller neighbours are tied to the smallest of them.
         smallest = lifted.groupBy("a").agg(F.min(b).alias("least"))
         edges, tied = stage_and_measure(
@@ -85,6 +92,7 @@ def connected_groups(links: DataFrame, nodes: DataFrame) -> DataFrame:
             .agg(F.bool_or(b != least).alias("moved")),
             moved=F.count_if("moved"),
         )
+        release(lifted)
         if not seen["moved"] and not tied["moved"]:
             roots = edges.select(a.alias("node"), b.alias("root"))
             return nodes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))

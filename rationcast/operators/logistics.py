@@ -10,16 +10,16 @@ from pyspark.sql import functions as F
 
 from rationcast.functions.numbers import at_least_zero
 from rationcast.functions.text import district_name, is_filled
-from rationcast.operators.graph import connected_groups, nearest_origin
+from rationcast.operators.graph import connected_groups, move_table, nearest_origin
 from rationcast.operators.joins import skew_join
 from rationcast.operators.matching import match_in_order, take_up_to
-from rationcast.operators.playbook import serving_order
 from rationcast.settings import HIGH
-from rationcast.sources.workspace import stage, stage_and_measure
+from rationcast.sources.outputs import empty_table
+from rationcast.sources.schemas import LONG, TEXT, schema_of
+from rationcast.sources.workspace import release, stage, stage_and_measure
 
-DIRECT_PASSES = 8
-
-_SHIPMENT = ("warehouse_id", "from_district", "to_district", "via_district", "route_km", "kits")
+_SHIPMENT = ("warehouse_id", "from_district", "to_district", "route_km", "kits")
+_FLOW = schema_of((TEXT, ["from_district", "to_district"]), (LONG, ["route_km", "kits"]))
 
 
 def open_roads(links: DataFrame) -> DataFrame:
@@ -35,12 +35,6 @@ def open_roads(links: DataFrame) -> DataFrame:
     return pairs.agg(F.min("distance_km").alias("km"))
 
 
-def _routes_from(roads: DataFrame, districts: DataFrame, origin: str, km: str) -> DataFrame:
-    """For every reachable ``district``, the closest of ``districts`` and the distance to it."""
-    routes = nearest_origin(roads, districts.select(F.col("district").alias("node")))
-    return routes.toDF("district", origin, km)
-
-
 def _with_group(districts: DataFrame, roads: DataFrame) -> DataFrame:
     """Add ``root``, which is the same for all districts that can reach each other."""
     grouped = connected_groups(roads, districts.withColumnRenamed("district", "node"))
@@ -50,7 +44,9 @@ def _with_group(districts: DataFrame, roads: DataFrame) -> DataFrame:
 def nearest_sources(plan: DataFrame, roads: DataFrame) -> DataFrame:
     """For each short district, the closest one with spare stock; nulls if none can be reached."""
     sources = plan.where(F.col("surplus_kits") > 0).select("district", "surplus_kits")
-    routes = _routes_from(roads, sources, "source_district", "route_km")
+    origins = sources.selectExpr("district AS node")
+    routes = nearest_origin(move_table(roads, origins), origins)
+    routes = routes.selectExpr("node AS district", "origin AS source_district", "route_km")
     spare = sources.toDF("source_district", "source_surplus_kits")
     offers = skew_join(routes, spare, ["source_district"])
     short = plan.where(F.col("shortage_kits") > 0).select("district", "shortage_kits")
@@ -71,103 +67,66 @@ def supply_groups(plan: DataFrame, roads: DataFrame) -> DataFrame:
     return skew_join(members.select("district", "root"), balances, ["root"]).drop("root")
 
 
-def transfer_plan(
-    plan: DataFrame, warehouses: DataFrame, roads: DataFrame, direct_passes: int = DIRECT_PASSES
-) -> DataFrame:
+def transfer_plan(plan: DataFrame, warehouses: DataFrame, roads: DataFrame) -> DataFrame:
     """Shipments of spare kits from warehouses to the short High-risk districts.
 
-    In each pass every warehouse offers its spare kits to the closest district that is still short,
-    and that takes what it needs, nearest first. A few passes usually settle everything. Around a
-    hub it could take one per district, so whatever is left after ``direct_passes`` is pooled within
-    each group of connected districts and handed out in serving order. Those kits go by way of the
-    group's best-connected district, ``via_district``, which spares a search between all pairs.
-
-    No district gives away kits that it needs itself, and every group moves as many as it can: the
-    lesser of its surplus and its High-risk shortage. The total distance isn't minimised.
+    Districts give and take as ``district_flows`` says, always over the shortest open route, and a
+    district sends from its fullest warehouse first. No district gives away kits that it needs
+    itself, and every group of connected districts moves as many as it can: the lesser of its
+    surplus and its High-risk shortage. The total distance isn't minimised.
     """
-    needy = plan.where((F.col("risk_level") == HIGH) & (F.col("shortage_kits") > 0))
-    needy = needy.select("district", "predicted_kits", "shortage_kits")
-    spare = _spare_stock(plan, warehouses)
-    kits, left_over = F.col("kits"), F.col("spare_kits") - F.col("kits")
-    shipments = []
-    for _ in range(direct_passes):
-        offers, seen = stage_and_measure(_direct_offers(spare, needy, roads), left=F.sum(left_over))
-        direct = {"from_district": F.col("district"), "via_district": F.lit(None).cast("string")}
-        shipments.append(offers.where(kits > 0).withColumns(direct))
-        if not seen["left"]:
-            break
-        spare = offers.where(left_over > 0).select(
-            "warehouse_id", "district", left_over.alias("spare_kits")
-        )
-        needy = stage(_still_short(needy, offers))
-    else:
-        shipments.append(_pooled_shipments(spare, needy, roads))
-    return reduce(DataFrame.union, (rows.select(*_SHIPMENT) for rows in shipments))
-
-
-def _spare_stock(plan: DataFrame, warehouses: DataFrame) -> DataFrame:
-    """Spread each district's surplus over its warehouses, emptying the fullest first."""
-    surplus = plan.where(F.col("surplus_kits") > 0).select("district", "surplus_kits")
-    shares = take_up_to(
-        skew_join(warehouses, surplus, ["district"]),
-        group="district",
-        order=[F.desc("current_stock_kits"), "warehouse_id"],
-        amount="current_stock_kits",
-        limit="surplus_kits",
-    )
-    spare = shares.select("warehouse_id", "district", F.col("taken").alias("spare_kits"))
-    return spare.where(F.col("spare_kits") > 0)
-
-
-def _direct_offers(spare: DataFrame, needy: DataFrame, roads: DataFrame) -> DataFrame:
-    """Offer each warehouse's spare kits to the closest needy district, which takes ``kits``."""
-    routes = _routes_from(roads, needy, "to_district", "route_km")
-    wanted = needy.select(F.col("district").alias("to_district"), "shortage_kits")
-    offers = take_up_to(
-        skew_join(spare, skew_join(routes, wanted, ["to_district"]), ["district"]),
-        group="to_district",
-        order=["route_km", F.desc("spare_kits"), "warehouse_id"],
-        amount="spare_kits",
-        limit="shortage_kits",
+    need = F.when(F.col("risk_level") == HIGH, F.col("shortage_kits")).otherwise(0)
+    balances = plan.select("district", F.col("surplus_kits") - need).toDF("node", "balance")
+    stock = warehouses.selectExpr(
+        "warehouse_id", "district AS from_district", "current_stock_kits AS kits"
     )
-    return offers.withColumnRenamed("taken", "kits").drop("shortage_kits")
-
-
-def _still_short(needy: DataFrame, offers: DataFrame) -> DataFrame:
-    """The needy districts that the offers didn't satisfy, with the shortage that remains."""
-    received = offers.groupBy("to_district").sum("kits").toDF("district", "received")
-    remaining = F.col("shortage_kits") - F.coalesce("received", F.lit(0))
-    updated = needy.join(received, "district", "left").withColumn("shortage_kits", remaining)
-    return updated.where(F.col("shortage_kits") > 0).drop("received")
-
-
-def _depots(roads: DataFrame) -> DataFrame:
-    """The district with the most open roads in each connected group."""
-    ends = roads.select(F.explode(F.array("a", "b")).alias("district"))
-    degrees = ends.groupBy("district").count()
-    busiest = F.min_by("district", F.struct(-F.col("count"), "district"))
-    return _with_group(degrees, roads).groupBy("root").agg(busiest.alias("district"))
-
-
-def _pooled_shipments(spare: DataFrame, needy: DataFrame, roads: DataFrame) -> DataFrame:
-    """Match spare kits with shortages group by group, and route them through the group's depot."""
-    to_depot = _routes_from(roads, _depots(roads), "via_district", "depot_km")
-    supply = skew_join(spare, to_depot, ["district"]).select(
-        "via_district",
-        "warehouse_id",
-        F.col("district").alias("from_district"),
-        F.col("depot_km").alias("inbound_km"),
-        F.col("spare_kits").alias("kits"),
-    )
-    demand = needy.join(to_depot, "district").withColumn("kits", F.col("shortage_kits"))
-    matches = match_in_order(
-        supply,
-        ["inbound_km", "warehouse_id"],
-        demand,
-        serving_order(),
-        group="via_district",
+    shipments = match_in_order(
+        stock,
+        [F.desc("kits"), "warehouse_id"],
+        stage(district_flows(balances, roads)),
+        ["route_km", "to_district"],
+        group="from_district",
         amount="kits",
     )
-    return matches.withColumns(
-        {"to_district": F.col("district"), "route_km": F.col("inbound_km") + F.col("depot_km")}
+    return shipments.select(*_SHIPMENT)
+
+
+def district_flows(balances: DataFrame, roads: DataFrame) -> DataFrame:
+    """The ``kits`` that go from each ``node`` with a positive ``balance`` to negative ones.
+
+    One rule is applied until nothing can move. Of the givers and the takers, those that are more
+    numerous each turn to the closest of the others, which serves its callers nearest first for as
+    long as it can. A hub is thus settled with all of its neighbours in a single pass.
+    """
+    moves, balance = move_table(roads, balances), F.col("balance")
+    sides = {"givers": F.count_if(balance > 0), "takers": F.count_if(balance < 0)}
+    flows, routes = [empty_table(roads.sparkSession, _FLOW)], {}
+    waiting, seen = stage_and_measure(balances.where(balance != 0), **sides)
+    while seen["givers"] and seen["takers"]:
+        sign = 1 if seen["givers"] < seen["takers"] else -1
+        called, stale = waiting.where(sign * balance > 0), routes.get(sign)
+        routes[sign] = nearest_origin(moves, called, stale)
+        calls = stage(_served_calls(waiting.where(sign * balance < 0), called, routes[sign]))
+        giver, taker = ("origin", "node")[::sign]
+        flows.append(calls.where("taken > 0").select(giver, taker, "route_km", "taken"))
+
+        # A caller that reaches nobody now never will, and so isn't carried on.
+        left = called.union(calls.select("node", balance + sign * F.col("taken")))
+        left = left.union(calls.select("origin", -sign * F.col("taken")))
+        left, spent = left.groupBy("node").agg(F.sum(balance).alias("balance")), waiting
+        waiting, seen = stage_and_measure(left.where(balance != 0), **sides)
+        release(*(table for table in (spent, stale) if table is not None))
+    return reduce(DataFrame.union, flows)
+
+
+def _served_calls(callers: DataFrame, called: DataFrame, routes: DataFrame) -> DataFrame:
+    """Each caller with the closest ``origin``, and the amount ``taken`` off both their balances."""
+    limits = called.select(F.col("node").alias("origin"), F.abs("balance").alias("limit"))
+    calls = callers.withColumn("amount", F.abs("balance")).join(routes, "node")
+    return take_up_to(
+        skew_join(calls, limits, ["origin"]),
+        group="origin",
+        order=["route_km", F.desc("amount"), "node"],
+        amount="amount",
+        limit="limit",
     )

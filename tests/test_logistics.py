@@ -7,7 +7,7 @@ from random import Random
 
 import pytest
 
-from rationcast.operators.graph import connected_groups, nearest_origin
+from rationcast.operators.graph import connected_groups, move_table, nearest_origin
 from rationcast.operators.logistics import transfer_plan
 from rationcast.queries import starting_points_sql, supply, supply_sql
 from tests.builders import frame, listed
@@ -36,14 +36,18 @@ def tangle() -> list[tuple[str, str, int]]:
     return links + [(*random.choices(names[38:], k=2), random.randint(0, 3)) for _ in range(28)]
 
 
-def test_nearest_origin_breaks_ties_by_name(spark, tangle, many_partitions):
-    origins = [tangle[0][0], tangle[25][1], tangle[26][1], "island"]
-    km = all_distances(tangle, origins)
-    best = {node: min((km[origin, node], origin) for origin in origins) for node, _ in list(km)}
-    routes = nearest_origin(frame(spark, LINKS, tangle), frame(spark, "node string", zip(origins)))
-    assert listed(routes) == sorted(
-        (node, origin, length) for node, (length, origin) in best.items() if length < math.inf
-    )
+def test_nearest_origin_breaks_ties_by_name_also_when_origins_drop_out(
+    spark, tangle, many_partitions
+):
+    names = [tangle[25][1], tangle[0][0], tangle[26][1], "island"]
+    km, routes = all_distances(tangle, names), None
+    moves = move_table(frame(spark, LINKS, tangle), frame(spark, "node string", zip(names)))
+    for origins in (names, names[1:]):
+        best = {node: min((km[origin, node], origin) for origin in origins) for node, _ in list(km)}
+        routes = nearest_origin(moves, frame(spark, "node string", zip(origins)), routes)
+        assert listed(routes, "node", "origin", "route_km") == sorted(
+            (node, origin, length) for node, (length, origin) in best.items() if length < math.inf
+        )
 
 
 def test_groups_are_named_after_their_smallest_node(spark, tangle, many_partitions):
@@ -82,10 +86,9 @@ def assert_possible_and_complete(shipments, plan, counted, km):
     taken, sent, received = Counter(), Counter(), Counter()
     for shipment in shipments.collect():
         start, end = shipment.from_district, shipment.to_district
-        via = shipment.via_district or start
         assert shipment.kits > 0
         assert warehouses[shipment.warehouse_id]["district"] == start
-        assert shipment.route_km == km[start, via] + km[via, end]
+        assert shipment.route_km == km[start, end]
         taken[shipment.warehouse_id] += shipment.kits
         sent[start] += shipment.kits
         received[end] += shipment.kits
@@ -107,23 +110,25 @@ def test_shipments_are_possible_and_move_all_that_can_be_moved(spark, region):
     assert_possible_and_complete(supply.stock_transfer_plan(spark, data_dir), plan, counted, km)
 
 
-def test_what_direct_passes_leave_around_a_hub_is_pooled(spark):
-    spokes = [("HUB", f"D{number}", 10 + number) for number in range(12)]
+@pytest.mark.parametrize(
+    "balances",
+    [[10, -7, 10, -10, 10, -10, 10, -10, 10, -10, -10], [500, *[-10] * 40], [-50, *[10] * 8]],
+    ids=["ten passes", "one large store", "one large need"],
+)
+def test_every_shipment_around_a_hub_takes_the_shortest_route(spark, balances):
+    names = [f"D{number:02d}" for number in range(len(balances))]
+    links = [("HUB", name, 10 + number) for number, name in enumerate(names)]
+    links.append((names[0], names[1], 3))
     districts = [
-        (name, "High", 100, 7 * km % 30 + 1, 0) if km % 2 else (name, "Low", 0, 0, km)
-        for _, name, km in spokes
+        (name, "High" if kits < 0 else "Low", max(-kits, 0), max(kits, 0))
+        for name, kits in zip([*names, "ISLAND"], [*balances, -9], strict=True)
     ]
-    plan = frame(
-        spark,
-        "district string, risk_level string, predicted_kits long, shortage_kits long, "
-        "surplus_kits long",
-        [*districts, ("ISLAND", "High", 9, 9, 0)],
-    )
-    stores = [(2 * km + n, name, km - 3) for _, name, km in spokes for n in (0, 1)]
+    columns = "district string, risk_level string, shortage_kits long, surplus_kits long"
+    plan = frame(spark, columns, districts)
+    stores = [(n, name, spare - 3) for n, (name, _, _, spare) in enumerate(districts * 2) if spare]
     warehouses = frame(spark, "warehouse_id long, district string, current_stock_kits long", stores)
 
-    shipments = transfer_plan(plan, warehouses, frame(spark, LINKS, spokes), direct_passes=2)
-    assert set(listed(shipments, "via_district")) == {(None,), ("HUB",)}
+    shipments = transfer_plan(plan, warehouses, frame(spark, LINKS, links))
     by_name = {row.district: row for row in plan.collect()}
-    km = all_distances(spokes, by_name)
+    km = all_distances(links, by_name)
     assert_possible_and_complete(shipments, by_name, warehouses.collect(), km)
