@@ -8,10 +8,15 @@ from rationcast.functions.numbers import total
 from rationcast.operators import panel
 from rationcast.operators.estimates import ESTIMATE_VERSION, usable_estimates
 from rationcast.operators.features import HISTORY_DEPTH, with_history
+from rationcast.operators.joins import skew_join
 from rationcast.operators.latest import keep_latest, latest_values
 from rationcast.plans.ingest import panel_table, stored_panel_rows
 from rationcast.sources.keyed_table import KeyedTable
-from rationcast.streaming.runner import StreamJob
+from rationcast.sources.workspace import release, stage
+from rationcast.streaming.runner import StreamJob, read_once
+
+# A month's errors are summed in this many parts, so that a late row has only one part redone.
+_ERROR_BUCKETS = 64
 
 
 def panel_upsert(records: DataFrame, root: str) -> StreamJob:
@@ -22,6 +27,7 @@ def panel_upsert(records: DataFrame, root: str) -> StreamJob:
     table = panel_table(records.sparkSession, f"{root}/panel")
     quarantine = KeyedTable(records.sparkSession, f"{root}/quarantine", ("record_id",))
 
+    @read_once
     def apply(batch: DataFrame) -> None:
         quarantine.upsert(keep_latest(panel.rejected_rows(batch), quarantine.key, RECORD_VERSION))
         rows = stored_panel_rows(batch)
@@ -41,17 +47,28 @@ def district_history(records: DataFrame, root: str) -> StreamJob:
     """Keep demand totals per district and month current.
 
     A revision can lower a peak or move a circle to another district, which no running total can
-    undo. So the current figure of every circle is stored too, and changed months are added up anew.
+    undo. So the current figure of every circle is stored too, and the district-months that a
+    changed circle has left or is in are added up anew.
     """
     circles = KeyedTable(records.sparkSession, f"{root}/circles", CIRCLE_MONTH, ("date",))
     totals = KeyedTable(records.sparkSession, f"{root}/totals", ("district", "date"))
 
-    def apply(changed: DataFrame) -> None:
-        in_reach = panel.in_months_of(circles.upsert(changed))
+    def apply(batch: DataFrame) -> None:
+        # Stored, the batch has a known size, and a small one is joined without a shuffle.
+        changed = stage(batch)
+        in_reach, district_month = panel.in_months_of(changed), list(totals.key)
+        held = circles.read().where(in_reach) if circles.exists() else changed.limit(0)
+        replaced = held.join(changed, list(CIRCLE_MONTH), "left_semi")
+        touched = changed.select(district_month).union(replaced.select(district_month)).distinct()
+
+        def if_touched(rows: DataFrame) -> DataFrame:
+            return skew_join(rows.where(in_reach), touched, district_month, "left_semi")
+
         fresh = (
-            circles.read()
-            .where(in_reach)
-            .groupBy(*totals.key)
+            if_touched(held)
+            .join(changed, list(CIRCLE_MONTH), "left_anti")
+            .unionByName(changed)
+            .groupBy(district_month)
             .agg(
                 F.count("*").alias("circles"),
                 F.count_if(F.col(TARGET) > 0).alias("affected_circles"),
@@ -60,7 +77,10 @@ def district_history(records: DataFrame, root: str) -> StreamJob:
                 F.avg("mean_rain").alias("mean_rain"),
             )
         )
-        totals.replace_part(fresh, lambda stored: stored.where(in_reach))
+        # The circles go last, so that a repeated batch still finds the districts that they left.
+        totals.replace_part(fresh, if_touched)
+        circles.upsert(changed)
+        release(changed)
 
     cleaned = panel.clean_values(panel.valid_rows(records))
     figures = ["district", "mean_rain", TARGET]
@@ -77,6 +97,7 @@ def latest_features(records: DataFrame, root: str) -> StreamJob:
     table = KeyedTable(records.sparkSession, f"{root}/features", ("object_id",))
     facts = ["date", "district", *HISTORY_SERIES.values(), *RECORD_VERSION]
 
+    @read_once
     def apply(batch: DataFrame) -> None:
         months = panel.clean_panel(batch).select("object_id", *facts)
         if table.exists():
@@ -102,21 +123,31 @@ def estimate_accuracy(estimates: DataFrame, records: DataFrame, root: str) -> St
     A join of two streams can't take a match back. Instead both go into one aggregation that holds
     the newest estimate and the newest outcome of each circle and month.
     """
-    pairs = KeyedTable(records.sparkSession, f"{root}/pairs", CIRCLE_MONTH, ("date",))
-    monthly = KeyedTable(records.sparkSession, f"{root}/monthly", ("date",))
+    spark, part = records.sparkSession, ("date", "bucket")
+    pairs = KeyedTable(spark, f"{root}/pairs", (*part, "object_id"), ("date",))
+    sums = KeyedTable(spark, f"{root}/sums", part)
+    monthly = KeyedTable(spark, f"{root}/monthly", ("date",))
     predicted, actual = F.col("predicted_kits"), F.col(TARGET)
+    amounts = {
+        "matched": F.count(actual),
+        "waiting": F.count_if(actual.isNull()),
+        "predicted_kits": total(F.when(actual.isNotNull(), predicted)),
+        "actual_kits": total(actual),
+        "error": F.sum(F.abs(predicted - actual)),
+    }
 
     def apply(changed: DataFrame) -> None:
-        in_reach = panel.in_months_of(pairs.upsert(changed))
-        estimated = pairs.read().where(in_reach & predicted.isNotNull())
-        figures = estimated.groupBy("date").agg(
-            F.count(actual).alias("matched"),
-            F.count_if(actual.isNull()).alias("waiting"),
-            total(F.when(actual.isNotNull(), predicted)).alias("predicted_kits"),
-            total(actual).alias("actual_kits"),
-            F.avg(F.abs(predicted - actual)).alias("mean_absolute_error"),
-        )
-        monthly.upsert(figures)
+        bucket = F.pmod(F.hash("object_id"), _ERROR_BUCKETS)
+        touched = pairs.upsert(changed.withColumn("bucket", bucket))
+        months, buckets = touched.agg(*map(F.collect_set, part)).first()
+        in_reach = F.col("date").isin(months)
+        estimated = pairs.read().where(predicted.isNotNull())
+        redone = estimated.where(in_reach & F.col("bucket").isin(buckets))
+        sums.upsert(redone.groupBy(*part).agg(*(amounts[name].alias(name) for name in amounts)))
+        parts = sums.read().where(in_reach).groupBy("date")
+        figures = parts.agg(*(F.sum(name).alias(name) for name in amounts))
+        mean_error = F.try_divide("error", "matched")
+        monthly.upsert(figures.withColumn("mean_absolute_error", mean_error).drop("error"))
 
     issued = usable_estimates(estimates).select(
         *CIRCLE_MONTH, F.struct(*ESTIMATE_VERSION, predicted).alias("estimate")
@@ -132,4 +163,4 @@ def estimate_accuracy(estimates: DataFrame, records: DataFrame, root: str) -> St
             F.max("outcome")[TARGET].alias(TARGET),
         )
     )
-    return StreamJob(current, apply, root, monthly, [pairs])
+    return StreamJob(current, apply, root, monthly, [pairs, sums])
