@@ -58,3 +58,17 @@ def with_running_totals(
     so_far = Window.partitionBy(_SLICE_KEY).orderBy("_serial")
     totals = {name: F.col(f"_before_{name}") + F.sum(name).over(so_far) for name in amounts}
     return sliced.join(shifts, _SLICE_KEY).withColumns(totals).drop(*shifts.columns, "_serial")
+
+
+def with_chain_start(values: DataFrame, group: str, value: str, tolerance: float) -> DataFrame:
+    """The distinct non-null values of each group, with the ``chain_start`` that stands for each.
+
+    That is the least value which it reaches by steps of at most ``tolerance`` through the group.
+    """
+    numbered = stage(with_place(values.select(group, value).dropna().distinct(), [group, value]))
+    below = numbered.select(group, F.expr("place + 1 AS place"), F.col(value).alias("_below"))
+    is_start = F.coalesce(F.col(value) - F.col("_below") > tolerance, F.lit(True))
+    paired = numbered.join(below, [group, "place"], "left")
+    chains = stage(with_running_totals(paired, ["place"], {"_chain": is_start.cast("long")}))
+    starts = chains.where(is_start).select("_chain", F.col(value).alias("chain_start"))
+    return chains.join(starts, "_chain").select(group, value, "chain_start")

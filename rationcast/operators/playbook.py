@@ -6,8 +6,10 @@ from pyspark.sql import functions as F
 from rationcast.columns import DISTRICT_MONTH
 from rationcast.functions import rules
 from rationcast.functions.numbers import at_least_zero, total
-from rationcast.operators.ordering import with_place, with_running_totals
-from rationcast.settings import AT_RISK, LOW
+from rationcast.operators.joins import skew_join
+from rationcast.operators.ordering import with_chain_start, with_place, with_running_totals
+from rationcast.settings import AT_RISK, LOW, SIGNAL_TOLERANCE
+from rationcast.sources.workspace import stage
 
 
 def at_risk(plan: DataFrame) -> DataFrame:
@@ -33,11 +35,27 @@ def road_density(circles: DataFrame) -> DataFrame:
 
 
 def rank_by_signals(month_plan: DataFrame, circles: DataFrame) -> DataFrame:
-    """Number a month's at-risk districts by demand, shortage, water, rain and access together."""
-    signals = ("predicted_kits", "shortage_kits", "inundation_pct", "mean_rain", "road_density")
-    districts = at_risk(month_plan).join(road_density(circles), "district", "left")
-    urgency = rules.urgency(*map(F.col, signals))
-    return with_place(districts.select("district", *signals), [urgency.desc(), "district"])
+    """Number a month's at-risk districts by demand, shortage, water, rain and access together.
+
+    Measured values that differ only by rounding noise are made equal first. So a district that is
+    really worse off on one signal, and no better off on any, always comes before the other.
+    """
+    counted = ["predicted_kits", "shortage_kits"]
+    measured = ["inundation_pct", "mean_rain", "road_density"]
+    with_access = at_risk(month_plan).join(road_density(circles), "district", "left")
+    districts = stage(with_access.select("district", *counted, *measured))
+
+    values = districts.unpivot("district", measured, "signal", "value")
+    starts = with_chain_start(values, "signal", "value", SIGNAL_TOLERANCE)
+    levelled = skew_join(values, starts, ["signal", "value"]).groupBy("district")
+    levels = F.map_from_entries(F.collect_list(F.struct("signal", "chain_start"))).alias("levels")
+    water, rain, roads = (F.col("levels")[name] for name in measured)
+    kits, short = map(F.col, counted)
+    # Where a difference is too small to move the score, the signals themselves decide.
+    order = [column.desc() for column in (rules.urgency(kits, short, water, rain, roads), kits)]
+    order += [short.desc(), water.desc(), rain.desc(), roads.asc_nulls_last(), "district"]
+    comparable = districts.join(levelled.agg(levels), "district", "left")
+    return with_place(comparable, order).drop("levels")
 
 
 def share_surplus(stocked_plan: DataFrame) -> DataFrame:

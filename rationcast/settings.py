@@ -11,10 +11,14 @@ SEASON_LENGTH = len(MONSOON_MONTHS)
 # A stress scenario assumes weather that is exceeded in one year out of ten.
 STRESS_SHARE = 0.9
 SCENARIO_LABEL = "Historical P90 same-month stress scenario for %s"
+NO_SCENARIO_LABEL = "Forecast scenario not recorded"
 
 # Smaller differences between two measured values are rounding noise.
 TOLERANCE = 1e-6
 
+# Two districts are equally urgent on a signal if steps this small lead from one value to the other.
+SIGNAL_TOLERANCE = 1e-9
+
 HOLDOUT_START = date(2025, 1, 1)
 FALLBACK_TRAIN_SHARE = 0.8
 

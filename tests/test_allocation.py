@@ -105,6 +105,16 @@ def test_a_district_that_is_worse_off_on_all_signals_comes_first(request, spark,
             assert one["place"] < other["place"]
 
 
+def test_rounding_noise_on_one_signal_cannot_outweigh_a_real_difference(spark):
+    # Steps within the tolerance lead from C's inundation to A's, and only C has more rain.
+    signals = [("A", 0.5 + 18e-10, 300.0), ("B", 0.5 + 9e-10, 300.0), ("C", 0.5, 300.0 + 1e-7)]
+    plan = frame(spark, "district string, inundation_pct double, mean_rain double", signals)
+    plan = plan.selectExpr("*", "'High' AS risk_level", "9 AS predicted_kits", "0 AS shortage_kits")
+    circles = frame(spark, "district string, road_length double, rc_area double", [])
+    ranking = playbook.rank_by_signals(plan, circles)
+    assert listed(ranking, "place", "district") == [(1, "C"), (2, "A"), (3, "B")]
+
+
 @pytest.mark.parametrize(
     ("pairs", "expected"),
     [
