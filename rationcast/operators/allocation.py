@@ -1,6 +1,6 @@
 """From predictions per circle to the monthly plan per district."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rationcast.columns import DISTRICT_MONTH
@@ -90,7 +90,7 @@ def risk_summary(totals: DataFrame, policy: AllocationPolicy = DEFAULT_POLICY) -
 
 
 def with_error_band(
-    totals: DataFrame, error_kits: Column | float | None, policy: AllocationPolicy = DEFAULT_POLICY
+    totals: DataFrame, error_kits: float | None, policy: AllocationPolicy = DEFAULT_POLICY
 ) -> DataFrame:
     """Add bounds one typical error either side of the prediction. They state no probability.
 

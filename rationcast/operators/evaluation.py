@@ -96,7 +96,7 @@ def district_outcomes(scored: DataFrame) -> DataFrame:
     )
 
 
-def band_coverage(outcomes: DataFrame, error_kits: Column | float) -> DataFrame:
+def band_coverage(outcomes: DataFrame, error_kits: float | None) -> DataFrame:
     """Per month, how often a district's real demand lay within the plan's band."""
     actual, lower, upper = map(F.col, ["actual_kits", "lower_bound_kits", "upper_bound_kits"])
     inside = actual.between(lower, upper)

@@ -39,7 +39,7 @@ def band_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often district demand fell within one measured mean error of the estimate."""
     judged = start.judged_estimates(spark, data_dir)
     judged = stage(judged.select(*DISTRICT_MONTH, TARGET, "clamped_kits", "predicted_kits"))
-    error = evaluation.accuracy_record(judged).select("mae_kits").scalar()
+    error = evaluation.accuracy_record(judged).first().mae_kits
     return evaluation.band_coverage(evaluation.district_outcomes(judged), error)
 
 

@@ -108,7 +108,7 @@ def error_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """District totals with a band of the estimates' measured mean error instead of the default."""
     measured = evaluation.accuracy_record(start.judged_estimates(spark, data_dir))
     totals = group_forecast(spark, data_dir).select(*DISTRICT_MONTH, "predicted_kits")
-    return allocation.with_error_band(totals, measured.select("mae_kits").scalar())
+    return allocation.with_error_band(totals, measured.first().mae_kits)
 
 
 def shortage_action(spark: SparkSession, data_dir: str) -> DataFrame:
