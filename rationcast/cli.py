@@ -1,6 +1,7 @@
 """Run the forecasting jobs on a folder of input tables and a project folder for their outputs."""
 
 import argparse
+import posixpath
 import sys
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, fields, replace
@@ -13,6 +14,7 @@ from rationcast.model.demand import DemandModel
 from rationcast.model.forest import DEFAULT_FOREST, ForestSettings
 from rationcast.model.studies import study_table
 from rationcast.operators import allocation, panel
+from rationcast.operators.features import HistoryModeError
 from rationcast.plans import (
     backfill,
     cycle,
@@ -28,7 +30,7 @@ from rationcast.plans import (
 from rationcast.plans.layout import Layout
 from rationcast.queries.catalog import all_queries
 from rationcast.session import build_session
-from rationcast.settings import HOLDOUT_START, HistoryMode
+from rationcast.settings import HOLDOUT_START, RISK_LEVELS, HistoryMode
 from rationcast.sources import inputs, outputs, schemas
 from rationcast.sources.keyed_table import open_table
 from rationcast.sources.workspace import shared_folder
@@ -48,6 +50,9 @@ class _Run:
     @property
     def layout(self) -> Layout:
         given = {path.name: getattr(self.args, path.name, None) for path in fields(Layout)}
+        if given["district_plan"] and not given["circle_predictions"]:
+            beside = posixpath.dirname(given["district_plan"].rstrip("/"))
+            given["circle_predictions"] = posixpath.join(beside, "circle_predictions")
         return replace(Layout.under(self.args.project), **{k: v for k, v in given.items() if v})
 
     @property
@@ -131,6 +136,16 @@ def _dashboard(run: _Run) -> DataFrame:
     return dashboard.refresh_dashboard(run.spark, run.layout)
 
 
+def _view(run: _Run) -> DataFrame:
+    """Write the dashboard for a choice of districts, risk levels and month."""
+    choices = run.args.districts, run.args.risk_levels, run.args.month, run.args.history_district
+    view = dashboard.dashboard_for(run.spark, run.layout, *choices)
+    stored = outputs.publish_parquet(view, f"{run.layout.dashboard}/selection")
+    shown = ["section", "place", "district", "forecast_scenario", "predicted_kits", "shortage_kits"]
+    headline = stored.where("section IN ('totals', 'top')").select(*shown)
+    return headline.sort("section", "place", ascending=[False, True])
+
+
 def _ship(run: _Run) -> DataFrame:
     """Plan transfers of spare kits for the stored plan's latest month."""
     sources = run.read("stock_counts"), run.read("transport_links")
@@ -157,8 +172,8 @@ def _merge(run: _Run) -> DataFrame:
 def _refresh(run: _Run) -> DataFrame:
     """Work further records into the incrementally kept training table."""
     sources = run.read("flood_records"), run.read("district_centroids")
-    table = refresh.refresh_training_table(*sources, run.layout.refreshed_training_table)
-    return table.groupBy("status").count()
+    path, mode = run.layout.refreshed_training_table, run.args.history
+    return refresh.refresh_training_table(*sources, path, mode).groupBy("status").count()
 
 
 def _backfill(run: _Run) -> None:
@@ -266,11 +281,16 @@ def _parser() -> argparse.ArgumentParser:
     job("republish", _republish, *estimated)
     job("validate", _validate, "flood_records", "training_table", "district_plan")
     job("dashboard", _dashboard, "district_plan", "training_table", "metrics", "feature_importance")
+    view = job("view", _view, "district_plan", "training_table")
+    view.add_argument("--districts", nargs="*", metavar="NAME", help="by default all")
+    view.add_argument("--risk-levels", nargs="*", choices=RISK_LEVELS, default=list(RISK_LEVELS))
+    view.add_argument("--month", help="by default the plan's latest", **month)
+    view.add_argument("--history-district", metavar="NAME", help="by default the first by name")
     job("ship", _ship, "stock_counts", "transport_links", "district_plan")
     loading = job("ingest", _ingest, "delivery_lines")
     loading.add_argument("--force", action="store_true", help="load known files again")
     job("merge", _merge, "flood_records")
-    job("refresh", _refresh, *raw)
+    job("refresh", _refresh, *raw).add_argument("--history", **history)
     archive = job("backfill", _backfill, "training_table")
     archive.add_argument("--first-month", default=HOLDOUT_START, **month)
     archive.add_argument("--redo", nargs="+", default=[], **month)
@@ -305,7 +325,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     shared_folder(spark)
     try:
         result = args.action(_Run(spark, args))
-    except (FileNotFoundError, MissingColumnsError) as problem:
+    except (FileExistsError, FileNotFoundError, HistoryModeError, MissingColumnsError) as problem:
         sys.exit(f"rationcast: {problem}")
     if result is not None:
         result.show(_SHOWN_ROWS, truncate=40)

@@ -1,5 +1,7 @@
 """What happens to a finished plan: it is checked, and turned into the dashboard's tables."""
 
+from collections.abc import Collection
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,6 +10,7 @@ from pyspark.sql import functions as F
 from rationcast.concurrency import run_together
 from rationcast.operators import quality, reports
 from rationcast.plans.layout import Layout
+from rationcast.settings import RISK_LEVELS
 from rationcast.sources import inputs, outputs, schemas
 
 
@@ -49,6 +52,7 @@ def refresh_dashboard(spark: SparkSession, layout: Layout) -> DataFrame:
         partial(publish, "district_history", reports.district_history, training),
         partial(publish, "forecast_table", reports.forecast_table, plan),
         partial(publish, "filter_choices", reports.filter_choices, plan),
+        partial(publish, "scenario_labels", reports.scenario_labels, plan),
         partial(publish, "map_points", reports.map_points, plan),
         partial(publish, "top_districts", reports.top_need, plan),
         partial(publish, "top_inputs", reports.top_inputs, importance),
@@ -62,3 +66,28 @@ def refresh_dashboard(spark: SparkSession, layout: Layout) -> DataFrame:
         }
     )
     return outputs.publish_parquet(headlines, f"{layout.dashboard}/headlines")
+
+
+def dashboard_for(
+    spark: SparkSession,
+    layout: Layout,
+    districts: DataFrame | Collection[str] | None = None,
+    risk_levels: Collection[str] = RISK_LEVELS,
+    month: date | None = None,
+    history_district: str | None = None,
+) -> DataFrame:
+    """The dashboard of the stored plan under a reader's choices, as ``reports.selection_view``.
+
+    By default it shows all districts in the plan's latest month, and the history of the first
+    district by name. An empty choice leaves zero totals, and a missing training table no history.
+    """
+    plan = outputs.read_csv(spark, layout.district_plan, schemas.DISTRICT_PLAN)
+    training = inputs.read_stage_table(
+        spark, layout.training_table, schemas.TRAINING_TABLE, optional=True
+    )
+    latest, first_district = plan.agg(F.max("date"), F.min("district")).first()
+    shown = F.lit(month or latest).cast("date")
+    wanted = plan.select("district") if districts is None else districts
+    followed = training.where(F.col("district") == (history_district or first_district))
+    chosen = reports.select_plan(plan, wanted, risk_levels, shown)
+    return reports.selection_view(plan, chosen, shown, reports.district_history(followed))

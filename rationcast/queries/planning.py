@@ -177,3 +177,17 @@ def refresh_dashboard_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     judged = evaluation.with_outcomes(final, read_parquet(spark, layout.training_table))
     publish_json(evaluation.accuracy_record(judged), layout.metrics)
     return dashboard.refresh_dashboard(spark, layout)
+
+
+def dashboard_for_selection(
+    spark: SparkSession,
+    data_dir: str,
+    districts: Collection[str] | None = None,
+    risk_levels: Collection[str] = AT_RISK,
+    month: date | None = None,
+    history_district: str | None = None,
+) -> DataFrame:
+    """Label, totals, table, top ten, map and one district's history for ``filter_plan``'s rows."""
+    chosen = start.centroids(spark, data_dir) if districts is None else districts
+    layout = _planned_project(spark, data_dir)
+    return dashboard.dashboard_for(spark, layout, chosen, risk_levels, month, history_district)

@@ -148,3 +148,36 @@ REFRESH_DASHBOARD_TABLES = f"""
         (SELECT count(DISTINCT (district, date)) FROM ({PANEL})) AS history_rows,
         0::BIGINT AS driver_rows
     FROM ({PLAN}) plan GROUP BY date"""
+
+DASHBOARD_FOR_SELECTION = f"""
+    WITH plan AS MATERIALIZED ({PLAN}),
+    newest AS (FROM plan QUALIFY date = max(date) OVER ()),
+    chosen AS (
+        SELECT *,
+            row_number() OVER (ORDER BY predicted_kits DESC, shortage_kits DESC, district) AS place
+        FROM newest SEMI JOIN district_centroids USING (district) WHERE risk_level <> 'Low')
+    SELECT 'table' AS section, place, date, district, NULL::VARCHAR AS forecast_scenario, mean_rain,
+        sum_rain, inundation_pct, predicted_kits, lower_bound_kits, upper_bound_kits,
+        current_stock_kits, shortage_kits, risk_level, recommended_action
+    FROM chosen
+    UNION ALL BY NAME
+    SELECT 'totals' AS section, 1 AS place, (SELECT max(date) FROM plan) AS date,
+        coalesce(
+            (SELECT forecast_scenario FROM newest ORDER BY predicted_kits DESC, district LIMIT 1),
+            'Forecast scenario not recorded') AS forecast_scenario,
+        coalesce(sum(predicted_kits), 0)::BIGINT AS predicted_kits,
+        coalesce(sum(shortage_kits), 0)::BIGINT AS shortage_kits,
+        count(*) FILTER (risk_level = 'High') AS high_risk_districts
+    FROM chosen
+    UNION ALL BY NAME
+    SELECT 'top' AS section, place, date, district, predicted_kits, shortage_kits
+    FROM chosen WHERE place <= 10
+    UNION ALL BY NAME
+    SELECT 'map' AS section, place, date, district, predicted_kits, risk_level, latitude AS lat,
+        longitude AS lon, greatest(predicted_kits, 1) AS bubble_size
+    FROM chosen
+    UNION ALL BY NAME
+    SELECT 'history' AS section, row_number() OVER (ORDER BY date) AS place, date, district,
+        avg(mean_rain) AS mean_rain, avg(inundation_pct) AS inundation_pct,
+        sum(kits_required)::BIGINT AS kits_required
+    FROM ({PANEL}) WHERE district = (SELECT min(district) FROM plan) GROUP BY date, district"""

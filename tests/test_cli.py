@@ -27,17 +27,30 @@ def test_stages_hand_over_through_the_paths_they_are_given(run, awkward_dir, tmp
     assert "NO JUNE" in run("predict", *project, *model)
     assert "plan_bad_predictions" in run("validate", "--data", awkward_dir, *project)
     assert "2026-06-01" in run("dashboard", *project)
-    assert "via_district" in run("ship", "--data", awkward_dir, *project)
+    view = run("view", *project, "--districts", "NO JUNE", "--month", "2026-06-01")
+    assert "Historical P90" in view and view.count(" top|") == 1
+    assert "route_km" in run("ship", "--data", awkward_dir, *project)
 
     (tmp_path / "inbox").mkdir()
     shutil.copy(f"{awkward_dir}/weather_bulletins.parquet", tmp_path / "inbox")
     run("stream", "rescoring", "--weather-bulletins", tmp_path / "inbox", *project, *model)
-    assert (tmp_path / "project/streams/rescoring/model-1-input-1/predictions/v000002").is_dir()
+    rescored = tmp_path / "project/streams/rescoring/model-1-input-1/predictions"
+    assert (rescored / "_versions/v000002").is_dir()
+
+    run("prepare", "--data", awkward_dir, *project)
+    with pytest.raises(SystemExit, match="has current_row history features, but past_only"):
+        run("predict", *project, *model)
+
+
+def test_circle_rows_land_beside_a_plan_that_is_written_elsewhere(run, awkward_dir, tmp_path):
+    paths = ("--project", tmp_path / "project", "--district-plan", tmp_path / "out/plan")
+    run("plan-estimates", "--data", awkward_dir, *paths)
+    assert sorted(one.name for one in tmp_path.glob("*/*")) == ["circle_predictions", "plan"]
 
 
 def test_a_query_can_be_published_as_csv(run, awkward_dir, tmp_path):
     run("query", "next_period", "--data", awkward_dir, "--csv", tmp_path)
-    (written,) = tmp_path.glob("v*/*.csv")
+    (written,) = tmp_path.glob("*.csv")
     (row,) = csv.DictReader(written.read_text().splitlines())
     assert row["timeperiod"] == "2026_06"
 

@@ -9,6 +9,7 @@ from rationcast.operators import allocation, features
 from rationcast.plans import dashboard, partner_plans
 from rationcast.plans.layout import Layout
 from rationcast.plans.refresh import refresh_training_table
+from rationcast.settings import NO_SCENARIO_LABEL, HistoryMode
 from rationcast.sources import outputs
 from tests.builders import frame, input_table, listed, record
 from tests.comparison import assert_same_rows
@@ -53,6 +54,17 @@ def test_applying_the_same_records_again_writes_nothing(spark, tmp_path):
     assert newest_rows(spark, str(tmp_path)).isEmpty()
 
 
+def test_a_refresh_keeps_past_only_features_and_refuses_the_other_mode(spark, tmp_path):
+    path, centroids = str(tmp_path), input_table(spark, "district_centroids", [])
+    known, new = (input_table(spark, "flood_records", rows) for rows in (KNOWN[:6], KNOWN[6:]))
+    refresh_training_table(known, centroids, path, HistoryMode.PAST_ONLY)
+    refreshed = refresh_training_table(new, centroids, path, HistoryMode.PAST_ONLY)
+    rebuilt = features.training_table(known.union(new), centroids, HistoryMode.PAST_ONLY)
+    assert_same_rows(refreshed.select(*rebuilt.columns), rebuilt)
+    with pytest.raises(features.HistoryModeError, match="has past_only"):
+        refresh_training_table(new, centroids, path)
+
+
 def plan_of(spark, *districts):
     columns = "date date, district string, predicted_kits long, mean_rain double"
     return allocation.district_plan(frame(spark, columns, [(JUNE, *row) for row in districts]))
@@ -113,3 +125,29 @@ def test_the_dashboard_needs_the_plan_and_nothing_else(spark, tmp_path):
     assert listed(headlines) == [(JUNE, 1, 300, 50, 1, "X", None, None, 0, 0)]
     points = outputs.read_parquet(spark, f"{layout.dashboard}/map_points")
     assert listed(points, "lat", "lon", "bubble_size") == [(26.2, 92.6, 300)]
+    labels = outputs.read_parquet(spark, f"{layout.dashboard}/scenario_labels")
+    assert listed(labels) == [(JUNE, NO_SCENARIO_LABEL, allocation.ESTIMATE_NOTE)]
+
+
+def test_a_selection_shapes_all_sections_but_not_the_label(spark, tmp_path):
+    layout, may = Layout.under(str(tmp_path)), date(2026, 5, 1)
+    with pytest.raises(outputs.MissingOutputError, match="district_plan"):
+        dashboard.dashboard_for(spark, layout)
+
+    columns = ("object_id", "district", "timeperiod", "forecast_scenario", "estimated_kits")
+    rows = [("a", "A", "2026_05", "wet", 900), ("b", "B", "2026_05", "dry", 300)]
+    rows += [("c", "C", "2026_05", "dry", 0), ("a", "A", "2026_06", None, 1)]
+    issues = input_table(spark, "partner_estimates", [dict(zip(columns, row)) for row in rows])
+    partner_plans.publish_plan(issues, input_table(spark, "district_centroids", []), layout)
+
+    def shown(**choices):
+        view = dashboard.dashboard_for(spark, layout, **choices)
+        return listed(view, "section", "place", "district", "forecast_scenario", "predicted_kits")
+
+    listings = [(1, "B", None, 300), (2, "C", None, 0)]
+    assert shown(districts=["C", "B"], month=may) == [
+        *((section, *row) for section in ("map", "table", "top") for row in listings),
+        ("totals", 1, None, "wet", 300),
+    ]
+    assert shown(districts=[], month=may) == [("totals", 1, None, "wet", 0)]
+    assert shown(risk_levels=[]) == [("totals", 1, None, NO_SCENARIO_LABEL, 0)]
