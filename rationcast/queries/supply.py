@@ -3,7 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rationcast.operators import allocation, estimates, logistics, playbook, stock
+from rationcast.operators import (
+    allocation,
+    estimates,
+    logistics,
+    playbook,
+    readiness,
+    stock,
+    stock_history,
+)
 from rationcast.queries import starting_points as start
 from rationcast.sources.inputs import read_table
 from rationcast.sources.workspace import stage
@@ -52,4 +60,27 @@ def stock_transfer_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shipments from warehouses with spare kits to the short High-risk districts."""
     warehouses = stage(start.warehouses(spark, data_dir))
     plan = stage(stock.with_counted_stock(start.newest_plan(spark, data_dir), warehouses))
-    return logistics.transfer_plan(plan, warehouses, stage(_roads(spark, data_dir)))
+    return logistics.transfer_plan(plan, warehouses, _roads(spark, data_dir))
+
+
+def cycle_input_readiness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which districts lack rainfall, inundation, river, stock or road data for the next cycle."""
+    return readiness.input_readiness(
+        start.records(spark, data_dir),
+        read_table(spark, data_dir, "weather_bulletins"),
+        start.warehouses(spark, data_dir),
+        _roads(spark, data_dir),
+    )
+
+
+def replay_prepositioning(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What stocking up to the prediction, or to either bound, would have served and left over."""
+    totals = allocation.district_totals(estimates.final_estimates(start.issues(spark, data_dir)))
+    plan = allocation.with_error_band(totals.select("date", "district", "predicted_kits"), None)
+    return stock_history.replay_plans(stage(plan), start.panel_rows(spark, data_dir))
+
+
+def stock_drawdown_vs_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per district and month, the kits that left warehouses beside the demand that was recorded."""
+    counts = read_table(spark, data_dir, "stock_counts")
+    return stock_history.drawdown_beside_demand(counts, start.panel_rows(spark, data_dir))

@@ -1,10 +1,15 @@
 """DuckDB SQL for the queries on counted stock and transport."""
 
+from rationcast.queries.scenarios_sql import CURRENT_FORECASTS
 from rationcast.queries.starting_points_sql import (
+    CURRENT_RECORDS,
+    PANEL,
     PLAN,
     STOCKED_PLAN,
     USABLE_COUNTS,
+    WAREHOUSES,
     filled,
+    finite,
     official,
 )
 
@@ -52,3 +57,77 @@ REACHABLE_SUPPLY_GROUPS = f"""
         sum(surplus_kits)::BIGINT AS group_surplus_kits,
         greatest(group_shortage_kits - group_surplus_kits, 0) AS outside_kits
     FROM reach JOIN plan ON place = plan.district GROUP BY origin"""
+
+CYCLE_INPUT_READINESS = f"""
+    WITH records AS MATERIALIZED ({CURRENT_RECORDS}),
+    circles AS (
+        SELECT object_id, arg_max(district, date) AS district, max(max(date)) OVER () AS last_month
+        FROM records GROUP BY object_id),
+    weather AS (
+        SELECT circles.district, (last_month + INTERVAL 1 MONTH)::DATE AS date, count(*) AS circles,
+            count(coalesce(live.mean_rain, {finite("seen.mean_rain")})) AS rain_circles,
+            count(coalesce(live.inundation_pct, {finite("seen.inundation_pct")}))
+                AS inundation_circles,
+            count(live.riverlevel_mean - {finite("seen.riverlevel_mean")}) AS river_circles,
+            avg(live.riverlevel_mean - {finite("seen.riverlevel_mean")}) AS river_trend
+        FROM circles
+        LEFT JOIN records seen ON seen.object_id = circles.object_id AND seen.date = last_month
+        LEFT JOIN ({CURRENT_FORECASTS}) live
+            ON live.object_id = circles.object_id AND live.date = last_month + INTERVAL 1 MONTH
+        GROUP BY ALL)
+    SELECT weather.*, coalesce(stores, 0) AS warehouses, coalesce(others, 0) AS open_neighbours,
+        concat_ws(',', if(rain_circles = 0, 'rainfall', NULL),
+            if(inundation_circles = 0, 'inundation', NULL), if(river_circles = 0, 'river', NULL),
+            if(stores IS NULL, 'stock', NULL), if(others IS NULL, 'transport', NULL)
+        ) AS missing_inputs,
+        missing_inputs = '' AS ready
+    FROM weather
+    LEFT JOIN (SELECT district, count(*) AS stores FROM ({WAREHOUSES}) GROUP BY 1) USING (district)
+    LEFT JOIN (
+        SELECT a AS district, count(DISTINCT b) AS others FROM ({OPEN_ROADS}) WHERE a <> b
+        GROUP BY 1
+    ) USING (district)"""
+
+_DISTRICT_DEMAND = f"""
+    SELECT district, date, sum(kits_required)::BIGINT AS demand_kits FROM ({PANEL}) GROUP BY ALL"""
+
+REPLAY_PREPOSITIONING = f"""
+    WITH RECURSIVE plan AS MATERIALIZED ({PLAN}), demand AS MATERIALIZED ({_DISTRICT_DEMAND}),
+    months AS MATERIALIZED (
+        SELECT unnest(['lower', 'predicted', 'upper']) AS policy, district, date,
+            unnest([coalesce(x, 0) FOR x IN [lower_bound_kits, predicted_kits, upper_bound_kits]])
+                AS target_kits,
+            coalesce(demand_kits, 0) AS demand_kits,
+            row_number() OVER (PARTITION BY district ORDER BY date) AS turn
+        FROM plan FULL JOIN demand USING (district, date)
+        WHERE date BETWEEN (SELECT min(date) FROM plan) AND (SELECT max(date) FROM demand)),
+    openings(policy, district, turn, opening_kits) AS (
+        SELECT policy, district, turn, 250::BIGINT FROM months WHERE turn = 1
+        UNION ALL
+        SELECT policy, district, turn + 1,
+            greatest(greatest(opening_kits, target_kits) - demand_kits, 0)
+        FROM openings JOIN months USING (policy, district, turn))
+    SELECT policy, district, date, target_kits, demand_kits, opening_kits,
+        greatest(target_kits - opening_kits, 0) AS delivered_kits,
+        least(demand_kits, opening_kits + delivered_kits) AS served_kits,
+        demand_kits - served_kits AS unmet_kits,
+        opening_kits + delivered_kits - served_kits AS closing_kits
+    FROM months JOIN openings USING (policy, district, turn)"""
+
+STOCK_DRAWDOWN_VS_DEMAND = f"""
+    WITH standing AS (
+        FROM ({USABLE_COUNTS})
+        QUALIFY row_number() OVER (
+            PARTITION BY warehouse_id, counted_at ORDER BY count_id DESC) = 1),
+    changes AS (
+        SELECT *, current_stock_kits - lag(current_stock_kits) OVER (
+            PARTITION BY warehouse_id ORDER BY counted_at) AS change
+        FROM standing QUALIFY change IS NOT NULL),
+    moved AS (
+        SELECT district, date_trunc('month', counted_at)::DATE AS date,
+            count(DISTINCT warehouse_id) AS stores, sum(greatest(-change, 0))::BIGINT AS drawn_kits,
+            sum(greatest(change, 0))::BIGINT AS restocked_kits
+        FROM changes GROUP BY ALL)
+    SELECT district, date, coalesce(stores, 0) AS warehouses, drawn_kits, restocked_kits,
+        demand_kits, demand_kits - drawn_kits AS gap_kits
+    FROM moved FULL JOIN ({_DISTRICT_DEMAND}) USING (district, date)"""
