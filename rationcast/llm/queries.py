@@ -65,10 +65,12 @@ def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_corpus_table(spark, data_dir, "labels").where(~is_held_out())
 
 
-def store_and_check_tokens(documents: DataFrame, order_by: Sequence[str] | None) -> DataFrame:
+def store_and_check_tokens(
+    documents: DataFrame, order_by: Sequence[str] | None, path: str | None = None
+) -> DataFrame:
     """Write a token store, read it back, and give each document's place and checksum in it."""
     spark = documents.sparkSession
-    path = scratch_path(spark, "tokens")
+    path = path or scratch_path(spark, "tokens")
     write_token_store(documents, path, tokenizer_file(TOKENIZER), end_id=END_ID, order_by=order_by)
     checksum = F.crc32("ids").alias("ids_crc32")
     return read_token_store(spark, path).select("doc_id", "start", "n_tokens", checksum)
