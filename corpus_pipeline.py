@@ -5,6 +5,8 @@ Each stage takes ``(spark, docs, sf_dir)``, where ``docs`` is all that the stage
 return the columns that they were given.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from rationcast.llm import queries
@@ -12,7 +14,8 @@ from rationcast.llm.decontamination import drop_contaminated
 from rationcast.llm.mixing import mix_sources
 from rationcast.llm.simhash import drop_near_duplicates
 from rationcast.llm.toxicity import drop_toxic, fit_toxicity
-from rationcast.sources.workspace import stage
+from rationcast.session import build_session
+from rationcast.sources.workspace import release, stage
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -39,9 +42,11 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return mix_sources(packed).select("document.*")
 
 
-def write_token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def write_token_ids(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, store_path: str | None = None
+) -> DataFrame:
     """Store every copy's ids in the order of the mix; return its place and checksum."""
-    return queries.store_and_check_tokens(docs, order_by=None)
+    return queries.store_and_check_tokens(docs, order_by=None, path=store_path)
 
 
 STAGES = [
@@ -53,9 +58,28 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents, each written as Parquet and read again."""
+def run(spark: SparkSession, sf_dir: str, store_path: str | None = None) -> DataFrame:
+    """Apply the stages to the folder's documents, each written as Parquet and read again.
+
+    The token store goes to ``store_path``, or else to scratch space that ends with the application.
+    """
     docs = queries.read_corpus_table(spark, sf_dir, "documents")
     for _, step in STAGES:
-        docs = stage(step(spark, docs, sf_dir))
+        options = {"store_path": store_path} if step is write_token_ids else {}
+        previous, docs = docs, stage(step(spark, docs, sf_dir, **options))
+        release(previous)
     return docs
+
+
+def main() -> None:
+    """Turn a data folder's documents into a token store, and print its size."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("data", help="folder of the documents, labels and benchmark tables")
+    parser.add_argument("store", help="folder for the new token store")
+    args = parser.parse_args()
+    stream = run(build_session("corpus-pipeline"), args.data, args.store)
+    stream.selectExpr("count(*) AS documents", "sum(n_tokens) AS tokens").show()
+
+
+if __name__ == "__main__":
+    main()
