@@ -234,6 +234,11 @@ def _export(run: _Run) -> None:
 def _compact(run: _Run) -> None:
     """Fold a table's change sets into one version, and list the folders now unused."""
     open_table(run.spark, run.args.table).compact()
+    _superseded(run)
+
+
+def _superseded(run: _Run) -> None:
+    """List the folders of an output that only hold earlier results."""
     for folder in outputs.superseded_folders(run.spark, run.args.table):
         print(folder)
 
@@ -314,6 +319,7 @@ def _parser() -> argparse.ArgumentParser:
     export.add_argument("table")
     export.add_argument("csv")
     command("compact", _compact).add_argument("table")
+    command("superseded", _superseded).add_argument("table", metavar="output")
     return parser
 
 
