@@ -138,14 +138,15 @@ def _small_cells(fingerprints: DataFrame, families: int, cell_rows: int) -> Iter
 
 def _pivot_table(rows: DataFrame, free_masks: list[int], families: int) -> DataFrame:
     """Store each row's ``distances``: to the base pivot, then to one family per block."""
-    layouts = {"free": free_masks, "blocks": [_blocks(mask, families) for mask in free_masks]}
+    blocks = (", ".join(f"{block}L" for block in _blocks(mask, families)) for mask in free_masks)
+    layouts = ", ".join(f"{mask}L, array({listed})" for mask, listed in zip(free_masks, blocks))
     pivots = [f"{_BASE}L"] + [
         f"{_BASE}L ^ ({pattern}L & blocks[{family}])"
         for family in range(families)
         for pattern in _PATTERNS
     ]
     distances = ", ".join(f"tinyint(bit_count(fingerprint ^ {pivot}))" for pivot in pivots)
-    with_blocks = rows.join(rows.sparkSession.createDataFrame(pa.table(layouts)), "free")
+    with_blocks = rows.withColumn("blocks", F.expr(f"map({layouts})[free]"))
     kept = ["fingerprint", "cell", "free", "blocks"]
     return stage(with_blocks.selectExpr(*kept, f"array({distances}) AS distances"))
 
