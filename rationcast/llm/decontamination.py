@@ -50,7 +50,7 @@ class LeakSettings:
     rarest_share: float = 0.25
     min_similarity: float = 0.5
     fewest_words: int = 8
-    enough_words: int = 20
+    enough_words: int = 13
 
 
 DEFAULT_LEAKS = LeakSettings()

@@ -66,10 +66,10 @@ def test_edited_and_partial_copies_are_found_and_resemblances_are_not(spark, man
         101: [f"{word.upper()},\n" for word in ITEM],
         102: ["other" if number % 4 == 3 else word for number, word in enumerate(ITEM)],
         103: [*ITEM[:10], "three", "added", "words", *ITEM[10:20], *ITEM[22:]],
-        104: LONG_ITEM[100:125],
+        104: LONG_ITEM[100:113],
         105: ["Who wrote this short question?", *LONG_ITEM],
         106: ["an item that nobody gave an id"],
-        200: ITEM[:10],
+        200: ITEM[:12],
         201: ITEM[::-1],
         202: ["who wrote this short answer, two words"],
     }
@@ -84,7 +84,7 @@ def test_edited_and_partial_copies_are_found_and_resemblances_are_not(spark, man
             (101, True, 2, 1, 60, 1.0, 700, 730),
             (102, True, 2, 1, 39, 39 / 60, 700, 730),
             (103, True, 2, 1, 51, 51 / 60, 700, 731),
-            (104, True, 1, 3, 50, 50 / 600, 700, 725),
+            (104, True, 1, 3, 26, 26 / 600, 700, 713),
             (105, True, 2, 3, 600, 1.0, 705, 1005),
             (106, True, 1, None, 14, 1.0, 700, 707),
             (107, True, 2, 1, 60, 1.0, 100_000, 100_030),
