@@ -15,11 +15,13 @@ Parquet only frames the records, which lets Spark commit or retry a task on any
 import json
 from collections import Counter
 from collections.abc import Iterator, Sequence
+from contextlib import suppress
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -118,15 +120,18 @@ def read_token_store(spark: SparkSession, path: str) -> DataFrame:
 def _in_runs(documents: DataFrame, order_by: Sequence[Column | str] | None) -> DataFrame:
     """The documents in order, with run names that sort as the runs follow each other."""
     partition = F.spark_partition_id()
+    content = F.col("doc_id").cast("long").alias("doc_id"), text_or_empty().alias("text")
     if order_by is None:
+        # Spark packs files into partitions by size, so only their names tell their order. It
+        # refuses to give those for a join of several tables, whose partitions then count.
         file, block = F.input_file_name(), F.input_file_block_start()
         run = F.format_string("%05d %s %019d %010d", F.length(file), file, block, partition)
+        with suppress(AnalysisException):
+            return documents.select(run.alias("run"), *content)
     else:
         # The last key lets the sort spread the repeats of one row over many tasks.
         documents = documents.orderBy(*order_by, F.xxhash64("text"), partition)
-        run = F.format_string("%010d", partition)
-    doc_id = F.col("doc_id").cast("long").alias("doc_id")
-    return documents.select(run.alias("run"), doc_id, text_or_empty().alias("text"))
+    return documents.select(F.format_string("%010d", partition).alias("run"), *content)
 
 
 def _segment_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.RecordBatch]]:

@@ -104,6 +104,11 @@ def test_without_an_order_that_of_the_files_is_kept(spark, tmp_path, tokenizer_p
     write_token_store(spark.read.parquet(shuffled), store, tokenizer_path, end_id=2, order_by=None)
     assert stream_of(spark, store) == [(doc_id, ids_of(text)) for doc_id, text in rows]
 
+    joined = spark.read.parquet(shuffled).join(spark.read.parquet(shuffled), "doc_id", "left_semi")
+    falling, store = joined.sort("doc_id", ascending=False), str(tmp_path / "joined")
+    write_token_store(falling, store, tokenizer_path, end_id=2, order_by=None)
+    assert [row[0] for row in stream_of(spark, store)] == sorted(row[0] for row in rows)[::-1]
+
 
 def test_an_empty_store_is_readable_and_an_unfinished_one_is_not(spark, tmp_path, tokenizer_path):
     with pytest.raises(FileNotFoundError, match="no finished token store"):
