@@ -6,9 +6,10 @@ from dataclasses import dataclass
 from html import unescape
 
 # HTML elements by their part in a page.
-TEXT_BLOCK_TAGS = frozenset(
-    "address blockquote caption dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 hgroup hr li ol p pre "
-    "summary table tbody tfoot th thead tr ul".split()
+_HEADING_TAGS = frozenset(["h1", "h2", "h3", "h4", "h5", "h6"])
+TEXT_BLOCK_TAGS = _HEADING_TAGS | frozenset(
+    "address blockquote caption dd dl dt figcaption figure hgroup hr li ol p pre summary table "
+    "tbody tfoot th thead tr ul".split()
 )
 BLOCK_TAGS = TEXT_BLOCK_TAGS | frozenset(
     "article aside body center details dialog div fieldset footer form header main menu nav "
@@ -49,6 +50,7 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_MODIFIER = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S*")
 _ENDLESS_NUMBER = re.compile(r"&#\d{100,};?")
 
 
@@ -119,7 +121,10 @@ class _Tree:
         article = number if tag == "article" else parent.article
         node = Node(number, tag, parent.number, article, parent.in_link or tag == "a")
         is_hidden, is_named = _hints(attributes) if attributes else (False, False)
-        is_certain = is_hidden or tag in _FURNITURE_TAGS or (tag == "header" and not article)
+        # The names of headings, and of the parts of a listing, describe what these say.
+        is_named = is_named and tag not in _HEADING_TAGS and not self.depths["pre"]
+        is_banner = tag == "header" and not self._deepest(["article", "main", "section"])
+        is_certain = is_hidden or is_banner or tag in _FURNITURE_TAGS
         node.may_wrap_page = (is_named or tag == "form") and not is_certain
         node.is_furniture = is_certain or node.may_wrap_page
         self.nodes.append(node)
@@ -144,12 +149,13 @@ def _hints(attributes: str) -> tuple[bool, bool]:
     """Whether the attributes hide an element, and whether they name it as furniture."""
     values = {name.lower(): value for name, value in _ATTRIBUTE.findall(attributes)}
     is_hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
-    words = _NAME_WORD.findall(" ".join(values.get(name, "") for name in ("class", "id", "role")))
+    names = " ".join(values.get(name, "") for name in ("class", "id", "role"))
+    words = _NAME_WORD.findall(_MODIFIER.sub("", names))
     return is_hidden, not _FURNITURE_NAMES.isdisjoint(map(str.lower, words))
 
 
 def _spare_wrappers(nodes: list[Node]) -> None:
-    """A form or a class like ``has-sidebar`` around the title and most text is no furniture."""
+    """A form or a class like ``sidebar-left`` around the title and most text is no furniture."""
     chars = [node.own_chars for node in nodes]
     for node in reversed(nodes[1:]):
         node.has_title |= node.tag in ("h1", "main")

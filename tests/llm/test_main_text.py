@@ -58,10 +58,16 @@ def test_marked_furniture_goes_even_where_it_outweighs_the_article():
 
 
 def test_a_wrapper_of_the_whole_page_is_not_furniture():
-    page = f'<form><div class="has-sidebar"><h1>Title</h1>{STORY}<p class=sidebar>x</div></form>'
+    page = f'<form><div class="sidebar-left"><h1>Title</h1>{STORY}<p class=sidebar>x</div></form>'
     assert blocks(page) == ["Title", *PARAGRAPHS]
 
 
+def test_names_that_describe_the_content_do_not_make_it_furniture():
+    page = f"""<main class="post has-comments"><header><h2 id="social-life">Life</h2></header>
+        {STORY}<pre>x = 1 <span class="comment"># one</span></pre></main>"""
+    assert blocks(page) == ["Life", *PARAGRAPHS, "x = 1 # one"]
+
+
 def test_blocks_keep_their_order_and_lose_only_markup():
     page = """<article><h2>A &amp; B</h2><p><b>un</b>closed\n <i>tags<br>here<p>1 < 2&nbsp;&#x263A;
         <ul><li>one<li><a href="a>b">two</a></ul>loose text<blockquote><p>&lt;p&gt;</blockquote>
