@@ -12,7 +12,11 @@ from rationcast.operators.joins import skew_join
 from rationcast.sources.workspace import release, stage, stage_and_measure
 
 # Hops that go into one Spark query, between two writes of the state.
-_HOPS_PER_PASS = 4
+_HOPS_PER_PASS = 6
+
+# The moves are broadcast up to this size, counting so many bytes for each besides its names.
+_MOST_BROADCAST_BYTES = 16 << 20
+_BYTES_PER_MOVE = 64
 
 
 def _both_ways(links: DataFrame) -> DataFrame:
@@ -29,7 +33,10 @@ def move_table(links: DataFrame, nodes: DataFrame) -> DataFrame:
     roads = _both_ways(links).where(F.col("a") != F.col("b")).withColumn("is_new", F.lit(True))
     places = roads.select("a").union(nodes.select("node")).distinct()
     stays = places.selectExpr("a", "a AS b", "0 AS km", "explode(array(true, false)) AS is_new")
-    return stage(roads.unionByName(stays))
+    size = F.sum(F.octet_length(F.concat_ws("", "a", "b")) + _BYTES_PER_MOVE)
+    moves, seen = stage_and_measure(roads.unionByName(stays), size=size)
+    # Left to itself, Spark would broadcast the routes anew for every hop instead.
+    return F.broadcast(moves) if (seen["size"] or 0) <= _MOST_BROADCAST_BYTES else moves
 
 
 def nearest_origin(

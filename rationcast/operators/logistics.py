@@ -94,16 +94,18 @@ def transfer_plan(plan: DataFrame, warehouses: DataFrame, roads: DataFrame) -> D
 def district_flows(balances: DataFrame, roads: DataFrame) -> DataFrame:
     """The ``kits`` that go from each ``node`` with a positive ``balance`` to negative ones.
 
-    One rule is applied until nothing can move. Of the givers and the takers, those that are more
-    numerous each turn to the closest of the others, which serves its callers nearest first for as
-    long as it can. A hub is thus settled with all of its neighbours in a single pass.
+    One rule is applied until nothing can move. Of the givers and the takers, the side with the
+    smaller average amount calls on the other: each caller turns to the closest district, which
+    serves its callers nearest first for as long as it can. A hub with a large stock or a large need
+    is thus settled with all of its neighbours in a single pass.
     """
     moves, balance = move_table(roads, balances), F.col("balance")
-    sides = {"givers": F.count_if(balance > 0), "takers": F.count_if(balance < 0)}
+    amounts = {"givers": balance, "takers": -balance}
+    sides = {side: F.avg(F.when(amount > 0, amount)) for side, amount in amounts.items()}
     flows, routes = [empty_table(roads.sparkSession, _FLOW)], {}
     waiting, seen = stage_and_measure(balances.where(balance != 0), **sides)
     while seen["givers"] and seen["takers"]:
-        sign = 1 if seen["givers"] < seen["takers"] else -1
+        sign = 1 if seen["givers"] > seen["takers"] else -1
         called, stale = waiting.where(sign * balance > 0), routes.get(sign)
         routes[sign] = nearest_origin(moves, called, stale)
         calls = stage(_served_calls(waiting.where(sign * balance < 0), called, routes[sign]))
