@@ -4,9 +4,10 @@ import hashlib
 import json
 import os
 import string
+from collections.abc import Iterable, Iterator
 from functools import cached_property
 from importlib import import_module, metadata
-from itertools import batched, chain, islice, pairwise
+from itertools import batched, chain
 from pathlib import Path
 
 import numpy as np
@@ -26,10 +27,10 @@ _ENDS_LETTER[:, list(string.ascii_letters.encode())] = True
 _ENDS_LETTER[0xC2:0xE0, 0x80:0xC0].flat = [chr(point).isalpha() for point in range(0x80, 0x800)]
 
 # A Python worker stops adding to its memory of pieces and their ids at this size.
-_REMEMBERED_BYTES = 16 << 20
+_REMEMBERED_BYTES = 5 << 20
 
 # Each call goes through that memory once, which pays for chunks of text of about this size.
-ENCODER_CHUNK_BYTES = 4 << 20
+ENCODER_CHUNK_BYTES = 2 << 20
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -108,18 +109,21 @@ class Encoder:
         openings = {b" %c" % byte for byte in np.flatnonzero(self._opens_piece)}
         is_apart = np.array([piece[:2] not in openings for piece in pieces], bool)
         strings = chain(map(b"".join, batched(pieces[~is_apart], 32)), pieces[is_apart])
-        answers = self._ask_library([text.decode() for text in strings])
+        answers = self._ask_library(map(bytes.decode, strings))
         ids = np.fromiter(chain.from_iterable(answers), np.uint32)
         order = np.argsort(is_apart, kind="stable")
         piece_bounds = offsets_of(np.fromiter(map(len, pieces[order]), np.int64))
         bounds = np.searchsorted(offsets_of(self._token_bytes[ids]), piece_bounds)
         return to_lists(ids, np.diff(bounds)).take(np.argsort(order, kind="stable"))
 
-    def _ask_library(self, texts: list[str]) -> list[list[int]]:
-        if self.library == "sentencepiece":
-            return self._tokenizer.encode(texts, num_threads=1)
-        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [encoding.ids for encoding in encodings]
+    def _ask_library(self, texts: Iterable[str]) -> Iterator[list[int]]:
+        """The ids of each text. The library's answers are bulky, so it gets a few at a time."""
+        for some in map(list, batched(texts, 256)):
+            if self.library == "sentencepiece":
+                yield from self._tokenizer.encode(some, num_threads=1)
+            else:
+                encodings = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
+                yield from (encoding.ids for encoding in encodings)
 
     @cached_property
     def _tokenizer(self):
