@@ -60,6 +60,10 @@ _HARMLESS_FORMS = [
     "2020-01-02T03:04:05Z",
     "{uuid}",
 ]
+_OPERATORS = [*"=.,()[]{}'\" \n", " = ", " == ", " += ", ": ", " % ", "='", '": "', "'), ", "):\n"]
+
+# How often each sort of insertion is made; the first two are credentials.
+_SORT_SHARES = {"key": 6, "password": 3, "handle": 3, "code": 4, "setting": 2, "harmless": 4}
 
 
 def weak_examples(documents: DataFrame, *, max_documents: int = 2000, seed: int = 42) -> DataFrame:
@@ -104,40 +108,58 @@ def _insertion(chance: random.Random) -> tuple[str, str, str]:
     fields = {"word": word, "other": other, "title": word.title(), "loud": other.upper()}
     fields |= {"name": chance.choice([name, name.upper()]), "number": chance.randrange(9999)}
     fields["uuid"] = uuid.UUID(int=chance.getrandbits(128))
-    sort = chance.random()
-    if sort < 0.3:
+    (sort,) = chance.choices(list(_SORT_SHARES), _SORT_SHARES.values())
+    if sort == "key":
         form, secret = chance.choice(_KEY_FORMS + _ASSIGNMENTS + ["\t"] * 3), _key(chance)
-    elif sort < 0.45:
-        form, secret = chance.choice(2 * _PASSWORD_FORMS + _ASSIGNMENTS), _password(chance)
+    elif sort == "password":
+        form, secret = chance.choice(_PASSWORD_FORMS + _ASSIGNMENTS), _password(chance)
     else:
-        harmless = chance.choice(_HARMLESS_FORMS).format(**fields)
-        if sort > 0.85:
-            # Product codes and user names look like passwords, and only the context tells.
-            harmless = _password(chance)
-        elif sort < 0.6:
-            setting = chance.choice(_ASSIGNMENTS).format(name=chance.choice(_PLAIN_NAMES))
-            harmless = setting.replace("\t", chance.choice([harmless, word, str(fields["number"])]))
-        return harmless, "", ""
+        return _look_alike(sort, fields, chance), "", ""
     before, after = form.format(**fields).split("\t")
     return before, secret, after
 
 
+def _look_alike(sort: str, fields: dict, chance: random.Random) -> str:
+    if sort == "handle":
+        # Product codes and user names look like passwords, and only the context tells.
+        return _password(chance)
+    if sort == "code":
+        names = (chance.choice([_identifier(chance)] * 7 + [fields["name"]]) for _ in range(12))
+        return "".join(name + chance.choice(_OPERATORS) for name in names)
+    harmless = chance.choice(_HARMLESS_FORMS).format(**fields)
+    if sort == "setting":
+        setting = chance.choice(_ASSIGNMENTS).format(name=chance.choice(_PLAIN_NAMES))
+        return setting.replace("\t", chance.choice([harmless, _identifier(chance)]))
+    return harmless
+
+
+def _identifier(chance: random.Random) -> str:
+    """A name or a literal as programs have them."""
+    case = chance.choice([str.lower, str.lower, str.title, str.upper])
+    parts = [case(_word(chance)) for _ in range(chance.choice([1, 1, 2, 3]))]
+    name = chance.choice(["_", "_", "-", ""]).join(parts)
+    short, number = parts[0][:4].upper(), chance.randrange(10 ** chance.randint(1, 4))
+    rarer = [f"_{name}", f"__{name}__", f"{short}{number}", f"{short}{name.title()}", str(number)]
+    return chance.choice([name] * 5 + [*rarer, f"{name}_{short}", f"{name}-{number}"])
+
+
 def _word(chance: random.Random) -> str:
     syllables = range(chance.randint(1, 4))
     return "".join(chance.choice("bdgklmnprstv") + chance.choice("aeiou") for _ in syllables)
 
 
 def _key(chance: random.Random) -> str:
-    """A machine-made credential: bare, padded, with a short prefix, or in three dotted parts."""
+    """A machine-made credential: bare, padded, with short prefixes, or in three dotted parts."""
     alphabet = chance.choice(_ALPHABETS)
     parts = ["".join(chance.choices(alphabet, k=chance.randint(20, 64))) for _ in range(3)]
     prefixed = _word(chance)[:4] + chance.choice("_-") + parts[0]
-    return chance.choice([parts[0], parts[0], parts[0] + "==", prefixed, prefixed, ".".join(parts)])
+    staged = f"{_word(chance)[:2]}_{prefixed}"
+    return chance.choice([*parts[:2], parts[0] + "==", prefixed, staged, ".".join(parts)])
 
 
 def _password(chance: random.Random) -> str:
     """A credential that a person or a password manager chose."""
-    number, sign = chance.randrange(1, 9999), chance.choice(["", "", "!", "#", "$", "-", "_"])
+    number, sign = chance.randrange(1, 9999), chance.choice(["", "", "", *"!#$&*-_"])
     memorable = f"{_word(chance).title()}{sign}{_word(chance)}{number}"
     generated = "".join(chance.choices(_LETTERS_AND_DIGITS, k=chance.randint(8, 18)))
     return chance.choice([memorable, memorable.lower(), generated])
