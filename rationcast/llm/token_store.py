@@ -3,7 +3,7 @@
 A store is a folder::
 
     segments/       one record per segment: whole documents' ids, coded as ``simple8b`` describes
-    runs/           per run, the number of ids in all runs before it
+    runs/           per run, the number of ids in it and in all runs before it
     manifest.json   the format, the tokenizer and the totals; written last, so it marks success
 
 A *run* is a stretch of the stream that one task wrote, and a *segment* is the part of a run that
@@ -105,18 +105,37 @@ def read_token_store(spark: SparkSession, path: str) -> DataFrame:
 
     ``ids`` holds the end id too, as little-endian unsigned 32-bit integers.
     """
-    if not files.exists(spark, f"{path}/manifest.json"):
-        raise FileNotFoundError(f"There is no finished token store at {path}")
-    manifest = json.loads(files.read_text(spark, f"{path}/manifest.json"))
-    if manifest["format"] != FORMAT:
-        raise ValueError(f"{path} has the format {manifest['format']}, not {FORMAT}")
-    runs = spark.read.schema("run string, run_start long").parquet(f"{path}/runs")
+    runs, manifest = _read_runs(spark, path)
     if manifest["runs"] <= _MOST_BROADCAST_RUNS:
         runs = F.broadcast(runs)
-    placed = _read_segments(spark, path).join(runs, "run")
+    placed = _read_segments(spark, path).join(runs.drop("n_tokens"), "run")
     return placed.mapInArrow(_documents, "doc_id long, start long, n_tokens long, ids binary")
 
 
+def read_token_range(spark: SparkSession, path: str, start: int, stop: int) -> DataFrame:
+    """The stream from ``start`` up to ``stop``, as pieces of ``ids`` that have a ``start`` each.
+
+    Only the segments that overlap the range are read, and only the blocks that do are decoded.
+    """
+
+    def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for segment, origin, packed in _opened(batches):
+            size = segment["n_tokens"].as_py()
+            first, last = max(start - origin, 0), min(stop - origin, size) - 1
+            blocks = unpack(packed, first // BLOCK_IDS, last // BLOCK_IDS + 1)
+            ids = blocks[first % BLOCK_IDS :][: last + 1 - first].astype("<u4")
+            yield pa.record_batch({"start": [origin + first], "ids": [ids.tobytes()]})
+
+    def overlaps(first: Column) -> Column:
+        return F.greatest(first, F.lit(start)) < F.least(first + F.col("n_tokens"), F.lit(stop))
+
+    runs = _read_runs(spark, path)[0].where(overlaps(F.col("run_start")))
+    in_reach = F.col("run").between(*runs.agg(F.min("run"), F.max("run")).first())
+    placed = _read_segments(spark, path).where(in_reach).join(runs.drop("n_tokens"), "run")
+    wanted = placed.where(overlaps(F.col("run_start") + F.col("offset")))
+    return wanted.mapInArrow(pieces, "start long, ids binary")
+
+
 def _in_runs(documents: DataFrame, order_by: Sequence[Column | str] | None) -> DataFrame:
     """The documents in order, with run names that sort as the runs follow each other."""
     partition = F.spark_partition_id()
@@ -155,7 +174,8 @@ def _fields(packed: Packed) -> dict:
     }
 
 
-def _documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _opened(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.StructScalar, int, Packed]]:
+    """Each segment, where it starts in the stream, and its coded ids."""
     for segment in (record for batch in batches for record in batch.to_struct_array()):
         packed = Packed(
             np.frombuffer(segment["words"].as_py(), "<u8"),
@@ -163,13 +183,18 @@ def _documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             segment["word_offsets"].values.to_numpy(),
             segment["escape_offsets"].values.to_numpy(),
         )
+        yield segment, segment["run_start"].as_py() + segment["offset"].as_py(), packed
+
+
+def _documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for segment, origin, packed in _opened(batches):
         lengths = segment["lengths"].values
         bounds = offsets_of(lengths.to_numpy())
         parts = (4 * bounds).astype(np.int32), unpack(packed).astype("<u4", copy=False)
         buffers = [None, *map(pa.py_buffer, parts)]
         columns = {
             "doc_id": segment["doc_ids"].values,
-            "start": segment["run_start"].as_py() + segment["offset"].as_py() + bounds[:-1],
+            "start": origin + bounds[:-1],
             "n_tokens": lengths,
             "ids": pa.Array.from_buffers(pa.binary(), len(lengths), buffers),
         }
@@ -180,11 +205,22 @@ def _read_segments(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(from_arrow_schema(_SEGMENT)).parquet(f"{path}/segments")
 
 
+def _read_runs(spark: SparkSession, path: str) -> tuple[DataFrame, dict]:
+    """The runs and the manifest of a store that is finished and in this format."""
+    if not files.exists(spark, f"{path}/manifest.json"):
+        raise FileNotFoundError(f"There is no finished token store at {path}")
+    manifest = json.loads(files.read_text(spark, f"{path}/manifest.json"))
+    if manifest["format"] != FORMAT:
+        raise ValueError(f"{path} has the format {manifest['format']}, not {FORMAT}")
+    reader = spark.read.schema("run string, run_start long, n_tokens long")
+    return reader.parquet(f"{path}/runs"), manifest
+
+
 def _write_runs(spark: SparkSession, path: str) -> dict[str, int]:
     """Store where each run starts, from the segments' counts alone; return the store's totals."""
     sizes = _read_segments(spark, path).groupBy("run").agg(F.sum("n_tokens").alias("n_tokens"))
     runs, totals = with_running_totals(sizes, ["run"], {"end": F.col("n_tokens")}), Observation()
     all_tokens = F.coalesce(F.max("end"), F.lit(0)).alias("n_tokens")
     runs = runs.observe(totals, F.count("*").alias("runs"), all_tokens)
-    runs.selectExpr("run", "end - n_tokens AS run_start").write.parquet(f"{path}/runs")
+    runs.selectExpr("run", "end - n_tokens AS run_start", "n_tokens").write.parquet(f"{path}/runs")
     return totals.get

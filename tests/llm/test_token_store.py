@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 
 from rationcast.llm import queries
 from rationcast.llm.simple8b import BITS, BLOCK_IDS, SLOTS, pack, unpack
-from rationcast.llm.token_store import read_token_store, write_token_store
+from rationcast.llm.token_store import read_token_range, read_token_store, write_token_store
 from rationcast.llm.tokenizer import tokenizer_file
 from tests.llm.corpus import ODD_DOCUMENTS, as_tuples, documents, in_order, prose
 
@@ -95,6 +95,11 @@ def test_odd_rows_come_back_in_id_order(spark, many_partitions, tmp_path, tokeni
     stored_bytes = sum(file.stat().st_size for file in tmp_path.glob("segments/*.parquet"))
     assert stored_bytes < 2.2 * manifest["n_tokens"]
 
+    whole = b"".join(ids for _, ids in stream)
+    for start, stop in [(0, 1), (700, 700), (3, 2000), (1024, 1536), (300_000, 10**9)]:
+        pieces = read_token_range(spark, str(tmp_path), start, stop).collect()
+        assert b"".join(piece.ids for piece in sorted(pieces)) == whole[4 * start : 4 * stop]
+
 
 def test_without_an_order_that_of_the_files_is_kept(spark, tmp_path, tokenizer_path, ids_of):
     rows = [(number * 37 % 50, prose(number, number)) for number in range(60)]
@@ -115,6 +120,7 @@ def test_an_empty_store_is_readable_and_an_unfinished_one_is_not(spark, tmp_path
         read_token_store(spark, str(tmp_path))
     write_token_store(documents(spark, []), str(tmp_path), tokenizer_path, end_id=2)
     assert stream_of(spark, tmp_path) == []
+    assert read_token_range(spark, str(tmp_path), 0, 9).collect() == []
 
 
 def test_the_query_gives_places_and_checksums(spark, sample_dir, ids_of):
