@@ -6,6 +6,7 @@ return the columns that they were given.
 """
 
 import argparse
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,7 +16,7 @@ from rationcast.llm.mixing import mix_sources
 from rationcast.llm.simhash import drop_near_duplicates
 from rationcast.llm.toxicity import drop_toxic, fit_toxicity
 from rationcast.session import build_session
-from rationcast.sources.workspace import release, stage
+from rationcast.sources.workspace import release, stage_alone
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -66,7 +67,7 @@ def run(spark: SparkSession, sf_dir: str, store_path: str | None = None) -> Data
     docs = queries.read_corpus_table(spark, sf_dir, "documents")
     for _, step in STAGES:
         options = {"store_path": store_path} if step is write_token_ids else {}
-        previous, docs = docs, stage(step(spark, docs, sf_dir, **options))
+        previous, docs = docs, stage_alone(partial(step, spark, docs, sf_dir, **options))
         release(previous)
     return docs
 

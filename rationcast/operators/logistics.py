@@ -3,7 +3,7 @@
 The operators take one month's plan with counted stock, and the links of ``open_roads``.
 """
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +16,7 @@ from rationcast.operators.matching import match_in_order, take_up_to
 from rationcast.settings import HIGH
 from rationcast.sources.outputs import empty_table
 from rationcast.sources.schemas import LONG, TEXT, schema_of
-from rationcast.sources.workspace import release, stage, stage_and_measure
+from rationcast.sources.workspace import release, stage_alone, stage_and_measure
 
 _SHIPMENT = ("warehouse_id", "from_district", "to_district", "route_km", "kits")
 _FLOW = schema_of((TEXT, ["from_district", "to_district"]), (LONG, ["route_km", "kits"]))
@@ -83,7 +83,7 @@ def transfer_plan(plan: DataFrame, warehouses: DataFrame, roads: DataFrame) -> D
     shipments = match_in_order(
         stock,
         [F.desc("kits"), "warehouse_id"],
-        stage(district_flows(balances, roads)),
+        stage_alone(partial(district_flows, balances, roads)),
         ["route_km", "to_district"],
         group="from_district",
         amount="kits",
@@ -108,7 +108,8 @@ def district_flows(balances: DataFrame, roads: DataFrame) -> DataFrame:
         sign = 1 if seen["givers"] > seen["takers"] else -1
         called, stale = waiting.where(sign * balance > 0), routes.get(sign)
         routes[sign] = nearest_origin(moves, called, stale)
-        calls = stage(_served_calls(waiting.where(sign * balance < 0), called, routes[sign]))
+        callers = waiting.where(sign * balance < 0)
+        calls = stage_alone(partial(_served_calls, callers, called, routes[sign]))
         giver, taker = ("origin", "node")[::sign]
         flows.append(calls.where("taken > 0").select(giver, taker, "route_km", "taken"))
 

@@ -6,6 +6,8 @@ their real size, and broadcasts them in a join only if that is under its thresho
 """
 
 import tempfile
+from collections.abc import Callable
+from contextvars import ContextVar
 from typing import Any
 from uuid import uuid4
 from weakref import WeakKeyDictionary
@@ -20,6 +22,9 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 # The folder that ``stage`` made for each table that it returned.
 _staged_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
+# The tables staged so far by the step that ``stage_alone`` is running in this thread.
+_intermediate: ContextVar[list[DataFrame]] = ContextVar("intermediate")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may go without the setting."""
@@ -46,6 +51,7 @@ def stage(rows: DataFrame) -> DataFrame:
     rows.write.parquet(path)
     stored = spark.read.schema(rows.schema).parquet(path)
     _staged_folders[stored] = path.rpartition("/")[0]
+    _intermediate.get([]).append(stored)
     return stored
 
 
@@ -56,6 +62,19 @@ def release(*tables: DataFrame) -> None:
             files.remove_folder(table.sparkSession, folder)
 
 
+def stage_alone(step: Callable[[], DataFrame]) -> DataFrame:
+    """Stage the rows that a step returns, and release all that it has staged on the way."""
+    made: list[DataFrame] = []
+    outer = _intermediate.set(made)
+    try:
+        rows = step()
+    finally:
+        _intermediate.reset(outer)
+    stored = stage(rows)
+    release(*made)
+    return stored
+
+
 def stage_and_measure(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Like ``stage``, and evaluate aggregates over the rows in the same pass."""
     observation = Observation()

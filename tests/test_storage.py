@@ -192,6 +192,17 @@ def test_scratch_tables_lie_in_the_configured_folder_until_they_are_released(spa
     assert not files.exists(spark, stored)
 
 
+def test_a_step_leaves_only_its_result_in_scratch_space(spark):
+    def step():
+        halfway = workspace.stage(given)
+        written.extend(halfway.inputFiles())
+        return halfway
+
+    given, written = workspace.stage(spark.range(1, numPartitions=1)), []
+    assert listed(workspace.stage_alone(step)) == listed(given) == [(0,)]
+    assert not files.exists(spark, *written)
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
