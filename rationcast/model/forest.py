@@ -259,12 +259,14 @@ def _grow(rows: DataFrame, numeric_count: int, settings: ForestSettings) -> Iter
 
     found, routes = _fetch(splits), []
     root_places = {tree: 2 * place + 1 for place, tree in enumerate(found["tree"].tolist())}
-    while len(found["tree"]) and len(routes) < settings.max_depth:
+    while len(found["tree"]):
         parents = spark.sparkContext.broadcast(found)
         sums = _task_statistics(rows, root_places, routes[:], parents, **limits)
         splits = stage(spark.sql(_BEST_SPLITS, limits, statistics=sums))
         parents.unpersist()
         yield splits
+        if len(routes) + 1 == settings.max_depth:
+            break
         above, found = found, _fetch(splits)
         routes.append(spark.sparkContext.broadcast(_level(above, found)))
     for route in routes:

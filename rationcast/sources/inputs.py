@@ -56,7 +56,8 @@ def checked_schema(spark: SparkSession, path: str, declared: StructType) -> Stru
     this fails, naming all that are missing and not optional.
     """
     stored = spark.read.parquet(_existing(spark, path))
-    require_columns(stored, [name for name in declared.names if name not in OPTIONAL_COLUMNS], path)
+    required = [name for name in declared.names if name not in OPTIONAL_COLUMNS]
+    require_columns(stored.toDF(*map(str.lower, stored.columns)), required, path)
     known = set(declared.names)
     return StructType([*declared, *(one for one in stored.schema if one.name.lower() not in known)])
 

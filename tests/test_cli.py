@@ -45,7 +45,7 @@ def test_stages_hand_over_through_the_paths_they_are_given(run, awkward_dir, tmp
 def test_circle_rows_land_beside_a_plan_that_is_written_elsewhere(run, awkward_dir, tmp_path):
     paths = ("--project", tmp_path / "project", "--district-plan", tmp_path / "out/plan")
     run("plan-estimates", "--data", awkward_dir, *paths)
-    assert sorted(one.name for one in tmp_path.glob("*/*")) == ["circle_predictions", "plan"]
+    assert sorted(one.name for one in tmp_path.glob("out/*")) == ["circle_predictions", "plan"]
 
 
 def test_a_query_can_be_published_as_csv(run, awkward_dir, tmp_path):
