@@ -12,9 +12,8 @@ from rationcast.llm.tokenizer import Encoder, tokenizer_file
 from tests.llm.corpus import prose
 
 # Fragments at whose joints a careless cut would change the tokens.
-FRAGMENTS = [" ", " ", "\n", "\n", "\t", "\r", "\x1f", "\x85", "\xa0", " ", "　", "\0"]
-FRAGMENTS += ["a", "The", "é", "×", "ж", "中", "́", "7", ".", ",", "!", "'", "'s", "ll", "…"]
-FRAGMENTS += ["<|endoftext|>", "<", "|"]
+FRAGMENTS = [*"  \n\n\t\r\x1f\x85\xa0\0\N{LINE SEPARATOR}\N{IDEOGRAPHIC SPACE}"]
+FRAGMENTS += [*"aé×ж中7.,!'…<|\N{COMBINING ACUTE ACCENT}", "The", "'s", "ll", "<|endoftext|>"]
 TEXTS = st.lists(st.sampled_from(FRAGMENTS), max_size=14).map("".join) | st.text(max_size=8)
 
 
@@ -29,7 +28,7 @@ def byte_level():
     return Encoder(path), Tokenizer.from_file(path)
 
 
-@settings(max_examples=600, deadline=None)
+@settings(max_examples=600, deadline=None, database=None)
 @given(texts=st.lists(TEXTS, min_size=1, max_size=8))
 def test_cutting_and_remembering_change_no_id(byte_level, texts):
     encoder, library = byte_level
