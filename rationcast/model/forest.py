@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rationcast.model import node_statistics
-from rationcast.model.node_statistics import Level, Members, descend, statistics
+from rationcast.model.node_statistics import Level, Shard, Sums, as_matrix, descend, thinned
 from rationcast.sources.workspace import release, stage, stage_and_measure
 
 # Tasks get the module with their code, so executors don't need this package installed.
@@ -40,7 +40,7 @@ SPLIT_SCHEMA = "tree int, node long, input int, cut int, gain double, means arra
 SHARED_SPLITS = 1 << 23
 
 # The most rows that a task adds up at once.
-TASK_ROWS = 1 << node_statistics.ROW_BITS
+TASK_ROWS = 1 << 18
 
 # Numbers fall into logarithmic bins that are under 1 percent wide, counted from the least training
 # value. Unlike quantiles these resolve a long tail, which is where the demand is.
@@ -155,10 +155,9 @@ class Forest:
         @F.arrow_udf("double")
         def leaf_sum(arrays: pa.Array) -> pa.Array:
             (levels, means), everyone = shared.value, np.arange(len(arrays))
-            by_input = arrays.flatten().to_numpy().reshape(len(arrays), -1).T
-            total, leaves = np.zeros((2, len(arrays)))
+            matrix, (total, leaves) = as_matrix(arrays), np.zeros((2, len(arrays)))
             for root in range(1, len(means[0]), 2):
-                path = descend(levels, by_input, numeric_count, everyone, root)
+                path = descend(levels, matrix, numeric_count, everyone, root)
                 for (rows, places), of_place in zip(path, means):
                     leaves[rows] = of_place[places]
                 total += leaves
@@ -184,11 +183,8 @@ def fit_forest(
     A slot of -1 stands for no indicator. ``task_rows`` only says how the work is cut up.
     """
     least = F.array(*(F.expr(f"min(inputs[{number}])") for number in range(numeric_count)))
-    last_slot = F.expr(f"max(array_max(slice(inputs, {numeric_count + 1}, size(inputs))))")
     needed = examples.select("example_id", "inputs", F.col("target").cast("long"))
-    stored, seen = stage_and_measure(needed, count=F.count("*"), least=least, last_slot=last_slot)
-    if (seen["last_slot"] or 0) + 1 >= 1 << node_statistics.BIN_BITS:
-        raise ValueError(f"A forest takes fewer than 2^{node_statistics.BIN_BITS} indicators")
+    stored, seen = stage_and_measure(needed, count=F.count("*"), least=least)
     origins = [value or 0.0 for value in seen["least"]]
     binned = stored.select("example_id", "target", _bins(origins).alias("bins"))
 
@@ -241,6 +237,7 @@ def _lay_out(sharded: DataFrame, shards: int, trees: Sequence[int], seed: int) -
         sharded.select("*", F.posexplode(F.lit(firsts)).alias("group", "first_tree"))
         .withColumn("task", task)
         .repartitionById(shards * len(firsts), "task")
+        .sortWithinPartitions("target")
         .withColumn("draws", F.transform(numbers, lambda tree: bootstrap_weight(tree, seed)))
         .select("first_tree", "draws", "target", "bins")
     )
@@ -284,32 +281,37 @@ def _task_statistics(
 ) -> DataFrame:
     """Each task's sums by input and bin, for the children of the splits in ``parents``."""
 
-    def of_tree(bins: np.ndarray, targets: np.ndarray, draws: np.ndarray, tree: int) -> Iterator:
-        above, levels = parents.value, [route.value for route in routes]
-        path = descend(levels, bins, numeric_count, np.flatnonzero(draws), root_places[tree])
-        *_, (reached, places) = path
-        places, nodes, sizes = np.unique(places, return_inverse=True, return_counts=True)
-        weights = draws[reached].astype(float)
-        members = Members(reached, nodes, weights, weights * targets[reached]).only(nodes.argsort())
-        is_whole = sizes == above["sizes"][places]
-        for sums in statistics(members, is_whole, bins, numeric_count, min_leaf_rows):
-            place = places[sums.pop("node")]
-            parent, side = np.divmod(place, 2)
-            keys = {"tree": above["tree"][parent], "node": 2 * above["node"][parent] + side}
-            of_node = {f"node_{name}": above[f"{name}s"][place] for name in _SUMS}
-            yield pa.record_batch(keys | of_node | sums)
+    def of_tree(shard: Shard, draws: np.ndarray, root: int) -> Iterator[Sums]:
+        levels, drawn = [route.value for route in routes], np.flatnonzero(draws > 0)
+        *_, (drawn, places) = descend(levels, shard.bins, numeric_count, drawn, root)
+        by_place = places.argsort(kind="stable")
+        drawn, places = drawn[by_place], places[by_place]
+        firsts, stops = places.searchsorted(places), places.searchsorted(places, "right")
+        is_shared = stops - firsts < parents.value["sizes"][places]
+        yield from shard.sums(drawn[is_shared], places[is_shared], draws[drawn[is_shared]])
+
+        # A node that lies here whole and has only one target value is a leaf.
+        targets = shard.targets[drawn]
+        is_open = ~is_shared & (np.bincount(firsts, targets != targets[firsts])[firsts] > 0)
+        for sums in shard.sums(drawn[is_open], places[is_open], draws[drawn[is_open]]):
+            yield thinned(sums, numeric_count, min_leaf_rows)
+
+    def with_nodes(parts: Sequence[Sums]) -> pa.RecordBatch:
+        sums = Sums(*map(np.concatenate, zip(*parts)))._asdict()
+        above, place = parents.value, sums.pop("place")
+        parent, side = np.divmod(place, 2)
+        keys = {"tree": above["tree"][parent], "node": 2 * above["node"][parent] + side}
+        of_node = {f"node_{name}": above[f"{name}s"][place] for name in _SUMS}
+        return pa.record_batch(keys | of_node | sums)
 
     def of_rows(held: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = pa.concat_batches(held)
         for first_tree in table["first_tree"].unique().to_pylist():
             group = table.filter(table["first_tree"].to_numpy() == first_tree)
-            bins, draws = (
-                group[name].flatten().to_numpy().reshape(len(group), -1).T.copy()
-                for name in ("bins", "draws")
-            )
-            for tree, of_one in enumerate(draws, first_tree):
-                if tree in root_places:
-                    yield from of_tree(bins, group["target"].to_numpy(), of_one, tree)
+            shard = Shard(as_matrix(group["bins"]), group["target"].to_numpy())
+            for tree, draws in enumerate(as_matrix(group["draws"]).T, first_tree):
+                parts = of_tree(shard, draws, root_places[tree]) if tree in root_places else ()
+                yield from map(with_nodes, batched(parts, 16))
 
     def of_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []

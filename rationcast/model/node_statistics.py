@@ -4,12 +4,10 @@ from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 
-# Rows are sorted by one 64-bit key, of their node, their bin and their position.
-ROW_BITS, BIN_BITS = 18, 27
-
-_BIN_MASK = (1 << BIN_BITS) - 1
-_VALUES_PER_STEP = 1 << 15
+# Rows are added up in blocks of about this many, which stay in the processor's cache.
+_BLOCK_ROWS = 400
 
 # The splits at one depth of some trees: their positions by place, their inputs and their cuts. A
 # *place* numbers the nodes of a depth: the children of the split at position p above have the
@@ -17,128 +15,116 @@ _VALUES_PER_STEP = 1 << 15
 Level = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
-class Members(NamedTuple):
-    """Rows of one tree's bootstrap, sorted by node: position, node, weight and weighted target."""
-
-    rows: np.ndarray
-    nodes: np.ndarray
-    weights: np.ndarray
-    totals: np.ndarray
-
-    def only(self, chosen: np.ndarray) -> "Members":
-        """Some of the rows."""
-        return Members(*(values[chosen] for values in self))
+def as_matrix(lists: pa.ListArray) -> np.ndarray:
+    """Equally long lists as the rows of a matrix that is laid out column by column."""
+    return np.asfortranarray(lists.flatten().to_numpy().reshape(len(lists), -1))
 
 
 def descend(
     levels: Sequence[Level], bins: np.ndarray, numeric_count: int, rows: np.ndarray, root: int
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """From a root down, the rows that reach each depth and their places. ``bins`` is by input."""
-    places = np.full(len(rows), root)
+    """From a root down, the rows that reach each depth, and their places there."""
+    places, by_column = np.full(len(rows), root), bins.ravel("F")
     yield rows, places
     for split_at, inputs, cuts in levels:
-        splits = split_at[places]
-        rows, splits = rows[splits >= 0], splits[splits >= 0]
+        splits = split_at[places].astype(np.intp)
+        if splits.min(initial=0) < 0:
+            rows, splits = rows[splits >= 0], splits[splits >= 0]
         tested, cut = inputs[splits], cuts[splits]
-        values = bins[tested, rows]
-        places = 2 * splits + np.where(tested < numeric_count, values > cut, values != cut)
+        values = by_column[rows + tested.astype(np.intp) * len(bins)]
+        places = 2 * splits + ((values > cut) | (values < cut) & (tested >= numeric_count))
         yield rows, places
 
 
-def statistics(
-    members: Members, is_whole: np.ndarray, bins: np.ndarray, numeric_count: int, min_leaf_rows: int
-) -> Iterator[dict[str, np.ndarray]]:
-    """The members' ``size``, ``weight`` and ``total`` by ``node``, ``input`` and ``bin``.
-
-    ``is_whole`` marks the nodes whose rows are all here. No other task can add to their sums, so
-    they are thinned before the shuffle to those that can decide the split.
+class Sums(NamedTuple):
+    """By place, input and bin: the number of drawn rows, their weight and weighted target."""
+
+    place: np.ndarray
+    input: np.ndarray
+    bin: np.ndarray
+    size: np.ndarray
+    weight: np.ndarray
+    total: np.ndarray
+
+
+class Shard:
+    """The rows that a task holds. A *cell* is an input with a bin that occurs in them."""
+
+    def __init__(self, bins: np.ndarray, targets: np.ndarray) -> None:
+        self.bins, self.targets = bins, targets
+        occurring, numbers = zip(*(np.unique(values, return_inverse=True) for values in bins.T))
+        counts = list(map(len, occurring))
+        self._bin_of = np.concatenate(occurring)
+        self._input_of = np.repeat(np.arange(len(counts), dtype=np.int32), counts)
+        self._cells = np.array(numbers, np.int32).T.copy()
+        self._cells += np.cumsum([0, *counts[:-1]], dtype=np.int32)
+
+    def sums(self, rows: np.ndarray, places: np.ndarray, weights: np.ndarray) -> Iterator[Sums]:
+        """The sums of drawn rows that are sorted by place, for one or a few nodes at a time."""
+        firsts = _run_starts(places)
+        is_large = np.diff(firsts, append=len(rows)) >= _BLOCK_ROWS
+        bounds = firsts[is_large | (np.diff(firsts // _BLOCK_ROWS, prepend=-1) > 0)]
+        amounts = np.array([np.ones(len(rows)), weights, weights * self.targets[rows]])
+        for block in map(slice, bounds, [*bounds[1:], len(rows)]):
+            if block.stop - block.start >= _BLOCK_ROWS and np.ptp(places[block]) == 0:
+                cells, sums = self._by_counting(rows[block], amounts[:, block])
+                place = np.full(len(cells), places[block.start])
+            else:
+                place, cells, sums = self._by_sorting(rows[block], places[block], amounts[:, block])
+            yield Sums(place, self._input_of[cells], self._bin_of[cells], *sums)
+
+    def _by_counting(self, rows: np.ndarray, amounts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For one node with more values than there are cells."""
+        sums = np.zeros((len(amounts), len(self._bin_of)))
+        for first in range(0, len(rows), 8 * _BLOCK_ROWS):
+            part = slice(first, first + 8 * _BLOCK_ROWS)
+            cells = self._cells[rows[part]].ravel().astype(np.intp)
+            for total, amount in zip(sums, amounts[:, part]):
+                if amount.any():
+                    total += np.bincount(cells, amount.repeat(self.bins.shape[1]), len(total))
+        occupied = np.flatnonzero(sums[0] > 0)
+        return occupied, sums.take(occupied, axis=1)
+
+    def _by_sorting(self, rows: np.ndarray, places: np.ndarray, amounts: np.ndarray) -> tuple:
+        """For small nodes: one key holds the node's first row, the cell, and the row."""
+        row_bits, cell_bits = len(rows).bit_length(), len(self._bin_of).bit_length()
+        of_row = places.searchsorted(places) << (cell_bits + row_bits) | np.arange(len(rows))
+        keys = np.sort(self._cells[rows].astype(np.int64) << row_bits | of_row[:, None], axis=None)
+        groups, members = keys >> row_bits, keys & ((1 << row_bits) - 1)
+        is_first = np.diff(groups, prepend=-1) > 0
+        groups, numbers = groups[is_first], is_first.astype(np.intp).cumsum() - 1
+        sums = [np.bincount(numbers, amount[members]) for amount in amounts]
+        return places[groups >> cell_bits], groups & ((1 << cell_bits) - 1), sums
+
+
+def thinned(sums: Sums, numeric_count: int, min_leaf_rows: int) -> Sums:
+    """For nodes whose rows are all in this task: fewer sums from which the same splits follow.
+
+    No other task can add to such a node. So only its best input is worth shuffling, with the bins
+    on either side of the best cut merged into the two next to it. The gain is the same expression
+    that Spark evaluates after the shuffle.
     """
-    shared, whole = members.only(~is_whole[members.nodes]), members.only(is_whole[members.nodes])
-    for number, values in enumerate(bins if len(shared.rows) else ()):
-        yield _bin_totals(shared, np.full(len(shared.rows), number), values[shared.rows])
-
-    targets = whole.totals / whole.weights
-    differs = (np.diff(targets) != 0) & (np.diff(whole.nodes) == 0)
-    mixed = whole.only(np.isin(whole.nodes, whole.nodes[1:][differs], kind="table"))
-    mixed = mixed.only(np.bincount(mixed.nodes)[mixed.nodes] >= 2 * min_leaf_rows)
-    if len(mixed.rows):
-        yield _bin_totals(mixed, *_Cuts(mixed, min_leaf_rows).deciding_bins(bins, numeric_count))
-
-
-def _bin_totals(members: Members, inputs: np.ndarray, bins: np.ndarray) -> dict[str, np.ndarray]:
-    """Sums by node and bin. Both arrays have an entry per member, and a node has one input."""
-    (cells,), (order,) = _sort(members.nodes, bins[None])
-    firsts = np.flatnonzero(np.diff(cells, prepend=-1))
-    return {
-        "node": members.nodes[firsts],
-        "input": inputs[firsts].astype(np.int32),
-        "bin": (cells[firsts] & _BIN_MASK).astype(np.int32),
-        "size": np.diff(firsts, append=len(cells)).astype(float),
-        "weight": np.add.reduceat(members.weights[order], firsts),
-        "total": np.add.reduceat(members.totals[order], firsts),
-    }
-
-
-def _sort(nodes: np.ndarray, bins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each line of bins: node and bin as one number in rising order, and whose each one is."""
-    keys = bins.astype(np.int64) << ROW_BITS
-    keys |= nodes << (BIN_BITS + ROW_BITS) | np.arange(len(nodes))
-    keys.sort(axis=1)
-    return keys >> ROW_BITS, keys & ((1 << ROW_BITS) - 1)
-
-
-class _Cuts:
-    """The gains of whole nodes, by the same arithmetic that Spark applies after the shuffle."""
-
-    def __init__(self, members: Members, min_leaf_rows: int) -> None:
-        self.members, self.min_leaf_rows = members, min_leaf_rows
-        self.positions = np.arange(len(members.rows))
-        self.firsts = np.flatnonzero(np.diff(members.nodes, prepend=-1))
-        self.sizes = np.diff(self.firsts, append=len(members.rows))
-        self.start, self.size = np.repeat([self.firsts, self.sizes], self.sizes, axis=1)
-        self.amounts = members.weights, members.totals
-        self.sums = [self._over_node(np.add, amount) for amount in self.amounts]
-        self.earlier = [(amount.cumsum() - amount)[self.start] for amount in self.amounts]
-        self.is_roomy = self._leaves_room(self.start)
-
-    def deciding_bins(self, bins: np.ndarray, numeric_count: int) -> tuple[np.ndarray, np.ndarray]:
-        """Per member: its node's best input, and of the bins next to the best cut the nearer."""
-        rows, step = self.members.rows, max(_VALUES_PER_STEP // len(self.positions), 1)
-        best = []
-        for kind, is_slot in ((bins[:numeric_count], False), (bins[numeric_count:], True)):
-            for first in range(0, len(kind), step):
-                _, gains = self._gains(kind[first : first + step].take(rows, axis=1), is_slot)
-                best.append(np.maximum.reduceat(gains, self.firsts, axis=1))
-        inputs = np.repeat(np.vstack(best).argmax(axis=0), self.sizes)
-
-        values, is_slot = bins[inputs, rows], inputs >= numeric_count
-        (cells,), (gains,) = self._gains(values[None], is_slot)
-        is_best = gains == self._over_node(np.maximum, gains)
-        cut = self._over_node(np.minimum, np.where(is_best, self.positions, len(rows)))
-        last, following = cells.take([cut, cut + 1], mode="clip") & _BIN_MASK
-        of_number = np.where(values > last, following, last)
-        return inputs, np.where(is_slot, last * (values == last), of_number)
-
-    def _gains(self, bins: np.ndarray, is_slot: np.ndarray | bool) -> tuple[np.ndarray, np.ndarray]:
-        """The sorted cells of some inputs, and the gain of a cut after each member."""
-        cells, order = _sort(self.members.nodes, bins)
-        ends_bin = np.ones(cells.shape, bool)
-        ends_bin[:, :-1] = cells[:, :-1] != cells[:, 1:]
-        so_far = [amount.take(order).cumsum(axis=1) for amount in self.amounts]
-        earlier, allowed = self.earlier, self.is_roomy
-        if np.any(is_slot):
-            opening = np.maximum.accumulate(self.positions * np.roll(ends_bin, 1, axis=1), axis=1)
-            opening = np.where(is_slot, opening, self.start)
-            earlier = [np.take_along_axis(run, opening - 1, 1) * (opening > 0) for run in so_far]
-            allowed = self._leaves_room(opening) & ~(is_slot & (cells & _BIN_MASK == 0))
-        (weight, total), (node_weight, node_total) = map(np.subtract, so_far, earlier), self.sums
-        excess = total * node_weight - node_total * weight
-        spread = np.maximum(weight * (node_weight - weight) * node_weight, 1)
-        return cells, excess * excess / spread * (ends_bin & allowed)
-
-    def _leaves_room(self, opening: np.ndarray) -> np.ndarray:
-        apart = self.positions + 1 - opening
-        return np.minimum(apart, self.size - apart) >= self.min_leaf_rows
-
-    def _over_node(self, operation: np.ufunc, values: np.ndarray) -> np.ndarray:
-        return np.repeat(operation.reduceat(values, self.firsts), self.sizes)
+    firsts = _run_starts(sums.place << 16 | sums.input)
+    lengths, is_slot = np.diff(firsts, append=len(sums.input)), sums.input >= numeric_count
+    apart, whole = [], []
+    for amount in (sums.size, sums.weight, sums.total):
+        running = amount.cumsum()
+        earlier = running[firsts] - amount[firsts]
+        apart.append(np.where(is_slot, amount, running - earlier.repeat(lengths)))
+        whole.append(np.diff(earlier, append=running[-1]).repeat(lengths))
+    (size, weight, total), (node_size, node_weight, node_total) = apart, whole
+    excess = total * node_weight - node_total * weight
+    gain = excess * excess / np.maximum(weight * (node_weight - weight) * node_weight, 1)
+    gain *= (np.minimum(size, node_size - size) >= min_leaf_rows) & ~(is_slot & (sums.bin == 0))
+
+    nodes = firsts[sums.input[firsts] == 0]
+    most = np.maximum.reduceat(gain, nodes).repeat(np.diff(nodes, append=len(gain)))
+    tied = np.flatnonzero((gain == most) & (gain > 0))
+    best = tied[_run_starts(sums.place[tied])]
+    cut = best[~is_slot[best]]
+    keys = (key[np.append(best, cut + 1)] for key in (sums.place, sums.input, sums.bin))
+    return Sums(*keys, *(np.append(a[best], w[cut] - a[cut]) for a, w in zip(apart, whole)))
+
+
+def _run_starts(values: np.ndarray) -> np.ndarray:
+    return np.flatnonzero(np.diff(values, prepend=-1) != 0)

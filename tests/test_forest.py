@@ -49,11 +49,15 @@ def exhaustive_tree(inputs, target, weights, node, settings):
         yield from exhaustive_tree(inputs[side], target[side], weights[side], child, settings)
 
 
-@pytest.mark.parametrize("task_rows", [1000, 30], ids=["one shard", "many shards"])
-def test_every_tree_is_the_best_one_for_its_bootstrap(spark, task_rows):
+@pytest.mark.parametrize(
+    ("count", "task_rows"),
+    [(150, 1000), (150, 30), (3000, 2000)],
+    ids=["one shard", "small shards", "large shards"],
+)
+def test_every_tree_is_the_best_one_for_its_bootstrap(spark, count, task_rows):
     random = np.random.default_rng(0)
-    inputs = np.column_stack([random.integers(-3, 6, (150, NUMERIC)), random.integers(-1, 5, 150)])
-    target = random.integers(0, 900, 150) * (inputs[:, 0] > 0)
+    inputs = random.integers([-3, -3, -1], [6, 6, 5], (count, NUMERIC + 1))
+    target = random.integers(0, 900, count) * (inputs[:, 0] > 0)
     rows, shape = as_examples(spark, inputs, target), replace(SMALL, min_leaf_rows=3)
 
     expected = []
