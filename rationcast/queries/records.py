@@ -120,9 +120,10 @@ def describe_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.describe(start.staged_panel(spark, data_dir, *profiling.HEADLINE_MEASURES))
 
 
-def district_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every district's monthly series of rain, inundation and demand."""
-    return reports.district_history(start.panel_rows(spark, data_dir))
+def district_history(spark: SparkSession, data_dir: str, district: str | None = None) -> DataFrame:
+    """The monthly series of rain, inundation and demand, of every district or of one."""
+    history = reports.district_history(start.panel_rows(spark, data_dir))
+    return history if district is None else history.where(F.col("district") == district)
 
 
 def top_historical_demand(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -39,7 +39,7 @@ class KeyedTable:
         return bool(live_versions(self.spark, self.path))
 
     def read(self) -> DataFrame:
-        """The rows as they are now. Later writes don't affect the returned DataFrame."""
+        """The rows as they are now. They stay so, whatever is written, until they are freed."""
         versions = live_versions(self.spark, self.path)
         if not versions:
             raise MissingOutputError(self.path)

@@ -1,6 +1,7 @@
 """Queries on a few made-up rows, with results that were worked out by hand."""
 
 from datetime import date, datetime
+from functools import partial
 from itertools import count
 
 import pytest
@@ -70,6 +71,13 @@ def test_gaps_lie_between_and_after_a_circles_rows(answer):
     ]
 
 
+def test_one_districts_history_leaves_out_a_circle_that_a_revision_moved(answer):
+    rows = [record(n, circle, "2025_01", people=10, mean_rain=n) for n, circle in enumerate("abc")]
+    rows += [record(3, "c", "2025_01", district="SOUTH")]
+    north = partial(records.district_history, district="NORTH")
+    assert answer(north, flood_records=rows) == [("NORTH", JAN, 2, 0.5, 0, 4)]
+
+
 def test_late_and_revised_records_are_told_apart(answer):
     timely, late = datetime(2025, 2, 28, 23, 59), datetime(2025, 3, 1)
     arrivals = [("a", 10, timely), ("a", 50, late), ("b", 15, late)]
