@@ -96,5 +96,6 @@ def test_an_overreported_circle_gets_the_same_features(series):
 
 def test_training_table_has_the_declared_schema_and_a_default_position(spark, series):
     table = features.training_table(series, input_table(spark, "district_centroids", []))
-    assert table.schema.toNullable() == schemas.TRAINING_TABLE
+    assert table.schema.simpleString() == schemas.TRAINING_TABLE.simpleString()
+    assert [one.name for one in table.schema if one.metadata] == list(features.OUTCOME_MEANS)
     assert set(listed(table, "latitude", "longitude")) == {(26.2, 92.6)}
