@@ -99,7 +99,9 @@ def contamination_report(
 ) -> DataFrame:
     """Per row: ``doc_id``, ``contaminated``, ``n_items``, and the best match of ``find_leaks``.
 
-    The match is null for a clean document. Of equally good items the smallest id is shown.
+    The match is null for a clean document. Of equally good items the smallest id is shown. Texts
+    are searched whole, and repeated rows and rows without an id are each listed. Other columns are
+    ignored. An empty corpus gives no rows, and an empty benchmark leaves every document clean.
     """
     best = F.min_by(F.struct(*_MATCH_COLUMNS), F.struct(-F.col("score"), "item_id"))
     leaks = find_leaks(documents, benchmark, settings)

@@ -44,7 +44,8 @@ class Measures:
 def extract_main_text(pages: DataFrame, column: str = "html") -> DataFrame:
     """Add ``text``, the ``main_text`` of each row's HTML: empty if that is null or has none.
 
-    Pages are independent, so this is one pass with no shuffle.
+    Every row is read whole and by itself, repeated ones too, in one pass with no shuffle. A column
+    named ``text`` is replaced, all others pass through, and an empty table stays empty.
     """
 
     def of_pages(htmls: pa.Array) -> pa.Array:

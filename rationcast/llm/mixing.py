@@ -56,7 +56,9 @@ def replicate(documents: DataFrame, rates: DataFrame, *, seed: int = 42) -> Data
 
     Adds ``copy`` (from 1), ``copies`` and ``shuffle_key``, by which the result is sorted. The draw
     depends only on the seed and on ``doc_id``, ``source`` and ``text``, any of which may be null.
-    Rows that agree in all three thus draw the same number.
+    Rows that agree in all three thus draw the same number, and their copies tie in the order. Texts
+    of any length are copied whole. Columns with the added names are replaced, all others pass
+    through, and an empty table stays empty.
     """
     source, table = (unused_name(documents, name) for name in ("rated_source", "poisson"))
     tables = stage(_poisson_tables(rates)).toDF(source, table)

@@ -106,7 +106,9 @@ def fit_quality(
 def score_quality(documents: DataFrame, model: QualityModel) -> DataFrame:
     """Add ``score``, the probability of label 1, and ``attention``, a weight per passage.
 
-    Only the text decides. A text without words, null or empty ones included, is one passage.
+    Only the text decides, all of it, so repeated rows score alike and ids may be null. A text
+    without words, null or empty ones included, is one passage. Columns with the two names are
+    replaced, all others pass through, and an empty table stays empty.
     """
     shared = share(documents.sparkSession, model)
     verdict = map_texts(lambda texts: shared.value.judge(texts), _VERDICT)

@@ -52,7 +52,9 @@ def find_secrets(documents: DataFrame, tagger: ChainModel) -> DataFrame:
 
     They are ordered by start and then as in ``KINDS``. A rule's span is its whole match and is
     always reported. A ``tagged`` span is added unless it lies within one of those. A null or empty
-    text has no spans.
+    text has no spans, and a long one is scanned to its end. Repeated rows and rows without an id
+    are scanned like any other. A column named ``secrets`` is replaced, all others pass through, and
+    an empty table stays empty.
     """
     shared = share(documents.sparkSession, tagger)
     returns = "array<struct<kind: string, start: long, end: long>>"

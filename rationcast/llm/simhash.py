@@ -70,7 +70,8 @@ def near_duplicate_groups(
 
     A group is what can be reached over links of at most ``max_distance`` bits. Texts without
     words, null ones included, are linked like any other with the fingerprint 0. A row without an
-    id still links others, and a group of only such rows has no id. Other columns are ignored.
+    id still links others, and a group of only such rows has no id. Texts count whole, and a
+    repeated row is listed each time. Other columns are ignored, and an empty table has no groups.
     """
     prints = stage(documents.select("doc_id", fingerprint(shingle_words)))
     groups = _least_in_group(prints, F.col("doc_id"), max_distance)

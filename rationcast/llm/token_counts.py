@@ -32,7 +32,7 @@ def content_digest() -> Column:
 def count_tokens(documents: DataFrame, tokenizer_path: str, cache_path: str) -> DataFrame:
     """Per row: ``doc_id``, ``n_bytes`` in UTF-8, and ``n_tokens`` without special tokens.
 
-    Texts that the cache doesn't know are encoded, one of each group of copies, and appended to it.
+    Unknown texts are encoded whole, one of each group of copies, and appended to the cache.
     A null or empty text counts 0. Repeated rows and rows without an id are counted like any other,
     further columns are ignored, and a table without rows leaves the cache as it is. A cache takes
     one writer at a time.

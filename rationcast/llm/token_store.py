@@ -71,7 +71,7 @@ def write_token_store(
     order_by: Sequence[Column | str] | None = ("doc_id",),
     slot_bits: int = 15,
 ) -> dict:
-    """Encode every text, append ``end_id``, and write a new store; return its manifest.
+    """Encode every whole text, append ``end_id``, and write a new store; return its manifest.
 
     Documents are sorted by ``order_by``, nulls first and ties by a hash of the text. With None they
     keep the order of the files that they are read from, and nothing is shuffled. A null or empty

@@ -102,8 +102,10 @@ def fit_toxicity(
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add ``score``, the probability of label 1, and the examples that voted as ``evidence``.
 
-    Only the text decides; equally near examples are taken in an order fixed by their own texts. A
-    text with none of the model's terms, as a null or empty one, has no evidence and a vote of 0.
+    Only the text decides, all of it, so repeated rows score alike and ids may be null. Equally near
+    examples are taken in an order fixed by their own texts. A text with none of the model's terms,
+    as a null or empty one, has no evidence and a vote of 0. Columns with the two names are
+    replaced, all others pass through, and an empty table stays empty.
     """
     judged = documents.withColumn("score", _verdict(documents, model))
     return judged.withColumns({name: F.col("score")[name] for name in ("score", "evidence")})

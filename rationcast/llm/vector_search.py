@@ -56,7 +56,8 @@ def top_k(
     smaller id, and a query with fewer candidates gets them all. ``skip_own_id`` rules out the rows
     with the query's id. A repeated candidate takes a rank each time, and a repeated query is
     answered each time. Shorter vectors count as padded with zeros. Rows with a null id, vector or
-    component take no part. Components so large that a score could exceed 64 bits are refused.
+    component take no part. Components so large that a score could exceed 64 bits are refused. If
+    either table is empty, so is the result.
     """
     if min(k, block_rows, shard_rows, batch_rows) < 1:
         raise ValueError("k and all sizes must be positive")
