@@ -5,8 +5,8 @@
 2. A second pass cuts out the passages around seeds, and a join on the seeds pairs them with items.
 3. Smith-Waterman alignment scores each pair, allowing for replaced, added and missing words.
 
-Case, spacing and punctuation play no part. Whole texts are never shuffled, and the benchmark is
-only joined, so it can have any size.
+Case, spacing and punctuation play no part. Only passages of bounded length are shuffled, and the
+benchmark is only joined, so both it and its items can have any size.
 """
 
 from collections.abc import Iterator
@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rationcast.llm.alignment import MATCH, align
@@ -43,6 +43,9 @@ class LeakSettings:
     An alignment is a leak if it scores ``min_similarity`` of a perfect copy and at least as much
     as ``fewest_words`` equal words, or if it scores as much as ``enough_words`` of them. Items
     under ``fewest_words`` have to be there whole, and those under ``seed_words`` match nothing.
+
+    An item of more than ``piece_words`` is aligned in pieces of that length, which overlap by half
+    and cover all of it, and its best piece is reported. That bounds the work for any one pair.
     """
 
     seed_words: int = 3
@@ -51,6 +54,11 @@ class LeakSettings:
     min_similarity: float = 0.5
     fewest_words: int = 8
     enough_words: int = 13
+    piece_words: int = 512
+
+    def __post_init__(self) -> None:
+        if self.piece_words < 2 * max(self.seed_words, self.enough_words):
+            raise ValueError("Pieces must overlap by at least seed_words and enough_words")
 
 
 DEFAULT_LEAKS = LeakSettings()
@@ -68,18 +76,18 @@ def find_leaks(
     n = settings.seed_words
     doc_id, text = F.col("doc_id").cast("long").alias("doc_id"), text_or_empty().alias("text")
     corpus = documents.select(doc_id, row_key().alias("row_key"), text)
-    items, longest = _items(benchmark, n)
+    items, longest = _items(benchmark, n, settings.piece_words)
     seeds = _rare_seeds(corpus, items, settings)
     passages = _seeded_passages(corpus, seeds, n, reach=2 * longest)
 
     hits = passages.select("passage", F.inline("hits"))
     pairs = (
         skew_join(hits, seeds, ["gram"])
-        .groupBy("passage", "item")
+        .groupBy("passage", "item", "item_length")
         .agg(F.min("place").alias("first_hit"), F.max("place").alias("last_hit"))
         .join(passages.drop("hits"), "passage")
     )
-    aligned = stage(_aligned(skew_join(pairs, items.drop("grams"), ["item"])))
+    aligned = stage(_aligned(skew_join(_near_hits(pairs), items.drop("grams"), ["item"])))
 
     length = F.col("item_length")
     by_share = F.greatest(length * settings.min_similarity, F.lit(settings.fewest_words))
@@ -125,8 +133,12 @@ def drop_contaminated(
     return documents.join(leaked, row_key() == F.col(key), "left_anti")
 
 
-def _items(benchmark: DataFrame, n: int) -> tuple[DataFrame, int]:
-    """The distinct items as hashes of words and n-grams, and the most words that any has."""
+def _items(benchmark: DataFrame, n: int, piece_words: int) -> tuple[DataFrame, int]:
+    """The pieces of distinct items as hashes of words and n-grams, and the longest's length."""
+
+    def piece(skipped: Column) -> Column:
+        sizes = {"item_words": piece_words, "grams": piece_words - n + 1}
+        return F.struct(*(F.slice(name, skipped + 1, sizes[name]).alias(name) for name in sizes))
 
     def hashed(texts: pa.Array) -> pa.Array:
         words = split_words(texts)
@@ -136,8 +148,12 @@ def _items(benchmark: DataFrame, n: int) -> tuple[DataFrame, int]:
 
     hashes = map_texts(hashed, "item_words array<int>, grams array<long>").alias("hashes")
     distinct = benchmark.select("item_id", "text").distinct().select("item_id", hashes)
+    last = F.greatest(F.size("item_words") - piece_words, F.lit(0))
+    starts = F.array_union(F.sequence(F.lit(0), last, F.lit(piece_words // 2)), F.array(last))
     items, seen = stage_and_measure(
-        distinct.select("item_id", "hashes.*", F.monotonically_increasing_id().alias("item")),
+        distinct.select("item_id", "hashes.*")
+        .select("item_id", F.inline(F.transform(starts, piece)))
+        .withColumn("item", F.monotonically_increasing_id()),
         longest=F.max(F.size("item_words")),
     )
     return items, seen["longest"] or n
@@ -145,7 +161,8 @@ def _items(benchmark: DataFrame, n: int) -> tuple[DataFrame, int]:
 
 def _rare_seeds(corpus: DataFrame, items: DataFrame, settings: LeakSettings) -> DataFrame:
     """Pairs of an ``item`` and a rare ``gram`` of it, judged by the whole corpus."""
-    grams = items.select("item", F.explode(F.array_distinct("grams")).alias("gram"))
+    length = F.size("item_words").alias("item_length")
+    grams = items.select("item", length, F.explode(F.array_distinct("grams")).alias("gram"))
     wanted, n = share(corpus.sparkSession, bloom_filter(grams, "gram")), settings.seed_words
 
     def occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -163,7 +180,7 @@ def _rare_seeds(corpus: DataFrame, items: DataFrame, settings: LeakSettings) ->
     ranked = skew_join(grams, variety, ["gram"], "left").fillna(0).withColumn("rarity", rarity)
     is_rare = F.col("contexts") <= settings.max_contexts
     seeds = ranked.where(is_rare | (F.col("rarity") <= settings.rarest_share))
-    return stage(seeds.select("item", "gram"))
+    return stage(seeds.select("item", "item_length", "gram"))
 
 
 def _in_context(texts: pa.Array, wanted: BloomFilter, n: int) -> pa.RecordBatch:
@@ -215,22 +232,24 @@ def _cut_passages(rows: pa.RecordBatch, wanted: BloomFilter, n: int, reach: int)
     return pa.record_batch(columns)
 
 
-def _aligned(pairs: DataFrame) -> DataFrame:
-    """Align each item with the words of its passage that are within twice its length of a hit."""
-    length = F.size("item_words")
+def _near_hits(pairs: DataFrame) -> DataFrame:
+    """Keep of each pair's passage the ``words`` within twice the item's length of a hit."""
+    length = F.col("item_length")
     skipped = F.greatest(F.col("first_hit") - 2 * length, F.lit(0)).cast("int")
     taken = (F.col("last_hit") + 2 * length - skipped).cast("int")
-    aligner = F.arrow_udf(align, "score int, start int, end int")
-    return pairs.select(
+    words = F.slice("words", skipped + 1, taken)
+    return pairs.withColumns({"first_word": F.col("first_word") + skipped, "words": words})
+
+
+def _aligned(pairs: DataFrame) -> DataFrame:
+    """The best alignment of each pair's ``item_words`` with its ``words``."""
+    found = F.arrow_udf(align, "score int, start int, end int")("item_words", "words")
+    return pairs.withColumn("found", found).selectExpr(
         "doc_id",
         "row_key",
         "item_id",
-        length.alias("item_length"),
-        (F.col("first_word") + skipped).alias("origin"),
-        aligner("item_words", F.slice("words", skipped + 1, taken)).alias("found"),
-    ).selectExpr(
-        "* EXCEPT (origin, found)",
+        "item_length",
         "found.score",
-        "origin + found.start AS start_word",
-        "origin + found.end AS end_word",
+        "first_word + found.start AS start_word",
+        "first_word + found.end AS end_word",
     )

@@ -93,6 +93,21 @@ def test_edited_and_partial_copies_are_found_and_resemblances_are_not(spark, man
     )
 
 
+def test_any_part_of_a_very_long_item_is_found(spark):
+    book = [f"b{number}" for number in range(20_001)]
+    firsts = [0, 250, 506, 10_235, len(book) - 13]
+    rows = [(first, f"{prose(first, 50)} {' '.join(book[first:][:13])}") for first in firsts]
+    rows += [(1, " ".join(book)), (2, " ".join(book[506:518]))]
+    report = contamination_report(documents(spark, rows), benchmark(spark, [(9, " ".join(book))]))
+    assert as_tuples(report) == in_order(
+        [
+            *((first, True, 1, 9, 26, 26 / 1024, 50, 63) for first in firsts),
+            (1, True, 1, 9, 1024, 1.0, 0, 512),
+            (2, False, 0, None, None, None, None, None),
+        ]
+    )
+
+
 def test_a_frequent_leak_is_dropped_and_rows_that_share_its_id_stay(spark):
     leaks = [(n % 7 or None, f"before{n} {' '.join(ITEM)} after{n}") for n in range(300)]
     table = documents(spark, leaks + ODD_DOCUMENTS, "row_key", "leaked_key", "score")
