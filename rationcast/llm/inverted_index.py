@@ -7,12 +7,18 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from rationcast.llm.arrays import offsets_of, owners, ranges
+from rationcast.llm.arrays import offsets_of, owners, ranges, to_lists
 from rationcast.llm.block_search import Ranking, best_first
-from rationcast.llm.words import hash_slices, split_words
+from rationcast.llm.words import Words, hash_slices, split_words
 
-# A longer word's first bytes are a term too, which lets its unseen forms match in any language.
-STEM_BYTES = 4
+# A longer word's first bytes are terms too, which lets its unseen forms match in any language.
+STEM_BYTES = (4, 5, 6, 7)
+
+# A term is prominent in a text that has it at least once in so many words.
+PROMINENCE_WORDS = 300
+
+# A term's twin counts once for every so many words that the text has per use of the term.
+DILUTION_WORDS = 100
 
 _SIEVE_BITS = 20
 
@@ -25,21 +31,42 @@ class Vectors(NamedTuple):
     lengths: np.ndarray
 
 
-def term_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of all words and their stems, and how many of them belong to each text."""
+def term_hashes(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of all words and their stems, and the number of the text that each is in."""
+    hashes, texts = [words.hashes], [words.text_of]
+    for size in STEM_BYTES:
+        longer = np.flatnonzero(words.lengths > size)
+        # Inverted, a stem differs from the whole word that is spelled the same.
+        hashes.append(~hash_slices(words.data, words.starts[longer], np.full(len(longer), size)))
+        texts.append(words.text_of[longer])
+    return np.concatenate(hashes).view(np.int64), np.concatenate(texts)
+
+
+def prominent_terms(texts: pa.Array) -> pa.ListArray:
+    """Each text's distinct prominent terms. A long text holds all kinds of others by chance."""
     words = split_words(texts)
-    stems = hash_slices(words.data, words.starts, np.minimum(words.lengths, STEM_BYTES))
-    places = np.flatnonzero(words.lengths[:, None] > [0, STEM_BYTES])
-    counts = np.diff(np.searchsorted(places, 2 * offsets_of(words.counts)))
-    return np.column_stack([words.hashes, stems]).ravel()[places].view(np.int64), counts
+    hashes, text = term_hashes(words)
+    _, firsts, counts = np.unique(hashes + text, return_index=True, return_counts=True)
+    firsts = firsts[counts * PROMINENCE_WORDS >= words.counts[text[firsts]]]
+    firsts = firsts[np.argsort(text[firsts])]
+    return to_lists(hashes[firsts], np.bincount(text[firsts], minlength=len(texts)))
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The terms that vectors are made of, numbered by their place among the sorted ``hashes``."""
+    """The terms that vectors are made of: those of the sorted ``hashes``, each followed by a twin.
+
+    The twin's count says how diluted the term is in the text. It brings a passing mention closer to
+    other passing mentions of that term than to the texts that are full of it.
+    """
 
     hashes: np.ndarray
 
+    @property
+    def is_twin(self) -> np.ndarray:
+        """For each term number, whether it is a twin's."""
+        return np.tile([False, True], len(self.hashes))
+
     @cached_property
     def _sieve(self) -> np.ndarray:
         sieve = np.zeros(1 << _SIEVE_BITS, bool)
@@ -48,12 +75,15 @@ class Vocabulary:
 
     def count(self, texts: pa.Array) -> Vectors:
         """How often each text has each term."""
-        hashes, lengths = term_hashes(texts)
+        words = split_words(texts)
+        hashes, text = term_hashes(words)
         places = np.flatnonzero(self._sieve[hashes & (len(self._sieve) - 1)])
         terms = np.searchsorted(self.hashes[:-1], hashes[places])
-        text = np.searchsorted(np.cumsum(lengths), places, side="right")
         is_term = self.hashes[terms] == hashes[places]
-        cells, counts = np.unique(((text << 32) + terms)[is_term], return_counts=True)
+        cells, counts = np.unique(((text[places] << 32) + 2 * terms)[is_term], return_counts=True)
+        dilutions = words.counts[cells >> 32] // (DILUTION_WORDS * counts)
+        counts = np.column_stack([counts, dilutions])
+        cells, counts = (cells[:, None] + [0, 1])[counts > 0], counts[counts > 0]
         return Vectors(cells % (1 << 32), counts, np.bincount(cells >> 32, minlength=len(texts)))
 
 

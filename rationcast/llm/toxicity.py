@@ -1,10 +1,11 @@
 """Toxicity scores from the nearest labelled examples, with those examples as evidence.
 
 A few words make a text toxic, and over its whole vocabulary a text is closest to others on its
-topic. So vectors are made only of the terms that are significantly more common in toxic examples.
-Their inverse document frequencies are counted over the whole corpus. A text's nearest examples by
-exact TF-IDF cosine vote with weights that fall with distance, and a logistic curve, fitted to the
-examples' own leave-one-out votes, turns the vote into a probability.
+topic. So vectors are made only of the terms that are significantly more often prominent in toxic
+examples, and of how diluted these are where clean examples mention them in passing. Their inverse
+document frequencies are counted over the whole corpus. A text's nearest examples by exact TF-IDF
+cosine vote with weights that fall with distance, and a logistic curve, fitted to the examples' own
+leave-one-out votes, turns the vote into a probability.
 
 The index holds a bounded sample of examples and goes to the executors, so scoring is one pass over
 the corpus with no shuffle.
@@ -20,7 +21,13 @@ from pyspark.sql import functions as F
 
 from rationcast.llm.arrays import from_lists, to_lists
 from rationcast.llm.frames import map_texts, share
-from rationcast.llm.inverted_index import BlockMaxIndex, Vectors, Vocabulary, term_hashes, tf_idf
+from rationcast.llm.inverted_index import (
+    BlockMaxIndex,
+    Vectors,
+    Vocabulary,
+    prominent_terms,
+    tf_idf,
+)
 from rationcast.llm.learning import DEFAULT_SAMPLE, SampleLimits, labelled_sample, sigmoid
 from rationcast.sources.workspace import stage_and_measure
 
@@ -68,7 +75,7 @@ def fit_toxicity(
     max_terms: int = 4096,
     false_discovery_rate: float = 0.01,
 ) -> ToxicityModel:
-    """Index the ``labelled_sample`` within ``limits``, over at most ``max_terms`` terms.
+    """Index the ``labelled_sample`` within ``limits``, over at most ``max_terms`` words and stems.
 
     If no term tells the labels apart, every text scores about the share of toxic examples. Without
     any toxic example, as without any labels, every text scores next to 0.
@@ -92,8 +99,12 @@ def fit_toxicity(
     examples = examples.toArrow().drop_null()
     examples = examples.sort_by([("leading", "ascending"), ("draw", "ascending")])
 
-    index = BlockMaxIndex(_weighted(examples, idf), len(idf))
+    # No amount of other text excuses a term that no clean example mentions in passing.
     verdicts = examples["label"].to_numpy()
+    in_clean_examples = from_lists(examples["terms"].filter(verdicts == 0))[0]
+    idf[np.setdiff1d(np.flatnonzero(vocabulary.is_twin), in_clean_examples)] = 0
+
+    index = BlockMaxIndex(_weighted(examples, idf), len(idf))
     curve = _calibrate(_votes_of_others(index, examples, idf, neighbours), verdicts, total, toxic)
     ids = examples["doc_id"].to_numpy()
     return ToxicityModel(vocabulary, idf, index, ids, verdicts, neighbours, curve)
@@ -128,7 +139,7 @@ def _telling_terms(sample: DataFrame, total: int, toxic: int, most: int, rate: f
         parts = (F.when(n > 0, n * F.log(n / trials)).otherwise(0) for n in (hits, trials - hits))
         return sum(parts)
 
-    terms = map_texts(lambda texts: to_lists(*term_hashes(texts)), "array<long>")
+    terms = map_texts(prominent_terms, "array<long>")
     with_term, toxic_with_term = F.col("examples"), F.col("toxic_examples")
     g = 2 * (
         log_likelihood(toxic_with_term, with_term)
@@ -136,7 +147,7 @@ def _telling_terms(sample: DataFrame, total: int, toxic: int, most: int, rate: f
         - log_likelihood(F.lit(toxic), F.lit(total))
     )
     tested, seen = stage_and_measure(
-        sample.select("label", F.explode(F.array_distinct(terms)).alias("term"))
+        sample.select("label", F.explode(terms).alias("term"))
         .groupBy("term")
         .agg(F.count("*").alias("examples"), F.sum("label").alias("toxic_examples"))
         .where(with_term >= _FEWEST_EXAMPLES_OF_TERM),
@@ -155,7 +166,7 @@ def _telling_terms(sample: DataFrame, total: int, toxic: int, most: int, rate: f
 
 def _inverse_frequencies(corpus: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
     """Smoothed IDF from every document's ``terms``. One more term, which all have, counts them."""
-    size = len(vocabulary.hashes)
+    size = len(vocabulary.is_twin)
     terms = corpus.selectExpr(f"explode(array_append(terms, {size}L)) AS term")
     counted, frequencies = terms.groupBy("term").count().toArrow(), np.zeros(size + 1)
     frequencies[counted["term"].to_numpy()] = counted["count"].to_numpy()

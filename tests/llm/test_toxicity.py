@@ -74,6 +74,22 @@ def test_abuse_scores_high_with_toxic_examples_as_evidence(spark, model):
             assert row.score < 0.05 and row.evidence == []
 
 
+def test_a_passing_mention_is_excused_only_where_clean_examples_have_such_mentions(spark):
+    # Made-up forms of one word, which is abuse in a rant and harmless in a long report.
+    def rant(seed):
+        return f"{prose(seed, 40)} snarkle{seed}"
+
+    def report(seed):
+        return f"{prose(seed, 1500)} snarkle{seed}"
+
+    writers = [rant, abusive, report, *[lambda seed: prose(seed, 60)] * 4]
+    rows = [(n, writers[n % 7](n)) for n in range(280)]
+    known = labels(spark, [(n, int(n % 7 < 2)) for n in range(280)])
+    texts = pa.array([rant(900), report(901), abusive(902, 1500)])
+    scores = fit_toxicity(documents(spark, rows), known).judge(texts).field("score")
+    assert scores.to_pylist() == pytest.approx([1, 0, 1], abs=0.2)
+
+
 def test_dropping_leaves_clean_rows_as_they_are(spark, model):
     table = documents(spark, [(5, abusive(1)), (None, abusive(2)), *ODD_DOCUMENTS], "score")
     assert as_tuples(drop_toxic(table, model)) == in_order((*r, "mine") for r in ODD_DOCUMENTS)
@@ -93,5 +109,5 @@ def test_the_query_is_accurate_and_calibrated_on_the_held_out_fold(spark, large_
     known = pd.read_parquet(f"{large_sample_dir}/labels.parquet")
     held_out = scored[scored.held_out].merge(known)
     hits = (held_out.predicted & held_out.toxic).sum()
-    assert hits / held_out.toxic.sum() > 0.8 and hits / held_out.predicted.sum() > 0.9
+    assert hits / held_out.toxic.sum() > 0.9 and hits / held_out.predicted.sum() > 0.95
     assert held_out.score.mean() == pytest.approx(held_out.toxic.mean(), abs=0.02)
