@@ -6,13 +6,18 @@ are the dimensions, and since they are signed a block records each term's minimu
 maximum. A query's weights times those extremes, summed, bound every score in the block. Blocks are
 scored in the order of their bounds until a bound falls below the k-th best score.
 
-Spark deals the blocks into shards and the queries into batches, both of bounded size, searches
-each shard for each batch, and merges the results. Pruning pays when vectors are sparse or when
-neighbouring ids are alike; on dense unrelated vectors nearly every block has to be scored.
+Neighbouring blocks form *shards* of bounded size, which a query visits in two steps. First it goes
+to the shard with its highest bound of all, and the k-th score there becomes its *floor*. Then it
+goes only to the shards in which a bound reaches that floor, and no block below it is scored. The
+way is found from the blocks' extremes alone, so a forward index travels only to where a query needs
+it. Pruning pays when vectors are sparse or when neighbouring ids are alike; on dense unrelated
+vectors nearly every block has to be scored.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -21,10 +26,12 @@ from pyspark.sql import functions as F
 
 from rationcast.llm.arrays import padded, to_lists
 from rationcast.llm.block_search import Ranking, best_first
-from rationcast.sources.workspace import stage_and_measure
+from rationcast.operators.joins import skew_join
+from rationcast.sources.workspace import stage, stage_and_measure
 
 _BLOCK = "ids array<long>, forward array<long>, maxima array<long>, minima array<long>"
 _NO_CANDIDATE = -np.iinfo(np.int64).max
+_QUERIES_AT_ONCE = 256
 
 
 def quantize(embeddings: DataFrame, scale: int = 256, column: str = "embedding") -> DataFrame:
@@ -66,28 +73,120 @@ def top_k(
     if width * (asked["largest"] or 0) * (stored["largest"] or 0) >= 2**62:
         raise OverflowError("Scores of these vectors may not fit into 64 bits; scale them down")
 
-    def to_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (build_blocks(batch, block_rows, width) for batch in batches if len(batch))
-
-    def search_tile(blocks: pa.Table, batch: pa.Table) -> pa.Table:
-        ranking = search_blocks(blocks, batch, k, width, skip_own_id)
-        found = ranking.scores > _NO_CANDIDATE
-        askers = batch.take(np.nonzero(found)[0])
-        answers = {"vec_id": ranking.ids[found], "score": ranking.scores[found]}
-        return pa.table({"row": askers["row"], "query_id": askers["vec_id"], **answers})
-
-    # Every batch meets every shard: each side is dealt by a hash and copied along the other axis.
-    shards = math.ceil(max(stored["count"], 1) / shard_rows)
+    index = ShardedIndex.build(vectors, width, block_rows, shard_rows)
     batches = math.ceil(max(asked["count"], 1) / batch_rows)
-    ranged = vectors.repartitionByRange("vec_id", "row").sortWithinPartitions("vec_id", "row")
-    blocks = ranged.mapInArrow(to_blocks, f"row long, {_BLOCK}")
-    blocks = blocks.withColumn("shard", _one_of(shards)).withColumn("batch", _each_of(batches))
-    queries = queries.withColumn("batch", _one_of(batches)).withColumn("shard", _each_of(shards))
-    tiles = blocks.groupBy("shard", "batch").cogroup(queries.groupBy("shard", "batch"))
-    local = tiles.applyInArrow(search_tile, "row long, query_id long, vec_id long, score long")
+    starts = stage(index.with_best_shard(queries, batches))
+    unbounded = starts.withColumn("floor", F.lit(_NO_CANDIDATE))
+    first = stage(index.search(unbounded, k, batch_rows, skip_own_id))
+
+    floors = first.groupBy("row").agg(F.when(F.count("*") == k, F.min("score")).alias("floor"))
+    bounded = starts.withColumnRenamed("shard", "visited").join(floors, "row", "left")
+    bounded = stage(bounded.withColumn("floor", F.coalesce("floor", F.lit(_NO_CANDIDATE))))
+    rest = index.search(index.further_visits(bounded, batches), k, batch_rows, skip_own_id)
 
     rank = F.row_number().over(Window.partitionBy("row").orderBy(F.desc("score"), "vec_id"))
-    return local.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    ranked = first.union(rest).select("query_id", rank.alias("rank"), "vec_id", "score")
+    return ranked.where(F.col("rank") <= k)
+
+
+@dataclass(frozen=True)
+class ShardedIndex:
+    """Stored ``blocks``, each with its ``shard``. Their extremes fill so many bounded ``pages``.
+
+    Queries have a ``vec_id``, a ``vector``, and a ``row`` number of their own.
+    """
+
+    blocks: DataFrame
+    width: int
+    pages: int
+
+    @classmethod
+    def build(cls, vectors: DataFrame, width: int, block_rows: int, shard_rows: int) -> Self:
+        """Sort the vectors by id, and cut them into blocks and the blocks into shards."""
+
+        def to_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return (build_blocks(batch, block_rows, width) for batch in batches if len(batch))
+
+        ranged = vectors.repartitionByRange("vec_id", "row").sortWithinPartitions("vec_id", "row")
+        shard = F.expr(f"monotonically_increasing_id() DIV {math.ceil(shard_rows / block_rows)}")
+        sharded = ranged.mapInArrow(to_blocks, _BLOCK).withColumn("shard", shard)
+        blocks, seen = stage_and_measure(sharded, count=F.count("*"))
+        return cls(blocks, width, math.ceil(max(seen["count"], 1) / shard_rows))
+
+    def with_best_shard(self, queries: DataFrame, batches: int) -> DataFrame:
+        """Add the ``shard`` that holds the block with the query's highest bound."""
+
+        def best(asking: pa.Table, shards: np.ndarray, bounds: np.ndarray) -> pa.Table:
+            found = {"shard": shards[bounds.argmax(axis=1)], "bound": bounds.max(axis=1)}
+            return pa.table({"row": asking["row"], **found})
+
+        per_page = self._from_bounds(queries, batches, best, "row long, shard long, bound long")
+        shard = F.max_by("shard", F.struct("bound", "shard")).alias("shard")
+        return queries.join(per_page.groupBy("row").agg(shard), "row")
+
+    def further_visits(self, queries: DataFrame, batches: int) -> DataFrame:
+        """Each query with every ``shard`` that may reach its ``floor``, but the ``visited`` one."""
+
+        def promising(asking: pa.Table, shards: np.ndarray, bounds: np.ndarray) -> pa.Table:
+            floors, visited = (asking[name].to_numpy()[:, None] for name in ("floor", "visited"))
+            is_open = (bounds >= floors) & (shards != visited)
+            listed = to_lists(shards[np.nonzero(is_open)[1]], is_open.sum(axis=1))
+            return asking.select(["row", "vec_id", "vector", "floor"]).append_column("to", listed)
+
+        returns = "row long, vec_id long, vector array<long>, floor long, to array<long>"
+        routes = self._from_bounds(queries, batches, promising, returns).where(F.size("to") > 0)
+        return stage(routes).withColumn("shard", F.explode("to")).drop("to")
+
+    def search(self, visits: DataFrame, k: int, batch_rows: int, skip_own_id: bool) -> DataFrame:
+        """For each query and ``shard``, the ``k`` best vectors there that reach its ``floor``."""
+        width = self.width
+
+        def search_tile(blocks: pa.Table, batch: pa.Table) -> pa.Table:
+            floors = batch["floor"].to_numpy()[:, None]
+            ranking = search_blocks(blocks, batch, k, width, skip_own_id, floors)
+            found = (ranking.scores > _NO_CANDIDATE) & (ranking.scores >= floors)
+            askers = batch.select(["row", "vec_id"]).take(np.nonzero(found)[0])
+            answers = {"vec_id": ranking.ids[found], "score": ranking.scores[found]}
+            return pa.table({"row": askers["row"], "query_id": askers["vec_id"], **answers})
+
+        # A shard is copied as often as it takes to deal its visitors into bounded batches.
+        batches = F.ceil(F.count("*") / batch_rows).cast("int").alias("batches")
+        demand = stage(visits.groupBy("shard").agg(batches))
+        blocks, visits = (skew_join(side, demand, ["shard"]) for side in (self.blocks, visits))
+        blocks = blocks.withColumn("batch", _each_of(F.col("batches"))).drop("batches")
+        visits = visits.withColumn("batch", _one_of(F.col("batches"), "row")).drop("batches")
+        tiles = blocks.groupBy("shard", "batch").cogroup(visits.groupBy("shard", "batch"))
+        return tiles.applyInArrow(search_tile, "row long, query_id long, vec_id long, score long")
+
+    def _from_bounds(
+        self,
+        queries: DataFrame,
+        batches: int,
+        choose: Callable[[pa.Table, np.ndarray, np.ndarray], pa.Table],
+        returns: str,
+    ) -> DataFrame:
+        """What ``choose`` makes of some queries, a page's shards, and the highest bound of each."""
+        width = self.width
+
+        def bound_tile(page: pa.Table, batch: pa.Table) -> pa.Table:
+            if not len(page) or not len(batch):
+                return pa.table({})
+            page = page.sort_by("shard")
+            shards, firsts = np.unique(page["shard"].to_numpy(), return_index=True)
+            extremes, chosen = _extremes(page, width), []
+            for first in range(0, len(batch), _QUERIES_AT_ONCE):
+                asking = batch.slice(first, _QUERIES_AT_ONCE)
+                bounds = _block_bounds(_weights(asking, *extremes), *extremes)
+                chosen.append(choose(asking, shards, np.maximum.reduceat(bounds, firsts, axis=1)))
+            return pa.concat_tables(chosen)
+
+        # Every batch meets every page: each side is dealt by a hash and copied along the other.
+        pages = self.blocks.select("shard", "maxima", "minima", _each_of(batches).alias("batch"))
+        pages = pages.withColumn("page", _one_of(self.pages, "shard"))
+        queries = queries.withColumn("batch", _one_of(batches, "row"))
+        queries = queries.withColumn("page", _each_of(self.pages))
+        tiles = pages.groupBy("page", "batch").cogroup(queries.groupBy("page", "batch"))
+        return tiles.applyInArrow(bound_tile, returns)
 
 
 def build_blocks(rows: pa.RecordBatch, block_rows: int, width: int) -> pa.RecordBatch:
@@ -95,7 +194,6 @@ def build_blocks(rows: pa.RecordBatch, block_rows: int, width: int) -> pa.Record
     matrix, firsts = padded(rows["vector"], 0, width), np.arange(0, len(rows), block_rows)
     sizes, widths = np.diff(firsts, append=len(rows)), np.full(len(firsts), width)
     columns = {
-        "row": rows["row"].take(firsts),
         "ids": to_lists(rows["vec_id"], sizes),
         "forward": to_lists(matrix.ravel(), sizes * width),
         "maxima": to_lists(np.maximum.reduceat(matrix, firsts).ravel(), widths),
@@ -105,17 +203,18 @@ def build_blocks(rows: pa.RecordBatch, block_rows: int, width: int) -> pa.Record
 
 
 def search_blocks(
-    blocks: pa.Table, queries: pa.Table, k: int, width: int, skip_own_id: bool
+    blocks: pa.Table,
+    queries: pa.Table,
+    k: int,
+    width: int,
+    skip_own_id: bool,
+    floors: np.ndarray | int = _NO_CANDIDATE,
 ) -> Ranking:
-    """Search the blocks of one shard for a batch of queries."""
-    weights, own_ids = padded(queries["vector"], 0, width), queries["vec_id"].to_numpy()
-    maxima, minima = (padded(blocks[name], 0, width) for name in ("maxima", "minima"))
-    bounds = np.maximum(weights, 0) @ maxima.T + np.minimum(weights, 0) @ minima.T
-
-    # Doubles multiply much faster than integers, and just as exactly while sums stay below 2^53.
-    largest = np.abs(weights) @ np.maximum(maxima, -minima).max(axis=0, initial=0)
-    number = np.float64 if largest.max(initial=0) < 2**53 else np.int64
-    weights, ids = weights.astype(number), padded(blocks["ids"], 0)
+    """Search one shard for a batch of queries, leaving out the blocks below their ``floors``."""
+    extremes, own_ids = _extremes(blocks, width), queries["vec_id"].to_numpy()
+    weights, ids = _weights(queries, *extremes), padded(blocks["ids"], 0)
+    bounds, number = _block_bounds(weights, *extremes), weights.dtype
+    bounds[bounds < floors] = _NO_CANDIDATE
     forward = [one.values.to_numpy().reshape(-1, width).astype(number) for one in blocks["forward"]]
 
     def score_blocks(asking: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -130,6 +229,22 @@ def search_blocks(
     return best_first(bounds, score_blocks, k, _NO_CANDIDATE)
 
 
+def _extremes(blocks: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray]:
+    return padded(blocks["maxima"], 0, width), padded(blocks["minima"], 0, width)
+
+
+def _weights(queries: pa.Table, maxima: np.ndarray, minima: np.ndarray) -> np.ndarray:
+    """The queries as a matrix: of doubles, which multiply faster, if all sums stay below 2^53."""
+    weights = padded(queries["vector"], 0, maxima.shape[1])
+    largest = np.abs(weights) @ np.maximum(maxima, -minima).max(axis=0, initial=0)
+    return weights.astype(np.float64 if largest.max(initial=0) < 2**53 else np.int64)
+
+
+def _block_bounds(weights: np.ndarray, maxima: np.ndarray, minima: np.ndarray) -> np.ndarray:
+    """Per query and block, a score that no vector of the block exceeds."""
+    return (np.maximum(weights, 0) @ maxima.T + np.minimum(weights, 0) @ minima.T).astype(np.int64)
+
+
 def _usable(vectors: DataFrame) -> tuple[DataFrame, dict]:
     """The rows that take part, stored with a ``row`` number that tells repeats apart."""
     complete = vectors.where(F.isnotnull("vec_id") & F.forall("vector", F.isnotnull))
@@ -143,9 +258,9 @@ def _usable(vectors: DataFrame) -> tuple[DataFrame, dict]:
     )
 
 
-def _one_of(count: int) -> Column:
-    return F.pmod(F.hash("row"), count)
+def _one_of(count: Column | int, key: str) -> Column:
+    return F.pmod(F.hash(key), count)
 
 
-def _each_of(count: int) -> Column:
+def _each_of(count: Column | int) -> Column:
     return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))

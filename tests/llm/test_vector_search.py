@@ -6,7 +6,7 @@ import pyarrow as pa
 import pytest
 
 from rationcast.llm import queries
-from rationcast.llm.vector_search import build_blocks, quantize, search_blocks, top_k
+from rationcast.llm.vector_search import ShardedIndex, build_blocks, quantize, search_blocks, top_k
 from tests.comparison import assert_same_rows
 from tests.llm.corpus import as_tuples, in_order
 
@@ -46,6 +46,30 @@ def test_blocks_that_cannot_reach_the_kth_score_are_not_scored():
     assert len(blocks) == 40 and ranking.visits.max() == 2
 
 
+def test_a_query_visits_only_the_shards_that_can_reach_its_kth_score(spark, monkeypatch):
+    noise = np.random.default_rng(0).integers(-5, 6, (320, 20))
+    rows = list(enumerate((np.repeat(100 * np.eye(20, dtype=int), 16, axis=0) + noise).tolist()))
+    search, visits = ShardedIndex.search, []
+
+    def counted(index, visiting, *settings):
+        assert index.pages > 1 and index.blocks.select("shard").distinct().count() >= 40
+        visits.append(visiting.count())
+        return search(index, visiting, *settings)
+
+    monkeypatch.setattr(ShardedIndex, "search", counted)
+    asked, sizes = rows[::10], {"block_rows": 4, "shard_rows": 8, "batch_rows": 10}
+    found = top_k(vectors(spark, asked), vectors(spark, rows), 3, skip_own_id=True, **sizes)
+    assert as_tuples(found) == in_order(by_brute_force(asked, rows, 3))
+    assert visits[0] == len(asked) and visits[1] <= len(asked)
+
+
+def test_ties_at_the_floor_go_to_the_smaller_ids_of_other_shards(spark, many_partitions):
+    rows = [(number, [3, -1]) for number in range(60)]
+    table, sizes = vectors(spark, rows), {"block_rows": 2, "shard_rows": 6, "batch_rows": 7}
+    found = top_k(table, table, 2, skip_own_id=True, **sizes)
+    assert as_tuples(found) == in_order(by_brute_force(rows, rows, 2))
+
+
 def test_few_or_no_candidates_give_what_there_is(spark):
     two, none = vectors(spark, [(1, [-3]), (2, [4])]), vectors(spark, [])
     expected = [(1, 1, 1, 9), (1, 2, 2, -12), (2, 1, 2, 16), (2, 2, 1, -12)]
