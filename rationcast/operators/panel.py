@@ -1,6 +1,6 @@
 """From raw monthly records to the panel: one clean row per circle and month."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -57,9 +57,9 @@ def valid_rows(records: DataFrame) -> DataFrame:
     return normalize_keys(records.where(has_valid_keys()))
 
 
-def current_records(records: DataFrame) -> DataFrame:
+def current_records(records: DataFrame, key: Sequence[str] = CIRCLE_MONTH) -> DataFrame:
     """The newest valid version of every circle-month, with its measures as received."""
-    return keep_latest(valid_rows(records), CIRCLE_MONTH, RECORD_VERSION)
+    return keep_latest(valid_rows(records), key, RECORD_VERSION)
 
 
 def coerce_measures(
@@ -98,9 +98,13 @@ def clean_values(rows: DataFrame) -> DataFrame:
     return rows.transform(coerce_measures).transform(with_density).transform(with_demand)
 
 
-def clean_panel(records: DataFrame) -> DataFrame:
-    """The panel: the newest valid record per circle and month, with its demand."""
-    return clean_values(current_records(records))
+def clean_panel(records: DataFrame, key: Sequence[str] = CIRCLE_MONTH) -> DataFrame:
+    """The panel: the newest valid record per circle and month, with its demand.
+
+    ``key`` names circle and month in the order in which each task is to sort its rows.
+    """
+    # Numbers take less room than their text, so they are read before rows are sorted and shuffled.
+    return with_demand(with_density(current_records(coerce_measures(records), key)))
 
 
 def position_or_default() -> list[Column]:
