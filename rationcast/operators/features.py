@@ -18,7 +18,13 @@ from rationcast.columns import (
 )
 from rationcast.functions.months import in_monsoon
 from rationcast.operators.latest import keep_latest
-from rationcast.operators.panel import clean_values, valid_rows, with_coordinates
+from rationcast.operators.panel import (
+    coerce_measures,
+    valid_rows,
+    with_coordinates,
+    with_demand,
+    with_density,
+)
 from rationcast.settings import HistoryMode
 
 # The longest run of rows that a feature covers. Past-only means start it one row earlier.
@@ -149,12 +155,12 @@ def feature_table(
     circle fits into a task, and a single shuffle by circle serves both the choice of versions and
     the history windows. Otherwise repeats are thinned out first, at the cost of a second shuffle.
     """
-    rows = valid_rows(records)
+    rows = coerce_measures(valid_rows(records))
     circles = rows.groupBy("object_id").agg(F.count("*").alias("rows"), F.min("date").alias("date"))
     most_rows, base_year = circles.agg(F.max("rows"), F.year(F.min("date"))).first()
     if (most_rows or 0) <= circle_row_limit:
         rows = rows.repartition("object_id")
-    panel = clean_values(keep_latest(rows, CIRCLE_MONTH, RECORD_VERSION))
+    panel = with_demand(with_density(keep_latest(rows, CIRCLE_MONTH, RECORD_VERSION)))
     return with_history(with_calendar(panel, F.lit(base_year).cast("int")), mode)
 
 

@@ -1,8 +1,8 @@
 """Reading the input tables, and source files that come as CSV."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, NumericType, StringType, StructType
+from pyspark.sql.types import BooleanType, DataType, NumericType, StringType, StructType
 
 from rationcast.columns import (
     OPTIONAL_COLUMNS,
@@ -22,6 +22,9 @@ from rationcast.sources.outputs import (
     read_parquet,
 )
 
+# Spark fuses a table's casts into one method, and the JVM never compiles one that has many more.
+_MOST_FUSED_CASTS = 24
+
 
 class MissingInputError(FileNotFoundError):
     """An input that a job was told to read isn't there."""
@@ -84,9 +87,16 @@ def read_headered_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _read_typed_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    rows = read_headered_csv(spark, path)
-    types = {field.name: field.dataType for field in schema if field.name in rows.columns}
-    return rows.withColumns({name: rows[name].cast(kind) for name, kind in types.items()})
+    rows, casts = read_headered_csv(spark, path), {}
+    for number, field in enumerate((one for one in schema if one.name in rows.columns), 1):
+        text, kind = rows[field.name], field.dataType
+        casts[field.name] = text.cast(kind) if number % _MOST_FUSED_CASTS else _unfused(text, kind)
+    return rows.withColumns(casts)
+
+
+def _unfused(text: Column, kind: DataType) -> Column:
+    """The same cast inside a lambda, beside which Spark spreads expressions over short methods."""
+    return F.transform(F.array(text), lambda value: value.cast(kind))[0]
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
