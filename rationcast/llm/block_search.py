@@ -17,29 +17,38 @@ class Ranking(NamedTuple):
     visits: np.ndarray
 
 
-def best_first(bounds: np.ndarray, score_blocks: BlockScorer, k: int, nothing: float) -> Ranking:
+def best_first(
+    bounds: np.ndarray, score_blocks: BlockScorer, k: int, nothing: float, step_visits: int = 1
+) -> Ranking:
     """The ``k`` best members for each row of ``bounds``, which has an upper bound per block.
 
     A query stops at the first block whose bound is below its k-th score. A block that could only
     tie is still scored, because ties go to the smaller id. ``nothing`` is the score of what isn't
-    a candidate, and it fills the places for which there are too few.
+    a candidate, and it fills the places for which there are too few. Queries that go on for long
+    take several blocks in a step, as far as that keeps the step within ``step_visits``.
     """
     order = np.argsort(-bounds, axis=1, kind="stable")
     scores = np.full((len(bounds), k), nothing, bounds.dtype)
     ids, visits = np.zeros(scores.shape, np.int64), np.zeros(len(bounds), np.int64)
-    queries = np.arange(len(bounds))
-    for next_blocks in order.T:
-        bound = bounds[queries, next_blocks[queries]]
-        queries = queries[(bound >= scores[queries, -1]) & (bound > nothing)]
-        if not len(queries):
+    queries, done = np.arange(len(bounds)), 0
+    while len(queries):
+        width = max(min(done // 2, step_visits // len(queries)), 1)
+        blocks, done = order[queries, done : done + width], done + width
+        bound = bounds[queries[:, None], blocks]
+        is_due = (bound >= scores[queries, -1:]) & (bound > nothing)
+        counts = is_due.sum(axis=1)
+        visits[queries] += counts
+        asking, queries = queries.repeat(counts), queries[counts == width]
+        if not len(asking):
             break
-        visits[queries] += 1
-        new_scores, new_ids = score_blocks(queries, next_blocks[queries])
-        gains = new_scores.max(axis=1) >= scores[queries, -1]
-        improved = queries[gains]
-        all_scores = np.hstack([scores[improved], new_scores[gains]])
-        all_ids = np.hstack([ids[improved], new_ids[gains]])
-        top = np.lexsort((all_ids, -all_scores), axis=1)[:, :k]
-        scores[improved] = np.take_along_axis(all_scores, top, axis=1)
-        ids[improved] = np.take_along_axis(all_ids, top, axis=1)
+        new_scores, new_ids = score_blocks(asking, blocks[is_due])
+        gains = np.flatnonzero((new_scores >= scores[asking, -1:]) & (new_scores > nothing))
+        gainers = asking[gains // new_scores.shape[1]]
+        improved = np.unique(gainers)
+        all_queries = np.append(improved.repeat(k), gainers)
+        all_scores = np.append(scores[improved], new_scores.take(gains))
+        all_ids = np.append(ids[improved], new_ids.take(gains))
+        ranked = np.lexsort((all_ids, -all_scores, all_queries))
+        top = ranked[all_queries[ranked].searchsorted(improved)[:, None] + np.arange(k)]
+        scores[improved], ids[improved] = all_scores[top], all_ids[top]
     return Ranking(scores, ids, visits)

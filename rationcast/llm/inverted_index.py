@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -22,6 +23,14 @@ DILUTION_WORDS = 100
 
 _SIEVE_BITS = 20
 
+# The blocks that a search scores in one go, over all its queries.
+_STEP_VISITS = 1024
+
+# Most texts have only a few terms, so unrelated ones share a vector. A Python worker remembers the
+# neighbours of about this many vectors that have at most so many terms.
+_REMEMBERED_VECTORS = 30_000
+_REMEMBERED_TERMS = 8
+
 
 class Vectors(NamedTuple):
     """Sparse vectors back to back: rising term numbers, their values, and each vector's length."""
@@ -110,6 +119,24 @@ class BlockMaxIndex:
         self.offsets = offsets_of(np.bincount(cells, minlength=term_count * self.block_count))
         self.maxima = np.zeros((term_count, self.block_count))
         np.maximum.at(self.maxima, (examples.terms, block), examples.values)
+        self._remembered: dict[tuple[int, bytes], np.ndarray] = {}
+
+    def neighbours(self, queries: Vectors, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """The cosines and numbers of ``nearest``, without searching again for a known vector."""
+        entries = np.column_stack([queries.terms, queries.values])
+        spans = pairwise(offsets_of(queries.lengths).tolist())
+        keys = [(k, entries[first:stop].tobytes()) for first, stop in spans]
+        found, is_new = np.zeros((len(keys), 2, k)), np.ones(len(keys), bool)
+        for number, key in enumerate(keys):
+            if key in self._remembered:
+                found[number], is_new[number] = self._remembered[key], False
+        asked = is_new.repeat(queries.lengths)
+        new = Vectors(queries.terms[asked], queries.values[asked], queries.lengths[is_new])
+        found[is_new, 0], found[is_new, 1], _ = self.nearest(new, k)
+        if len(self._remembered) < _REMEMBERED_VECTORS:
+            for number in np.flatnonzero(is_new & (queries.lengths <= _REMEMBERED_TERMS)):
+                self._remembered[keys[number]] = found[number].copy()
+        return found[:, 0].copy(), found[:, 1].astype(np.int64)
 
     def nearest(self, queries: Vectors, k: int) -> Ranking:
         """Each query's ``k`` nearest examples by number. A cosine of 0 marks an empty place."""
@@ -132,4 +159,4 @@ class BlockMaxIndex:
             numbers = blocks[:, None] * self.block_size + np.arange(self.block_size)
             return cosines.reshape(numbers.shape), numbers
 
-        return best_first(bounds, score_blocks, k, nothing=0.0)
+        return best_first(bounds, score_blocks, k, nothing=0.0, step_visits=_STEP_VISITS)

@@ -56,7 +56,7 @@ class ToxicityModel:
     def judge(self, texts: pa.Array) -> pa.StructArray:
         """Per text, its ``score`` and its neighbours as ``evidence``, the nearest first."""
         vectors = tf_idf(self.vocabulary.count(texts), self.idf)
-        cosines, numbers, _ = self.index.nearest(vectors, self.neighbours)
+        cosines, numbers = self.index.neighbours(vectors, self.neighbours)
         scores = sigmoid(np.polyval(self.curve, _votes(cosines, numbers, self.labels)))
         found = cosines > 0
         fields = [self.example_ids[numbers[found]], self.labels[numbers[found]], cosines[found]]

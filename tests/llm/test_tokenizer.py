@@ -48,3 +48,16 @@ def test_a_missing_folder_setting_is_named(monkeypatch):
     monkeypatch.delenv("TOKENIZER_DIR")
     with pytest.raises(ValueError, match="TOKENIZER_DIR"):
         tokenizer_file("byte_bpe_50k.json")
+
+
+def test_a_large_vocabulary_is_not_sent_to_the_library_again(byte_level, monkeypatch):
+    # Made-up words of random letters.
+    letters = np.random.default_rng(0).integers(ord("a"), ord("z"), (4, 60_000, 11), np.uint8)
+    letters[:, :, 0] = ord(" ")
+    encoder, asked = Encoder(tokenizer_file("byte_bpe_50k.json")), []
+    for text in (words.tobytes().decode() for words in letters):
+        split_ids(encoder, [text])
+    encode = encoder._encode_pieces
+    monkeypatch.setattr(encoder, "_encode_pieces", lambda some: asked.extend(some) or encode(some))
+    assert split_ids(encoder, [text]) == [byte_level[1].encode(text, add_special_tokens=False).ids]
+    assert len(asked) < 600
