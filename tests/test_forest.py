@@ -106,3 +106,18 @@ def test_a_forest_with_nothing_to_learn_predicts_a_constant(spark, count, kits):
     forest = fit_forest(examples(spark, count, 1).withColumn("target", F.lit(4)), NUMERIC, SMALL)
     assert listed(forest.predict(examples(spark, 2, seed=1), "kits"), "kits") == [(kits,)] * 2
     assert forest.importances().isEmpty()
+
+
+def test_nodes_that_fit_a_task_are_finished_without_further_passes(spark, monkeypatch):
+    stage, stored = forests.stage, []
+    monkeypatch.setattr(forests, "stage", lambda rows: stored.append(rows) or stage(rows))
+    forest = fit_forest(examples(spark, 3000, seed=1), NUMERIC, replace(SMALL, max_depth=12))
+    assert forest.splits.agg(F.max("node")).first()[0] >= 2**6
+    assert len(stored) == 2
+
+
+def test_sums_found_by_subtraction_give_the_same_trees_as_the_rows(spark, monkeypatch):
+    rows = examples(spark, 3000, seed=1)
+    expected = listed(fit_forest(rows, NUMERIC, SMALL).splits)
+    monkeypatch.setattr(forests, "SHARED_SPLITS", 100)
+    assert listed(fit_forest(rows, NUMERIC, SMALL, task_rows=300).splits) == expected
