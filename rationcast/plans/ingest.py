@@ -17,6 +17,9 @@ from rationcast.sources.keyed_table import KeyedTable
 from rationcast.sources.outputs import publish_json
 from rationcast.sources.workspace import stage, stage_and_measure
 
+# The panel's key in the order of its stored rows. Steps that use it in this order share one sort.
+STORED_ORDER = ("date", "object_id")
+
 
 @dataclass(frozen=True)
 class DeliveryStore:
@@ -71,7 +74,7 @@ def panel_table(spark: SparkSession, path: str) -> KeyedTable:
 
 def stored_panel_rows(records: DataFrame) -> DataFrame:
     """The panel in its stored form, where ``file_name`` marks rows that came from a delivery."""
-    return clean_panel(records).withColumn("file_name", F.lit(None).cast("string"))
+    return clean_panel(records, STORED_ORDER).withColumn("file_name", F.lit(None).cast("string"))
 
 
 def merge_deliveries(delivered: DataFrame, panel: KeyedTable) -> DataFrame:

@@ -107,7 +107,7 @@ class KeyedTable:
         # Partition folders would cut the changes into many tiny files. They are sorted instead, so
         # that Parquet's statistics let a reader skip in them.
         if self.partition_by:
-            changes = changes.sortWithinPartitions(*self.partition_by, *self.key)
+            changes = changes.sortWithinPartitions(*dict.fromkeys([*self.partition_by, *self.key]))
         return _present(self._store(changes, (), changes_only=True))
 
     def _store(self, rows: DataFrame, folders: tuple[str, ...], **note: Any) -> DataFrame:

@@ -10,7 +10,7 @@ from rationcast.operators.estimates import ESTIMATE_VERSION, usable_estimates
 from rationcast.operators.features import HISTORY_DEPTH, with_history
 from rationcast.operators.joins import skew_join
 from rationcast.operators.latest import keep_latest, latest_values
-from rationcast.plans.ingest import panel_table, stored_panel_rows
+from rationcast.plans.ingest import STORED_ORDER, panel_table, stored_panel_rows
 from rationcast.sources.keyed_table import KeyedTable
 from rationcast.sources.workspace import release, stage
 from rationcast.streaming.runner import StreamJob, read_once
@@ -35,7 +35,7 @@ def panel_upsert(records: DataFrame, root: str) -> StreamJob:
             version = F.struct(*RECORD_VERSION)
             in_reach = panel.in_months_of(panel.valid_rows(batch))
             held = table.read().where(in_reach).select(*CIRCLE_MONTH, version.alias("held"))
-            compared = rows.join(held, list(CIRCLE_MONTH), "left")
+            compared = rows.join(held, list(STORED_ORDER), "left")
             is_newer = F.col("held").isNull() | (version > F.col("held"))
             rows = compared.where(is_newer).select(*rows.columns)
         table.upsert(rows)
