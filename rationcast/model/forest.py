@@ -20,7 +20,7 @@ import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property, reduce
-from itertools import batched
+from itertools import batched, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -30,8 +30,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from rationcast.model import growth, node_statistics
-from rationcast.model.growth import BLOCK, FOUND, PIECE, POISSON_STEPS, Growth
-from rationcast.model.node_statistics import Grid, Level, as_matrix, descend
+from rationcast.model.growth import BLOCK, FOUND, PIECE, POISSON_STEPS, Growth, extended
+from rationcast.model.node_statistics import Grid, Tree, as_bins, leaf_means
 from rationcast.sources.workspace import release, stage, stage_and_measure
 
 # Tasks get the modules with their code, so executors don't need this package installed.
@@ -40,7 +40,7 @@ cloudpickle.register_pickle_by_value(node_statistics)
 
 SPLIT_SCHEMA = "tree int, node long, input int, cut int, gain double, means array<double>"
 
-# At most this many splits, of about 30 bytes each, are broadcast at a time. A forest that could
+# At most this many splits, of about 35 bytes each, are broadcast at a time. A forest that could
 # have more is grown, and one that has more is scored, some trees after another.
 SHARED_SPLITS = 1 << 23
 
@@ -50,11 +50,6 @@ TASK_ROWS = 1 << 18
 # Adding rows up takes less memory than growing a subtree, so a shard has this many times as many.
 _SHARD_FACTOR = 2
 
-# Numbers fall into logarithmic bins that are under 1 percent wide, counted from the least training
-# value. Unlike quantiles these resolve a long tail, which is where the demand is.
-_BINS_PER_E_FOLD = 128
-_BIN_OF_ONE = 100_000
-
 
 @dataclass(frozen=True)
 class ForestSettings:
@@ -86,14 +81,14 @@ class Forest:
 
     def predict(self, rows: DataFrame, name: str) -> DataFrame:
         """Add the mean of the trees' predictions; 0 for a forest that had no rows to learn from."""
-        rows, bins = rows.withColumn(name, F.lit(0.0)), _bins(self.origins)
+        rows = rows.withColumn(name, F.lit(0.0))
         for trees in self._portions[1:]:
-            shared = _share_trees(self.splits, trees)
-            rows = stage(rows.withColumn(name, F.col(name) + self._summed(shared, bins)))
+            shared = _share_trees(self.splits, trees, len(self.origins))
+            rows = stage(rows.withColumn(name, F.col(name) + self._summed(shared)))
             shared.unpersist()
         if not self._portions:
             return rows
-        total = F.col(name) + self._summed(self._first_portion, bins)
+        total = F.col(name) + self._summed(self._first_portion)
         return rows.withColumn(name, total / sum(map(len, self._portions)))
 
     def importances(self) -> DataFrame:
@@ -117,23 +112,17 @@ class Forest:
 
     @cached_property
     def _first_portion(self) -> Broadcast:
-        return _share_trees(self.splits, self._portions[0])
+        return _share_trees(self.splits, self._portions[0], len(self.origins))
 
-    def _summed(self, shared: Broadcast, bins: Column) -> Column:
-        numeric_count = len(self.origins)
+    def _summed(self, shared: Broadcast) -> Column:
+        origins = self.origins
 
         @F.arrow_udf("double")
-        def leaf_sum(arrays: pa.Array) -> pa.Array:
-            (levels, means), everyone = shared.value, np.arange(len(arrays))
-            matrix, (total, leaves) = as_matrix(arrays), np.zeros((2, len(arrays)))
-            for root in range(1, len(means[0]), 2):
-                path = descend(levels, matrix, numeric_count, everyone, root)
-                for (rows, places), of_place in zip(path, means):
-                    leaves[rows] = of_place[places]
-                total += leaves
-            return pa.array(total)
+        def leaf_sum(inputs: pa.Array) -> pa.Array:
+            bins = np.asfortranarray(as_bins(inputs, origins))
+            return pa.array(sum(leaf_means(tree, bins) for tree in shared.value))
 
-        return leaf_sum(bins)
+        return leaf_sum("inputs")
 
 
 def bootstrap_weight(tree: Column, seed: int) -> Column:
@@ -169,8 +158,8 @@ def fit_forest(
     most_routes = min(2**settings.max_depth, settings.max_depth * (count // node_rows + 1))
     levels = []
     for trees in _in_portions(range(settings.trees), most_routes):
-        plan = Growth(grid, trees, *shape)
-        blocks = _lay_out(stored, origins, plan, settings.seed).persist(StorageLevel.DISK_ONLY)
+        plan = Growth(grid, origins, trees, *shape)
+        blocks = _lay_out(stored, plan, settings.seed).persist(StorageLevel.DISK_ONLY)
         try:
             levels += _grow(blocks, plan)
         finally:
@@ -188,40 +177,34 @@ def _in_portions(trees: Sequence[int], splits_per_tree: int) -> list[tuple[int,
     return list(batched(trees, SHARED_SPLITS // splits_per_tree))
 
 
-def _bins(origins: Sequence[float]) -> Column:
-    """The ``inputs`` as bins: 0 for a number up to its origin and for no slot, else positive."""
-
-    def to_bin(number: int, origin: float) -> str:
-        value, least = f"inputs[{number}]", f"double('{origin}')"
-        scale = f"floor({_BINS_PER_E_FOLD} * least(ln({value} - {least}), 750))"
-        return f"if({value} > {least}, int({_BIN_OF_ONE} + {scale}), 0)"
-
-    numbers = ", ".join(to_bin(*pair) for pair in enumerate(origins))
-    slots = f"transform(slice(inputs, {len(origins) + 1}, size(inputs)), slot -> int(slot + 1))"
-    return F.expr(f"concat(array({numbers}), {slots})")
-
-
 def _grid(stored: DataFrame, origins: Sequence[float], width: int) -> Grid:
     """The cells from each input's least positive bin to its greatest."""
-    floors = enumerate([*origins, *[-1.0] * (width - len(origins))])
-    lows = [f"min(if(inputs[{n}] > double('{floor}'), inputs[{n}], NULL))" for n, floor in floors]
-    highs = [f"max(inputs[{number}])" for number in range(width)]
-    both = stored.selectExpr(f"array(array({', '.join(lows)}), array({', '.join(highs)})) AS ends")
-    ends = both.select(F.posexplode("ends").alias("end", "inputs"))
-    found = sorted(ends.select("end", _bins(origins)).collect())
-    return Grid(*([number or 0 for number in bins] for _, bins in found), len(origins))
+
+    def ends(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            bins = as_bins(batch["inputs"], origins)
+            highs = bins.max(axis=0)
+            lows = pa.array(np.where(bins > 0, bins, highs).min(axis=0), mask=highs == 0)
+            yield pa.record_batch({"input": np.arange(width), "low": lows, "high": highs})
+
+    of_batches = stored.select("inputs").mapInArrow(ends, "input long, low int, high int")
+    found = sorted(of_batches.groupBy("input").agg(F.min("low"), F.max("high")).collect())
+    _, lows, highs = zip(*found)
+    return Grid([low or 0 for low in lows], highs, len(origins))
 
 
-def _lay_out(stored: DataFrame, origins: Sequence[float], plan: Growth, seed: int) -> DataFrame:
+def _lay_out(stored: DataFrame, plan: Growth, seed: int) -> DataFrame:
     """The rows in blocks, with their weights in the plan's trees, in shards that fill all cores."""
     cores = stored.sparkSession.sparkContext.defaultParallelism
     # Sampled ranges are uneven, so shards get some room. The last input has the most slots, and
     # keeping the rows of each together leaves fewer sums to shuffle.
     shards = cores * math.ceil(1.25 * plan.row_count / plan.shard_rows / cores)
     hashes = ", ".join(f"xxhash64(example_id, {tree}, {seed})" for tree in plan.trees)
+    # The lambda keeps Spark from fusing all hashes into a method too long for the JVM to compile.
+    inputs = "transform(inputs, value -> double(value)) AS inputs"
     return (
         stored.repartitionByRange(shards, F.element_at("inputs", -1), "example_id")
-        .select("target", _bins(origins).alias("bins"), F.expr(f"array({hashes}) AS hashes"))
+        .selectExpr("target", inputs, f"array({hashes}) AS hashes")
         .mapInArrow(lambda batches: plan.blocks(batches), from_arrow_schema(BLOCK))
     )
 
@@ -238,7 +221,7 @@ def _grow(blocks: DataFrame, plan: Growth) -> Iterator[DataFrame]:
         added = {(one.tree, one.node): (one.input, *one.route) for one in unfinished.collect()}
         if not added:
             break
-        routes = routes | added
+        routes = extended(routes, added)
 
 
 def _split_level(
@@ -263,29 +246,23 @@ def _split_level(
     return groups.applyInArrow(of_parent, from_arrow_schema(FOUND))
 
 
-def _fetch(splits: DataFrame) -> dict[str, np.ndarray]:
-    """Splits of a portion of the trees as arrays by tree and node; a pair takes two entries."""
-    table = splits.drop("gain").toArrow().sort_by([("tree", "ascending"), ("node", "ascending")])
-    columns = {name: table[name].combine_chunks() for name in table.column_names}
-    flat = {n: c.flatten() if pa.types.is_list(c.type) else c for n, c in columns.items()}
-    return {name: values.to_numpy(zero_copy_only=False) for name, values in flat.items()}
-
-
-def _level(above: dict[str, np.ndarray], splits: dict[str, np.ndarray]) -> Level:
-    """Link the fetched splits of one depth to their parents."""
-    _, ranks = np.unique(np.append(above["node"], splits["node"] // 2), return_inverse=True)
-    keys = np.append(above["tree"], splits["tree"]).astype(np.int64) << 32 | ranks
-    parents = np.searchsorted(*np.split(keys, [len(above["node"])]))
-    split_at = np.full(2 * len(above["node"]), -1, np.int32)
-    split_at[2 * parents + splits["node"] % 2] = np.arange(len(parents))
-    return split_at, splits["input"].astype(np.int16), splits["cut"]
-
-
-def _share_trees(splits: DataFrame, trees: Sequence[int]) -> Broadcast:
-    """Broadcast a portion of the trees: their levels, and the mean of every place by depth."""
-    found = _fetch(splits.where(F.col("tree").between(trees[0], trees[-1])))
-    found["means"], depths = found["means"].reshape(-1, 2), np.frexp(found["node"])[1]
-    layers = [{n: v[depths == depth] for n, v in found.items()} for depth in np.unique(depths)]
-    levels = list(map(_level, layers, layers[1:]))
-    means = [layer["means"].ravel() for layer in layers]
-    return splits.sparkSession.sparkContext.broadcast((levels, means))
+def _linked(splits: pa.Table, numeric_count: int) -> Tree:
+    """One tree's splits, each linked to those of its children."""
+    splits = splits.sort_by("node")
+    nodes, inputs, cuts = (splits[name].to_numpy() for name in ("node", "input", "cut"))
+    split_at = np.full(2 * len(nodes), -1, np.int32)
+    split_at[2 * nodes.searchsorted(nodes[1:] // 2) + nodes[1:] % 2] = np.arange(1, len(nodes))
+    means = np.column_stack([splits["first_mean"], splits["second_mean"]]).ravel()
+    lows = np.where(inputs < numeric_count, 0, cuts)
+    return means, split_at, inputs.astype(np.int16), *np.array([lows, cuts - lows], np.uint32)
+
+
+def _share_trees(splits: DataFrame, trees: Sequence[int], numeric_count: int) -> Broadcast:
+    """Broadcast a portion of the trees, in order."""
+    portion = splits.where(F.col("tree").between(trees[0], trees[-1]))
+    means = "means[0] AS first_mean", "means[1] AS second_mean"
+    table = portion.selectExpr("tree", "node", "input", "cut", *means).toArrow()
+    table = table.combine_chunks().sort_by("tree")
+    bounds = table["tree"].to_numpy().searchsorted([*trees, trees[-1] + 1])
+    linked = [_linked(table[first:end], numeric_count) for first, end in pairwise(bounds)]
+    return splits.sparkSession.sparkContext.broadcast(linked)

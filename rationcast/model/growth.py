@@ -4,7 +4,7 @@ import math
 from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from functools import cache, partial
+from functools import cache
 from itertools import accumulate
 
 import numpy as np
@@ -16,7 +16,7 @@ from rationcast.model.node_statistics import (
     Histogram,
     Splits,
     Tally,
-    as_matrix,
+    as_bins,
     best_split,
     occupied,
     packed,
@@ -27,6 +27,10 @@ from rationcast.model.node_statistics import (
 # The distribution function of a row's weight in a tree.
 POISSON_STEPS = list(accumulate(math.exp(-1) / math.factorial(count) for count in range(12)))
 
+# The same steps for a hash whose upper 53 bits are read as a fraction. Few get past the first four.
+_HASH_STEPS = np.array([math.ceil(step * 2**53) << 11 for step in POISSON_STEPS], np.uint64)
+_COMMON_STEPS = 4
+
 # Some rows as compact records, and their weights in one tree after another.
 BLOCK = pa.schema({"rows": pa.binary(), "draws": pa.binary()})
 
@@ -72,6 +76,7 @@ class Growth:
     """How some trees are grown. A node is *small* if it has at most ``node_rows`` drawn rows."""
 
     grid: Grid
+    origins: Sequence[float]
     trees: Sequence[int]
     max_depth: int
     min_leaf_rows: int
@@ -80,12 +85,16 @@ class Growth:
     shard_rows: int
 
     def blocks(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Rows of ``bins``, ``target`` and the trees' ``hashes``, as every level reads them."""
+        """Rows of ``inputs``, ``target`` and the trees' ``hashes``, as every level reads them."""
         for batch in filter(len, batches):
-            rows = self.grid.rows(as_matrix(batch["bins"]), batch["target"].to_numpy())
-            uniform = (as_matrix(batch["hashes"]).T.view(np.uint64) >> 11) / 2.0**53
-            draws = sum((uniform >= step).view(np.uint8) for step in POISSON_STEPS)
-            yield pa.record_batch([[rows.tobytes()], [draws.tobytes()]], BLOCK)
+            bins = as_bins(batch["inputs"], self.origins)
+            rows = self.grid.rows(bins, batch["target"].to_numpy())
+            hashes = batch["hashes"].flatten().to_numpy().view(np.uint64)
+            draws = sum((hashes >= step).view(np.uint8) for step in _HASH_STEPS[:_COMMON_STEPS])
+            rare = np.flatnonzero(draws == _COMMON_STEPS)
+            draws[rare] = _HASH_STEPS.searchsorted(hashes[rare], "right")
+            by_tree = draws.reshape(len(rows), -1).T.copy()
+            yield pa.record_batch([[rows.tobytes()], [by_tree.tobytes()]], BLOCK)
 
     def pieces(
         self, batches: Iterator[pa.RecordBatch], routes: Routes, depth: int
@@ -111,8 +120,8 @@ class Growth:
                 rows[node] += unpacked(piece["rows"], self.grid.row).view(np.uint8).data
             else:
                 entries = unpacked(piece["sums"], ENTRY)
-                for total, amounts in zip(sums[node], entries["sums"].T.copy()):
-                    np.add.at(total, entries["cell"].astype(np.intp), amounts)
+                places = entries["cell"] + self.grid.size * np.arange(3)[:, None]
+                np.add.at(sums[node].ravel(), places.ravel(), entries["sums"].T.flatten())
 
         above = sums.pop(parent, None)
         histograms = {node: occupied(dense) for node, dense in sums.items()}
@@ -139,7 +148,7 @@ class Growth:
     ) -> Iterator[pa.RecordBatch]:
         rows, tally = np.frombuffer(b"".join(blocks), self.grid.row), Tally(self.grid)
         blocks.clear()
-        column = cache(partial(self.grid.column, rows))
+        column = cache(lambda number: self.grid.column(rows, number).copy())
         for number, tree in enumerate(self.trees):
             weights = np.concatenate([block[number] for block in draws])
             pending = [(1, self.row_count, weights > 0)]
@@ -183,6 +192,12 @@ class Growth:
         return _found(tree, splits.node, input=splits.input, cut=cuts, gain=splits.gain, **more)
 
 
+def extended(routes: Routes, added: Routes) -> Routes:
+    """A level's routes with the earlier ones that lead to them; finished branches are dropped."""
+    above = {(tree, node >> up) for tree, node in added for up in range(1, node.bit_length())}
+    return {key: routes[key] for key in above} | added
+
+
 def _in_parts(records: np.ndarray, size: int) -> list[bytes]:
     return [packed(records[first : first + size]) for first in range(0, len(records), size)]
 

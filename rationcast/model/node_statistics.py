@@ -6,38 +6,61 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-# Rows are handled in blocks of about this many, which stay in the processor's cache. For a node
-# with fewer rows, sorting them is cheaper than going through a histogram.
-_BLOCK_ROWS = 400
+# Rows are handled in blocks of about this many, which stay in the processor's cache. Where only a
+# few of the inputs are looked at, a batch does.
+_BLOCK_ROWS = 800
+_BATCH_ROWS = 8000
+
+# For a node with fewer rows, sorting them is cheaper than going through a histogram.
+_SORTED_ROWS = 400
+
+# Numbers fall into logarithmic bins that are under 1 percent wide, counted from the least training
+# value. Unlike quantiles these resolve a long tail, which is where the demand is.
+_BINS_PER_E_FOLD = 128
+_BIN_OF_ONE = 100_000
 
 # An entry of a histogram: a cell, and the number of its drawn rows, their weight and their total.
 ENTRY = np.dtype([("cell", "<i4"), ("sums", "<f8", 3)])
 
-# The splits at one depth of some trees: their positions by place, their inputs and their cuts. A
-# *place* numbers the nodes of a depth: the children of the split at position p above have the
-# places 2p and 2p + 1. The position of a leaf is -1.
-Level = tuple[np.ndarray, np.ndarray, np.ndarray]
+# A tree's splits in the order of their nodes. The children of the split at position p have the
+# *places* 2p and 2p + 1. By place: the mean, and the position of the split there or -1 for a leaf.
+# By position: the input, the least bin that goes first, and how many further bins do.
+Tree = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]
 
 
-def as_matrix(lists: pa.ListArray) -> np.ndarray:
-    """Equally long lists as the rows of a matrix that is laid out column by column."""
-    return np.asfortranarray(lists.flatten().to_numpy().reshape(len(lists), -1))
+def as_bins(inputs: pa.ListArray, origins: Sequence[float]) -> np.ndarray:
+    """The inputs as rows of bins: 0 for a number up to its origin and for no slot, else positive.
 
-
-def descend(
-    levels: Sequence[Level], bins: np.ndarray, numeric_count: int, rows: np.ndarray, root: int
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """From a root down, the rows that reach each depth, and their places there."""
-    places, by_column = np.full(len(rows), root), bins.ravel("F")
-    yield rows, places
-    for split_at, inputs, cuts in levels:
-        splits = split_at[places].astype(np.intp)
-        if splits.min(initial=0) < 0:
-            rows, splits = rows[splits >= 0], splits[splits >= 0]
-        tested, cut = inputs[splits], cuts[splits]
-        values = by_column[rows + tested.astype(np.intp) * len(bins)]
-        places = 2 * splits + ((values > cut) | (values < cut) & (tested >= numeric_count))
-        yield rows, places
+    As in Spark's own order, a null lies below all numbers and NaN above them.
+    """
+    values = inputs.flatten().cast(pa.float64()).fill_null(-np.inf).to_numpy()
+    numbers, slots = np.hsplit(values.reshape(len(inputs), -1), [len(origins)])
+    is_above = ~(numbers <= origins) & ~np.isnan(origins)
+    with np.errstate(invalid="ignore", over="ignore"):
+        scale = np.where(is_above, numbers - origins, 1)
+    np.fmin(np.log(scale, out=scale), 750, out=scale)
+    scale *= _BINS_PER_E_FOLD
+    bins = np.floor(scale, out=scale).astype(np.int32)
+    bins += _BIN_OF_ONE
+    bins *= is_above
+    return np.hstack([bins, (slots + 1).astype(np.int32)])
+
+
+def leaf_means(tree: Tree, bins: np.ndarray) -> np.ndarray:
+    """For each row of bins, which are laid out column by column, the mean of its leaf."""
+    means, split_at, inputs, lows, spans = tree
+    by_column, starts = bins.ravel("F").view(np.uint32), inputs.astype(np.intp) * len(bins)
+    rows, (places, leaves) = np.arange(len(bins)), np.ones((2, len(bins)), np.intp)
+    while len(rows):
+        splits = split_at.take(places).astype(np.intp)
+        if splits.min() < 0:
+            arrived, going = np.flatnonzero(splits < 0), np.flatnonzero(splits >= 0)
+            leaves[rows.take(arrived)] = places.take(arrived)
+            rows, splits = rows.take(going), splits.take(going)
+        # Without a sign, a bin below the least wraps around to beyond every span.
+        above = by_column.take(starts.take(splits) + rows) - lows.take(splits)
+        places = 2 * splits + (above > spans.take(splits))
+    return means.take(leaves)
 
 
 def packed(records: np.ndarray) -> bytes:
@@ -57,6 +80,8 @@ class Grid:
         self.numeric_count, self._skipped = numeric_count, np.maximum(np.array(lows) - 1, 0)
         widths = np.array(highs) - self._skipped + 1
         self.firsts, self.size = widths.cumsum() - widths, int(widths.sum())
+        self.bounds = np.append(self.firsts, self.size)
+        self.number_bits = int(widths[:numeric_count].max(initial=0)).bit_length()
         numbers, slots = (
             (np.min_scalar_type(part.max(initial=0)).newbyteorder("<"), (len(part),))
             for part in np.split(widths, [numeric_count])
@@ -73,14 +98,14 @@ class Grid:
 
     def cells(self, rows: np.ndarray) -> np.ndarray:
         """The cell of each row in each input."""
-        cells = np.hstack([rows["numbers"], rows["slots"]], dtype=np.int32, casting="unsafe")
-        cells += self.firsts.astype(np.int32)
+        cells = np.concatenate([rows["numbers"], rows["slots"]], axis=1, dtype=np.intp)
+        cells += self.firsts
         return cells
 
     def column(self, rows: np.ndarray, number: int) -> np.ndarray:
-        """The rows' cells in one input, counted from its first."""
+        """A view of the rows' cells in one input, counted from its first."""
         slot = number - self.numeric_count
-        return (rows["numbers"][:, number] if slot < 0 else rows["slots"][:, slot]).copy()
+        return rows["numbers"][:, number] if slot < 0 else rows["slots"][:, slot]
 
     def cuts(self, splits: "Splits") -> np.ndarray:
         """The bin midway between a number's two sides, or the bin of the slot that is set apart."""
@@ -105,10 +130,10 @@ class Histogram(NamedTuple):
         return entries
 
 
-def occupied(sums: np.ndarray, cells: np.ndarray | None = None) -> Histogram:
-    """The histogram of sums for some cells, by default for all of a grid."""
-    kept = np.flatnonzero(sums[0] > 0)
-    return Histogram(kept if cells is None else cells[kept], sums.take(kept, axis=1))
+def occupied(sums: np.ndarray) -> Histogram:
+    """The histogram of sums for all cells of a grid."""
+    cells = np.flatnonzero(sums[0] > 0)
+    return Histogram(cells, sums.take(cells, axis=1))
 
 
 class Tally:
@@ -121,25 +146,36 @@ class Tally:
         """The sums of the rows in the cells that they occupy."""
         self._add(rows)
         cells = np.flatnonzero(self._sums.real > 0)
-        return Histogram(cells, self._take(cells))
+        return Histogram(cells, np.array(_unfolded(self._take(cells))))
 
     def sums(self, rows: np.ndarray, cells: np.ndarray) -> np.ndarray:
-        """The sums of the rows in cells that include all of theirs."""
+        """The folded sums of the rows in cells that include all of theirs."""
         self._add(rows)
         return self._take(cells)
 
     def _add(self, rows: np.ndarray) -> None:
+        amounts = _folded(1, rows["weight"], rows["weight"] * rows["target"])
         for first in range(0, len(rows), _BLOCK_ROWS):
-            block = rows[first : first + _BLOCK_ROWS]
-            amounts = 1 + block["weight"] * (2.0**24 + 1j * block["target"])
-            cells = self._grid.cells(block).astype(np.intp)
-            np.add.at(self._sums, cells.ravel(), amounts.repeat(cells.shape[1]))
+            block = slice(first, first + _BLOCK_ROWS)
+            cells = self._grid.cells(rows[block])
+            np.add.at(self._sums, cells.ravel(), amounts[block].repeat(cells.shape[1]))
 
     def _take(self, cells: np.ndarray) -> np.ndarray:
-        found = self._sums[cells]
+        found = self._sums.take(cells)
         self._sums[cells] = 0
-        weight = np.floor(found.real * 2.0**-24)
-        return np.array([found.real - weight * 2.0**24, weight, found.imag])
+        return found
+
+
+def _folded(count: np.ndarray | int, weight: np.ndarray, total: np.ndarray) -> np.ndarray:
+    sums = np.empty(len(total), complex)
+    sums.real, sums.imag = count + weight * 2.0**24, total
+    return sums
+
+
+def _unfolded(sums: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    both = sums.real.copy()
+    weight = np.floor(both * 2.0**-24)
+    return both - weight * 2.0**24, weight, sums.imag
 
 
 class Splits(NamedTuple):
@@ -159,48 +195,69 @@ def best_split(grid: Grid, node: int, histogram: Histogram, min_leaf_rows: int)
 
     A cut after a number's bin sets all bins up to it apart, and a slot sets only itself apart.
     """
-    cells, apart = histogram.cells, histogram.sums.copy()
-    bounds = cells.searchsorted(np.append(grid.firsts, grid.size))
-    whole, numbers = apart[:, : bounds[1]].sum(axis=1), apart[:, : bounds[grid.numeric_count]]
+    cells, sums = histogram
+    return _best_cell(grid, node, cells, _set_apart(grid, cells, sums), min_leaf_rows)
+
+
+def _set_apart(grid: Grid, cells: np.ndarray, sums: np.ndarray) -> np.ndarray:
+    """From a node's sums by cell, folded or not, those of the first child of a split there."""
+    bounds, apart = cells.searchsorted(grid.bounds), sums.copy()
+    whole = apart[..., : bounds[1]].sum(axis=-1, keepdims=True)
+    numbers = apart[..., : bounds[grid.numeric_count]]
     # Every input holds all rows, so this makes the running sums start anew in each.
-    numbers[:, bounds[1 : grid.numeric_count]] -= whole[:, None]
-    numbers.cumsum(axis=1, out=numbers)
+    numbers[..., bounds[1 : grid.numeric_count]] -= whole
+    numbers.cumsum(axis=-1, out=numbers)
+    return apart
+
+
+def _best_cell(
+    grid: Grid, node: int, cells: np.ndarray, apart: Sequence[np.ndarray], min_leaf_rows: int
+) -> Splits | None:
+    bounds = cells.searchsorted(grid.bounds)
+    whole = np.array([sums[bounds[1] - 1] for sums in apart])
     gain = _gain(*apart[1:], *whole[1:])
-    gain *= (apart[0] >= min_leaf_rows) & (apart[0] <= whole[0] - min_leaf_rows)
+    gain[(apart[0] < min_leaf_rows) | (apart[0] > whole[0] - min_leaf_rows)] = 0
     slots = bounds[grid.numeric_count : -1]
     gain[slots[cells[slots] == grid.firsts[grid.numeric_count :]]] = 0
     best = gain.argmax(keepdims=True)
     if gain[best[0]] <= 0:
         return None
     place = bounds.searchsorted(best, "right") - 1, cells[best], cells.take(best + 1, mode="clip")
-    return Splits(np.array([node]), *place, gain[best], apart[:, best].T, whole[None])
+    first = np.array([sums[best] for sums in apart]).T
+    return Splits(np.array([node]), *place, gain[best], first, whole[None])
 
 
 def subtree(
     grid: Grid, root: int, rows: np.ndarray, histogram: Histogram, max_depth: int, min_leaf: int
 ) -> Iterator[Splits]:
     """All splits from a node down, given its drawn rows and their histogram."""
-    tally, cells, targets = Tally(grid), grid.cells(rows), rows["target"].copy()
-    large, small = [(root, np.arange(len(rows)), histogram)], []
+    tally, targets = Tally(grid), rows["target"].copy()
+    large, small = [(root, np.arange(len(rows)), histogram.cells, _folded(*histogram.sums))], []
     while large:
-        node, members, histogram = large.pop()
-        if not (split := best_split(grid, node, histogram, min_leaf)):
+        node, members, cells, sums = large.pop()
+        apart = _unfolded(_set_apart(grid, cells, sums))
+        if not (split := _best_cell(grid, node, cells, apart, min_leaf)):
             continue
         yield split
         if node.bit_length() == max_depth:
             continue
-        second = _goes_second(grid, cells[:, split.input[0]][members], split.input, split.cell)
-        sides = members[~second], members[second]
-        lesser = int(len(sides[1]) < len(sides[0]))
-        counted = tally.sums(rows.take(sides[lesser]), histogram.cells)
-        for side, part in enumerate(sides):
-            if len(part) < _BLOCK_ROWS:
-                small.append((np.full(len(part), 2 * node + side), part))
+        tested, cut = split.input.item(), (split.cell - grid.firsts[split.input]).item()
+        values = grid.column(rows, tested)[members]
+        second = values > cut if tested < grid.numeric_count else values != cut
+        sides = enumerate((members.compress(~second), members.compress(second)), 2 * node)
+        lesser, greater = sorted(sides, key=lambda side: len(side[1]))
+        if len(greater[1]) < _SORTED_ROWS:
+            small += [lesser, greater]
+            continue
+        counted = tally.sums(rows.take(lesser[1]), cells)
+        for (child, part), own in ((greater, sums - counted), (lesser, counted)):
+            if len(part) < _SORTED_ROWS:
+                small.append((child, part))
             else:
-                sums = counted if side == lesser else histogram.sums - counted
-                large.append((2 * node + side, part, occupied(sums, histogram.cells)))
+                kept = np.flatnonzero(own.real > 0)
+                large.append((child, part, cells.take(kept), own.take(kept)))
 
-    amounts = rows["weight"] * (1 + 1j * targets)
+    small = [(np.full(len(part), child), part) for child, part in small]
     while small:
         nodes, members = map(np.concatenate, zip(*small))
         firsts, sizes = _runs(nodes)
@@ -208,64 +265,133 @@ def subtree(
         is_open = np.logical_or.reduceat(is_mixed, firsts) & (sizes >= 2 * min_leaf)
         is_open &= nodes[firsts] < 1 << max_depth
         nodes, members, small = nodes[is_open.repeat(sizes)], members[is_open.repeat(sizes)], []
-        firsts, _ = _runs(nodes)
-        bounds = firsts[_runs(firsts // _BLOCK_ROWS)[0]]
-        for block in map(slice, bounds, [*bounds[1:], len(nodes)]):
-            part = members[block]
-            splits, below = _by_sorting(grid, nodes[block], cells[part], amounts[part], min_leaf)
+        for _, batch in _in_blocks(sizes[is_open], _BATCH_ROWS):
+            part = members[batch]
+            splits, below = _by_sorting(grid, nodes[batch], rows.take(part), min_leaf)
             yield splits
             order = below.argsort(kind="stable")[np.count_nonzero(below == 0) :]
             if len(order):
                 small.append((below[order], part[order]))
 
 
-def _by_sorting(
-    grid: Grid, nodes: np.ndarray, cells: np.ndarray, amounts: np.ndarray, min_leaf_rows: int
-) -> tuple[Splits, np.ndarray]:
-    """Like ``best_split`` for the rows of a few small nodes; also each row's child, or 0.
+def contenders(grid: Grid, sizes: np.ndarray, rows: np.ndarray, min_leaf_rows: int) -> np.ndarray:
+    """By node and input, whether the best split can lie there; the nodes' rows come in turn.
 
-    ``amounts`` have the weight as their real part and the weighted target as their imaginary one.
+    The gains of numbers are estimated in single precision, which is much cheaper. A number is
+    ruled out only if it trails the best by more than rounding can explain, and a slot never is.
     """
-    (firsts, sizes), positions = _runs(nodes), np.arange(len(nodes))
-    row_bits, cell_bits = len(nodes).bit_length(), grid.size.bit_length()
-    # One key holds the node's first row, the cell, and the row.
-    first = firsts.repeat(sizes)
-    keys = cells.T.astype(np.int64, order="C")
+    firsts, weights = sizes.cumsum() - sizes, rows["weight"].astype(np.int64)
+
+    def of_node(values: np.ndarray) -> np.ndarray:
+        return np.add.reduceat(values, firsts).repeat(sizes)
+
+    # One integer holds a row's weight, and above it the row's share of its node's deviations from
+    # the mean, rounded to units of 2 ** -30.
+    totals, node_weight = weights * rows["target"], of_node(weights)
+    excess = totals * node_weight - of_node(totals) * weights
+    shares = np.rint(excess / np.maximum(of_node(np.abs(excess)), 1) * 2.0**30)
+    amounts = shares.astype(np.int64) << 32 | weights
+    whole, node_weight = np.add.reduceat(amounts, firsts), node_weight.astype(np.float32)
+    counts = np.arange(1, len(rows) + 1) - firsts.repeat(sizes)
+    is_allowed = np.minimum(counts, sizes.repeat(sizes) - counts) >= min_leaf_rows
+
+    estimates = np.empty((grid.numeric_count, len(sizes)))
+    for nodes, block in _in_blocks(sizes, _BLOCK_ROWS):
+        starts = firsts[nodes] - block.start
+        order, is_last = _sorted_numbers(grid, sizes[nodes], rows["numbers"][block])
+        apart = amounts[block].take(order, mode="wrap")
+        apart[:, starts[1:]] -= whole[nodes][:-1]
+        apart.cumsum(axis=1, out=apart)
+        gain, weight = apart.astype(np.float32), apart.astype(np.int32).astype(np.float32)
+        # Only where no cut is allowed can the second child be empty.
+        weight *= node_weight[block] + ~is_allowed[block] - weight
+        gain *= gain
+        gain /= weight
+        gain *= is_last & is_allowed[block]
+        estimates[:, nodes] = np.maximum.reduceat(gain, starts, axis=1)
+
+    # Rounding the shares moves the root of a gain by less than a unit for each row.
+    roots = np.sqrt(estimates) * 2.0**-32
+    found = np.ones((len(sizes), len(grid.firsts)), bool)
+    found[:, : grid.numeric_count] = (roots >= roots.max(axis=0) * (1 - 1e-5) - 2 * sizes).T
+    return found
+
+
+def _sorted_numbers(
+    grid: Grid, sizes: np.ndarray, numbers: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """For each number, the rows in the order of node and bin, and which is the last of its bin."""
+    row_bits = (len(numbers) - 1).bit_length()
+    node_shift = row_bits + grid.number_bits
+    kind = np.uint32 if len(sizes) << node_shift <= 1 << 32 else np.int64
+    # One key holds the node, the bin and the row.
+    labels = np.arange(len(sizes)).repeat(sizes) << node_shift | np.arange(len(numbers))
+    keys = numbers.T.astype(kind, order="C")
+    keys <<= row_bits
+    keys |= labels.astype(kind)
+    keys.sort()
+    order = (keys & ((1 << row_bits) - 1)).astype(np.intp)
+    keys >>= row_bits
+    is_last = np.empty(keys.shape, bool)
+    np.not_equal(keys.ravel()[:-1], keys.ravel()[1:], out=is_last.ravel()[:-1])
+    is_last[:, -1] = True
+    return order, is_last
+
+
+def _by_sorting(
+    grid: Grid, nodes: np.ndarray, rows: np.ndarray, min_leaf_rows: int
+) -> tuple[Splits, np.ndarray]:
+    """Like ``best_split`` for the rows of some small nodes; also each row's child, or 0."""
+    (firsts, sizes), codes = _runs(nodes), np.hstack([rows["numbers"], rows["slots"]])
+    amounts = _folded(1, rows["weight"], rows["weight"] * rows["target"])
+    whole = np.add.reduceat(amounts, firsts)
+
+    # A *trial* is a node with one of its contenders. One key holds the trial, the bin and the row.
+    owners, inputs = np.nonzero(contenders(grid, sizes, rows, min_leaf_rows))
+    lengths = sizes[owners]
+    starts = lengths.cumsum() - lengths
+    row_bits, code_bits = len(rows).bit_length(), int(codes.max()).bit_length()
+    members = np.arange(lengths.sum()) + (firsts[owners] - starts).repeat(lengths)
+    keys = (np.arange(len(owners)) << code_bits).repeat(lengths)
+    keys |= codes.take(members * codes.shape[1] + inputs.repeat(lengths))
     keys <<= row_bits
-    keys |= first << (cell_bits + row_bits) | positions
+    keys |= members
     keys.sort()
     apart = amounts.take(keys & ((1 << row_bits) - 1))
+    apart[starts[1:]] -= whole[owners[:-1]]
     keys >>= row_bits
-    is_last = np.ones(keys.shape, bool)
-    is_last[:, :-1] = keys[:, :-1] != keys[:, 1:]
-
-    whole, node_size = np.add.reduceat(amounts, firsts), sizes.repeat(sizes)
-    numbers, slots = slice(grid.numeric_count), slice(grid.numeric_count, None)
-    own = apart[slots].copy()
-    apart[numbers, firsts[1:]] -= whole[:-1]
-    apart.cumsum(axis=1, out=apart)
-    begins = np.maximum.accumulate(np.roll(is_last[slots], 1, axis=1) * positions, axis=1)
-    apart[slots] -= np.take_along_axis(apart[slots] - own, begins, axis=1)
-    is_last[slots] &= keys[slots] & ((1 << cell_bits) - 1) != grid.firsts[slots, None]
-    for inputs, size in ((numbers, positions - first + 1), (slots, positions - begins + 1)):
-        is_last[inputs] &= np.minimum(size, node_size - size) >= min_leaf_rows
-    gain = _gain(apart.real.copy(), apart.imag, whole.real.repeat(sizes), whole.imag.repeat(sizes))
-    gain *= is_last
-
-    by_input = np.maximum.reduceat(gain, firsts, axis=1)
-    chosen, most = by_input.argmax(axis=0), by_input.max(axis=0)
+
+    ends = np.flatnonzero(np.append(keys[:-1] != keys[1:], True))
+    apart, keys = apart.cumsum().take(ends), keys.take(ends)
+    trials, code = keys >> code_bits, keys & ((1 << code_bits) - 1)
+    is_slot = (inputs >= grid.numeric_count).take(trials)
+    apart[1:] -= np.where(is_slot[1:] & (trials[1:] == trials[:-1]), apart[:-1], 0)
+    (begins, choices), of_nodes = _runs(owners.take(trials)), np.array(_unfolded(whole))
+    (count, *first), (size, *both) = _unfolded(apart), of_nodes.repeat(choices, axis=1)
+    gain = _gain(*first, *both)
+    gain *= (np.minimum(count, size - count) >= min_leaf_rows) & (~is_slot | (code > 0))
+
+    most = np.maximum.reduceat(gain, begins)
+    tied = np.flatnonzero(gain == most.repeat(choices))
+    best = tied[tied.searchsorted(begins)]
+    chosen = inputs[trials[best]]
+    cell, next_cell = code.take([best, best + 1], mode="clip") + grid.firsts[chosen]
     tested = chosen.repeat(sizes)
-    tied = np.flatnonzero(gain[tested, positions] == most.repeat(sizes))
-    best = tied[tied.searchsorted(firsts)]
-    cell, next_cell = keys[chosen, [best, (best + 1) % len(nodes)]] & ((1 << cell_bits) - 1)
-    second = _goes_second(grid, cells[positions, tested], tested, cell.repeat(sizes))
-    counted = (np.add.reduceat(~second, firsts), apart[chosen, best]), (sizes, whole)
-    sums = (np.array([size, amount.real, amount.imag]).T for size, amount in counted)
+    values = codes[np.arange(len(rows)), tested]
+    second = _goes_second(grid, values, tested, code[best].repeat(sizes))
+    sums = np.array(_unfolded(apart[best])).T, of_nodes.T
     found = nodes[firsts], chosen, cell, next_cell, most, *sums
     gains = most > 0
     return Splits(*(values[gains] for values in found)), (2 * nodes + second) * gains.repeat(sizes)
 
 
+def _in_blocks(sizes: np.ndarray, row_count: int) -> Iterator[tuple[slice, slice]]:
+    """Whole nodes of about so many rows at a time: which of the nodes, and which of their rows."""
+    bounds = np.append(0, sizes.cumsum())
+    for first, count in zip(*_runs(bounds[:-1] // row_count)):
+        yield slice(first, first + count), slice(bounds[first], bounds[first + count])
+
+
 def _gain(
     weight: np.ndarray, total: np.ndarray, node_weight: np.ndarray, node_total: np.ndarray
 ) -> np.ndarray:
