@@ -18,6 +18,7 @@ goes to the first child if its bin is at most the split's ``cut``, or if its slo
 
 import math
 from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property, reduce
 from itertools import batched, pairwise
@@ -30,9 +31,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from rationcast.model import growth, node_statistics
-from rationcast.model.growth import BLOCK, FOUND, PIECE, POISSON_STEPS, Growth, extended
+from rationcast.model.growth import BINNED, BLOCK, BUNDLE, FOUND, PIECE, POISSON_STEPS, Growth
 from rationcast.model.node_statistics import Grid, Tree, as_bins, leaf_means
-from rationcast.sources.workspace import release, stage, stage_and_measure
+from rationcast.sources.workspace import release, stage
 
 # Tasks get the modules with their code, so executors don't need this package installed.
 cloudpickle.register_pickle_by_value(growth)
@@ -148,33 +149,41 @@ def fit_forest(
 
     A slot of -1 stands for no indicator. ``task_rows`` only says how the work is cut up.
     """
-    least = F.array(*(F.expr(f"min(inputs[{number}])") for number in range(numeric_count)))
-    needed = examples.select("example_id", "inputs", F.col("target").cast("long"))
-    measures = {"count": F.count("*"), "least": least, "width": F.max(F.size("inputs"))}
-    stored, seen = stage_and_measure(needed, **measures)
-    origins, count = [value or 0.0 for value in seen["least"]], seen["count"]
-    if not count:
-        release(stored)
-        return Forest(stage(examples.sparkSession.createDataFrame([], SPLIT_SCHEMA)), origins)
-
-    grid, node_rows = _grid(stored, origins, seen["width"]), min(task_rows, TASK_ROWS)
-    shape = settings.max_depth, settings.min_leaf_rows, count, node_rows, _SHARD_FACTOR * node_rows
-    most_routes = min(2**settings.max_depth, settings.max_depth * (count // node_rows + 1))
-    levels = []
-    for trees in _in_portions(range(settings.trees), most_routes):
-        plan = Growth(grid, origins, trees, *shape)
-        blocks = _lay_out(stored, plan, settings.seed).persist(StorageLevel.DISK_ONLY)
-        try:
-            levels += _grow(blocks, plan)
-        finally:
-            blocks.unpersist()
+    row_hash = F.xxhash64("example_id").alias("hash")
+    needed = examples.select(row_hash, "inputs", F.col("target").cast("long"))
+    bundled = needed.mapInArrow(
+        lambda batches: growth.bundles(batches, numeric_count), from_arrow_schema(BUNDLE)
+    )
+    with _on_disk(bundled) as stored:
+        least = F.array(*(F.expr(f"min(least[{number}])") for number in range(numeric_count)))
+        count, least, width = stored.agg(F.sum("count"), least, F.max("width")).first()
+        origins = [value or 0.0 for value in least]
+        if not count:
+            return Forest(stage(examples.sparkSession.createDataFrame([], SPLIT_SCHEMA)), origins)
+
+        grid, node_rows = _grid(stored, origins, width), min(task_rows, TASK_ROWS)
+        sizes = count, node_rows, _SHARD_FACTOR * node_rows
+        most_routes = min(2**settings.max_depth, settings.max_depth * (count // node_rows + 1))
+        levels = []
+        for trees in _in_portions(range(settings.trees), most_routes):
+            plan = Growth(grid, origins, trees, settings.max_depth, settings.min_leaf_rows, *sizes)
+            with _on_disk(_lay_out(stored, plan, settings.seed)) as blocks:
+                levels += _grow(blocks, plan)
     means = F.array("first_mean", "second_mean").alias("means")
     splits = reduce(DataFrame.union, levels).where(F.isnotnull("input"))
     forest = Forest(stage(splits.select("tree", "node", "input", "cut", "gain", means)), origins)
-    release(stored, *levels)
+    release(*levels)
     return forest
 
 
+@contextmanager
+def _on_disk(rows: DataFrame) -> Iterator[DataFrame]:
+    try:
+        yield rows.persist(StorageLevel.DISK_ONLY)
+    finally:
+        rows.unpersist()
+
+
 def _in_portions(trees: Sequence[int], splits_per_tree: int) -> list[tuple[int, ...]]:
     if splits_per_tree > SHARED_SPLITS:
         raise ValueError(f"One tree of {splits_per_tree} splits is too large; lower the depth")
@@ -185,13 +194,13 @@ def _grid(stored: DataFrame, origins: Sequence[float], width: int) -> Grid:
     """The cells from each input's least positive bin to its greatest."""
 
     def ends(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
+        for batch in growth.unbundled(batches):
             bins = as_bins(batch["inputs"], origins)
             highs = bins.max(axis=0)
             lows = pa.array(np.where(bins > 0, bins, highs).min(axis=0), mask=highs == 0)
             yield pa.record_batch({"input": np.arange(width), "low": lows, "high": highs})
 
-    of_batches = stored.select("inputs").mapInArrow(ends, "input long, low int, high int")
+    of_batches = stored.select("examples").mapInArrow(ends, "input long, low int, high int")
     found = sorted(of_batches.groupBy("input").agg(F.min("low"), F.max("high")).collect())
     _, lows, highs = zip(*found)
     return Grid([low or 0 for low in lows], highs, len(origins))
@@ -203,13 +212,11 @@ def _lay_out(stored: DataFrame, plan: Growth, seed: int) -> DataFrame:
     # Sampled ranges are uneven, so shards get some room. The last input has the most slots, and
     # keeping the rows of each together leaves fewer sums to shuffle.
     shards = cores * math.ceil(1.25 * plan.row_count / plan.shard_rows / cores)
-    hashes = ", ".join(f"xxhash64(example_id, {tree}, {seed})" for tree in plan.trees)
-    # The lambda keeps Spark from fusing all hashes into a method too long for the JVM to compile.
-    inputs = "transform(inputs, value -> double(value)) AS inputs"
     return (
-        stored.repartitionByRange(shards, F.element_at("inputs", -1), "example_id")
-        .selectExpr("target", inputs, f"array({hashes}) AS hashes")
-        .mapInArrow(lambda batches: plan.blocks(batches), from_arrow_schema(BLOCK))
+        stored.select("examples")
+        .mapInArrow(lambda batches: plan.binned(batches), from_arrow_schema(BINNED))
+        .repartitionByRange(shards, "last_bin", "hash")
+        .mapInArrow(lambda batches: plan.blocks(batches, seed), from_arrow_schema(BLOCK))
     )
 
 
@@ -225,7 +232,7 @@ def _grow(blocks: DataFrame, plan: Growth) -> Iterator[DataFrame]:
         added = {(one.tree, one.node): (one.input, *one.route) for one in unfinished.collect()}
         if not added:
             break
-        routes = extended(routes, added)
+        routes = growth.extended(routes, added)
 
 
 def _split_level(

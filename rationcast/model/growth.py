@@ -31,6 +31,24 @@ POISSON_STEPS = list(accumulate(math.exp(-1) / math.factorial(count) for count i
 _HASH_STEPS = np.array([math.ceil(step * 2**53) << 11 for step in POISSON_STEPS], np.uint64)
 _COMMON_STEPS = 4
 
+# The constants of the XXH64 hash.
+_PRIME_1, _PRIME_2, _PRIME_3 = 0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9
+_PRIME_4, _PRIME_5 = 0x85EBCA77C2B2AE63, 0x27D4EB2F165667C5
+
+# A batch of examples as one value, which Spark stores without converting every number in it, with
+# the batch's size and the least value of each numeric input.
+BUNDLE = pa.schema(
+    {
+        "examples": pa.binary(),
+        "count": pa.int64(),
+        "width": pa.int32(),
+        "least": pa.list_(pa.float64()),
+    }
+)
+
+# One example as a compact record, beside what it is sharded by.
+BINNED = pa.schema({"last_bin": pa.int32(), "hash": pa.int64(), "row": pa.binary()})
+
 # Some rows as compact records, and their weights in one tree after another.
 BLOCK = pa.schema({"rows": pa.binary(), "draws": pa.binary()})
 
@@ -84,17 +102,21 @@ class Growth:
     node_rows: int
     shard_rows: int
 
-    def blocks(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Rows of ``inputs``, ``target`` and the trees' ``hashes``, as every level reads them."""
-        for batch in filter(len, batches):
+    def binned(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The bundled examples one by one, with bins for their inputs."""
+        for batch in unbundled(batches):
             bins = as_bins(batch["inputs"], self.origins)
             rows = self.grid.rows(bins, batch["target"].to_numpy())
-            hashes = batch["hashes"].flatten().to_numpy().view(np.uint64)
-            draws = sum((hashes >= step).view(np.uint8) for step in _HASH_STEPS[:_COMMON_STEPS])
-            rare = np.flatnonzero(draws == _COMMON_STEPS)
-            draws[rare] = _HASH_STEPS.searchsorted(hashes[rare], "right")
-            by_tree = draws.reshape(len(rows), -1).T.copy()
-            yield pa.record_batch([[rows.tobytes()], [by_tree.tobytes()]], BLOCK)
+            buffers = [None, pa.py_buffer(rows.view(np.uint8))]
+            records = pa.Array.from_buffers(pa.binary(rows.itemsize), len(rows), buffers)
+            yield pa.record_batch([bins[:, -1], batch["hash"], records.cast(pa.binary())], BINNED)
+
+    def blocks(self, batches: Iterator[pa.RecordBatch], seed: int) -> Iterator[pa.RecordBatch]:
+        """Binned examples with their weights in the trees, as every level reads them."""
+        for batch in filter(len, batches):
+            hashes = batch["hash"].to_numpy().view(np.uint64)
+            draws = b"".join(drawn_times(hashes, tree, seed) for tree in self.trees)
+            yield pa.record_batch([[b"".join(batch["row"].to_pylist())], [draws]], BLOCK)
 
     def pieces(
         self, batches: Iterator[pa.RecordBatch], routes: Routes, depth: int
@@ -192,12 +214,66 @@ class Growth:
         return _found(tree, splits.node, input=splits.input, cut=cuts, gain=splits.gain, **more)
 
 
+def bundles(batches: Iterator[pa.RecordBatch], numeric_count: int) -> Iterator[pa.RecordBatch]:
+    """Each batch of ``hash``, ``inputs`` and ``target`` as one row."""
+    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    for batch in filter(len, batches):
+        sink, values = pa.BufferOutputStream(), batch["inputs"].flatten().cast(pa.float64())
+        with pa.ipc.new_stream(sink, batch.schema, options=options) as writer:
+            writer.write_batch(batch)
+        numbers, is_null = (
+            column.to_numpy(zero_copy_only=False).reshape(len(batch), -1)[:, :numeric_count]
+            for column in (values, values.is_null())
+        )
+        bundle = {
+            "examples": sink.getvalue().to_pybytes(),
+            "count": len(batch),
+            "width": len(values) // len(batch),
+            "least": np.where(is_null.all(axis=0), None, np.fmin.reduce(numbers)).tolist(),
+        }
+        yield pa.RecordBatch.from_pylist([bundle], BUNDLE)
+
+
+def unbundled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches of examples that went into ``bundles``."""
+    options = pa.ipc.IpcReadOptions(use_threads=False)
+    for bundle in (bundle for batch in batches for bundle in batch["examples"]):
+        yield from pa.ipc.open_stream(bundle.as_py(), options=options)
+
+
+def drawn_times(hashes: np.ndarray, tree: int, seed: int) -> np.ndarray:
+    """The weights in a tree of the examples whose ids have these unsigned hashes, a byte each."""
+    hashes = _hashed(seed, _hashed(tree, hashes))
+    draws = sum((hashes >= step).view(np.uint8) for step in _HASH_STEPS[:_COMMON_STEPS])
+    rare = np.flatnonzero(draws == _COMMON_STEPS)
+    draws[rare] = _HASH_STEPS.searchsorted(hashes[rare], "right")
+    return draws
+
+
 def extended(routes: Routes, added: Routes) -> Routes:
     """A level's routes with the earlier ones that lead to them; finished branches are dropped."""
     above = {(tree, node >> up) for tree, node in added for up in range(1, node.bit_length())}
     return {key: routes[key] for key in above} | added
 
 
+def _hashed(number: int, seeds: np.ndarray) -> np.ndarray:
+    """XXH64 of one integer under many seeds. It has four bytes if it fits them, or else eight."""
+    if -(2**31) <= number < 2**31:
+        mixed = (seeds + (_PRIME_5 + 4)) ^ (number % 2**32 * _PRIME_1 % 2**64)
+        mixed = _rotated(mixed, 23) * _PRIME_2 + _PRIME_3
+    else:
+        lane = _rotated(np.array([number % 2**64], np.uint64) * _PRIME_2, 31) * _PRIME_1
+        mixed = _rotated((seeds + (_PRIME_5 + 8)) ^ lane, 27) * _PRIME_1 + _PRIME_4
+    for shift, prime in ((33, _PRIME_2), (29, _PRIME_3)):
+        mixed ^= mixed >> shift
+        mixed *= prime
+    return mixed ^ (mixed >> 32)
+
+
+def _rotated(values: np.ndarray, bits: int) -> np.ndarray:
+    return values << bits | values >> (64 - bits)
+
+
 def _in_parts(records: np.ndarray, size: int) -> list[bytes]:
     return [packed(records[first : first + size]) for first in range(0, len(records), size)]
 
