@@ -1,12 +1,13 @@
 """Training and scoring leave out work that can't change the forest."""
 
 import math
+import re
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from rationcast.model import growth
+from rationcast.model import encoding, growth
 from rationcast.model.forest import ForestSettings, bootstrap_weight, fit_forest
 from tests.builders import frame
 
@@ -29,3 +30,14 @@ def test_origins_pass_over_nulls_and_put_nan_last(spark):
     for parts in (rows.coalesce(1), rows.repartitionByRange(2, "example_id")):
         origins = fit_forest(parts, 5, TINY).origins
         np.testing.assert_array_equal(origins, [0.0, math.nan, 2.0, 3.0, -math.inf])
+
+
+def test_the_numbers_among_the_inputs_are_not_interpreted(spark, capsys):
+    rows = frame(spark, "rain double, month int, district string", [(1.5, 6, "A"), (2.5, 7, "B")])
+    known = [("district", "A", 2)]
+    categories = frame(spark, "source_column string, category string, slot long", known)
+    encoded = encoding.with_inputs(rows, categories, ["rain", "month"], ["district"])
+    encoded.explain()
+    (interpreted,) = re.findall(r"transform\((.*?)lambdafunction", capsys.readouterr().out)
+    assert "rain" not in interpreted
+    assert sorted(row.inputs for row in encoded.collect()) == [[1.5, 6, 2], [2.5, 7, -1]]
