@@ -2,14 +2,16 @@
 
 import math
 import re
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from rationcast.model import encoding, growth
+from rationcast.model import forest as forests
 from rationcast.model.forest import ForestSettings, bootstrap_weight, fit_forest
-from tests.builders import frame
+from tests.builders import frame, listed
 
 TINY = ForestSettings(trees=2, max_depth=4)
 EXAMPLE = "example_id long, inputs array<double>, target long"
@@ -41,3 +43,20 @@ def test_the_numbers_among_the_inputs_are_not_interpreted(spark, capsys):
     (interpreted,) = re.findall(r"transform\((.*?)lambdafunction", capsys.readouterr().out)
     assert "rain" not in interpreted
     assert sorted(row.inputs for row in encoded.collect()) == [[1.5, 6, 2], [2.5, 7, -1]]
+
+
+def test_children_with_a_single_target_take_no_further_pass(spark, monkeypatch):
+    rows = frame(spark, EXAMPLE, [(n, [n % 2 * 1.0, 1.0], n % 2 * 9) for n in range(200)])
+    monkeypatch.setattr(forests, "_split_level", passes := Mock(wraps=forests._split_level))
+    splits = fit_forest(rows, 1, TINY, task_rows=20).splits.where("node > 0")
+    assert listed(splits, "node", "means") == [(1, [0.0, 9.0])] * TINY.trees
+    assert passes.call_count == 1
+
+
+@pytest.mark.parametrize("dry_tenths", [3, 7])
+def test_leaving_out_dry_children_changes_no_split(spark, dry_tenths):
+    kits = (100 + n % 7 if n % 10 >= dry_tenths else 0 for n in range(400))
+    inputs = ([n % 10 * 1.0, n % 7 * 1.0, 2.0] for n in range(400))
+    rows = frame(spark, EXAMPLE, zip(range(400), inputs, kits))
+    expected = listed(fit_forest(rows, 2, TINY).splits)
+    assert listed(fit_forest(rows, 2, TINY, task_rows=60).splits) == expected
