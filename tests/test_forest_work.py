@@ -60,3 +60,10 @@ def test_leaving_out_dry_children_changes_no_split(spark, dry_tenths):
     rows = frame(spark, EXAMPLE, zip(range(400), inputs, kits))
     expected = listed(fit_forest(rows, 2, TINY).splits)
     assert listed(fit_forest(rows, 2, TINY, task_rows=60).splits) == expected
+
+
+def test_a_level_s_work_is_that_of_its_unfinished_nodes():
+    plan = growth.Growth(None, [], [0, 1], range(3), 16, 2, 1000, 100, 200)
+    routes = {(0, 1): (0, 1, 600, 30), (0, 2): (0, 1, 595, 5), (0, 3): (0, 1, 10, 20)}
+    routes |= {(1, 1): (0, 1, 0, 300)}
+    assert [plan.rows_read(routes, depth) for depth in range(3)] == [3000, 330, 35]
