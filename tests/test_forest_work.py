@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from rationcast.model import encoding, growth
+from rationcast.model import encoding, growth, node_statistics
 from rationcast.model import forest as forests
 from rationcast.model.forest import ForestSettings, bootstrap_weight, fit_forest
 from tests.builders import frame, listed
@@ -67,3 +67,19 @@ def test_a_level_s_work_is_that_of_its_unfinished_nodes():
     routes = {(0, 1): (0, 1, 600, 30), (0, 2): (0, 1, 595, 5), (0, 3): (0, 1, 10, 20)}
     routes |= {(1, 1): (0, 1, 0, 300)}
     assert [plan.rows_read(routes, depth) for depth in range(3)] == [3000, 330, 35]
+
+
+@pytest.mark.parametrize("wet_share", [0, 0.1, 1])
+def test_roots_added_up_together_equal_those_added_up_alone(wet_share, monkeypatch):
+    random = np.random.default_rng(0)
+    bins = random.integers(0, [1, 2, 70_000, 40], (900, 4))
+    grid = node_statistics.Grid([1] * 4, bins.max(axis=0), 3)
+    rows = grid.rows(bins, random.integers(-5, 10**9, 900) * (random.random(900) < wet_share))
+    draws = random.poisson(1, (7, 900)).astype(np.uint8)
+    draws[0], draws[1] = 0, len(growth.POISSON_STEPS)
+    monkeypatch.setattr(node_statistics, "_ROOT_DRAWS", 3 * 900)
+    roots = node_statistics.root_histograms(grid, rows, draws)
+    for weights, root in zip(draws, roots, strict=True):
+        rows["weight"] = weights
+        alone = node_statistics.Tally(grid).histogram(rows[weights > 0])
+        np.testing.assert_array_equal(root.entries(), alone.entries())
