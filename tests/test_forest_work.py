@@ -83,3 +83,13 @@ def test_roots_added_up_together_equal_those_added_up_alone(wet_share, monkeypat
         rows["weight"] = weights
         alone = node_statistics.Tally(grid).histogram(rows[weights > 0])
         np.testing.assert_array_equal(root.entries(), alone.entries())
+
+
+def test_rows_on_the_common_path_are_routed_together():
+    # The root sends bins up to 4 first. There, slot 7 is set apart; elsewhere bins up to 8 are.
+    means, split_at = np.arange(8.0), np.array([-1, 1, 2, 3, -1, -1, -1, -1])
+    lows, spans = np.array([[0, 0, 7, 0], [0, 4, 0, 8]], np.uint32)
+    tree = means, split_at, np.array([-1, 0, 1, 0]), lows, spans
+    bins = np.array([[0, 6], [4, 8], [1, 0], [2, 7], [5, 7], [9, 7]], np.int32, order="F")
+    assert node_statistics.off_trunk(tree, bins).tolist() == [5, 5, 5, 4, 3, 3]
+    assert node_statistics.leaf_means(tree, bins).tolist() == [5, 5, 5, 4, 6, 7]
