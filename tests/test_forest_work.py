@@ -93,3 +93,10 @@ def test_rows_on_the_common_path_are_routed_together():
     bins = np.array([[0, 6], [4, 8], [1, 0], [2, 7], [5, 7], [9, 7]], np.int32, order="F")
     assert node_statistics.off_trunk(tree, bins).tolist() == [5, 5, 5, 4, 3, 3]
     assert node_statistics.leaf_means(tree, bins).tolist() == [5, 5, 5, 4, 6, 7]
+
+
+def test_the_splits_of_all_levels_share_one_file_per_core(spark):
+    cores = spark.sparkContext.defaultParallelism
+    rows = frame(spark, EXAMPLE, [(n, [n * 1.0, 1.0], n) for n in range(200)])
+    forest = fit_forest(rows, 1, ForestSettings(trees=2 * cores, max_depth=3), task_rows=20)
+    assert len(forest.splits.inputFiles()) <= cores
